@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tabulyst.support.parallel import cores
 from tabulyst.support.storage import checkpoint
@@ -28,7 +28,7 @@ MAX_COLLECTED_PARTIALS = 256
 MERGE_FAN_IN = 32
 BLOCK_BYTES = 32 << 20
 
-PAYLOAD_SCHEMA = "payload binary"
+PAYLOAD_SCHEMA = StructType([StructField("payload", BinaryType())])
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -126,6 +126,10 @@ class Blocks:
         )
         return _collect_merged(partials, self.partitions, combine, summary_bytes)
 
+    def coalesce(self, partitions: int) -> Blocks:
+        """The same blocks in at most so many tasks."""
+        return Blocks(self.frame.coalesce(partitions), min(partitions, self.partitions))
+
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
         """Keep the blocks on the executors during a fit; a lost copy is read back from storage."""
@@ -176,5 +180,5 @@ def _collect_merged(partials: DataFrame, count: int, combine: Callable, summary_
     while count > limit:
         count = max(limit, count // MERGE_FAN_IN)
         partials = _merge(partials, count, combine)
-    values = [pickle.loads(row.payload) for row in partials.collect()]
+    values = list(load(partials.toArrow()["payload"]))
     return reduce(combine, values) if values else None
