@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tabulyst.support.parallel import cores, group_evenly
 from tabulyst.support.small import collect_small, small_frame
+from tabulyst.support.storage import checkpoint
 
 MAX_CELLS = 4096
 MAX_TILE_ROWS = 1 << 15
@@ -36,6 +37,11 @@ class Side(NamedTuple):
         """Count the cells of a stored table."""
         return cls(rows, dict(collect_small(rows.groupBy("cell").count(), MAX_CELLS, "cells")))
 
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Side:
+        """Checkpoint the rows and count their cells."""
+        return cls.counted(checkpoint(rows))
+
 
 def tile_rows(width: int) -> int:
     """The most rows of one side that a task gets, for vectors of ``width`` doubles."""

@@ -11,7 +11,7 @@ from tabulyst.functions.columns import col, quote
 from tabulyst.operators.ordering import top_rows
 from tabulyst.operators.table import wide_to_long
 
-# A sketch of 2^14 registers has a standard error of 0.8%, and is nearly exact for small counts.
+# A sketch of the 2^14 lowest hashes is exact up to that count, with a standard error of 0.8% above.
 SKETCH_BITS = 14
 
 
@@ -147,8 +147,11 @@ def distinct_counts(
 
 
 def distinct_counts_approximately(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """``rows`` and an estimate of the ``distinct`` values per group, whatever the row order."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col(value), SKETCH_BITS))
+    """``rows`` and an estimate of the ``distinct`` values per group; only sketches are shuffled.
+
+    A theta sketch is used because the estimate of ``hll_sketch_agg`` depends on the row order.
+    """
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(col(value), SKETCH_BITS))
     return df.groupBy(*map(col, by)).agg(F.count("*").alias("rows"), estimate.alias("distinct"))
 
 

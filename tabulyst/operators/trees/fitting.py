@@ -107,6 +107,7 @@ def _grow_forests(data: TrainingSet, learner: Learner) -> Nodes | list[Grove]:
         salts = rng.integers(1 << 63, size=len(numbers), dtype=np.uint64) * 2 + 1
         sampler = partial(_resample, subsets, salts if learner.bootstrap else None)
         top, unfinished = grow_tops(data, len(numbers), learner, sampler, rng, branch_rows)
+        _fill_empty_roots(top, subsets)
         bundles = pack_bundles(top, unfinished, learner.criterion, bundle_rows)
         seed = int(rng.integers(1 << 63))
         branches = grow_branches(data, bundles.only(unfinished), learner, sampler, seed)
@@ -118,6 +119,15 @@ def _grow_forests(data: TrainingSet, learner: Learner) -> Nodes | list[Grove]:
     return graft(bundles.top, list(load(branches.toArrow().sort_by("bundle")["branches"])))
 
 
+def _fill_empty_roots(top: Nodes, subsets: list[int]) -> None:
+    """A resample of very few rows can be empty; that tree then votes like its whole forest."""
+    roots = top.stats[: len(subsets)]
+    totals = np.zeros((max(subsets) + 1, roots.shape[1]))
+    np.add.at(totals, subsets, roots)
+    empty = ~roots.any(axis=1)
+    roots[empty] = totals[subsets][empty]
+
+
 def _resample(subsets: list[int], salts: np.ndarray | None, block: Block, tree: int) -> Sample:
     """A tree's subset, resampled by a hash of each row's key and the tree's odd salt."""
     rows = rows_of(block, subsets[tree])

@@ -1,13 +1,17 @@
-"""Comparing a Spark result with the result of a DuckDB statement."""
+"""Bringing results into a form that can be compared, also with a DuckDB statement."""
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -42,3 +46,20 @@ def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=1e-9, err_msg=name)
     else:
         assert actual.equals(expected), f"the values of {name} differ"
+
+
+def rows(df: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def ordered(df: DataFrame, *keys: str) -> pd.DataFrame:
+    """The rows as a pandas frame, sorted by the keys."""
+    return df.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
