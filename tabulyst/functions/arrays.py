@@ -32,7 +32,8 @@ def array_std(values: ColumnOrName) -> Column:
 
 def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The squared Euclidean distance over the positions where both arrays have a value."""
-    return array_sum(F.zip_with(col(left), col(right), lambda a, b: (a.cast("double") - b) ** 2))
+    gaps = F.zip_with(col(left), col(right), lambda a, b: a.cast("double") - b)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: F.coalesce(total + gap * gap, total))
 
 
 def is_complete(values: ColumnOrName, length: int) -> Column:

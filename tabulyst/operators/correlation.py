@@ -6,6 +6,7 @@ A correlation is null with fewer than two rows, or when either side is constant
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import col
-from tabulyst.functions.numeric import finite, is_finite
-from tabulyst.operators.table import ensure_groups, wide_to_long
+from tabulyst.functions.numeric import is_finite
+from tabulyst.operators.table import wide_to_long
 from tabulyst.support.batches import aggregate_batches, to_numpy
 from tabulyst.support.small import small_frame
 
 
 def correlate_with(df: DataFrame, targets: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """``pairs`` and ``correlation`` of every ``feature`` with every ``target``, in one pass."""
-    pairs = [(target, feature) for target in targets for feature in features]
-    entries = (
-        F.struct(
-            F.lit(target).alias("target"),
-            F.lit(feature).alias("feature"),
-            finite(col(feature).cast("double")).alias("x"),
-            finite(col(target).cast("double")).alias("y"),
-        )
-        for target, feature in pairs
-    )
-    cells = ensure_groups(df.select(F.inline(F.array(*entries))), ["target", "feature"], pairs)
+    """``pairs`` and ``correlation`` of every ``feature`` with every ``target``, in one pass.
 
-    x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return cells.groupBy("target", "feature").agg(
-        F.count(x).alias("pairs"), F.when(varies, correlation).alias("correlation")
+    Tasks get the moments of all pairs from a few matrix products per batch, which is far cheaper
+    than a SQL aggregate per pair.
+    """
+    names = list(dict.fromkeys([*targets, *features]))
+    numbers = df.select(*(col(name).cast("double") for name in names))
+    moments = aggregate_batches(
+        numbers, _pair_moments, _merge_pair_moments, summary_bytes=48 * len(names) ** 2
     )
+    count, _, squares, products, low, high = moments or np.zeros((6, len(names), len(names)))
+    varies = (low < high) & (squares > 0)
+    defined = varies & varies.T
+    scale = np.sqrt(np.where(defined, squares * squares.T, 1))
+    correlation = np.clip((products + products.T) / 2 / scale, -1, 1)
+    np.fill_diagonal(correlation, 1)
+    rows = [
+        (names[a], names[b], int(count[a, b]), correlation[a, b] if defined[a, b] else None)
+        for a, b in product(map(names.index, targets), map(names.index, features))
+    ]
+    schema = "target string, feature string, pairs bigint, correlation double"
+    return small_frame(df.sparkSession, rows, schema)
+
+
+def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``pairs`` and ``correlation`` of every ordered pair ``column_a`` and ``column_b``."""
+    return correlate_with(df, names, names).toDF("column_a", "column_b", "pairs", "correlation")
 
 
 def correlate_levels(df: DataFrame, target: str, categories: Sequence[str]) -> DataFrame:
@@ -61,31 +70,6 @@ def correlate_levels(df: DataFrame, target: str, categories: Sequence[str]) -> D
     )
 
 
-def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``pairs`` and ``correlation`` of every ordered pair of columns.
-
-    Tasks get the moments of all pairs from a few matrix products per batch, which is far cheaper
-    than a SQL aggregate per pair.
-    """
-    width = len(names)
-    numbers = df.select(*(col(name).cast("double") for name in names))
-    moments = aggregate_batches(
-        numbers, _pair_moments, _merge_pair_moments, summary_bytes=48 * width**2
-    )
-    count, _, squares, products, low, high = moments or np.zeros((6, width, width))
-    varies = (low < high) & (squares > 0)
-    defined = varies & varies.T
-    scale = np.sqrt(np.where(defined, squares * squares.T, 1))
-    correlation = np.clip((products + products.T) / 2 / scale, -1, 1)
-    np.fill_diagonal(correlation, 1)
-    rows = [
-        (names[a], names[b], int(count[a, b]), correlation[a, b] if defined[a, b] else None)
-        for a, b in np.ndindex(width, width)
-    ]
-    schema = "column_a string, column_b string, pairs bigint, correlation double"
-    return small_frame(df.sparkSession, rows, schema)
-
-
 def _pair_moments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Entry ``[a, b]`` describes column ``a`` on the rows where both ``a`` and ``b`` are finite."""
     values = np.stack([to_numpy(column) for column in batch.columns])

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tabulyst.functions.numeric import is_finite
 from tabulyst.operators.linear.distributions import omnibus_statistic
 from tabulyst.operators.linear.least_squares import LinearFit
 from tabulyst.operators.ordering import with_previous
@@ -26,11 +27,11 @@ def residual_diagnostics(df: DataFrame, fits: Mapping[str, LinearFit], order_by:
     each other in the unique column ``order_by``. An exact fit has no residuals to describe.
     """
     columns = {name: fit.residual() for name, fit in fits.items()}
-    residuals = wide_to_long(df, columns, "model", "residual", keep=[order_by]).dropna()
+    residuals = wide_to_long(df, columns, "model", "residual", keep=[order_by])
     residual = F.col("residual")
     steps = F.sum((residual - F.col("previous")) ** 2)
     moments = (
-        with_previous(residuals, order_by, "residual", by=["model"])
+        with_previous(residuals.where(is_finite(residual)), order_by, "residual", by=["model"])
         .groupBy("model")
         .agg(
             F.skewness(residual).alias("skewness"),

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import ColumnOrName, col
-from tabulyst.functions.numeric import is_finite
 from tabulyst.operators.features import assemble
 from tabulyst.operators.moments import Moments, vector_moments
 
@@ -41,10 +40,12 @@ class LinearModel:
         return cls(response, {name: name for name in names}, where)
 
     def observation(self) -> Column:
-        """The terms followed by the response; null for a row that the model skips."""
-        values = assemble([*self.terms.values(), self.response])
-        usable = F.forall(values, is_finite)
-        return F.when(usable if self.where is None else self.where & usable, values)
+        """The terms followed by the response."""
+        return self.restricted(assemble([*self.terms.values(), self.response]))
+
+    def restricted(self, value: Column) -> Column:
+        """The value on the rows ``where`` holds, and null on the others."""
+        return value if self.where is None else F.when(self.where, value)
 
     def combination(self, intercept: float, slopes: np.ndarray) -> Column:
         """The intercept plus the weighted terms."""
@@ -87,9 +88,8 @@ class LinearFit:
         return self.model.combination(self.coefficients[0], self.coefficients[1:])
 
     def residual(self) -> Column:
-        """Actual minus fitted; null for a row that the model skips."""
-        used = self.model.observation().isNotNull()
-        return F.when(used, col(self.model.response) - self.prediction())
+        """Actual minus fitted; null or not finite for a row that the model skips."""
+        return self.model.restricted(col(self.model.response) - self.prediction())
 
 
 def fit_least_squares(df: DataFrame, models: Mapping[str, LinearModel]) -> dict[str, LinearFit]:

@@ -94,7 +94,7 @@ def threshold_sweep(
 def confusion_matrix(
     df: DataFrame, label: str, prediction: ColumnOrName, classes: Sequence, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``rows`` per ``true_label`` and ``predicted_label``, and their ``share`` of the true class."""
+    """``rows`` per ``true_label`` and ``predicted_label``, and their ``share`` of the former."""
     axes = {"true_label": classes, "predicted_label": classes}
     pairs = df.select(*by, col(label).alias("true_label"), col(prediction).alias("predicted_label"))
     cells = complete_grid(crosstab(pairs, *pairs.columns), by, axes, counts=["rows"])
@@ -133,7 +133,10 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 def compare_models(
     df: DataFrame, label: str, score: str, by: Sequence[str] = ("model",), threshold: float = 0.5
 ) -> DataFrame:
-    """``rows``, :func:`binary_metrics` above ``threshold``, and the AUC of scores and predictions."""
+    """``rows``, :func:`binary_metrics` above ``threshold``, and ``auc`` per model.
+
+    ``label_auc`` is the AUC of the 0/1 predictions, which must not be compared with that of scores.
+    """
     outcomes = _outcomes(F.col("threshold") > threshold, F.col("positives"), F.col("negatives"))
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     label_auc = (F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2

@@ -27,13 +27,13 @@ class Moments(NamedTuple):
 def vector_moments(
     df: DataFrame, vectors: Sequence[ColumnOrName], widths: Sequence[int]
 ) -> list[Moments]:
-    """The moments of several array columns in one pass. Null vectors are skipped."""
+    """The moments of several array columns in one pass. Incomplete vectors are skipped."""
     if max(widths) > MAX_WIDTH:
         raise TooLargeError(f"more than {MAX_WIDTH} entries per vector")
 
     def summarise(batch: pa.RecordBatch) -> list[tuple]:
-        columns = zip(batch.columns, widths, strict=True)
-        return [_summarise(to_matrix(column.drop_null()), width) for column, width in columns]
+        matrices = (to_matrix(column, skip_incomplete=True) for column in batch.columns)
+        return list(map(_summarise, matrices, widths))
 
     merged = aggregate_batches(
         df.select(*(col(vector).alias(f"vector_{i}") for i, vector in enumerate(vectors))),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -9,14 +10,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulyst.functions.arrays import array_count, array_mean, array_std
 from tabulyst.functions.columns import ColumnOrName, col
 from tabulyst.functions.dates import clock_label, date_parts, day_label
-from tabulyst.functions.numeric import finite, is_finite, whole_quotient
+from tabulyst.functions.numeric import finite, whole_quotient
 from tabulyst.operators.joins import drop_rows, join_lookup
 from tabulyst.operators.ordering import head, tail, with_position
 from tabulyst.support.storage import checkpoint
 
 MINUTES_PER_DAY = 24 * 60
+ORIGIN = datetime.min
+SLOTS_PER_STRETCH = 8
 # Values that cancel to within this share of their size sum to 0, whatever order they are added in.
 CANCELLATION = 1e-14
 
@@ -49,15 +53,16 @@ class Series:
         """The year that a reading belongs to."""
         return F.year(self.day)
 
-    @property
-    def clock_slot(self) -> Column:
-        """Steps from midnight to ``ts``, rounded down."""
-        return whole_quotient(self._since_midnight, self._step).cast("int")
+    def on_grid(self, df: DataFrame) -> DataFrame:
+        """The rows with the number of their ``step``, which is a multiple of ``slots`` at midnight.
 
-    @property
-    def usable(self) -> Column:
-        """Whether a reading has a finite value and lies exactly on the grid of steps."""
-        return is_finite(self.value) & (self._since_midnight == self._step * self.clock_slot)
+        A value becomes null unless it is finite and its time lies exactly on a step.
+        """
+        length = F.lit(timedelta(minutes=self.step_minutes))
+        elapsed = df.withColumn("step", col(self.ts) - _local_time(ORIGIN))
+        step = whole_quotient("step", length)
+        value = F.when(F.col("step") == length * step, finite(self.value))
+        return elapsed.withColumns({"step": step, self.value: value})
 
     def in_years(self, first: int, last: int) -> Column:
         """Whether a reading belongs to one of the years, as a range that a scan can prune by."""
@@ -65,19 +70,9 @@ class Series:
         start, end = datetime(first, 1, 1) + step, datetime(last + 1, 1, 1) + step
         return (col(self.ts) >= _local_time(start)) & (col(self.ts) < _local_time(end))
 
-    def slot_label(self, clock_slot: ColumnOrName) -> Column:
-        """A clock slot written ``HH:mm:ss``."""
-        return clock_label(col(clock_slot) * (60 * self.step_minutes))
-
-    @property
-    def _step(self) -> Column:
-        return F.lit(timedelta(minutes=self.step_minutes))
-
-    @property
-    def _since_midnight(self) -> Column:
-        day = F.lit(timedelta(days=1))
-        elapsed = col(self.ts) - _local_time(datetime.min)
-        return elapsed - day * whole_quotient(elapsed, day)
+    def slot_label(self, steps: ColumnOrName) -> Column:
+        """The time so many steps after midnight, written ``HH:mm:ss``."""
+        return clock_label(col(steps) * (60 * self.step_minutes))
 
 
 def time_slice(df: DataFrame, ts: str, start: datetime, end: datetime) -> DataFrame:
@@ -115,10 +110,10 @@ def averages_zero(value: ColumnOrName) -> Column:
 
 
 def yearly_coverage(df: DataFrame, series: Series) -> DataFrame:
-    """Per year: ``days`` of distinct timestamps, and the numbers of ``series`` and ``idle`` ones."""
+    """Per year: ``days`` of distinct times, and the numbers of ``series`` and ``idle`` ones."""
     rows = df.withColumn("year", series.year)
-    stamps = df.select(col(series.ts)).distinct()
-    days = stamps.groupBy(series.year.alias("year")).agg((F.count("*") / series.slots).alias("days"))
+    times = df.select(col(series.ts)).distinct().withColumn("year", series.year)
+    days = times.groupBy("year").agg((F.count("*") / series.slots).alias("days"))
     activity = rows.groupBy("year", col(series.key)).agg(averages_zero(series.value).alias("idle"))
     counts = activity.groupBy("year").agg(
         F.count("*").alias("series"), F.count_if("idle").alias("idle")
@@ -140,20 +135,21 @@ def drop_idle_series(df: DataFrame, series: Series, during: Column) -> DataFrame
 def average_profiles(df: DataFrame, series: Series, idle_during: Column) -> DataFrame:
     """Each series' average day, from 00:00, in one pass over its usable readings.
 
-    ``readings`` and ``means`` have an entry per clock slot, 0 and null where there is no reading.
+    ``readings`` and ``means`` have an entry per time of day, 0 and null without a reading.
     ``level`` is the plain mean of the means, and ``profile`` the means divided by it. ``idle``
     says whether the readings where ``idle_during`` holds average 0.
     """
     tested = F.when(idle_during, col(series.value))
     cells = (
-        df.where(series.usable)
-        .groupBy(col(series.key), series.clock_slot.alias("slot"))
+        series.on_grid(df)
+        .groupBy(col(series.key), (F.col("step") % series.slots).cast("int").alias("slot"))
         .agg(
-            F.count("*").alias("readings"),
+            F.count(col(series.value)).alias("readings"),
             F.avg(col(series.value)).alias("mean"),
             F.sum(tested).alias("net"),
             F.sum(F.abs(tested)).alias("gross"),
         )
+        .where(F.col("readings") > 0)
     )
     flat = _cancels(F.sum("mean"), F.sum(F.abs("mean")))
     profiles = cells.groupBy(col(series.key)).agg(
@@ -176,23 +172,25 @@ def daily_curves(df: DataFrame, series: Series) -> DataFrame:
 
     An entry is the mean of the usable readings at its time, or null, so gaps shift nothing.
     ``filled``, ``mean`` and ``std`` (of the population) describe the non-null entries.
+    Several slots are averaged side by side before the shuffle, which shrinks it by that factor.
     """
-    cells = (
-        df.where(is_finite(series.value))
-        .groupBy(col(series.key), col(series.ts))
-        .agg(F.avg(col(series.value)).alias(series.value))
+    width = math.gcd(series.slots, SLOTS_PER_STRETCH)
+    per_day, interval = series.slots // width, F.col("step") - 1
+    means = (F.avg(F.when(F.col("place") == place, col(series.value))) for place in range(width))
+    stretches = (
+        series.on_grid(df)
+        .withColumns({"stretch": whole_quotient(interval, width), "place": interval % width})
+        .groupBy(col(series.key), "stretch")
+        .agg(F.array(*means).alias("means"), F.count(col(series.value)).alias("readings"))
+        .where(F.col("readings") > 0)
+        .withColumn("slot", (F.col("stretch") % per_day).cast("int"))
     )
-    slot = F.pmod(series.clock_slot - 1, F.lit(series.slots))
-    return (
-        cells.where(series.usable)
-        .withColumn("slot", slot)
-        .groupBy(col(series.key), series.day.alias("day"))
-        .agg(
-            _by_slot(series.value, series.slots).alias("curve"),
-            F.count("*").cast("int").alias("filled"),
-            F.avg(col(series.value)).alias("mean"),
-            F.stddev_pop(col(series.value)).alias("std"),
-        )
+    day = F.date_add(F.lit(ORIGIN.isoformat()), whole_quotient("stretch", per_day).cast("int"))
+    gap = F.array_repeat(F.lit(None).cast("double"), width)
+    curve = F.flatten(F.transform(_by_slot("means", per_day), lambda part: F.coalesce(part, gap)))
+    curves = stretches.groupBy(col(series.key), day.alias("day")).agg(curve.alias("curve"))
+    return curves.withColumns(
+        {"filled": array_count("curve"), "mean": array_mean("curve"), "std": array_std("curve")}
     )
 
 
@@ -203,8 +201,9 @@ def normalize_by_mean(df: DataFrame, by: Sequence[str], value: str, output: str)
 
 
 def chunk_series(df: DataFrame, series: Series, size: int) -> DataFrame:
-    """Cut each series into consecutive arrays of ``size`` readings, by position rather than time."""
-    numbered = with_position(df.select(series.key, series.ts, series.value), [series.ts], [series.key])
+    """Cut each series into arrays of ``size`` readings, by position rather than by time."""
+    readings = df.select(series.key, series.ts, series.value)
+    numbered = with_position(readings, [series.ts], by=[series.key])
     entries = F.sort_array(F.collect_list(F.struct("position", col(series.value).alias("value"))))
     chunks = numbered.groupBy(series.key, whole_quotient("position", size).alias("chunk"))
     return chunks.agg(F.min(series.ts).alias("first_ts"), entries["value"].alias("values"))

@@ -111,7 +111,7 @@ def train_test_split(df: DataFrame, id_column: str, test_size: float, seed: int)
 def stratified_split(
     df: DataFrame, id_column: str, label: str, test_size: float, seed: int
 ) -> DataFrame:
-    """Like :func:`train_test_split`, with each label within one row of its share of the test set."""
+    """Like :func:`train_test_split`, with each label within one row of its due share."""
     order = RandomOrder(df, random_key(id_column, seed=seed), label)
     test_rows = math.ceil(share_of(order.total, test_size))
     shares = {name: Fraction(test_rows * rows, order.total) for name, rows in order.sizes.items()}
@@ -138,7 +138,7 @@ def train_validation_test_split(
 def random_split(
     df: DataFrame, id_column: str, weights: Mapping[str, float], seed: int
 ) -> DataFrame:
-    """Add ``split``, drawn for each row in proportion to ``weights``. It needs no pass of its own."""
+    """Add ``split``, drawn for each row in proportion to ``weights``, without any pass."""
     draw = random_fraction(id_column, seed=seed) * sum(weights.values())
     ends = zip(weights, accumulate(weights.values()), strict=True)
     chosen = (F.when(draw < end, name) for name, end in ends)
@@ -172,7 +172,7 @@ def assign_folds(
 
 
 def assign_consecutive_folds(df: DataFrame, order_by: str, folds: int, label: str) -> DataFrame:
-    """Add ``fold`` without shuffling: each label's rows are cut into runs, in ``order_by`` order."""
+    """Add an unshuffled ``fold``: each label's rows are cut into runs along ``order_by``."""
     fold = whole_quotient(F.col("position") * folds, F.col("total_rows")).cast("int")
     return with_position(df, [order_by], [label]).select(*map(col, df.columns), fold.alias("fold"))
 

@@ -7,7 +7,7 @@ for every fold and candidate. Here all the trees of a search share their passes:
 2. Large nodes are split from histograms that Spark aggregates, a level per pass (:mod:`.tops`).
 3. The rows of nodes that fit in a task are shuffled to one, which finishes them (:mod:`.branches`).
 4. A model that is measured to be small is broadcast for scoring. Any other stays a table, and rows
-   are shuffled to the branches that they reach (:mod:`.ensemble`).
+   are shuffled to the branches that they reach (:mod:`.voting`).
 
 Steps 2 and 3 follow Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles" (2009).
 """

@@ -15,20 +15,16 @@ from tabulyst.operators.trees.training_set import Block, TrainingSet, rows_of
 
 # Margins are checkpointed after this many stages; until then each pass applies the newer trees.
 STAGES_PER_CHECKPOINT = 5
-# Boosting takes hundreds of passes, so a task must have enough work to be worth starting.
-MIN_CELLS_PER_TASK = 2_000_000
 # Half an average row of each class, which keeps the log-odds of a pure node finite.
 SMOOTHING = 0.5
 MIN_CURVATURE = 1e-12
 
 
 def boost(data: TrainingSet, learner: Learner) -> Nodes:
-    """The trees of each subset in turn, as regression trees whose mean is the log-odds of label 1."""
+    """The trees of each subset in turn, as regression trees whose mean is the log-odds."""
     if data.task.classes != 2:
         raise ValueError("boosting needs a label with two classes")
     models = len(data.subsets)
-    tasks = 2 + models * data.rows * len(data.edges) // MIN_CELLS_PER_TASK
-    data = replace(data, blocks=data.blocks.coalesce(tasks))
     counts = _class_counts(data)
     adaptive = learner.method == "adaboost"
     # Adaptive boosting shifts log-weights to keep their mean near 1; the other starts at the prior.
@@ -52,7 +48,8 @@ def boost(data: TrainingSet, learner: Learner) -> Nodes:
                 recent.append(nodes._replace(stats=steps))
             stages += recent
             if len(stages) < learner.trees:
-                data = replace(data, blocks=data.blocks.map(partial(_advance, data.subsets, recent)))
+                advanced = data.blocks.map(partial(_advance, data.subsets, tuple(recent)))
+                data = replace(data, blocks=advanced)
     return _as_regression_trees(stages, models, None if adaptive else shift)
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, descend, new_leaves
@@ -31,7 +32,7 @@ from tabulyst.support.batches import dump, load
 from tabulyst.support.parallel import group_evenly
 from tabulyst.support.storage import checkpoint
 
-PARCEL_SCHEMA = "bundle int, rows int, parcel binary"
+PARCEL_SCHEMA = "bundle int, parcel binary"
 BRANCH_SCHEMA = "bundle int, branches binary"
 # Branches are grown together until a level has about this many cells, which suits the CPU cache.
 CELLS_AT_ONCE = 1 << 17
@@ -64,13 +65,27 @@ class Bundles(NamedTuple):
         return Bundles(self.top, bundle_of)
 
 
+class Grove(NamedTuple):
+    """Consecutive trees of a large model: their tops in memory, their branches in a table."""
+
+    first_tree: int
+    bundles: Bundles
+    branches: DataFrame
+
+    def stored_bytes(self) -> int:
+        """The measured size of the trees."""
+        below = self.branches.agg(F.sum(F.length("branches"))).first()[0]
+        return self.bundles.top.nbytes + (below or 0)
+
+
 def pack_bundles(top: Nodes, unfinished: np.ndarray, criterion: str, bundle_rows: int) -> Bundles:
-    """Walk the leaves in tree order, starting a bundle after each ``bundle_rows`` of branch rows."""
+    """Walk the leaves in tree order, starting a new bundle after every ``bundle_rows`` rows."""
     rows = np.zeros(top.size)
     rows[unfinished] = weight_of(top.stats[unfinished].T, criterion)
     order = np.argsort(top.tree, kind="stable")
     bundle_of = np.empty(top.size, np.int32)
-    bundle_of[order] = (np.cumsum(rows[order]) - rows[order]) // bundle_rows
+    filled_before = (np.cumsum(rows[order]) - rows[order]) // bundle_rows
+    bundle_of[order] = np.unique(filled_before, return_inverse=True)[1]
     return Bundles(top, bundle_of)
 
 
@@ -87,13 +102,12 @@ def parcels(
         if len(fresh):
             fresh = fresh[np.argsort(bundle[fresh], kind="stable")]
             last_sent[rows[fresh]] = bundle[fresh]
-            addresses, counts = np.unique(bundle[fresh], return_counts=True)
+            addresses, starts = np.unique(bundle[fresh], return_index=True)
             contents = [
                 dump({name: array[part] for name, array in block.items()})
-                for part in np.split(rows[fresh], np.cumsum(counts)[:-1])
+                for part in np.split(rows[fresh], starts[1:])
             ]
-            columns = [addresses, counts.astype(np.int32), contents]
-            yield pa.record_batch(columns, ["bundle", "rows", "parcel"])
+            yield pa.record_batch({"bundle": addresses, "parcel": contents})
 
 
 def unwrap(received: pa.Table) -> Block:
@@ -153,9 +167,8 @@ def _merged(
         groups[-1].append((leaves, *sample))
         rows += len(leaves)
     for group in groups:
-        leaves, *sample = (
-            None if parts[0] is None else np.concatenate(parts) for parts in zip(*group, strict=True)
-        )
+        fields = zip(*group, strict=True)
+        leaves, *sample = (None if parts[0] is None else np.concatenate(parts) for parts in fields)
         yield leaves, Sample(*sample)
 
 

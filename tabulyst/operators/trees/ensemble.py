@@ -2,44 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulyst.functions.columns import col
+from tabulyst.functions.columns import quote
 from tabulyst.functions.numeric import whole_quotient
-from tabulyst.operators.table import append_rows
-from tabulyst.operators.trees.branches import PARCEL_SCHEMA, Bundles, parcels, unwrap
+from tabulyst.operators.trees.branches import Grove
 from tabulyst.operators.trees.learners import Learner
-from tabulyst.operators.trees.nodes import Nodes, descend, graft
-from tabulyst.operators.trees.splitting import ROUNDING, weight_of
-from tabulyst.operators.trees.training_set import Block, Task, bin_rows, membership, rows_of
-from tabulyst.support.batches import from_matrix, load, to_numpy
-from tabulyst.support.parallel import group_evenly
-from tabulyst.support.small import collect_small, small_frame
-from tabulyst.support.storage import checkpoint
-
-MAX_SLICE_BYTES = 64 << 20
-
-
-class Grove(NamedTuple):
-    """Consecutive trees of a large model: their tops in memory, their branches in a table."""
-
-    first_tree: int
-    bundles: Bundles
-    branches: DataFrame
-
-    def stored_bytes(self) -> int:
-        """The measured size of the trees."""
-        below = self.branches.agg(F.sum(F.length("branches"))).first()[0]
-        return self.bundles.top.nbytes + (below or 0)
+from tabulyst.operators.trees.nodes import Nodes
+from tabulyst.operators.trees.training_set import Task, membership
+from tabulyst.operators.trees.voting import Ballot, broadcast_votes, routed_votes
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,24 +43,18 @@ class TreeEnsemble:
 
         ``wanted`` has a condition per subset, for the rows that its models should score.
         """
-        member = membership(wanted or [F.lit(True)] * self.subsets)
-        if isinstance(self.trees, list):
-            votes = self._routed_votes(df, member)
-        else:
-            votes = self._broadcast_votes(df, member)
+        flags = membership(wanted or [F.lit(True)] * self.subsets)
+        ballot = Ballot(self.edges, self.variants, self.subsets, self.task.classes)
+        gather = routed_votes if isinstance(self.trees, list) else broadcast_votes
         variant = (F.col("_output") % len(self.variants)).cast("int")
         voters = F.lit([learner.trees for learner in self.variants])[variant]
-        return votes.select(
-            *map(col, df.columns),
+        return gather(df, self.task.vector(), flags, ballot, self.trees).select(
+            *map(quote, df.columns),
             whole_quotient("_output", len(self.variants)).cast("int").alias("subset"),
             variant.alias("variant"),
-            *self._decision([F.col(name) / voters for name in self._vote_columns]),
+            *self._decision([F.col(name) / voters for name in ballot.vote_columns]),
         )
 
-    @property
-    def _vote_columns(self) -> list[str]:
-        return [f"_vote_{i}" for i in range(self.task.classes if self.task.classes > 2 else 1)]
-
     def _decision(self, means: list[Column]) -> list[Column]:
         if not self.task.classes:
             return [means[0].alias("prediction")]
@@ -96,112 +66,3 @@ class TreeEnsemble:
             score = 1 / (1 + F.exp(-means[0])) if boosted else means[0]
             prediction = score > 0.5
         return [prediction.cast("int").alias("prediction"), score.alias("score")]
-
-    def _broadcast_votes(self, df: DataFrame, member: Column) -> DataFrame:
-        """The model was only collected because it is small, so rows are scored where they lie."""
-        shared = df.sparkSession.sparkContext.broadcast(tuple(self.trees))
-        edges, variants, subsets = self.edges, self.variants, self.subsets
-        width, outputs = len(self._vote_columns), subsets * len(variants)
-        trees = range(subsets * max(learner.trees for learner in variants))
-
-        @F.arrow_udf("array<double>")
-        def vote(features: pa.Array, flags: pa.Array) -> pa.Array:
-            block = bin_rows(features, flags, edges)
-            sums = np.zeros((len(features), outputs, width))
-            for output, rows, votes in _votes(Nodes(*shared.value), block, variants, trees):
-                sums[rows, output] = votes
-            return from_matrix(sums.reshape(len(features), outputs * width))
-
-        output = F.col("_output")
-        per_output = F.flatten(F.transform(member, lambda flag: F.array_repeat(flag, len(variants))))
-        voted = df.withColumn("_votes", vote(self.task.vector(), member))
-        voted = voted.select("*", F.posexplode(per_output).alias("_output", "_wanted"))
-        return voted.where("_wanted").withColumns(
-            {name: F.col("_votes")[output * width + i] for i, name in enumerate(self._vote_columns)}
-        )
-
-    def _routed_votes(self, df: DataFrame, member: Column) -> DataFrame:
-        """Rows meet the stored branches in a shuffle, and their votes are summed by row."""
-        numbered = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-        inputs = numbered.select("_row", self.task.vector().alias("features"), member.alias("flags"))
-        votes = append_rows(*(self._grove_votes(grove, inputs) for grove in self.trees))
-        sums = (F.sum(name).alias(name) for name in self._vote_columns)
-        return numbered.join(votes.repartition("_row").groupBy("_row", "_output").agg(*sums), "_row")
-
-    def _grove_votes(self, grove: Grove, inputs: DataFrame) -> DataFrame:
-        first, bundles, branches = grove
-        edges, variants, names = self.edges, self.variants, ["_row", "_output", *self._vote_columns]
-        members = max(learner.trees for learner in variants)
-
-        def scored_rows(block: Block, tree: int) -> np.ndarray:
-            return rows_of(block, (first + tree) // members)
-
-        def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = bin_rows(batch["features"], batch["flags"], edges)
-                yield from parcels(bundles, {**block, "key": to_numpy(batch["_row"])}, scored_rows)
-
-        def vote(received: pa.Table, stored: pa.Table) -> pa.Table:
-            if not received.num_rows:
-                return pa.table([np.arange(0)] * 2 + [np.zeros(0)] * (len(names) - 2), names)
-            bundle, block = received["bundle"][0].as_py(), unwrap(received)
-            nodes = graft(bundles.top, list(load(stored["branches"])))
-
-            def arrives(rows: np.ndarray, tree: int) -> np.ndarray:
-                return np.flatnonzero(bundles.bundle_of[bundles.leaves(block, rows, tree)] == bundle)
-
-            found = _votes(nodes, block, variants, bundles.trees_in(bundle), first, arrives)
-            return pa.concat_tables(
-                pa.table([block["key"][rows], np.full(len(rows), output), *votes.T], names)
-                for output, rows, votes in found
-            )
-
-        addressed = checkpoint(inputs.mapInArrow(address, PARCEL_SCHEMA))
-        slices, total = _slices(addressed, bundles.total)
-        one = F.col("first_slice") + F.pmod(F.hash("parcel"), F.col("slices"))
-        every = F.explode(F.sequence("first_slice", F.col("first_slice") + F.col("slices") - 1))
-        rows = group_evenly(addressed.join(slices, "bundle").withColumn("slice", one), "slice", total)
-        model = branches.join(slices, "bundle").select(every.alias("slice"), "branches")
-        schema = ", ".join(["_row bigint, _output bigint", *(f"{n} double" for n in names[2:])])
-        return rows.cogroup(group_evenly(model, "slice", total)).applyInArrow(vote, schema)
-
-
-def _slices(addressed: DataFrame, bundles: int) -> tuple[DataFrame, int]:
-    """Any number of rows can reach one bundle, so each gets as many task slices as it needs."""
-    loads = addressed.groupBy("bundle").agg(F.sum(F.length("parcel")))
-    plan, total = [], 0
-    for bundle, size in sorted(collect_small(loads, bundles, "bundles")):
-        slices = math.ceil(size / MAX_SLICE_BYTES)
-        plan.append((bundle, total, slices))
-        total += slices
-    schema = "bundle int, first_slice int, slices int"
-    return F.broadcast(small_frame(addressed.sparkSession, plan, schema)), total
-
-
-def _votes(
-    nodes: Nodes,
-    block: Block,
-    variants: Sequence[Learner],
-    trees: Iterable[int],
-    first_tree: int = 0,
-    arrives: Callable[[np.ndarray, int], np.ndarray] | None = None,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per subset and variant: its output number, its rows, and the trees' summed votes for them."""
-    members = max(learner.trees for learner in variants)
-    weight = np.maximum(weight_of(nodes.stats.T, variants[0].criterion), ROUNDING)
-    values = (nodes.stats if nodes.stats.shape[1] > 2 else nodes.stats[:, 1:]) / weight[:, None]
-    by_depth = sorted(enumerate(variants), key=lambda entry: entry[1].max_depth)
-
-    for subset, its_trees in groupby(trees, key=lambda tree: (first_tree + tree) // members):
-        rows = rows_of(block, subset)
-        sums = np.zeros((len(variants), len(rows), values.shape[1]))
-        for tree in its_trees:
-            here = slice(None) if arrives is None else arrives(rows, tree)
-            at, depth = tree, 0
-            for number, learner in by_depth:
-                if (first_tree + tree) % members < learner.trees:
-                    at = descend(nodes, block["bins"], rows[here], at, learner.max_depth - depth)
-                    depth = learner.max_depth
-                    sums[number, here] += values.take(at, axis=0)
-        for number, votes in enumerate(sums):
-            yield subset * len(variants) + number, rows, votes

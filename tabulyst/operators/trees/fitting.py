@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 
 from tabulyst.operators.table import append_rows
 from tabulyst.operators.trees.boosting import boost
-from tabulyst.operators.trees.branches import grow_branches, pack_bundles
-from tabulyst.operators.trees.ensemble import Grove, TreeEnsemble
+from tabulyst.operators.trees.branches import Grove, grow_branches, pack_bundles
+from tabulyst.operators.trees.ensemble import TreeEnsemble
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, graft
 from tabulyst.operators.trees.splitting import Sample
 from tabulyst.operators.trees.tops import grow_tops
 from tabulyst.operators.trees.training_set import Block, Task, TrainingSet, rows_of
 from tabulyst.support.batches import load
-from tabulyst.support.parallel import concurrently, cores
+from tabulyst.support.parallel import concurrently, cores, tasks_for
 
 MAX_MODEL_BYTES = 96 << 20
 MAX_TOP_NODES = 1 << 20
 MAX_BUNDLE_BYTES = 128 << 20
 MAX_BUNDLE_ROWS = 1 << 20
-MIN_BUNDLE_ROWS = 1 << 12
 BRANCHES_PER_BUNDLE = 4
+# A task finishes a node of this many rows in less time than another pass would take.
+MIN_BRANCH_ROWS = 1 << 15
+# An allowance for uneven splits, which leave many nodes far below the size of a branch.
+TOP_NODES_PER_BRANCH = 8
 
 # How often a row occurs in a resample: 4096 evenly spaced quantiles of Poisson(1).
 RESAMPLE_COUNTS = np.searchsorted(
@@ -45,7 +48,7 @@ class Candidates:
     ensembles: list[tuple[TreeEnsemble, list[int]]]
 
     def transform(self, df: DataFrame, wanted: Sequence[Column] | None = None) -> DataFrame:
-        """Each row once per ``candidate`` and ``subset``; see :meth:`TreeEnsemble.transform_all`."""
+        """Score each row per ``candidate`` and ``subset``, as ``transform_all`` does."""
         return append_rows(
             *(
                 ensemble.transform_all(df, wanted)
@@ -62,12 +65,14 @@ def fit(df: DataFrame, task: Task, learner: Learner) -> TreeEnsemble:
 
 
 def fit_on(data: TrainingSet, *variants: Learner) -> TreeEnsemble:
-    """Train on each subset of prepared rows. Variants differ in ``trees`` and ``max_depth`` only."""
+    """Train on each prepared subset. Variants differ in ``trees`` and ``max_depth`` only."""
     learner = replace(
         variants[0],
         trees=max(variant.trees for variant in variants),
         max_depth=max(variant.max_depth for variant in variants),
     )
+    cells_per_row = learner.trees * len(data.subsets) * learner.features_per_split(len(data.edges))
+    data = replace(data, blocks=data.blocks.coalesce(tasks_for(data.rows * cells_per_row)))
     trees = _grow_forests(data, learner) if learner.method == "average" else boost(data, learner)
     return TreeEnsemble(data.task, data.edges, variants, len(data.subsets), trees)
 
@@ -92,31 +97,45 @@ def _grow_forests(data: TrainingSet, learner: Learner) -> Nodes | list[Grove]:
     """Grow the trees in groves whose tops fit in memory; collect them if the whole is small."""
     if (learner.criterion == "variance") != (data.task.classes == 0):
         raise ValueError("use the criterion 'variance' for regression, and only for regression")
-    trees = learner.trees * len(data.subsets)
-    fair_share = trees * data.rows // (2 * cores(data.blocks.frame.sparkSession))
+    trees, rng = range(learner.trees * len(data.subsets)), np.random.default_rng(learner.seed)
     largest = min(MAX_BUNDLE_ROWS, MAX_BUNDLE_BYTES // max(len(data.edges), 1))
-    bundle_rows = min(max(fair_share, MIN_BUNDLE_ROWS), largest)
-    branch_rows = min(bundle_rows, largest // BRANCHES_PER_BUNDLE)
-    top_nodes = min(2 << learner.max_depth, 8 * (data.rows // branch_rows + 1))
-    grove_trees = max(1, MAX_TOP_NODES // top_nodes)
-
-    groves, rng = [], np.random.default_rng(learner.seed)
-    for first in range(0, trees, grove_trees):
-        numbers = np.arange(first, min(first + grove_trees, trees))
-        subsets = np.take(data.subsets, numbers // learner.trees).tolist()
-        salts = rng.integers(1 << 63, size=len(numbers), dtype=np.uint64) * 2 + 1
-        sampler = partial(_resample, subsets, salts if learner.bootstrap else None)
-        top, unfinished = grow_tops(data, len(numbers), learner, sampler, rng, branch_rows)
-        _fill_empty_roots(top, subsets)
-        bundles = pack_bundles(top, unfinished, learner.criterion, bundle_rows)
-        seed = int(rng.integers(1 << 63))
-        branches = grow_branches(data, bundles.only(unfinished), learner, sampler, seed)
-        groves.append(Grove(first, bundles, branches))
-
-    if len(groves) > 1 or groves[0].stored_bytes() > MAX_MODEL_BYTES:
+    fair_share = len(trees) * data.rows // (2 * cores(data.blocks.frame.sparkSession))
+    bundle_rows = min(max(fair_share, 1), largest)
+    branch_rows = min(max(fair_share, MIN_BRANCH_ROWS), largest // BRANCHES_PER_BUNDLE)
+    top_nodes = min(2 << learner.max_depth, TOP_NODES_PER_BRANCH * (data.rows // branch_rows + 1))
+    step = max(1, MAX_TOP_NODES // top_nodes)
+    groves = [
+        _grow_grove(data, learner, trees[first : first + step], branch_rows, bundle_rows, rng)
+        for first in trees[::step]
+    ]
+    if len(groves) > 1:
         return groves
-    [(_, bundles, branches)] = groves
-    return graft(bundles.top, list(load(branches.toArrow().sort_by("bundle")["branches"])))
+    [grove] = groves
+    top = grove.bundles.top
+    most_nodes = len(trees) * min(2 << learner.max_depth, 2 * data.rows)
+    surely_small = most_nodes * top.nbytes <= MAX_MODEL_BYTES * top.size
+    if surely_small or grove.stored_bytes() <= MAX_MODEL_BYTES:
+        return graft(top, list(load(grove.branches.toArrow().sort_by("bundle")["branches"])))
+    return groves
+
+
+def _grow_grove(
+    data: TrainingSet,
+    learner: Learner,
+    trees: range,
+    branch_rows: int,
+    bundle_rows: int,
+    rng: np.random.Generator,
+) -> Grove:
+    subsets = [data.subsets[tree // learner.trees] for tree in trees]
+    salts = rng.integers(1 << 63, size=len(trees), dtype=np.uint64) * 2 + 1
+    sampler = partial(_resample, subsets, salts if learner.bootstrap else None)
+    top, unfinished = grow_tops(data, len(trees), learner, sampler, rng, branch_rows)
+    _fill_empty_roots(top, subsets)
+    bundles = pack_bundles(top, unfinished, learner.criterion, bundle_rows)
+    seed = int(rng.integers(1 << 63))
+    branches = grow_branches(data, bundles.only(unfinished), learner, sampler, seed)
+    return Grove(trees[0], bundles, branches)
 
 
 def _fill_empty_roots(top: Nodes, subsets: list[int]) -> None:

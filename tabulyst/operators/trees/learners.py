@@ -53,7 +53,7 @@ def decision_tree(criterion: str = "gini", **settings: Any) -> Learner:
 
 
 def random_forest(trees: int = 100, criterion: str = "gini", **settings: Any) -> Learner:
-    """Trees on resampled rows that try a random subset of the features per split (Breiman, 2001)."""
+    """Trees on resampled rows that try some random features per split (Breiman, 2001)."""
     settings.setdefault("max_features", "third" if criterion == "variance" else "sqrt")
     return Learner(trees=trees, criterion=criterion, bootstrap=True, **settings)
 

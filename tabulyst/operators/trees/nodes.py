@@ -76,7 +76,7 @@ def graft(top: Nodes, branches: Sequence[tuple[np.ndarray, Sequence[np.ndarray]]
 def descend(
     nodes: Nodes, bins: np.ndarray, rows: np.ndarray, start: np.ndarray | int, levels: int
 ) -> np.ndarray:
-    """The node that each of the ``rows`` of ``bins`` reaches within ``levels`` steps of ``start``."""
+    """The node that each of the ``rows`` reaches within ``levels`` steps of ``start``."""
     reached = np.empty(len(rows), np.intp)
     reached[:] = start
     flat, offsets = bins.ravel(), rows * bins.shape[1]

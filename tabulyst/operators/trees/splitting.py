@@ -166,7 +166,7 @@ def _candidate_cuts(
     learner: Learner,
     rng: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per candidate: its run, the position of the first cell on its right, and its cut as a cell."""
+    """Per candidate: its run, the position of the first cell on its right, and its cut cell."""
     gaps = ends - starts - 1
     if learner.random_thresholds:
         runs = np.flatnonzero(gaps)

@@ -66,13 +66,11 @@ class TrainingSet:
     ) -> TrainingSet:
         """Bin the rows of ``df``. Each condition in ``subsets`` selects the rows of one model."""
         subsets = subsets or [F.lit(True)]
-        rows = spread(
-            df.select(
-                random_key(F.lit("tree"), task.id_column, seed=0).alias("key"),
-                col(task.label).cast("double").alias("label"),
-                membership(subsets).alias("member"),
-                task.vector().alias("features"),
-            )
+        rows = df.select(
+            random_key(F.lit("tree"), task.id_column, seed=0).alias("key"),
+            col(task.label).cast("double").alias("label"),
+            membership(subsets).alias("member"),
+            task.vector().alias("features"),
         )
         count = df.count()
         edges = _bin_edges(rows.where(random_fraction("key", seed=0) * count < EDGE_SAMPLE_ROWS))
@@ -85,7 +83,8 @@ class TrainingSet:
             block = bin_rows(table["features"], table["member"], edges)
             return {**block, "key": to_numpy(table["key"]), "label": label}
 
-        return cls(task, edges, Blocks.pack(rows, to_block), count, tuple(range(len(subsets))))
+        blocks = Blocks.pack(spread(rows), to_block)
+        return cls(task, edges, blocks, count, tuple(range(len(subsets))))
 
     def only(self, subsets: Iterable[int]) -> TrainingSet:
         """The same rows, for training on some of the subsets that were prepared."""

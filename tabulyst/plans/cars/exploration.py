@@ -59,7 +59,7 @@ def car_measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin histograms of year, prices and distance before trimming, which show the long tails."""
+    """Ten-bin histograms of year, prices and distance before trimming, to see their tails."""
     return _as_listings(histogram(read_listings(spark, data_dir), MEASURES, bins=10))
 
 
@@ -81,7 +81,7 @@ def car_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_loss_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean value loss on the full grid of a category, age and distance band, empty cells included."""
+    """Mean value loss by a category, age and distance band, empty cells included."""
     factors = {"all": F.lit("all"), **{name: F.col(name) for name in LEVELS}}
     axes = {"age": AGES, "kms_band": BANDS}
     rows = wide_to_long(read_trimmed(spark, data_dir), factors, "factor", "level", [*axes, "loss"])

@@ -53,7 +53,7 @@ def claim_label_encode_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tested effects of premium, income, location, employment and vehicle class on the amount."""
+    """Tested effects of premium, income, location, employment and vehicle class on the amount."""
     claims = complete_rows(read_claims(spark, data_dir), [AMOUNT, *KEY_MEASURES, *KEY_CATEGORIES])
     learned = Preprocessor.fit(claims, KEY_CATEGORIES, KEY_MEASURES)
     measures = _key_measures(learned)
@@ -100,7 +100,8 @@ def amount_study(claims: DataFrame) -> dict[str, DataFrame]:
         ],
     )
 
-    predicted = {**{name: fit.prediction() for name, fit in fits.items()}, "tree": F.col("prediction")}
+    predicted = {name: fit.prediction() for name, fit in fits.items()}
+    predicted["tree"] = F.col("prediction")
     predictions = checkpoint(
         tree.transform(rows).select(
             "claim_id",

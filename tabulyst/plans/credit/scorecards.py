@@ -17,7 +17,10 @@ from tabulyst.plans.credit.learners import THRESHOLDS
 
 
 def rule_scores(accounts: DataFrame) -> DataFrame:
-    """``label``, ``model`` and ``score``: the used share of the limit, of late months, and late now."""
+    """A ``label`` and ``score`` per account and ``model``.
+
+    The models are the used share of the credit limit, the share of late months, and being late now.
+    """
     scores = {
         "utilisation": F.try_divide("bill_amt1", "limit_bal"),
         "late_share": sum((F.col(status) > 0).cast("int") for status in STATUSES) / len(STATUSES),

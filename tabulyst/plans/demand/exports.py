@@ -74,7 +74,10 @@ def load_export_ingest(
 def load_export_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge overlapping exports into one table. Run again on the same ``output_dir``, it resumes."""
+    """Merge overlapping exports into one table, so that revised values replace earlier ones.
+
+    Run again on the same ``output_dir``, it resumes a stopped load or adds the new files.
+    """
     store = DemandStore(output_dir or scratch_folder(spark, "demand"))
     store.load(read_table(spark, data_dir, "load_export_lines"))
     return store.readings.read(spark).drop("field")

@@ -60,11 +60,11 @@ def segment_study(readings: DataFrame, segments: int = SEGMENTS) -> dict[str, Da
 
 def maintain_yearly_profiles(readings: DataFrame, folder: str) -> DataFrame:
     """Keep every client's average day per year up to date from a stream of readings."""
-    keys = [F.col("client"), CLIENTS.year.alias("year"), CLIENTS.clock_slot.alias("slot")]
-    cells = readings.where(CLIENTS.usable).groupBy(*keys)
-    cells = cells.agg(F.count("*").alias("readings"), F.avg("kw").alias("mean_kw"))
+    slot = (F.col("step") % CLIENTS.slots).alias("slot")
+    cells = CLIENTS.on_grid(readings).groupBy("client", CLIENTS.year.alias("year"), slot)
+    cells = cells.agg(F.count("kw").alias("readings"), F.avg("kw").alias("mean_kw"))
     time_of_day = CLIENTS.slot_label("slot").alias("time_of_day")
-    stored = maintain_aggregate(cells, ["client", "year", "slot"], folder)
+    stored = maintain_aggregate(cells.where("readings > 0"), ["client", "year", "slot"], folder)
     return stored.select("client", "year", time_of_day, "readings", "mean_kw")
 
 
@@ -98,7 +98,7 @@ def load_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client profiles in two dimensions, by PCA and t-SNE, to compare five with six segments."""
+    """Client profiles in two dimensions, by PCA and t-SNE, to compare five with six segments."""
     profiles = _stored_profiles(spark, data_dir)
     return cluster_projection(profiles, "client", "profile", [SEGMENTS - 1, SEGMENTS], SEED)
 

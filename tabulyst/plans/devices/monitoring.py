@@ -37,12 +37,13 @@ def maintain_country_counts(readings: DataFrame, folder: str) -> DataFrame:
         distinct_rows(sightings.where("met").drop("met")),
         readings.select("cca3", F.lit("readings").alias("counter")),
     )
-    counts = (F.count_if(F.col("counter") == name).alias(name) for name in ["readings", *conditions])
+    counters = ["readings", *conditions]
+    counts = (F.count_if(F.col("counter") == name).alias(name) for name in counters)
     return maintain_aggregate(increments.groupBy("cca3").agg(*counts), ["cca3"], folder)
 
 
 def maintain_hourly_alarms(readings: DataFrame, folder: str) -> DataFrame:
-    """High-CO2 and alarm readings per hour of event time and country; resent messages count once."""
+    """High-CO2 and alarm readings per event hour and country; resent messages count once."""
     messages = distinct_rows(readings.dropna(subset=["device_id", "ts_ms"]))
     hour = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(HOUR_MS))).alias("hour_ms")
     hourly = messages.groupBy(hour, "cca3").agg(
@@ -55,7 +56,7 @@ def maintain_hourly_alarms(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def maintain_latest_state(readings: DataFrame, folder: str) -> DataFrame:
-    """Each device's latest reading. The other columns break ties, so arrival order never matters."""
+    """Each device's latest reading. Other columns break ties, so arrival order never matters."""
     timed = readings.dropna(subset=["device_id", "ts_ms"])
     states = timed.select("device_id", "ts_ms", "cca3", "lcd", "battery_level", "c02_level")
     states = states.withColumn("needs_battery", has_flat_battery().eqNullSafe(True))
@@ -74,7 +75,7 @@ def device_stream_hourly_alarms(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def device_stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored readings into each device's latest state, to see which batteries are flat."""
+    """Stream the stored readings into each device's latest state, to find the flat batteries."""
     return maintain_latest_state(_backfill(spark, data_dir), scratch_folder(spark, "latest"))
 
 

@@ -54,7 +54,7 @@ def ingest_diamond_csv(spark: SparkSession, path: str, output_dir: str | None =
 
 
 def diamond_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diamonds that cannot be modelled, telling missing cells from those that fail to convert."""
+    """The diamonds that cannot be modelled, telling missing cells from invalid ones."""
     absent = (F.when(F.isnull(name), name) for name in COLUMNS)
     invalid = (F.when(F.isnotnull(name) & _converted(name).isNull(), name) for name in COLUMNS)
     listed = read_cells(spark, data_dir).select(
@@ -67,7 +67,7 @@ def diamond_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diamond_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and extremes of every converted column, as a check of the conversion."""
-    summary = describe_all(to_numbers(read_cells(spark, data_dir)).select(*COLUMNS))
+    summary = describe_all(stored_numbers(read_cells(spark, data_dir)).select(*COLUMNS))
     return summary.drop("min_text", "max_text")
 
 

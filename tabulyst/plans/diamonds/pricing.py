@@ -41,9 +41,12 @@ def price_study(cells: DataFrame) -> dict[str, DataFrame]:
     models = {"linear": linear.prediction(), "forest": F.col("prediction")}
     by_model = {name: F.col(f"{name}_prediction") for name in models}
     predicted = (value.alias(f"{name}_prediction") for name, value in models.items())
-    hits = {f"{name}_within": within_tolerance(by_model[name], "price", TOLERANCE) for name in models}
     scored = search.model.transform(rows).select("diamond_id", "split", "price", *predicted)
-    predictions = checkpoint(scored.withColumns(hits))
+    hits = (
+        within_tolerance(prediction, "price", TOLERANCE).alias(f"{name}_within")
+        for name, prediction in by_model.items()
+    )
+    predictions = checkpoint(scored.select("*", *hits))
     held_out = predictions.where(F.col("split") == "test")
     held_out = wide_to_long(held_out, by_model, "model", "prediction", keep=["price"])
     incomplete = (

@@ -28,7 +28,7 @@ class ParsedSheets(NamedTuple):
 
 
 def promote_header(sheet_rows: DataFrame, banner_rows: int = 1) -> DataFrame:
-    """Per sheet, the ``header_row`` that follows the banner, and its trimmed, lower-case ``names``."""
+    """Per sheet, the ``header_row`` after the banner, and its trimmed, lower-case ``names``."""
     top = head(sheet_rows, banner_rows + 1, ["row_id"], by=["sheet_name"])
     return top.where(F.col("place") == banner_rows + 1).select(
         "sheet_name",

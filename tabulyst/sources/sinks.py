@@ -49,10 +49,11 @@ def publish(tables: Mapping[str, DataFrame], output_dir: str | None = None) -> d
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A table of the latest finished run in ``output_dir``."""
-    run = read_if_present(spark, f"{output_dir}/{RUN_LOG}", RUN_LOG_SCHEMA).agg(F.max("run")).first()
-    if run[0] is None:
+    finished = read_if_present(spark, f"{output_dir}/{RUN_LOG}", RUN_LOG_SCHEMA)
+    [run] = finished.agg(F.max("run")).first()
+    if run is None:
         raise FileNotFoundError(f"no finished run in {output_dir}")
-    return spark.read.parquet(f"{output_dir}/{run[0]}/{name}")
+    return spark.read.parquet(f"{output_dir}/{run}/{name}")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

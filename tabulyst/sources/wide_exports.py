@@ -37,7 +37,7 @@ def read_wide_exports(spark: SparkSession, path: str) -> Parsed:
 
 
 def parse_wide_exports(lines: DataFrame) -> Parsed:
-    """One row per line and series: ``file_name``, ``line_id``, ``field``, ``series``, ``ts``, ``value``.
+    """Per ``file_name``, ``line_id`` and ``field``: the ``series``, ``ts`` and ``value``.
 
     The line with a file's lowest ``line_id`` is its header. A later line is quarantined unless
     it has as many fields and starts with a real time. A field that is no number gives null.

@@ -33,7 +33,7 @@ def upsert_stream(
 
 
 def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Keep a streaming aggregate in a stored table; each batch writes only the groups it changed."""
+    """Keep a streaming aggregate in a stored table; a batch writes only the groups it changed."""
     schema = with_fields(aggregate.schema, "batch_id bigint")
     table = KeyedTable(f"{folder}/table", schema, keys, ["batch_id"])
 

@@ -31,13 +31,23 @@ BLOCK_BYTES = 32 << 20
 PAYLOAD_SCHEMA = StructType([StructField("payload", BinaryType())])
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An array column as a matrix of doubles with one row per vector."""
-    lengths = pc.min_max(pc.list_value_length(vectors)).as_py()
-    values = to_numpy(pc.list_flatten(vectors)).astype(np.float64, copy=False)
-    if vectors.null_count or lengths["min"] != lengths["max"] or not np.isfinite(values).all():
-        raise ValueError("feature vectors must be complete, finite and of one length")
-    return values.reshape(len(vectors), lengths["max"] or 0)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, skip_incomplete: bool = False) -> np.ndarray:
+    """An array column as a matrix of doubles with one row per vector.
+
+    A null vector, or one with a null or non-finite entry, is an error unless it may be skipped.
+    """
+    present = vectors.drop_null()
+    lengths = pc.min_max(pc.list_value_length(present)).as_py()
+    if lengths["min"] != lengths["max"]:
+        raise ValueError("feature vectors must all have the same length")
+    values = to_numpy(pc.list_flatten(present)).astype(np.float64, copy=False)
+    matrix = values.reshape(len(present), lengths["max"] or 0)
+    complete = np.isfinite(matrix).all(axis=1)
+    if complete.sum() == len(vectors):
+        return matrix
+    if not skip_incomplete:
+        raise ValueError("feature vectors must be complete and finite")
+    return matrix[complete]
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
@@ -175,7 +185,7 @@ def _merge(partials: DataFrame, tasks: int, combine: Callable) -> DataFrame:
 
 
 def _collect_merged(partials: DataFrame, count: int, combine: Callable, summary_bytes: int) -> Any:
-    """Merge ``count`` partial results on the executors until the rest is small enough to collect."""
+    """Merge ``count`` partial results on the executors until few enough are left to collect."""
     limit = max(1, min(MAX_COLLECTED_PARTIALS, MAX_COLLECTED_BYTES // max(summary_bytes, 1)))
     while count > limit:
         count = max(limit, count // MERGE_FAN_IN)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,9 +10,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from tabulyst.functions.columns import quote
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MIN_OPERATIONS_PER_TASK = 2_000_000
 
 
 def cores(spark: SparkSession) -> int:
@@ -24,13 +28,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of costly per-row work.
+def tasks_for(operations: int) -> int:
+    """How many tasks a repeated pass of so many array operations is worth starting."""
+    return 2 + operations // MIN_OPERATIONS_PER_TASK
+
+
+def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal a scan with few splits over all cores, or so many ``tasks``, ahead of costly work.
 
     A large table already has enough splits and is returned as it is, without a shuffle.
     """
-    wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
+    wanted = min(cores(scan.sparkSession), tasks or math.inf)
+    if 2 * scan.select().rdd.getNumPartitions() > wanted:
+        return scan
+    return scan.repartition(wanted, *map(quote, scan.columns))
 
 
 def group_evenly(df: DataFrame, key: str, groups: int) -> GroupedData:

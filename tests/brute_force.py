@@ -20,6 +20,15 @@ def knn_predictions(points, train, labels, k):
     return np.array([np.bincount(row).argmax() for row in votes])
 
 
+def knn_fold_accuracies(points, labels, folds, k):
+    """The mean train and validation accuracy over the folds that occur."""
+    sides = []
+    for train in (folds != fold for fold in np.unique(folds)):
+        right = knn_predictions(points, points[train], labels[train], k) == labels
+        sides.append((right[train].mean(), right[~train].mean()))
+    return np.mean(sides, axis=0)
+
+
 def neighbor_agreement(layout, labels):
     return np.mean(labels[neighbor_order(layout)[:, 0]] == labels)
 

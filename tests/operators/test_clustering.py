@@ -51,5 +51,6 @@ def test_the_sweep_describes_its_own_centres(vectors, blobs):
     for row in sweep.itertuples():
         distances = brute_force.squared_distances(blobs, np.stack(row.centers))
         silhouette = brute_force.silhouettes(blobs, distances.argmin(axis=1)).mean()
-        expected = (len(blobs), *np.sort(distances)[:, :2].sum(axis=0), silhouette)
-        assert (row.rows, row.inertia, row.second_inertia, row.silhouette) == pytest.approx(expected)
+        expected = (*np.sort(distances)[:, :2].sum(axis=0), silhouette)
+        assert row.rows == len(blobs)
+        assert (row.inertia, row.second_inertia, row.silhouette) == pytest.approx(expected)

@@ -14,7 +14,8 @@ def train(frame):
 
 
 def test_levels_sort_by_code_point_or_by_number(train):
-    assert features.category_levels(train, ["kind", "code"]) == {"kind": ["B", "b"], "code": [9, 10]}
+    levels = features.category_levels(train, ["kind", "code"])
+    assert levels == {"kind": ["B", "b"], "code": [9, 10]}
     with pytest.raises(TooLargeError):
         features.category_levels(train, ["id"], limit=2)
 

@@ -30,7 +30,8 @@ def test_undefined_rates_are_zero(scored):
 
 def test_thresholds_are_strict(scored):
     sweep = metrics.threshold_sweep(scored, "label", "score", [0.4, 0.5])
-    assert rows(sweep.select("threshold", "tp", "fp", "recall")) == [(0.4, 2, 1, 1), (0.5, 1, 0, 0.5)]
+    expected = [(0.4, 2, 1, 1), (0.5, 1, 0, 0.5)]
+    assert rows(sweep.select("threshold", "tp", "fp", "recall")) == expected
 
 
 def test_curves_have_a_point_per_distinct_score(scored):

@@ -40,15 +40,16 @@ def test_scaling_has_less_stress_than_the_principal_plane(vectors, rng):
     points = rng.normal(size=(500, 8))
     points[:150] = points[0]
     layout = manifold.multidimensional_scaling(vectors(points), "id", "features", landmarks=120)
-    projected = brute_force.principal_coordinates(points, 2)
-    assert brute_force.stress(points, positions(layout)) < 0.7 * brute_force.stress(points, projected)
+    projected = brute_force.stress(points, brute_force.principal_coordinates(points, 2))
+    assert brute_force.stress(points, positions(layout)) < 0.7 * projected
 
 
 def test_locally_linear_embedding_unrolls_a_sheet(vectors, rng):
     turn, height = rng.uniform(5, 13, 900), rng.uniform(0, 15, 900)
     points = np.column_stack([turn * np.cos(turn), height, turn * np.sin(turn)])
-    table = vectors(points)
-    layout = positions(manifold.locally_linear_embedding(table, "id", "features", 10, landmarks=300))
+    layout = positions(
+        manifold.locally_linear_embedding(vectors(points), "id", "features", 10, landmarks=300)
+    )
     np.testing.assert_allclose(layout.mean(axis=0), 0, atol=1e-6)
     np.testing.assert_allclose(layout.T @ layout / 900, np.eye(2), atol=1e-6)
     assert brute_force.reconstruction_error(points, layout, 10).max() < 0.005

@@ -57,7 +57,9 @@ def test_gaps_and_stray_times_never_shift_a_daily_curve(readings):
 
 def test_profiles_start_at_midnight_and_average_one(readings):
     table = readings(
-        ("a", "2013-01-01 06:00", 1.0), ("a", "2013-01-02 06:00", 3.0), ("a", "2013-01-02 00:00", 6.0)
+        ("a", "2013-01-01 06:00", 1.0),
+        ("a", "2013-01-02 06:00", 3.0),
+        ("a", "2013-01-02 00:00", 6.0),
     )
     profile = series.average_profiles(table, SIX_HOURS, F.lit(True)).first()
     assert (profile.idle, profile.level, profile.readings) == (False, 4, [1, 2, 0, 0])

@@ -82,6 +82,7 @@ def test_copies_of_one_row_are_sampled_independently(spark):
 
 def test_a_small_sample_is_the_prefix_of_a_large_distributed_one(people, monkeypatch):
     monkeypatch.setattr(splits, "MAX_SAMPLE_IN_ONE_TASK", 50)
-    small, large = (ordered(splits.sample_n(people, "id", n, seed=1), "position") for n in (50, 400))
+    small = ordered(splits.sample_n(people, "id", 50, seed=1), "position")
+    large = ordered(splits.sample_n(people, "id", 400, seed=1), "position")
     assert large.position.tolist() == list(range(400))
     assert small.equals(large.head(50))

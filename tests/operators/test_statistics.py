@@ -91,7 +91,8 @@ def test_histograms_close_the_last_bin_and_centre_a_constant(odd):
 def test_the_widest_integers_are_binned_exactly(frame):
     top = (1 << 63) - 1
     points = frame([(-top, 1), (-1, 1), (0, 1), (top, None)], "x bigint, y bigint")
-    assert rows(bins.pair_density(points, ["x", "y"], 2)) == [("x", "y", 0, 0, 2), ("x", "y", 1, 0, 1)]
+    density = bins.pair_density(points, ["x", "y"], 2)
+    assert rows(density) == [("x", "y", 0, 0, 2), ("x", "y", 1, 0, 1)]
 
 
 def test_correlations_use_pairwise_complete_rows(spark, rng):
@@ -118,7 +119,8 @@ def test_level_correlations_equal_those_of_indicators(frame, rng):
 
 
 def test_limits_apply_in_turn(frame):
-    cars = frame([(1, 5, 5.0), (2, 6, 99.0), (3, None, 1.0), (4, 1, 10.5)], "id int, a int, b double")
+    content = [(1, 5, 5.0), (2, 6, 99.0), (3, None, 1.0), (4, 1, 10.5)]
+    cars = frame(content, "id int, a int, b double")
     limits = [outliers.Limit("a", high=5), outliers.Limit("b", 0, 10)]
     assert rows(outliers.trim_outliers(cars, limits).select("id")) == [(1,)]
     blamed = cars.select("id", outliers.first_broken(limits))

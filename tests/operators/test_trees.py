@@ -6,8 +6,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tabulyst.operators import trees
-from tabulyst.operators.trees import boosting, ensemble, fitting, tops
-from tests import brute_force
+from tabulyst.operators.trees import boosting, fitting, tops, voting
 from tests.comparison import ordered, rows
 
 BINARY = trees.Task("id", "features", "label")
@@ -82,7 +81,8 @@ def test_a_tree_is_the_same_whether_passes_or_tasks_grow_it(spark, table, monkey
 def test_a_full_regression_tree_returns_the_mean_of_equal_rows(vectors, points, rng):
     amounts = rng.normal(100, 10, len(points))
     table = vectors(points, label=amounts)
-    model = trees.fit(table, REGRESSION, trees.decision_tree("variance", max_depth=60, max_features=1))
+    learner = trees.decision_tree("variance", max_depth=60, max_features=1)
+    model = trees.fit(table, REGRESSION, learner)
     _, group = np.unique(points, axis=0, return_inverse=True)
     expected = (np.bincount(group, amounts) / np.bincount(group))[group]
     np.testing.assert_allclose(scores(model, table, "prediction"), expected)
@@ -114,7 +114,7 @@ def test_a_model_too_large_to_collect_gives_the_same_results(spark, table, monke
     monkeypatch.setattr(fitting, "MAX_BUNDLE_ROWS", 800)
     collected = trees.fit_on(data, *variants)
     monkeypatch.setattr(fitting, "MAX_MODEL_BYTES", 0)
-    monkeypatch.setattr(ensemble, "MAX_SLICE_BYTES", 8_000)
+    monkeypatch.setattr(voting, "MAX_SLICE_BYTES", 8_000)
     stored = trees.fit_on(data, *variants)
 
     assert isinstance(stored.trees, list)
@@ -153,21 +153,28 @@ def test_gradient_boosting_matches_plain_newton_stumps(table, points, labels, mo
     for _ in range(5):
         chance = 1 / (1 + np.exp(-margin))
         pull, curvature = labels - chance, chance * (1 - chance)
-        steps = [
-            (np.bincount(cut, pull) / np.bincount(cut, curvature))[1 * cut] for cut in all_cuts(points)
-        ]
+        sides = [1 * cut for cut in all_cuts(points)]
+        steps = [(np.bincount(side, pull) / np.bincount(side, curvature))[side] for side in sides]
         margin += 0.3 * max(steps, key=pull.dot)
     model = trees.fit(table, BINARY, trees.gradient_boosting(5, max_depth=1, learning_rate=0.3))
     np.testing.assert_allclose(scores(model, table), 1 / (1 + np.exp(-margin)))
 
 
-def test_adaboost_turns_stumps_into_a_strong_model(table, labels):
-    train, test = table.where("id < 1100"), table.where("id >= 1100")
-    one, many = (
-        brute_force.auc(labels[1100:], scores(trees.fit(train, BINARY, trees.adaboost(count)), test))
-        for count in (1, 12)
-    )
-    assert many > max(one + 0.1, 0.8)
+def test_adaboost_matches_plain_reweighted_stumps(table, points, labels, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "SMOOTHING", 0)
+    weights, stages = np.ones(len(labels)), []
+    for _ in range(6):
+        chances = [
+            (np.bincount(cut, weights * labels) / np.bincount(cut, weights))[1 * cut]
+            for cut in all_cuts(points)
+        ]
+        gini = [weights @ (chance * (1 - chance)) for chance in chances]
+        chance = chances[np.argmin(gini)]
+        stages.append(np.log(chance / (1 - chance)))
+        weights *= np.exp(-0.5 * np.where(labels, 1, -1) * stages[-1] / 2)
+    model = trees.fit(table, BINARY, trees.adaboost(6, learning_rate=0.5))
+    np.testing.assert_allclose(scores(model, table), 1 / (1 + np.exp(-np.mean(stages, axis=0))))
 
 
 def test_boosting_on_several_subsets_equals_boosting_on_each(table):

@@ -5,7 +5,10 @@ from tabulyst.plans import cars, sql_statements
 from tests import brute_force
 from tests.comparison import run_sql
 
-TERMS = {"price": ["model_year", "kms_driven", "present_price"], "loss": ["model_year", "kms_driven"]}
+TERMS = {
+    "price": ["model_year", "kms_driven", "present_price"],
+    "loss": ["model_year", "kms_driven"],
+}
 RESPONSES = {"price": "selling_price", "loss": "loss"}
 DRIVETRAIN = ["automatic", "manual", "cng", "diesel", "petrol"]
 
@@ -38,10 +41,12 @@ def test_all_four_regressions_and_their_reports(spark, odd_dir, kept, output_dir
 
 def test_summary_and_diagnostics_describe_the_residuals(spark, odd_dir, kept):
     summary = cars.car_fit_summary(spark, odd_dir)
-    for row in summary.join(cars.car_residual_diagnostics(spark, odd_dir), ["model", "n"]).collect():
+    diagnostics = cars.car_residual_diagnostics(spark, odd_dir)
+    for row in summary.join(diagnostics, ["model", "n"]).collect():
         _, _, residuals = solve(kept, row.model)
         standard = residuals / residuals.std()
         shape = np.mean(standard**3) ** 2 + (np.mean(standard**4) - 3) ** 2 / 4
+        variance = kept[RESPONSES[row.model]].var(ddof=0)
         assert row.n == len(residuals)
-        assert row.r_squared == pytest.approx(1 - residuals.var() / kept[RESPONSES[row.model]].var(ddof=0))
+        assert row.r_squared == pytest.approx(1 - residuals.var() / variance)
         assert row.jarque_bera == pytest.approx(row.n / 6 * shape)

@@ -14,7 +14,8 @@ FEATURES = list(accounts.FEATURES)
 
 def usable(data_dir):
     table = pd.read_parquet(f"{data_dir}/credit_accounts.parquet").dropna().astype("int64")
-    return table.rename(columns={accounts.DEFAULT: "label"}).sort_values("account_id", ignore_index=True)
+    table = table.rename(columns={accounts.DEFAULT: "label"})
+    return table.sort_values("account_id", ignore_index=True)
 
 
 @pytest.fixture
@@ -45,11 +46,8 @@ def test_the_neighbour_curve_matches_brute_force(spark, odd_dir):
     points, labels, by_label = table[FEATURES].values, table.label.values, table.groupby("label")
     folds = (5 * by_label.cumcount() // by_label.label.transform("size")).values
     for row in credit.credit_knn_validation_curve(spark, odd_dir).collect():
-        sides = []
-        for train in (folds != fold for fold in range(5)):
-            votes = brute_force.knn_predictions(points, points[train], labels[train], row.k)
-            sides.append([np.mean((votes == labels)[side]) for side in (train, ~train)])
-        assert row[1:3] == pytest.approx(np.mean(sides, axis=0))
+        expected = brute_force.knn_fold_accuracies(points, labels, folds, row.k)
+        assert (row.train_accuracy, row.validation_accuracy) == pytest.approx(expected)
 
 
 def test_the_latest_status_matters_most(spark, sample_dir):
@@ -113,7 +111,8 @@ def test_the_leaderboard_scores_eight_models_on_one_split(spark, odd_dir, output
         assert row.auc == pytest.approx(brute_force.auc(own.label, own.score))
         assert row.tp == own.label[own.score > 0.5].sum()
     assert sorted(report("best_settings").model) == ["tree_grid", "tree_random"]
-    assert len(report("left_out")) + len(usable(odd_dir)) == accounts.read_accounts(spark, odd_dir).count()
+    everyone = accounts.read_accounts(spark, odd_dir).count()
+    assert len(report("left_out")) == everyone - len(usable(odd_dir))
 
 
 @pytest.mark.usefixtures("small_ensembles")

@@ -41,7 +41,8 @@ def test_small_device_counts_are_estimated_exactly(spark, odd_dir):
         SELECT cca3, lcd, count(*) AS readings, count(DISTINCT device_id) AS devices
         FROM device_readings GROUP BY ALL
     """
-    assert_same_table(devices.device_counts_approx(spark, odd_dir).toArrow(), run_sql(exact, odd_dir))
+    estimated = devices.device_counts_approx(spark, odd_dir)
+    assert_same_table(estimated.toArrow(), run_sql(exact, odd_dir))
 
 
 def test_the_sample_is_four_fifths_of_the_table(spark, odd_dir):

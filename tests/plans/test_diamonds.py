@@ -40,16 +40,17 @@ def test_fit_metrics_and_the_unpenalised_net_match_least_squares(spark, sample_d
     assert nets.objective.is_monotonic_increasing and 0 in nets.coefficients[2]
 
 
-def test_the_forest_beats_the_line_on_held_out_stones(spark, sample_dir, usable, output_dir, report):
+def test_the_forest_beats_the_line_on_test_stones(spark, sample_dir, usable, output_dir, report):
     result = ordered(diamonds.diamond_price_prediction(spark, sample_dir, output_dir), "diamond_id")
     train = result.split == "train"
     assert train.mean() == pytest.approx(0.7, abs=0.03)
-    _, _, residuals = brute_force.least_squares(usable[train][list(cells.FEATURES)], usable.price[train])
-    np.testing.assert_allclose(result.linear_prediction[train], usable.price[train] - residuals)
+    seen = usable[train]
+    _, _, residuals = brute_force.least_squares(seen[list(cells.FEATURES)], seen.price)
+    np.testing.assert_allclose(result.linear_prediction[train], seen.price - residuals)
 
     tested = report("test_metrics").set_index("model")
     assert 0.8 < tested.r_squared["linear"] < tested.r_squared["forest"]
-    assert tested.within_percent["forest"] == pytest.approx(100 * result.forest_within[~train].mean())
+    assert tested.within_percent.forest == pytest.approx(100 * result.forest_within[~train].mean())
     assert report("forest_depths").query("is_best").max_depth.tolist() == [10]
 
 

@@ -63,7 +63,7 @@ def test_a_stream_resumes(name, deliver, crash_after_writing, monkeypatch, odd_d
     assert_same_table(result.toArrow(), run_sql(sql_statements()[name], odd_dir))
 
 
-def test_a_saved_model_scores_each_account_once_across_restarts(spark, deliver, odd_dir, output_dir):
+def test_each_account_is_scored_once_across_restarts(spark, deliver, odd_dir, output_dir):
     everyone, model_path = accounts.read_accounts(spark, odd_dir), f"{output_dir}/model"
     model = scoring.save_default_model(everyone, model_path)
     scoring.score_arrivals(deliver("credit_accounts", 1), model_path, output_dir)
@@ -73,8 +73,9 @@ def test_a_saved_model_scores_each_account_once_across_restarts(spark, deliver,
     assert result.where("NOT scored AND score IS NULL").count() == incomplete > 0
 
 
-def test_a_stopped_export_load_resumes(spark, crash_after_writing, monkeypatch, sample_dir, output_dir):
-    lines, store = read_table(spark, sample_dir, "load_export_lines"), exports.DemandStore(output_dir)
+def test_a_stopped_load_resumes(spark, crash_after_writing, monkeypatch, sample_dir, output_dir):
+    lines = read_table(spark, sample_dir, "load_export_lines")
+    store = exports.DemandStore(output_dir)
     store.load(lines.where("file_name > 'load-00012'"), batches=1)
     crash_after_writing()
     with pytest.raises(OSError, match="power cut"):

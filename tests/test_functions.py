@@ -47,7 +47,8 @@ def test_cut_includes_one_edge_of_each_interval(apply):
 
 def test_categories_match_exactly(apply):
     values = ["b", "B", "b ", None]
-    assert apply(categories.ordinal_rank("v", ["a", "b"]), "string", values) == [2, None, None, None]
+    rank = categories.ordinal_rank("v", ["a", "b"])
+    assert apply(rank, "string", values) == [2, None, None, None]
     assert apply(categories.indicator("v", "b"), "string", values) == [1, 0, 0, 0]
 
 
@@ -65,7 +66,7 @@ def test_decimals_are_parsed_strictly(apply):
 
 def test_decimal_commas_allow_one_mark(apply):
     values = ["2,5", "-2.5", "7", "1.044,5", ",5", "ERR"]
-    assert apply(text.parse_decimal_comma("v"), "string", values) == [2.5, -2.5, 7, None, None, None]
+    assert apply(text.parse_decimal_comma("v"), "string", values) == [2.5, -2.5, 7, *[None] * 3]
 
 
 def test_sheet_integers_must_fit_their_type(apply):
@@ -74,7 +75,8 @@ def test_sheet_integers_must_fit_their_type(apply):
 
 
 def test_local_times_must_be_real_and_fully_written(apply):
-    values = ["2013-03-31 01:30:00", "2013-02-30 00:00:00", "2013-3-1 00:00:00", "2013-03-01 24:00:00"]
+    bad = ["2013-02-30 00:00:00", "2013-3-1 00:00:00", "2013-03-01 24:00:00"]
+    values = ["2013-03-31 01:30:00", *bad]
     expected = [datetime(2013, 3, 31, 1, 30), None, None, None]
     assert apply(text.parse_local_time("v"), "string", values) == expected
 
@@ -85,7 +87,8 @@ def test_compact_name(apply):
 
 def test_seasons_start_in_december(apply):
     days = [date(2013, month, 1) for month in (12, 2, 3, 6, 11)]
-    assert apply(dates.season("v"), "date", days) == ["Winter", "Winter", "Spring", "Summer", "Autumn"]
+    expected = ["Winter", "Winter", "Spring", "Summer", "Autumn"]
+    assert apply(dates.season("v"), "date", days) == expected
 
 
 def test_day_labels_round_trip(apply):

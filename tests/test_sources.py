@@ -22,12 +22,13 @@ def files(tmp_path):
 def test_quotes_commas_and_line_breaks_never_shift_a_cell(spark, files):
     path = files('id,note,size\n1,"a, ""b""\nc", 2 \n2,,3\n')
     assert rows(csv_files.read_csv(spark, path)) == [("1", 'a, "b"\nc', " 2 "), ("2", None, "3")]
-    assert csv_files.read_csv(spark, path, "id int, note string, size string", nrows=1).first().id == 1
+    typed = csv_files.read_csv(spark, path, "id int, note string, size string", nrows=1)
+    assert [row.id for row in typed.collect()] == [1]
 
 
 def test_types_are_judged_by_the_rows_of_all_files(spark, files):
     header = "claim id,pay-out,huge,day,flag,void\n"
-    path = files(header + "1,2,1,2019-03-07,true,\n", header + f"2,2.5,{1 << 63},2019-03-08,false,\n")
+    path = files(f"{header}1,2,1,2019-03-07,true,", f"{header}2,2.5,{1 << 63},2019-03-08,false,")
     assert csv_files.read_csv_inferring_types(spark, path).dtypes == [
         ("claimid", "bigint"),
         ("pay_out", "double"),
@@ -68,7 +69,8 @@ def test_json_values_of_the_wrong_type_cost_only_their_column(spark, files):
 
 
 def test_schema_discovery_reports_mixed_and_rare_fields(frame):
-    lines = ['{"a": 1, "b": 1, "c": null, "d": {}}', '{"a": 1.0, "b": true, "e": []}', "junk", "[1]"]
+    objects = ['{"a": 1, "b": 1, "c": null, "d": {}}', '{"a": 1.0, "b": true, "e": []}']
+    lines = [*objects, "junk", "[1]"]
     assert rows(json_lines.discover_schema(frame(zip(lines), "line string"))) == [
         ("a", "double", 2, 2, 2),
         ("b", "string", 2, 2, 2),
