@@ -99,9 +99,10 @@ def membership(subsets: Sequence[Column]) -> Column:
 def bin_rows(features: pa.Array, member: pa.Array, edges: list[np.ndarray]) -> Block:
     """The ``bins`` and ``member`` bits of a batch. Bin ``b`` holds the values up to edge ``b``."""
     matrix = to_matrix(features)
-    bins = np.zeros(matrix.shape, np.uint8)
+    bins = np.zeros((len(matrix), len(edges)), np.uint8)
     for feature, feature_edges in enumerate(edges):
-        bins[:, feature] = np.searchsorted(feature_edges, matrix[:, feature])
+        if len(feature_edges):
+            bins[:, feature] = np.searchsorted(feature_edges, matrix[:, feature])
     return {"bins": bins, "member": np.packbits(to_matrix(member) > 0, axis=1, bitorder="little")}
 
 
@@ -121,4 +122,5 @@ def _bin_edges(sample: DataFrame) -> list[np.ndarray]:
     for row in sorted(collect_small(found, MAX_FEATURES, "features")):
         points = np.unique(row.points)
         edges.append((points[:-1] + points[1:]) / 2 if row.few else points)
-    return edges
+    # Having no features is like having a constant one.
+    return edges or [np.zeros(0)]

@@ -15,7 +15,7 @@ from tabulyst.operators.grouping import (
 )
 from tabulyst.operators.profile import column_stats
 from tabulyst.operators.quantiles import box_stats
-from tabulyst.operators.table import wide_to_long
+from tabulyst.operators.table import ensure_groups, wide_to_long
 from tabulyst.plans.cars.listings import (
     AGES,
     BANDS,
@@ -85,6 +85,7 @@ def car_loss_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = {"all": F.lit("all"), **{name: F.col(name) for name in LEVELS}}
     axes = {"age": AGES, "kms_band": BANDS}
     rows = wide_to_long(read_trimmed(spark, data_dir), factors, "factor", "level", [*axes, "loss"])
+    rows = ensure_groups(rows, ["factor", "level"], [("all", "all")])
     return _as_listings(group_mean_dense(rows, ["factor", "level"], axes, ["loss"]))
 
 

@@ -25,7 +25,7 @@ factors AS (
 ),
 grid AS (
     SELECT *
-    FROM (SELECT DISTINCT factor, level FROM factors WHERE level IS NOT NULL),
+    FROM (SELECT factor, level FROM factors WHERE level IS NOT NULL UNION SELECT 'all', 'all'),
         unnest(['Old', 'New']) AS ages(age),
         unnest(['0-20000', '20000-40000', '40000-60000', '60000-80000']) AS bands(kms_band)
 )

@@ -10,8 +10,11 @@ from tabulyst.operators.mllib import fit_estimator, score_binary
 from tabulyst.plans.credit.accounts import ACCOUNT_SCHEMA, FEATURES, read_accounts, usable
 from tabulyst.plans.credit.learners import ENSEMBLE_TREES, SEED, SMALL_FOREST_DEPTH
 from tabulyst.streaming import append_stream, replay
+from tabulyst.support.small import small_frame
 from tabulyst.support.storage import scratch_folder
 
+SCORE_SCHEMA = "account_id bigint, scored boolean, score double, predicted int"
+
 
 def save_default_model(accounts: DataFrame, model_path: str) -> PipelineModel:
     """Train a small random forest on the usable accounts, and save it to a new path."""
@@ -30,5 +33,7 @@ def score_arrivals(accounts: DataFrame, model_path: str, folder: str) -> DataFra
 def credit_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then stream all stored accounts, labelled or not, through it."""
     accounts, folder = read_accounts(spark, data_dir), scratch_folder(spark, "scoring")
+    if accounts.isEmpty():
+        return small_frame(spark, [], SCORE_SCHEMA)
     save_default_model(accounts, f"{folder}/model")
     return score_arrivals(replay(accounts, ACCOUNT_SCHEMA), f"{folder}/model", folder)

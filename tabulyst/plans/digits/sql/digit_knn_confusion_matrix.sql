@@ -19,7 +19,9 @@ outcomes AS (
     GROUP BY image_id, true_label, predicted_label
     QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY count(*) DESC, predicted_label) = 1
 ),
-grid AS (SELECT (range // 10)::INT AS true_label, (range % 10)::INT AS predicted_label FROM range(100))
+grid AS (
+    SELECT (range // 10)::INT AS true_label, (range % 10)::INT AS predicted_label FROM range(100)
+)
 SELECT true_label, predicted_label, count(image_id) AS images,
     count(image_id) / nullif(sum(count(image_id)) OVER (PARTITION BY true_label), 0) AS share
 FROM grid LEFT JOIN outcomes USING (true_label, predicted_label)
