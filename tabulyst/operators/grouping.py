@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabulyst.functions.columns import col, quote
 from tabulyst.operators.ordering import top_rows
 from tabulyst.operators.table import wide_to_long
+from tabulyst.support.storage import checkpoint
 
 # A sketch of the 2^14 lowest hashes is exact up to that count, with a standard error of 0.8% above.
 SKETCH_BITS = 14
@@ -109,7 +110,11 @@ def complete_grid(
     Added rows have 0 in the ``counts`` columns and null elsewhere. Cells outside the listed
     levels are dropped, but their groups stay. Keys in ``by`` must not be null.
     """
-    grid = cells.select(*map(col, by)).distinct() if by else cells.sparkSession.range(1).select()
+    if by:
+        cells = checkpoint(cells)
+        grid = cells.select(*map(col, by)).distinct()
+    else:
+        grid = cells.sparkSession.range(1).select()
     for name, values in levels.items():
         grid = grid.withColumn(name, F.explode(F.lit(list(values))))
     return grid.join(cells, [*by, *levels], "left").fillna(0, list(counts))

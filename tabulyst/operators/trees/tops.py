@@ -17,11 +17,13 @@ from tabulyst.operators.trees.splitting import (
     weight_of,
 )
 from tabulyst.operators.trees.training_set import BINS, Block, TrainingSet
+from tabulyst.support.small import TooLargeError
 
 # Gives the rows of a block that the numbered tree learns from.
 Sampler = Callable[[Block, int], Sample]
 
 MAX_HISTOGRAM_BYTES = 32 << 20
+MAX_TOP_BYTES = 512 << 20
 # With fewer levels to go, a few more passes cost less than shuffling the node's rows.
 MIN_BRANCH_LEVELS = 3
 
@@ -45,6 +47,8 @@ def grow_tops(
         histogram = _spark_histogram(data, nodes, sampler, classes)
         first_child = nodes.size
         nodes = split_nodes(nodes, frontier, len(data.edges), learner, histogram, rng)
+        if nodes.nbytes > MAX_TOP_BYTES:
+            raise TooLargeError("the tops of the trees outgrow a broadcast; lower max_depth")
         children = _by_tree(nodes, splittable(nodes, np.arange(first_child, nodes.size), learner))
         small = weight_of(nodes.stats[children].T, learner.criterion) <= branch_rows
         small &= nodes.depth[children] + MIN_BRANCH_LEVELS <= learner.max_depth

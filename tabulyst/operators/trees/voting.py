@@ -28,8 +28,8 @@ from tabulyst.support.small import collect_small, small_frame
 from tabulyst.support.storage import checkpoint
 
 MAX_SLICE_BYTES = 64 << 20
-# A small table is scored by one more task for every so many trees.
-TREES_PER_TASK = 20
+# A small table is scored by one more task for every so many votes per row.
+VOTES_PER_TASK = 12
 
 
 class Ballot(NamedTuple):
@@ -73,7 +73,7 @@ def broadcast_votes(
             sums[rows, output * width : (output + 1) * width] = votes
         return from_matrix(sums)
 
-    tasks = 1 + len(trees) // TREES_PER_TASK
+    tasks = 1 + len(trees) * variants // VOTES_PER_TASK
     voted = spread(df, tasks).withColumn("_votes", vote(features, wanted))
     per_output = F.flatten(F.transform(wanted, lambda flag: F.array_repeat(flag, variants)))
     outputs = voted.select("*", F.posexplode(per_output).alias("_output", "_wanted"))
@@ -156,8 +156,8 @@ def _votes(
     values = ballot.node_votes(nodes)
     by_depth = sorted(enumerate(variants), key=lambda entry: entry[1].max_depth)
 
-    for subset, its_trees in groupby(trees, key=lambda tree: (first_tree + tree) // members):
-        rows = rows_of(block, subset)
+    for subset, group in groupby(trees, key=lambda tree: (first_tree + tree) // members):
+        rows, its_trees = rows_of(block, subset), list(group)
         sums = np.zeros((len(variants), len(rows), values.shape[1]))
         for tree in its_trees:
             here = slice(None) if arrives is None else arrives(rows, tree)
@@ -167,5 +167,6 @@ def _votes(
                     at = descend(nodes, block["bins"], rows[here], at, learner.max_depth - depth)
                     depth = learner.max_depth
                     sums[number, here] += values.take(at, axis=0)
-        for number, votes in enumerate(sums):
-            yield subset * len(variants) + number, rows, votes
+        for number, learner in enumerate(variants):
+            if (first_tree + its_trees[0]) % members < learner.trees:
+                yield subset * len(variants) + number, rows, sums[number]

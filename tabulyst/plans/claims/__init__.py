@@ -7,6 +7,7 @@ from tabulyst.plans.claims.exploration import (
     claim_correlation_matrix,
     claim_driver_screen,
     claim_incomplete_rows,
+    claim_level_medians,
     claim_numeric_summary,
 )
 from tabulyst.plans.claims.ingest import ingest_claim_csv
@@ -26,6 +27,7 @@ __all__ = [
     "claim_effect_estimates",
     "claim_incomplete_rows",
     "claim_label_encode_scale",
+    "claim_level_medians",
     "claim_numeric_summary",
     "ingest_claim_csv",
 ]

@@ -10,7 +10,7 @@ from tabulyst.operators.correlation import correlate_levels, correlate_with, cor
 from tabulyst.operators.grouping import with_share
 from tabulyst.operators.ordering import extremes
 from tabulyst.operators.profile import column_info, describe_categorical, describe_numeric
-from tabulyst.operators.quantiles import QUARTILES, box_stats
+from tabulyst.operators.quantiles import QUARTILES, box_stats, group_median
 from tabulyst.operators.table import append_rows, rows_with_nulls, wide_to_long
 from tabulyst.plans.claims.columns import AMOUNT, CATEGORIES, KEY_CATEGORIES, MEASURES, read_claims
 from tabulyst.support.storage import checkpoint
@@ -46,6 +46,12 @@ def claim_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(read_claims(spark, data_dir), MEASURES)
 
 
+def claim_level_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median amount for every level of all fifteen categories."""
+    cells = wide_to_long(read_claims(spark, data_dir), CATEGORIES, "factor", "level", keep=[AMOUNT])
+    return group_median(cells.dropna(subset=["level"]), ["factor", "level"], AMOUNT)
+
+
 def claim_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share, mean and box-plot figures of the amount for each level of five categories."""
     claims = read_claims(spark, data_dir)

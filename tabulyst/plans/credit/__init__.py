@@ -15,6 +15,7 @@ from tabulyst.plans.credit.preparation import (
     credit_fold_assignment,
     credit_histograms,
     credit_numeric_summary,
+    credit_profile_indicators,
     credit_stratified_split,
 )
 from tabulyst.plans.credit.scorecards import (
@@ -49,6 +50,7 @@ __all__ = [
     "credit_knn_validation_curve",
     "credit_learning_curves",
     "credit_numeric_summary",
+    "credit_profile_indicators",
     "credit_roc_pr_curves",
     "credit_scorecard_comparison",
     "credit_scorecard_confusion",

@@ -17,8 +17,9 @@ STATUSES = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
 BILLS = tuple(f"bill_amt{month}" for month in range(1, 7))
 PAYMENTS = tuple(f"pay_amt{month}" for month in range(1, 7))
 
-FEATURES = ("limit_bal", "sex", "education", "marriage", "age", *STATUSES, *BILLS, *PAYMENTS)
-CATEGORIES = ("sex", "education", "marriage", *STATUSES)
+PROFILE = ("sex", "education", "marriage")
+FEATURES = ("limit_bal", *PROFILE, "age", *STATUSES, *BILLS, *PAYMENTS)
+CATEGORIES = (*PROFILE, *STATUSES)
 AMOUNTS = ("limit_bal", "age", *BILLS, *PAYMENTS)
 DEFAULT = "default_next_month"
 ACCOUNT_SCHEMA = ", ".join(["account_id bigint", *(f"{name} int" for name in (*FEATURES, DEFAULT))])

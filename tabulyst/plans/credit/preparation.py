@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulyst.operators.bins import histogram
 from tabulyst.operators.correlation import correlate_with, correlation_matrix
-from tabulyst.operators.features import Preprocessor
+from tabulyst.operators.features import Preprocessor, dummies
 from tabulyst.operators.ordering import top_rows
 from tabulyst.operators.profile import describe_numeric
 from tabulyst.operators.splits import assign_folds, class_balance, stratified_split
@@ -17,6 +17,7 @@ from tabulyst.plans.credit.accounts import (
     CATEGORIES,
     DEFAULT,
     FEATURES,
+    PROFILE,
     labelled,
     read_accounts,
 )
@@ -49,6 +50,11 @@ def credit_default_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return ranked.select("place", "feature", "pairs", "correlation")
 
 
+def credit_profile_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with a named 0/1 column for each code of sex, education and marriage."""
+    return dummies(read_accounts(spark, data_dir).select("account_id", *PROFILE), PROFILE)
+
+
 def credit_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

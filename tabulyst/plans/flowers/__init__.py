@@ -1,9 +1,15 @@
 """Measured flowers: nearest-neighbour classification and silhouettes."""
 
-from tabulyst.plans.flowers.species import flower_knn_k_sweep, flower_knn_study, flower_silhouette
+from tabulyst.plans.flowers.species import (
+    flower_knn_k_sweep,
+    flower_knn_study,
+    flower_silhouette,
+    flower_species_means,
+)
 
 __all__ = [
     "flower_knn_k_sweep",
     "flower_knn_study",
     "flower_silhouette",
+    "flower_species_means",
 ]

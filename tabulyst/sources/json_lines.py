@@ -7,24 +7,35 @@ type. Every line is accounted for, and a value of the wrong type costs only its
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tabulyst.functions.columns import col
+from tabulyst.functions.columns import col, quote
 from tabulyst.sources.tables import Parsed
 from tabulyst.support.storage import checkpoint
 
-# The kinds of JSON value that a column of each type accepts.
+# The kind of a JSON value, by the start of the name of its variant type.
+KINDS = {
+    "BIGINT": "long",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "struct",
+}
+# The kinds that a column of each type accepts.
 ACCEPTED_KINDS = {
     "bigint": ["long"],
     "double": ["long", "double"],
     "string": ["string"],
     "boolean": ["boolean"],
 }
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json(
@@ -44,16 +55,13 @@ def parse_json_lines(
 ) -> Parsed:
     """Parse the column ``line``. ``keys`` names the JSON key of columns that have another name.
 
-    A line that is not one JSON object with a valid ``required`` column is quarantined, with the
-    other columns of ``lines`` and a ``reason``.
+    A line that is not one JSON object with distinct keys and a valid ``required`` column is
+    quarantined, with the other columns of ``lines`` and a ``reason``.
     """
-    objects = lines.withColumn("_object", _parse_object(F.col("line")))
+    fields = {(keys or {}).get(each.name, each.name): each for each in StructType.fromDDL(schema)}
+    variants = ", ".join(f"{quote(key)}: variant" for key in fields)
     columns = {
-        field.name: _typed(
-            F.col("_object")[(keys or {}).get(field.name, field.name)],
-            field.dataType.simpleString(),
-        )
-        for field in StructType.fromDDL(schema)
+        field.name: _typed(F.col("_object")[key], field.dataType) for key, field in fields.items()
     }
     reason = (
         F.when(F.trim("line") == "", "blank")
@@ -63,7 +71,7 @@ def parse_json_lines(
     rejection = F.struct(*map(col, lines.columns), reason.alias("reason"))
     # Parsing is the costly step, so it runs once for both results.
     parsed = checkpoint(
-        objects.select(
+        _with_object(lines, f"struct<{variants}>").select(
             *(value.alias(name) for name, value in columns.items()),
             F.when(columns[required].isNull(), rejection).alias("_rejection"),
         )
@@ -80,48 +88,38 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     ``kinds`` counts the JSON kinds of its non-null values. A mix of whole and other numbers is
     inferred as 'double', and any other mix, or only nulls, as 'string'.
     """
-    entries = lines.select(F.explode(_parse_object(F.col("line"))).alias("field", "value"))
-    per_kind = entries.groupBy("field", _kind(F.col("value")).alias("kind")).count()
-    kinds = F.count("kind")
+    objects = _with_object(lines, "map<string, variant>")
+    entries = objects.select(F.explode_outer("_object").alias("field", "value"))
+    per_type = entries.groupBy("field", F.schema_of_variant("value").alias("type")).count()
+    kind = F.coalesce(*(F.when(F.col("type").startswith(name), KINDS[name]) for name in KINDS))
+    kinds = F.size(F.collect_set(kind))
     inferred = (
-        F.when(kinds == 1, F.max("kind"))
-        .when(F.bool_and(F.col("kind").isin(ACCEPTED_KINDS["double"])), "double")
+        F.when(kinds == 1, F.max(kind))
+        .when(F.bool_and(kind.isin(ACCEPTED_KINDS["double"])), "double")
         .otherwise("string")
     )
-    return per_kind.groupBy("field").agg(
+    fields = per_type.dropna(subset=["field"]).groupBy("field")
+    return fields.agg(
         inferred.alias("inferred_type"),
         F.sum("count").alias("present"),
-        F.sum(F.when(F.isnull("kind"), 0).otherwise(F.col("count"))).alias("non_null"),
-        kinds.cast("int").alias("kinds"),
+        F.sum(F.when(kind.isNull(), 0).otherwise(F.col("count"))).alias("non_null"),
+        kinds.alias("kinds"),
     )
 
 
-def _parse_object(line: Column) -> Column:
-    """The keys and values of a line that is exactly one JSON object, else null.
+def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
+    """Add ``_object``, which is null unless the line is exactly one JSON object.
 
-    Parsers stop after the first value. Inside brackets, anything that follows it is an error.
+    The parser stops after the first value. Inside brackets, anything that follows is an error.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    values = F.from_json(wrapped, "array<map<string, variant>>", STRICT_JSON)
-    closed = F.btrim(line, F.lit(" \t\r\n")).endswith("}")
-    return F.when((F.size(values) == 1) & closed, F.get(values, 0))
-
-
-def _kind(value: Column) -> Column:
-    """The JSON kind of a variant, told by the start of its type's name; null for a JSON null."""
-    kinds = {
-        "BIG": "long",
-        "DEC": "double",
-        "DOU": "double",
-        "STR": "string",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return lookup[F.schema_of_variant(value).substr(1, 3)]
+    values = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    closed = F.btrim("line", F.lit(" \t\r\n")).endswith("}")
+    only_value = F.when((F.size("_object") == 1) & closed, F.get("_object", 0))
+    listed = lines.withColumn("_object", values.try_cast(f"array<{object_type}>"))
+    return listed.withColumn("_object", only_value)
 
 
-def _typed(value: Column, data_type: str) -> Column:
-    accepted = _kind(value).isin(ACCEPTED_KINDS[data_type])
-    return F.when(accepted, value.try_cast(data_type))
+def _typed(value: Column, data_type: DataType) -> Column:
+    accepted, found = ACCEPTED_KINDS[data_type.simpleString()], F.schema_of_variant(value)
+    matches = (found.startswith(name) for name, kind in KINDS.items() if kind in accepted)
+    return F.when(reduce(operator.or_, matches), value.try_cast(data_type))

@@ -39,7 +39,7 @@ def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
     A large table already has enough splits and is returned as it is, without a shuffle.
     """
     wanted = min(cores(scan.sparkSession), tasks or math.inf)
-    if 2 * scan.select().rdd.getNumPartitions() > wanted:
+    if scan.select().rdd.getNumPartitions() >= wanted:
         return scan
     return scan.repartition(wanted, *map(quote, scan.columns))
 

@@ -25,6 +25,14 @@ def small_ensembles(monkeypatch):
         monkeypatch.setitem(learners.ENSEMBLES, name, replace(learner, trees=3))
 
 
+def test_profile_indicators_match_pandas(spark, odd_dir):
+    table = pd.read_parquet(f"{odd_dir}/credit_accounts.parquet").sort_values("account_id")
+    expected = pd.get_dummies(table[list(accounts.PROFILE)].astype("Int64").astype("category"))
+    result = ordered(credit.credit_profile_indicators(spark, odd_dir), "account_id")
+    assert list(result) == ["account_id", *expected]
+    assert np.array_equal(result[list(expected)], expected)
+
+
 def test_the_stratified_split_delivers_both_sides(spark, odd_dir, output_dir, report):
     result = ordered(credit.credit_stratified_split(spark, odd_dir, output_dir), "account_id")
     test = result[result.split == "test"]
