@@ -107,20 +107,18 @@ def roc_pr_curves(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     ``tp`` and ``fp`` count the rows that score at least ``threshold``; ``tpr`` is also the recall.
     ``nearest_zero`` marks the threshold of least absolute value, the lower on a tie.
     """
-    points = _score_ranks(df.dropna(subset=[label, score]), label, score, by).select(
+    ranks = _score_ranks(df.dropna(subset=[label, score]), label, score, by)
+    ranks = ranks.withColumn("_group", F.struct(F.lit(True), *by))
+    nearest = F.min(F.struct(F.abs("threshold"), "threshold"))["threshold"].alias("_nearest")
+    tp, fp = F.col("running_positives"), F.col("running_negatives")
+    return join_lookup(ranks, ranks.groupBy("_group").agg(nearest), ["_group"]).select(
         *by,
         "threshold",
-        F.col("running_positives").alias("tp"),
-        F.col("running_negatives").alias("fp"),
-        F.try_divide("running_positives", "total_positives").alias("tpr"),
-        F.try_divide("running_negatives", "total_negatives").alias("fpr"),
-    )
-    group = F.struct(F.lit(True), *by).alias("_group")
-    nearest = F.min(F.struct(F.abs(score), col(score).alias("score")))["score"].alias("_nearest")
-    marks = df.dropna(subset=[label, score]).groupBy(group).agg(nearest)
-    return join_lookup(points.select("*", group), marks, ["_group"]).select(
-        *points.columns,
-        F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        F.try_divide(tp, "total_positives").alias("tpr"),
+        F.try_divide(fp, "total_negatives").alias("fpr"),
+        F.try_divide(tp, tp + fp).alias("precision"),
         (F.col("threshold") == F.col("_nearest")).alias("nearest_zero"),
     )
 

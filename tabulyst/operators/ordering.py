@@ -31,7 +31,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
-    Spark keeps only ``k`` rows per group and task before it shuffles, so hot groups do no harm.
+    For ``k`` up to 1,000, Spark keeps only that many rows per group and task before it shuffles,
+    so hot groups do no harm. Beyond that, use :func:`with_position`.
     """
     window = Window.partitionBy(*map(col, by)).orderBy(*map(col, order_by))
     return df.withColumn("place", F.row_number().over(window)).where(F.col("place") <= k)

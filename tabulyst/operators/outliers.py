@@ -14,6 +14,7 @@ from tabulyst.functions.numeric import finite, is_finite
 from tabulyst.operators.quantiles import fences, summarize
 from tabulyst.operators.table import filter_rows
 from tabulyst.support.small import small_frame
+from tabulyst.support.storage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,28 @@ def whisker_limits(df: DataFrame, names: Sequence[str]) -> list[Limit]:
 
 def trim_counts(df: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     """Per ``stage`` from 1: the rows that enter, are missing, are outliers, and go on."""
-    entering = _entering(df, limits)
-    flow = entering.groupBy("stage").agg(
-        F.count("*").alias("rows_in"),
-        F.count_if(F.isnull("value")).alias("missing"),
-        F.count_if(F.isnotnull("value") & ~F.col("kept")).alias("outliers"),
-        F.count_if("kept").alias("rows_out"),
-    )
-    names = [(stage, limit.column) for stage, limit in enumerate(limits, 1)]
-    stages = small_frame(df.sparkSession, names, "stage int, column_name string")
-    return stages.join(flow, "stage", "left").fillna(0)
+    return _flow(_entering(df, limits).withColumn("count", F.lit(1)), limits)
 
 
 def trim_audit(df: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     """:func:`trim_counts` with the extremes, median and mean of the values entering each stage."""
-    values = summarize(_entering(df, limits), "value", ["stage"], {"median": 0.5})
+    entering = checkpoint(_entering(df, limits).groupBy("stage", "value", "kept").count())
+    values = summarize(entering, "value", ["stage"], {"median": 0.5}, frequency="count")
     described = values.select("stage", "minimum", "maximum", "median", "mean")
-    return trim_counts(df, limits).join(described, "stage", "left")
+    return _flow(entering, limits).join(described, "stage", "left")
+
+
+def _flow(entering: DataFrame, limits: Sequence[Limit]) -> DataFrame:
+    fates = {
+        "rows_in": F.lit(True),
+        "missing": F.isnull("value"),
+        "outliers": F.isnotnull("value") & ~F.col("kept"),
+        "rows_out": F.col("kept"),
+    }
+    totals = (F.sum(F.when(fate, F.col("count"))).alias(name) for name, fate in fates.items())
+    names = [(stage, limit.column) for stage, limit in enumerate(limits, 1)]
+    stages = small_frame(entering.sparkSession, names, "stage int, column_name string")
+    return stages.join(entering.groupBy("stage").agg(*totals), "stage", "left").fillna(0)
 
 
 def _entering(df: DataFrame, limits: Sequence[Limit]) -> DataFrame:

@@ -27,13 +27,15 @@ def summarize(
     value: ColumnOrName,
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Per group: ``n``, ``missing``, ``mean``, ``stddev``, ``minimum``, quantiles, ``maximum``.
 
     Only finite values count; the others are ``missing``. ``stddev`` is that of a sample, and a
-    quantile ``p`` is interpolated linearly at the sorted position ``p * (n - 1)``.
+    quantile ``p`` is interpolated linearly at the sorted position ``p * (n - 1)``. A column
+    ``frequency`` says how many rows each row stands for.
     """
-    return _summarize_counts(_count_values(df, value, by), by, quantiles)
+    return _summarize_counts(_count_values(df, value, by, frequency), by, quantiles)
 
 
 def summarize_approximately(
@@ -89,9 +91,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_values(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
+def _count_values(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str], frequency: str | None = None
+) -> DataFrame:
+    rows = F.count("*") if frequency is None else F.sum(col(frequency))
     number = finite(col(value).cast("double")).alias("_value")
-    return df.groupBy(*map(col, by), number).agg(F.count("*").alias("_rows"))
+    return df.groupBy(*map(col, by), number).agg(rows.alias("_rows"))
 
 
 def _summarize_counts(

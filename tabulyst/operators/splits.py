@@ -177,11 +177,15 @@ def assign_consecutive_folds(df: DataFrame, order_by: str, folds: int, label: st
     return with_position(df, [order_by], [label]).select(*map(col, df.columns), fold.alias("fold"))
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``, in a table that needs no id.
+def sample_fraction(
+    df: DataFrame, fraction: float, seed: int, id_column: str | None = None
+) -> DataFrame:
+    """Keep each row with probability ``fraction``. With a unique id, this is a plain filter.
 
-    Equal rows are counted and numbered, so that each copy gets a draw of its own.
+    Without one, equal rows are counted and numbered, so that each copy gets a draw of its own.
     """
+    if id_column is not None:
+        return df.where(random_fraction(id_column, seed=seed) < fraction)
     names = list(map(col, df.columns))
     copies = repeat_rows(df.groupBy(*names).agg(F.count("*").alias("_copies")), "_copies")
     # A hash skips nulls, so the pattern of nulls is hashed too.

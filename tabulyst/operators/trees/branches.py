@@ -35,7 +35,7 @@ from tabulyst.support.storage import checkpoint
 PARCEL_SCHEMA = "bundle int, parcel binary"
 BRANCH_SCHEMA = "bundle int, branches binary"
 # Branches are grown together until a level has about this many cells, which suits the CPU cache.
-CELLS_AT_ONCE = 1 << 17
+CELLS_AT_ONCE = 1 << 18
 
 
 class Bundles(NamedTuple):

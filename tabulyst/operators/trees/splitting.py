@@ -38,24 +38,25 @@ def cell_numbers(
 ) -> np.ndarray:
     """The cell of each row for each tried feature; ``place`` is its node's row of ``features``."""
     tried, width = features.shape[1], bins.shape[1]
+    cells = np.arange(0, features.size * BINS, BINS).reshape(features.shape).take(place, axis=0)
     if tried == width:
-        values = bins.take(rows, axis=0).T
+        cells += bins.take(rows, axis=0)
     else:
-        values = bins.ravel().take(features.T.take(place, axis=1) + rows * width)
-    cells = place * (tried * BINS) + np.arange(0, tried * BINS, BINS)[:, None]
-    cells += values
+        positions = features.take(place, axis=0)
+        positions += (rows * width)[:, None]
+        cells += bins.take(positions)
     return cells
 
 
 def tally(cells: np.ndarray, sample: Sample, size: int, classes: int) -> np.ndarray:
-    """The statistics of ``size`` cells."""
+    """The statistics of ``size`` cells, from the cells of each row."""
 
     def count(index: np.ndarray, amount: np.ndarray | None, length: int) -> np.ndarray:
-        amounts = None if amount is None else np.tile(amount, len(cells))
+        amounts = None if amount is None else amount.repeat(cells.shape[1])
         return np.bincount(index.ravel(), amounts, length)
 
     if classes:
-        by_class = cells + sample.label.astype(np.intp) * size
+        by_class = cells + (sample.label.astype(np.intp) * size)[:, None]
         return count(by_class, sample.weight, classes * size).reshape(classes, size)
     weighted = sample.label if sample.weight is None else sample.label * sample.weight
     return np.stack([count(cells, sample.weight, size), count(cells, weighted, size)])
@@ -134,9 +135,9 @@ def _apply_best(
     nodes.stats[ids[slots[starts[::tried]] // tried]] = totals.T
 
     runs, past, cuts = _candidate_cuts(cells, starts, ends, learner, rng)
-    middle = running.take(past, axis=1)
-    left = middle - running.take(starts[runs], axis=1)
-    right = running.take(ends[runs], axis=1) - middle
+    marks = starts[runs], past, ends[runs]
+    low, middle, high = (running.take(mark, axis=1, mode="clip") for mark in marks)
+    left, right = middle - low, high - middle
     merit = purity(left, criterion) + purity(right, criterion)
     valid = np.minimum(weight_of(left, criterion), weight_of(right, criterion)) >= learner.min_leaf
     if criterion == "variance":

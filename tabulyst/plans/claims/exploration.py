@@ -57,10 +57,9 @@ def claim_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = read_claims(spark, data_dir)
     cells = wide_to_long(claims, BOX_FACTORS, "factor", "level", keep=[AMOUNT])
     boxes = checkpoint(box_stats(cells.dropna(subset=["level"]), AMOUNT, ["factor", "level"]))
-    return with_share(boxes.withColumnRenamed("n", "claims"), "claims", ["factor"]).select(
-        *("factor", "level", "claims", "share", "mean"),
-        *(*QUARTILES, "whisker_low", "whisker_high", "outliers"),
-    )
+    shares = with_share(boxes.withColumnRenamed("n", "claims"), "claims", ["factor"])
+    figures = ["mean", *QUARTILES, "whisker_low", "whisker_high", "outliers"]
+    return shares.select("factor", "level", "claims", "share", *figures)
 
 
 def claim_driver_screen(spark: SparkSession, data_dir: str) -> DataFrame:

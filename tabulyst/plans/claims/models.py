@@ -33,7 +33,7 @@ from tabulyst.plans.claims.columns import (
     read_claims,
 )
 from tabulyst.sources.sinks import publish
-from tabulyst.support.parallel import concurrently, spread
+from tabulyst.support.parallel import concurrently, for_many_passes
 from tabulyst.support.storage import checkpoint
 
 TEST_SHARE = 0.1
@@ -80,7 +80,7 @@ def amount_study(claims: DataFrame) -> dict[str, DataFrame]:
     spark, needed = claims.sparkSession, [*CATEGORIES, *MEASURES]
     usable = complete_rows(claims, needed)
     learned = Preprocessor.fit(usable, CATEGORIES, FEATURE_MEASURES)
-    rows = spread(train_test_split(usable, "claim_id", TEST_SHARE, SEED))
+    rows = for_many_passes(train_test_split(usable, "claim_id", TEST_SHARE, SEED))
 
     measures = _key_measures(learned)
     feature_sets = {

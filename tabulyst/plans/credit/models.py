@@ -22,7 +22,10 @@ def credit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = (
         trees.tree_nodes(spark, model).select(
             F.lit(criterion).alias("criterion"),
-            *("node", "depth", "feature", "threshold"),
+            "node",
+            "depth",
+            "feature",
+            "threshold",
             F.col("rows").alias("accounts"),
             F.col("class_rows")[1].alias("defaults"),
             "impurity",

@@ -46,7 +46,9 @@ def segment_study(readings: DataFrame, segments: int = SEGMENTS) -> dict[str, Da
     assigned = checkpoint(profiles.withColumn("cluster", cluster))
     clusters = checkpoint(cluster_summary(assigned, "profile", "cluster"))
     members = assigned.join(F.broadcast(clusters), "cluster").select(
-        *("client", "mean_kw", "cluster"),
+        "client",
+        "mean_kw",
+        "cluster",
         F.col("size").alias("cluster_size"),
         squared_distance("profile", "center").alias("squared_distance"),
     )

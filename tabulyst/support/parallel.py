@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tabulyst.functions.columns import quote
+from tabulyst.support.storage import checkpoint
 
 Result = TypeVar("Result")
 
@@ -39,11 +40,17 @@ def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
     A large table already has enough splits and is returned as it is, without a shuffle.
     """
     wanted = min(cores(scan.sparkSession), tasks or math.inf)
-    if scan.select().rdd.getNumPartitions() >= wanted:
+    if 2 * scan.select().rdd.getNumPartitions() > wanted:
         return scan
     return scan.repartition(wanted, *map(quote, scan.columns))
 
 
+def for_many_passes(scan: DataFrame) -> DataFrame:
+    """Spread and checkpoint a small scan. A large one is cheaper to reread than to copy."""
+    dealt = spread(scan)
+    return scan if dealt is scan else checkpoint(dealt)
+
+
 def group_evenly(df: DataFrame, key: str, groups: int) -> GroupedData:
     """Group by an integer ``key`` below ``groups``, dealing the groups over the tasks in turn.
 

@@ -47,21 +47,25 @@ def row_slices(rows: int, values_per_row: int) -> Iterator[slice]:
 
 def narrowed(matrix: np.ndarray) -> np.ndarray:
     """The matrix in the smallest type that loses nothing: pixels take a byte each."""
-    with np.errstate(invalid="ignore", over="ignore"):
-        copies = (matrix.astype(storage) for storage in STORAGE_TYPES)
-        return next(copy for copy in copies if np.array_equal(copy, matrix))
+    return next(copy for copy, exact in _copies(matrix) if exact.all())
 
 
 def pack_matrix(matrix: np.ndarray) -> pa.Array:
-    """Each row as bytes, which Spark moves without touching the single values."""
-    compact = narrowed(matrix)
-    row_type = pa.binary(compact.shape[1] * compact.itemsize)
-    rows = pa.Array.from_buffers(row_type, len(compact), [None, pa.py_buffer(compact.tobytes())])
-    return rows.cast(pa.binary())
+    """Each row as bytes, which Spark moves without touching the single values.
+
+    A row takes the smallest type that holds it, so equal rows pack equally in any batch.
+    """
+    rows, pending = np.empty(len(matrix), object), np.ones(len(matrix), bool)
+    for copy, exact in _copies(matrix):
+        rows[pending & exact] = [row.tobytes() for row in copy[pending & exact]]
+        pending &= ~exact
+        if not pending.any():
+            break
+    return pa.array(rows, pa.binary())
 
 
 def unpack_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The doubles behind :func:`pack_matrix`; the rows may come from different batches."""
+    """The doubles behind :func:`pack_matrix`."""
     matrix = np.empty((len(column), width))
     lengths = to_numpy(pc.binary_length(column))
     for storage in STORAGE_TYPES:
@@ -80,3 +84,11 @@ def packed(features: ColumnOrName) -> Column:
         return pack_matrix(to_matrix(vectors))
 
     return pack(col(features))
+
+
+def _copies(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The matrix in each storage type, and the rows which that type holds exactly."""
+    for storage in STORAGE_TYPES:
+        with np.errstate(invalid="ignore", over="ignore"):
+            copy = matrix.astype(storage)
+        yield copy, (copy == matrix).all(axis=1)

@@ -66,6 +66,8 @@ def test_tsne_separates_blobs_and_keeps_copies_together(vectors, rng):
     assert brute_force.silhouettes(layout[:600], labels[:600]).mean() > 0.6
     assert np.abs(layout[600:] - layout[0]).max() < 0.01
     assert len(np.unique(layout, axis=0)) == 900
+    relaid = manifold.tsne(vectors(points).repartition(7), "id", "features")
+    assert np.array_equal(positions(relaid), layout)
 
 
 def test_grid_repulsion_is_close_to_the_sum_over_all_pairs(rng):

@@ -80,6 +80,12 @@ def test_copies_of_one_row_are_sampled_independently(spark):
     assert rows(sample) == rows(splits.sample_fraction(relaid(copies), 0.8, seed=1))
 
 
+def test_sampling_by_id_needs_no_shuffle(people):
+    sample = splits.sample_fraction(people, 0.8, seed=1, id_column="id")
+    assert "Exchange" not in plan_of(sample)
+    assert sample.count() == pytest.approx(802, abs=45)
+
+
 def test_a_small_sample_is_the_prefix_of_a_large_distributed_one(people, monkeypatch):
     monkeypatch.setattr(splits, "MAX_SAMPLE_IN_ONE_TASK", 50)
     small = ordered(splits.sample_n(people, "id", 50, seed=1), "position")

@@ -54,6 +54,7 @@ def test_ragged_or_incomplete_vectors_are_refused(bad):
 
 
 @given(st.lists(arrays(float, (2, 3), elements=ENTRIES), min_size=1, max_size=4))
-def test_packing_loses_nothing_even_across_batches_of_different_types(matrices):
+def test_packing_loses_nothing_and_does_not_depend_on_the_batch(matrices):
     column = pa.chunked_array([pack_matrix(matrix) for matrix in matrices])
     assert np.array_equal(unpack_matrix(column, 3), np.vstack(matrices))
+    assert column.to_pylist() == pack_matrix(np.vstack(matrices)).to_pylist()
