@@ -35,8 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.job is None:
-        for name, job in sorted(jobs.items()):
-            print(f"{name:33} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+        print("\n".join(f"{name:33} {purposes[name]}" for name in sorted(jobs)))
         return
     if options.input is None:
         parser.error("the job needs an input folder")

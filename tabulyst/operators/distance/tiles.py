@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabulyst.support.parallel import cores, group_evenly
+from tabulyst.support.parallel import cogroup_evenly, cores
 from tabulyst.support.small import collect_small, small_frame
 from tabulyst.support.storage import checkpoint
 
@@ -79,14 +79,12 @@ def meet(
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_at"),
         )
         tile = F.col("_first") + F.col("_down_at") * F.col("_across") + F.col("_across_at")
-        fresh = (F.col(name).alias(name) for name in rows.columns)
-        return placed.select(tile.alias("tile"), *fresh)
+        return placed.select(tile.alias("tile"), *rows.columns)
 
     nothing = to_arrow_schema(schema).empty_table()
 
     def compare_tile(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         return compare(lefts, rights).cast(nothing.schema) if lefts.num_rows else nothing
 
-    lefts = group_evenly(tiled(left.rows, "_down", "_across"), "tile", tiles)
-    rights = group_evenly(tiled(right.rows, "_across", "_down"), "tile", tiles)
-    return lefts.cogroup(rights).applyInArrow(compare_tile, schema)
+    lefts, rights = tiled(left.rows, "_down", "_across"), tiled(right.rows, "_across", "_down")
+    return cogroup_evenly(lefts, rights, "tile", tiles).applyInArrow(compare_tile, schema)

@@ -22,13 +22,15 @@ from tabulyst.operators.trees.splitting import Sample
 from tabulyst.operators.trees.tops import grow_tops
 from tabulyst.operators.trees.training_set import Block, Task, TrainingSet, rows_of
 from tabulyst.support.batches import load
-from tabulyst.support.parallel import concurrently, cores, tasks_for
+from tabulyst.support.parallel import concurrently, tasks_for
 
 MAX_MODEL_BYTES = 96 << 20
 MAX_TOP_NODES = 1 << 20
 MAX_BUNDLE_BYTES = 128 << 20
 MAX_BUNDLE_ROWS = 1 << 20
 BRANCHES_PER_BUNDLE = 4
+# Bundles seed their random draws, so their number must not follow the size of the cluster.
+MIN_BUNDLES = 16
 # A task finishes a node of this many rows in less time than another pass would take.
 MIN_BRANCH_ROWS = 1 << 15
 # An allowance for uneven splits, which leave many nodes far below the size of a branch.
@@ -99,7 +101,7 @@ def _grow_forests(data: TrainingSet, learner: Learner) -> Nodes | list[Grove]:
         raise ValueError("use the criterion 'variance' for regression, and only for regression")
     trees, rng = range(learner.trees * len(data.subsets)), np.random.default_rng(learner.seed)
     largest = min(MAX_BUNDLE_ROWS, MAX_BUNDLE_BYTES // max(len(data.edges), 1))
-    fair_share = len(trees) * data.rows // (2 * cores(data.blocks.frame.sparkSession))
+    fair_share = len(trees) * data.rows // MIN_BUNDLES
     bundle_rows = min(max(fair_share, 1), largest)
     branch_rows = min(max(fair_share, MIN_BRANCH_ROWS), largest // BRANCHES_PER_BUNDLE)
     top_nodes = min(2 << learner.max_depth, TOP_NODES_PER_BRANCH * (data.rows // branch_rows + 1))

@@ -23,7 +23,7 @@ from tabulyst.operators.trees.nodes import Nodes, descend, graft
 from tabulyst.operators.trees.splitting import ROUNDING
 from tabulyst.operators.trees.training_set import Block, bin_rows, rows_of
 from tabulyst.support.batches import from_matrix, load, to_numpy
-from tabulyst.support.parallel import group_evenly, spread
+from tabulyst.support.parallel import cogroup_evenly, spread
 from tabulyst.support.small import collect_small, small_frame
 from tabulyst.support.storage import checkpoint
 
@@ -125,10 +125,10 @@ def _grove_votes(inputs: DataFrame, ballot: Ballot, grove: Grove) -> DataFrame:
     slices, total = _slices(addressed, bundles.total)
     one = F.col("first_slice") + F.pmod(F.hash("parcel"), F.col("slices"))
     every = F.explode(F.sequence("first_slice", F.col("first_slice") + F.col("slices") - 1))
-    rows = group_evenly(addressed.join(slices, "bundle").withColumn("slice", one), "slice", total)
+    rows = addressed.join(slices, "bundle").withColumn("slice", one)
     model = branches.join(slices, "bundle").select(every.alias("slice"), "branches")
     schema = ", ".join(["_row bigint, _output bigint", *(f"{name} double" for name in names[2:])])
-    return rows.cogroup(group_evenly(model, "slice", total)).applyInArrow(vote, schema)
+    return cogroup_evenly(rows, model, "slice", total).applyInArrow(vote, schema)
 
 
 def _slices(addressed: DataFrame, bundles: int) -> tuple[DataFrame, int]:

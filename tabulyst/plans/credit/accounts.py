@@ -12,6 +12,7 @@ from tabulyst.sources.sheets import parse_integer_sheets
 from tabulyst.sources.sinks import publish
 from tabulyst.sources.tables import read_table
 
+TABLE = "credit_accounts"
 # The monthly columns, newest first. There is no status ``pay_1``.
 STATUSES = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
 BILLS = tuple(f"bill_amt{month}" for month in range(1, 7))
@@ -29,7 +30,7 @@ SHEET_HEADERS = {"account_id": "id", DEFAULT: "default payment next month"}
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``credit_accounts``."""
-    return read_table(spark, data_dir, "credit_accounts")
+    return read_table(spark, data_dir, TABLE)
 
 
 def read_usable(spark: SparkSession, data_dir: str) -> DataFrame:

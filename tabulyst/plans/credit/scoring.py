@@ -7,8 +7,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulyst.operators.mllib import fit_estimator, score_binary
-from tabulyst.plans.credit.accounts import ACCOUNT_SCHEMA, FEATURES, read_accounts, usable
+from tabulyst.plans.credit.accounts import ACCOUNT_SCHEMA, FEATURES, TABLE, read_accounts, usable
 from tabulyst.plans.credit.learners import ENSEMBLE_TREES, SEED, SMALL_FOREST_DEPTH
+from tabulyst.sources.sinks import latest_run, new_run
+from tabulyst.sources.tables import table_path
 from tabulyst.streaming import append_stream, replay
 from tabulyst.support.small import small_frame
 from tabulyst.support.storage import scratch_folder
@@ -30,10 +32,20 @@ def score_arrivals(accounts: DataFrame, model_path: str, folder: str) -> DataFra
     return append_stream(scores.withColumnRenamed("prediction", "predicted"), folder)
 
 
-def credit_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, then stream all stored accounts, labelled or not, through it."""
-    accounts, folder = read_accounts(spark, data_dir), scratch_folder(spark, "scoring")
+def credit_stream_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train and save a model, then stream all stored accounts, labelled or not, through it.
+
+    Run again on the same ``output_dir``, it resumes with the model that it saved there.
+    """
+    accounts = read_accounts(spark, data_dir)
     if accounts.isEmpty():
         return small_frame(spark, [], SCORE_SCHEMA)
-    save_default_model(accounts, f"{folder}/model")
-    return score_arrivals(replay(accounts, ACCOUNT_SCHEMA), f"{folder}/model", folder)
+    folder = output_dir or scratch_folder(spark, "scoring")
+    models = f"{folder}/model"
+    if latest_run(spark, models) is None:
+        with new_run(spark, models) as model_path:
+            save_default_model(accounts, model_path)
+    arrivals = replay(spark, table_path(data_dir, TABLE), ACCOUNT_SCHEMA, folder)
+    return score_arrivals(arrivals, latest_run(spark, models), folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulyst.operators.series import Series
 from tabulyst.sources.tables import read_table
 
+TABLE = "load_readings"
 READING_SCHEMA = "meter_id bigint, client string, ts timestamp_ntz, kw double"
 CLIENTS = Series("client", "ts", "kw")
 METERS = Series("meter_id", "ts", "kw")
@@ -18,4 +19,4 @@ SEED = 0
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``load_readings``."""
-    return read_table(spark, data_dir, "load_readings")
+    return read_table(spark, data_dir, TABLE)

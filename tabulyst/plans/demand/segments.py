@@ -15,9 +15,11 @@ from tabulyst.plans.demand.readings import (
     LAST_YEAR,
     READING_SCHEMA,
     SEED,
+    TABLE,
     read_readings,
 )
 from tabulyst.sources.sinks import publish
+from tabulyst.sources.tables import table_path
 from tabulyst.streaming import maintain_aggregate, replay
 from tabulyst.support.storage import checkpoint, scratch_folder
 
@@ -105,10 +107,16 @@ def load_segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_projection(profiles, "client", "profile", [SEGMENTS - 1, SEGMENTS], SEED)
 
 
-def load_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored readings into every client's average day per year."""
-    readings = replay(read_readings(spark, data_dir), READING_SCHEMA)
-    return maintain_yearly_profiles(readings, scratch_folder(spark, "profiles"))
+def load_stream_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored readings into every client's average day per year.
+
+    Run again on the same ``output_dir``, it resumes where it stopped.
+    """
+    folder = output_dir or scratch_folder(spark, "profiles")
+    readings = replay(spark, table_path(data_dir, TABLE), READING_SCHEMA, folder)
+    return maintain_yearly_profiles(readings, folder)
 
 
 def _usable(profiles: DataFrame) -> DataFrame:

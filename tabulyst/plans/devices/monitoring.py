@@ -1,12 +1,14 @@
 """Tables about the fleet that are kept up to date as readings arrive.
 
 The ``maintain_*`` functions take any stream of readings and a folder in which to resume. No
-watermark is set, because a reading must count however late it comes. The jobs backfill these
-tables from the stored readings.
+watermark is set, because a reading must count however late it comes. The jobs feed them the
+stored readings; run again on the same ``output_dir``, a job resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from tabulyst.operators.table import append_rows, wide_to_long
 from tabulyst.plans.devices.readings import (
     HIGH_CO2,
     READING_SCHEMA,
+    TABLE,
     has_flat_battery,
     in_alarm,
-    read_readings,
 )
+from tabulyst.sources.tables import table_path
 from tabulyst.streaming import distinct_rows, maintain_aggregate, replay, upsert_stream
 from tabulyst.support.storage import scratch_folder
 
@@ -64,20 +67,32 @@ def maintain_latest_state(readings: DataFrame, folder: str) -> DataFrame:
     return upsert_stream(states, ["device_id"], newest, folder)
 
 
-def device_stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_stream_country_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored readings into distinct device counts per country."""
-    return maintain_country_counts(_backfill(spark, data_dir), scratch_folder(spark, "countries"))
+    return _backfill(maintain_country_counts, spark, data_dir, output_dir)
 
 
-def device_stream_hourly_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_stream_hourly_alarms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored readings into alarm counts per hour and country."""
-    return maintain_hourly_alarms(_backfill(spark, data_dir), scratch_folder(spark, "alarms"))
+    return _backfill(maintain_hourly_alarms, spark, data_dir, output_dir)
 
 
-def device_stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_stream_latest_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored readings into each device's latest state, to find the flat batteries."""
-    return maintain_latest_state(_backfill(spark, data_dir), scratch_folder(spark, "latest"))
+    return _backfill(maintain_latest_state, spark, data_dir, output_dir)
 
 
-def _backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_readings(spark, data_dir), READING_SCHEMA)
+def _backfill(
+    maintain: Callable[[DataFrame, str], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+) -> DataFrame:
+    folder = output_dir or scratch_folder(spark, "monitoring")
+    return maintain(replay(spark, table_path(data_dir, TABLE), READING_SCHEMA, folder), folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulyst.sources.tables import read_table
 
+TABLE = "device_readings"
 READING_SCHEMA = (
     "device_id bigint, device_name string, ip string, cca2 string, cca3 string, cn string, "
     "latitude double, longitude double, temp_scale string, temperature bigint, humidity bigint, "
@@ -26,7 +27,7 @@ WELL_CHARGED = 6
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``device_readings``."""
-    return read_table(spark, data_dir, "device_readings")
+    return read_table(spark, data_dir, TABLE)
 
 
 def in_alarm() -> Column:

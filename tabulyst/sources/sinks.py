@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -25,35 +26,43 @@ RUN_LOG = "finished-runs"
 RUN_LOG_SCHEMA = "run string"
 
 
+@contextmanager
+def new_run(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """A new folder in ``output_dir``, which is logged as finished unless the block fails."""
+    run = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    yield f"{output_dir}/{run}"
+    small_frame(spark, [(run,)], RUN_LOG_SCHEMA).write.parquet(f"{output_dir}/{RUN_LOG}", "append")
+
+
+def latest_run(spark: SparkSession, output_dir: str) -> str | None:
+    """The folder of the latest finished run in ``output_dir``, if there is one."""
+    finished = read_if_present(spark, f"{output_dir}/{RUN_LOG}", RUN_LOG_SCHEMA)
+    latest = finished.orderBy(F.desc("run")).first()
+    return f"{output_dir}/{latest.run}" if latest else None
+
+
 def publish(tables: Mapping[str, DataFrame], output_dir: str | None = None) -> dict[str, DataFrame]:
-    """Write the tables of one run of a job side by side, and return them as read back.
+    """Write the tables of a job side by side as one :func:`new_run`, and return them as read back.
 
-    Each run has a folder of its own and is logged only once all its tables are complete, so
-    :func:`read_published` never sees half a run. Without ``output_dir``, the tables go to a new
-    folder under ``spark.checkpoint.dir``.
+    Without ``output_dir``, the tables go to a new folder under ``spark.checkpoint.dir``.
     """
     spark = next(iter(tables.values())).sparkSession
-    output_dir = output_dir or scratch_folder(spark, "output")
-    run = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-    def write(name: str) -> DataFrame:
-        path = f"{output_dir}/{run}/{name}"
-        tables[name].write.parquet(path)
-        return spark.read.schema(tables[name].schema).parquet(path)
-
-    written = concurrently(spark, [partial(write, name) for name in tables])
-    small_frame(spark, [(run,)], RUN_LOG_SCHEMA).write.parquet(f"{output_dir}/{RUN_LOG}", "append")
-    logger.info("Wrote %s to %s/%s", ", ".join(tables), output_dir, run)
-    return dict(zip(tables, written, strict=True))
+    with new_run(spark, output_dir or scratch_folder(spark, "output")) as run:
+        writes = [partial(table.write.parquet, f"{run}/{name}") for name, table in tables.items()]
+        concurrently(spark, writes)
+    logger.info("Wrote %s to %s", ", ".join(tables), run)
+    return {
+        name: spark.read.schema(table.schema).parquet(f"{run}/{name}")
+        for name, table in tables.items()
+    }
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A table of the latest finished run in ``output_dir``."""
-    finished = read_if_present(spark, f"{output_dir}/{RUN_LOG}", RUN_LOG_SCHEMA)
-    [run] = finished.agg(F.max("run")).first()
+    """A table of the latest finished run in ``output_dir``; never one of a half-written run."""
+    run = latest_run(spark, output_dir)
     if run is None:
         raise FileNotFoundError(f"no finished run in {output_dir}")
-    return spark.read.parquet(f"{output_dir}/{run}/{name}")
+    return spark.read.parquet(f"{run}/{name}")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -24,6 +24,11 @@ class Parsed(NamedTuple):
         )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder that holds the named table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The named table in ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))

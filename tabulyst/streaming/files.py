@@ -7,22 +7,35 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabulyst.support.parallel import spread
-from tabulyst.support.storage import scratch_folder
+from tabulyst.sources.sinks import latest_run, new_run
+from tabulyst.support.parallel import cores
+
+MAX_FILES_PER_BATCH = 1000
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files in ``folder``, present and future, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, schema: StructType | str, batches: int = 3) -> DataFrame:
-    """The unchanged rows of a stored table as a stream of about ``batches`` batches: a backfill."""
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    spread(table).write.parquet(folder)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return file_stream(spark, folder, schema, math.ceil(files / batches))
+def replay(
+    spark: SparkSession, path: str, schema: StructType | str, folder: str, batches: int = 3
+) -> DataFrame:
+    """The unchanged rows of a stored table as a stream of several batches, for a backfill.
+
+    A table of many files is streamed where it lies. One with fewer files than ``batches`` is
+    first cut into more, once, under the stream's own ``folder``.
+    """
+    table, pieces = spark.read.schema(schema).parquet(path), f"{folder}/backfill"
+    if len(table.inputFiles()) < batches and latest_run(spark, pieces) is None:
+        with new_run(spark, pieces) as run:
+            table.repartition(max(batches, cores(spark)), *table.columns).write.parquet(run)
+    path = latest_run(spark, pieces) or path
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return file_stream(spark, path, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 
 from tabulyst.functions.columns import quote
 from tabulyst.support.storage import checkpoint
@@ -58,10 +58,17 @@ def group_evenly(df: DataFrame, key: str, groups: int) -> GroupedData:
     task, and adaptive execution would merge the tasks further.
     """
     spark = df.sparkSession
-    tasks = min(max(groups, 1), max(4 * cores(spark), shuffle_partitions(spark)))
+    tasks = min(max(groups, 1), max(16 * cores(spark), shuffle_partitions(spark)))
     return df.repartitionById(tasks, key).groupBy(key)
 
 
+def cogroup_evenly(left: DataFrame, right: DataFrame, key: str, groups: int) -> PandasCogroupedOps:
+    """:func:`group_evenly` for two tables, which may derive from the same one."""
+    # Renaming gives the columns new identities, without which a self-cogroup is ambiguous.
+    sides = (group_evenly(side.toDF(*side.columns), key, groups) for side in (left, right))
+    return GroupedData.cogroup(*sides)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side, in the caller's job group, and list the results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -13,7 +13,7 @@ from tabulyst.plans.devices import monitoring
 from tabulyst.sources.sinks import KeyedTable
 from tabulyst.sources.tables import read_table
 from tabulyst.sources.wide_exports import parse_wide_exports
-from tabulyst.streaming import file_stream
+from tabulyst.streaming import append_stream, file_stream, replay
 from tests.comparison import assert_same_table, rows, run_sql
 
 MAINTAINED = {
@@ -85,3 +85,17 @@ def test_a_stopped_load_resumes(spark, crash_after_writing, monkeypatch, sample_
     expected = run_sql(sql_statements()["load_export_upsert"], sample_dir)
     assert_same_table(store.readings.read(spark).drop("field").toArrow(), expected)
     assert rows(store.quarantine.read(spark)) == rows(parse_wide_exports(lines).quarantine)
+
+
+def test_a_finished_backfill_can_be_run_again(spark, odd_dir, output_dir):
+    first = rows(monitoring.device_stream_country_counts(spark, odd_dir, output_dir))
+    assert rows(monitoring.device_stream_country_counts(spark, odd_dir, output_dir)) == first
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
+    spark.range(0, 60, 1, 6).write.parquet(str(tmp_path / "ids"))
+    folder = tmp_path / "copy"
+    stream = replay(spark, str(tmp_path / "ids"), "id bigint", str(folder))
+    assert rows(append_stream(stream, str(folder))) == rows(spark.range(60))
+    assert len(list(folder.glob("progress/commits/[0-9]"))) == 3
+    assert not (folder / "backfill").exists()
