@@ -32,6 +32,11 @@ class Side(NamedTuple):
     rows: DataFrame
     sizes: Mapping[int, int]
 
+    @property
+    def total(self) -> int:
+        """The number of rows."""
+        return sum(self.sizes.values())
+
     @classmethod
     def counted(cls, rows: DataFrame) -> Side:
         """Count the cells of a stored table."""
@@ -62,7 +67,7 @@ def meet(
     """
     spark = left.rows.sparkSession
     pairs = sum(rows * right.sizes.get(cell, 0) for cell, rows in left.sizes.items())
-    fair_share, limit = max(pairs // (2 * cores(spark)), MIN_TILE_PAIRS), tile_rows(width)
+    fair_share, limit = max(pairs // (2 * cores(spark)) + 1, MIN_TILE_PAIRS), tile_rows(width)
     plan, tiles = [], 0
     for cell in sorted(left.sizes, key=lambda c: (-left.sizes[c] * right.sizes.get(c, 0), c)):
         rows, others = left.sizes[cell], right.sizes.get(cell, 0)

@@ -41,7 +41,7 @@ def drop_rows(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, although one key may hold most of the rows.
+    """Join rows to a table with few rows per key, although one key may hold most of the rows.
 
     A lookup that is measured to be small is broadcast, and the rows do not move. Otherwise the
     heaviest keys are salted, so that each spreads over as many tasks as its size calls for.

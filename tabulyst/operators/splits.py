@@ -93,7 +93,7 @@ class RandomOrder:
         place = F.struct(*schema.names).alias("place")
         wanted = small_frame(ranked.sparkSession, places, schema).select(place)
         found = ranked.select(place, "key").join(F.broadcast(wanted), "place")
-        return {tuple(row.place): row.key for row in found.collect()}
+        return {tuple(row.place): row.key for row in collect_small(found, len(places), "keys")}
 
 
 def share_of(rows: int, fraction: float | Fraction) -> Fraction:

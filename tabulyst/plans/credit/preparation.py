@@ -85,6 +85,7 @@ def credit_stratified_split(
     stored = publish(sides, output_dir)
     assigned = stored["train"].union(stored["test"]).select("account_id", "label", "split")
     balance = class_balance(assigned, "label").withColumnRenamed("rows", "split_rows")
+    # The balance has one row per side.
     return assigned.join(F.broadcast(balance), "split").select(
         *assigned.columns, "split_rows", "negatives_per_positive"
     )

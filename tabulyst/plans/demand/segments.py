@@ -47,6 +47,7 @@ def segment_study(readings: DataFrame, segments: int = SEGMENTS) -> dict[str, Da
     cluster = nearest_center("profile", centers)["cluster"]
     assigned = checkpoint(profiles.withColumn("cluster", cluster))
     clusters = checkpoint(cluster_summary(assigned, "profile", "cluster"))
+    # There are at most ``segments`` clusters to broadcast.
     members = assigned.join(F.broadcast(clusters), "cluster").select(
         "client",
         "mean_kw",

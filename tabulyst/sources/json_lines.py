@@ -19,6 +19,7 @@ from tabulyst.functions.columns import col, quote
 from tabulyst.sources.tables import Parsed
 from tabulyst.support.storage import checkpoint
 
+WHITE_SPACE = " \t\r\n"
 # The kind of a JSON value, by the start of the name of its variant type.
 KINDS = {
     "BIGINT": "long",
@@ -46,7 +47,8 @@ def read_json(
     keys: Mapping[str, str] | None = None,
 ) -> Parsed:
     """Read JSON-lines files with a declared schema; see :func:`parse_json_lines`."""
-    lines = spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.select("_metadata.file_name", F.col("value").alias("line"))
     return parse_json_lines(lines, schema, required, keys)
 
 
@@ -64,7 +66,7 @@ def parse_json_lines(
         field.name: _typed(F.col("_object")[key], field.dataType) for key, field in fields.items()
     }
     reason = (
-        F.when(F.trim("line") == "", "blank")
+        F.when(F.btrim("line", F.lit(WHITE_SPACE)) == "", "blank")
         .when(F.isnull("_object"), "not a JSON object")
         .otherwise(f"no valid {required}")
     )
@@ -113,7 +115,7 @@ def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
     The parser stops after the first value. Inside brackets, anything that follows is an error.
     """
     values = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
-    closed = F.btrim("line", F.lit(" \t\r\n")).endswith("}")
+    closed = F.btrim("line", F.lit(WHITE_SPACE)).endswith("}")
     only_value = F.when((F.size("_object") == 1) & closed, F.get("_object", 0))
     listed = lines.withColumn("_object", values.try_cast(f"array<{object_type}>"))
     return listed.withColumn("_object", only_value)

@@ -16,6 +16,7 @@ from tabulyst.support.batches import to_matrix, to_numpy
 # From narrow to wide. Their sizes differ, so the length of a packed vector tells its type.
 STORAGE_TYPES = (np.uint8, np.int16, np.float32, np.float64)
 VALUES_AT_ONCE = 1 << 19
+MIN_ROWS_AT_ONCE = 128
 
 
 def count_and_width(df: DataFrame, features: ColumnOrName) -> tuple[int, int]:
@@ -41,7 +42,7 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
 
 def row_slices(rows: int, values_per_row: int) -> Iterator[slice]:
     """Runs of rows whose intermediate results stay small, but which still multiply efficiently."""
-    step = max(64, VALUES_AT_ONCE // max(values_per_row, 1))
+    step = max(MIN_ROWS_AT_ONCE, VALUES_AT_ONCE // max(values_per_row, 1))
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 

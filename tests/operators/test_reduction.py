@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabulyst.operators import manifold
-from tabulyst.operators.manifold import forces
+from tabulyst.operators.manifold import affinities, forces
 from tabulyst.operators.pca import fit_pca
 from tests import brute_force
 from tests.comparison import ordered, rows
@@ -70,6 +71,22 @@ def test_tsne_separates_blobs_and_keeps_copies_together(vectors, rng):
     assert np.array_equal(positions(relaid), layout)
 
 
+def test_affinities_have_the_perplexity_and_a_hub_keeps_its_weight_on_one_edge(rng, monkeypatch):
+    monkeypatch.setattr(affinities, "HUB_DEGREE", 10)
+    ids, places = np.divmod(np.arange(40 * 6), 6)
+    neighbors = {
+        "id": ids,
+        "place": places,
+        "neighbor_id": np.where(places == 0, -1, (ids + places) % 40),
+        "squared_distance": np.sort(rng.random((40, 6))).ravel(),
+    }
+    edges = affinities._edges(6, np.log(2), pa.table(neighbors)).to_pandas()
+    chances = 2 * edges.affinity.values[:240].reshape(40, 6)
+    np.testing.assert_allclose(np.prod(chances**-chances, axis=1), 2, rtol=1e-3)
+    assert edges.affinity[edges.id == -1].tolist() == pytest.approx([chances[:, 0].sum() / 2])
+    assert edges.affinity.sum() == pytest.approx(40)
+
+
 def test_grid_repulsion_is_close_to_the_sum_over_all_pairs(rng):
     points = rng.normal(0, 3, 400) + 1j * rng.normal(0, 3, 400)
     grid = forces.Grid(-15 - 15j, 30 / forces.GRID_NODES)

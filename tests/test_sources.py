@@ -48,14 +48,22 @@ def test_a_header_whose_cleaned_names_collide_is_refused(spark, files, header):
 def test_json_values_of_the_wrong_type_cost_only_their_column(spark, files):
     good = [
         '{"id": 1, "name": "caf\\u00e9 ", "lat": 3, "extra": {"name": "inner"}}',
-        ' { "lat":-1e2 , "name":7, "id":2 } ',
+        ' { "lat":-1e2 ,\r"name":7,\t"id":2 } \r',
         '{"id": 3, "name": ["x"], "lat": "4.5", "NAME": "other case"}',
     ]
     bad = {
         "blank": ["", "  "],
         "not a JSON object": [
-            *("link lost", '{"id": 4, "name": "cut', '[{"id": 5}]', "{'id': 6}", "null"),
-            *('{"id": 7} trailing', '{"id": 8},{"id": 9}', '{"id": 10}]', '{"id": 11, "lat": NaN}'),
+            "link lost",
+            "null",
+            '{"id": 4, "name": "cut',
+            '[{"id": 5}]',
+            "{'id': 6}",
+            '{"id": 7} trailing',
+            '{"id": 8},{"id": 9}',
+            '{"id": 10}]',
+            '{"id": 11, "lat": NaN}',
+            '{"id": 12, "id": 13}',
         ],
         "no valid id": ["{}", '{"id": "12"}', '{"id": 13.0}', f'{{"id": {1 << 63}}}'],
     }
