@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulyst.operators.clustering import fit_kmeans, inertias, nearest_center
+from tabulyst.operators.clustering import inertias, nearest_center
 from tabulyst.operators.distance import silhouettes
 from tabulyst.operators.joins import concat_columns
+from tabulyst.operators.kmeans import fit_kmeans
 from tabulyst.operators.manifold import tsne
 from tabulyst.operators.pca import fit_pca
 from tabulyst.operators.table import array_to_columns, wide_to_long
@@ -32,11 +33,11 @@ def k_sweep(
     A ``k`` is skipped unless there are more distinct vectors than that. ``df`` is read repeatedly.
     """
     spark = df.sparkSession
-    distinct = df.select(features).distinct().count()
+    distinct = df.select(F.xxhash64(features)).distinct().count()
     ks = [k for k in ks if k < distinct]
     if not ks:
         return small_frame(spark, [], SWEEP_SCHEMA)
-    centers = fit_kmeans(df, [id_column], features, ks, seed=seed)
+    centers = fit_kmeans(df, id_column, features, ks, seed=seed)
     nearest = {str(k): nearest_center(features, centers[k]) for k in ks}
     assigned = checkpoint(spread(df.select(id_column, features)).withColumns(nearest))
 
@@ -62,7 +63,7 @@ def cluster_projection(
     centers, components, layout = concurrently(
         df.sparkSession,
         [
-            partial(fit_kmeans, df, [id_column], features, ks, seed=seed),
+            partial(fit_kmeans, df, id_column, features, ks, seed=seed),
             partial(fit_pca, df, features, components=2),
             partial(tsne, df, id_column, features, seed=seed),
         ],

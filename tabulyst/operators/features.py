@@ -53,8 +53,8 @@ def dummies(
     """Replace categories by a 0/1 column per level, named ``column_level`` or just ``level``."""
     levels = {name: values[drop_first:] for name, values in category_levels(df, names).items()}
     added = indicators(levels, "{column}_{level}" if prefix else "{level}")
-    if len(added) < sum(map(len, levels.values())):
-        raise ValueError("two levels would get the same column name; use a prefix")
+    if len({name.lower() for name in added}) < sum(map(len, levels.values())):
+        raise ValueError("two levels would get the same column name, as Spark ignores case")
     kept = (col(name) for name in df.columns if name not in names)
     return df.select(*kept, *(value.alias(name) for name, value in added.items()))
 

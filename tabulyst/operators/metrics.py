@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import ColumnOrName, col
 from tabulyst.functions.numeric import ratio_or_zero, within_tolerance
-from tabulyst.operators.grouping import complete_grid, crosstab, with_share
+from tabulyst.operators.grouping import complete_grid, crosstab
 from tabulyst.operators.joins import join_lookup
 from tabulyst.operators.ordering import running_totals
 
@@ -98,7 +98,9 @@ def confusion_matrix(
     axes = {"true_label": classes, "predicted_label": classes}
     pairs = df.select(*by, col(label).alias("true_label"), col(prediction).alias("predicted_label"))
     cells = complete_grid(crosstab(pairs, *pairs.columns), by, axes, counts=["rows"])
-    return with_share(cells, "rows", [*by, "true_label"])
+    # The window spans one row per class.
+    true_rows = F.sum("rows").over(Window.partitionBy(*by, "true_label"))
+    return cells.withColumn("share", F.try_divide("rows", true_rows))
 
 
 def roc_pr_curves(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

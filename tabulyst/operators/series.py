@@ -38,6 +38,10 @@ class Series:
     value: str
     step_minutes: int = 15
 
+    def __post_init__(self) -> None:
+        if self.step_minutes <= 0 or MINUTES_PER_DAY % self.step_minutes:
+            raise ValueError("a day must be a whole number of steps")
+
     @property
     def slots(self) -> int:
         """The number of intervals in a day."""

@@ -103,60 +103,71 @@ def split_nodes(
     order = np.tile(np.arange(width), (len(ids), 1))
     if tried < width:
         rng.permuted(order, axis=1, out=order)
-    nodes = _apply_best(nodes, ids, order[:, :tried], learner, histogram, rng, first_valid=False)
-    stuck = nodes.left[ids] == ids
-    if tried < width and stuck.any():
-        rest = order[stuck, tried:]
-        nodes = _apply_best(nodes, ids[stuck], rest, learner, histogram, rng, first_valid=True)
+    for features, first_valid in ((order[:, :tried], False), (order[:, tried:], True)):
+        unsplit = nodes.left[ids] == ids
+        if features.size and unsplit.any():
+            pending, features = ids[unsplit], features[unsplit]
+            cuts = _Cuts(*histogram(pending, features), features.shape[1], learner, rng)
+            nodes.stats[pending[cuts.filled_nodes]] = cuts.node_totals.T
+            nodes = _with_children(nodes, pending, features, cuts, cuts.best(first_valid))
     return nodes
 
 
-def _apply_best(
-    nodes: Nodes,
-    ids: np.ndarray,
-    features: np.ndarray,
-    learner: Learner,
-    histogram: Histogram,
-    rng: np.random.Generator,
-    first_valid: bool,
+class _Cuts:
+    """The candidate cuts of a histogram, each with its ``slot`` and the statistics of its sides.
+
+    A slot is one tried feature of one node, and a run is the non-empty cells of a slot.
+    """
+
+    def __init__(
+        self,
+        cells: np.ndarray,
+        stats: np.ndarray,
+        tried: int,
+        learner: Learner,
+        rng: np.random.Generator,
+    ) -> None:
+        slots = cells >> BIN_BITS
+        starts = _run_starts(slots)
+        ends = np.append(starts, len(cells))[1:]
+        running = np.zeros((len(stats), len(cells) + 1))
+        np.cumsum(stats, axis=1, out=running[:, 1:])
+        self.filled_nodes = slots[starts[::tried]] // tried
+        self.node_totals = running[:, ends[::tried]] - running[:, starts[::tried]]
+
+        runs, past, self.cell = _candidate_cuts(cells, starts, ends, learner, rng)
+        marks = starts[runs], past, ends[runs]
+        low, middle, high = (running.take(mark, axis=1, mode="clip") for mark in marks)
+        self.left, self.right = middle - low, high - middle
+        self.slot, self.tried, self.learner = slots[past], tried, learner
+
+    def best(self, first_valid: bool) -> np.ndarray:
+        """Each node's best valid cut or, with ``first_valid``, that of its first usable feature."""
+        criterion = self.learner.criterion
+        merit = purity(self.left, criterion) + purity(self.right, criterion)
+        lighter = np.minimum(weight_of(self.left, criterion), weight_of(self.right, criterion))
+        valid = lighter >= self.learner.min_leaf
+        if criterion == "variance":
+            valid &= merit > purity(self.left + self.right, criterion) * (1 + ROUNDING)
+
+        node, chosen = self.slot // self.tried, np.flatnonzero(valid)
+        if first_valid:
+            chosen = chosen[_is_highest(-self.slot[chosen], node[chosen])]
+        chosen = chosen[_is_highest(merit[chosen], node[chosen])]
+        return chosen[_run_starts(node[chosen])]
+
+
+def _with_children(
+    nodes: Nodes, ids: np.ndarray, features: np.ndarray, cuts: _Cuts, chosen: np.ndarray
 ) -> Nodes:
-    cells, stats = histogram(ids, features)
-    if not len(cells):
-        return nodes
-    tried, criterion = features.shape[1], learner.criterion
-
-    # A run is the cells of one feature of one node. Running sums give the sides of every cut.
-    slots = cells >> BIN_BITS
-    starts = _run_starts(slots)
-    ends = np.append(starts[1:], len(cells))
-    running = np.zeros((len(stats), len(cells) + 1))
-    np.cumsum(stats, axis=1, out=running[:, 1:])
-    totals = running[:, ends[::tried]] - running[:, starts[::tried]]
-    nodes.stats[ids[slots[starts[::tried]] // tried]] = totals.T
-
-    runs, past, cuts = _candidate_cuts(cells, starts, ends, learner, rng)
-    marks = starts[runs], past, ends[runs]
-    low, middle, high = (running.take(mark, axis=1, mode="clip") for mark in marks)
-    left, right = middle - low, high - middle
-    merit = purity(left, criterion) + purity(right, criterion)
-    valid = np.minimum(weight_of(left, criterion), weight_of(right, criterion)) >= learner.min_leaf
-    if criterion == "variance":
-        valid &= merit > purity(left + right, criterion) * (1 + ROUNDING)
-
-    chosen = np.flatnonzero(valid)
-    if first_valid:
-        chosen = chosen[_is_highest(-runs[chosen], runs[chosen] // tried)]
-    chosen = chosen[_is_highest(merit[chosen], runs[chosen] // tried)]
-    chosen = chosen[_run_starts(runs[chosen] // tried)]
-
-    slot = slots[past[chosen]]
-    parents = ids[slot // tried]
-    nodes.feature[parents] = features[slot // tried, slot % tried]
-    nodes.cut[parents] = cuts[chosen] % BINS
+    place, choice = np.divmod(cuts.slot[chosen], cuts.tried)
+    parents = ids[place]
+    nodes.feature[parents] = features[place, choice]
+    nodes.cut[parents] = cuts.cell[chosen] % BINS
     nodes.left[parents] = nodes.size + 2 * np.arange(len(parents))
-    sides = np.stack([left[:, chosen].T, right[:, chosen].T], axis=1).reshape(-1, len(stats))
-    twice = parents.repeat(2)
-    children = new_leaves(nodes.tree[twice], nodes.depth[twice] + 1, sides, nodes.size)
+    sides = np.stack([cuts.left[:, chosen].T, cuts.right[:, chosen].T], axis=1)
+    twice, stats = parents.repeat(2), sides.reshape(-1, len(cuts.left))
+    children = new_leaves(nodes.tree[twice], nodes.depth[twice] + 1, stats, nodes.size)
     return concatenate([nodes, children])
 
 

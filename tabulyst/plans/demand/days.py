@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tabulyst.functions.dates import date_parts
 from tabulyst.operators.cluster_choice import cluster_projection, k_sweep
-from tabulyst.operators.clustering import cluster_summary, fit_kmeans, nearest_center
+from tabulyst.operators.clustering import cluster_summary, nearest_center
 from tabulyst.operators.grouping import breakdowns, group_mean_sd
+from tabulyst.operators.kmeans import fit_kmeans
 from tabulyst.operators.series import daily_curves
 from tabulyst.plans.demand.readings import FIRST_YEAR, LAST_YEAR, METERS, SEED, read_readings
 from tabulyst.sources.sinks import publish
@@ -42,7 +43,7 @@ def day_type_study(
 ) -> dict[str, DataFrame]:
     """Cluster one client's days by their unscaled curves, and count the types over the calendar."""
     curves = complete_days(readings, client)
-    centers = fit_kmeans(curves, ["curve_id"], "curve", [day_types], seed=SEED)[day_types]
+    centers = fit_kmeans(curves, "curve_id", "curve", [day_types], seed=SEED)[day_types]
     typed = checkpoint(curves.withColumn("cluster", nearest_center("curve", centers)["cluster"]))
     days = typed.select("meter_id", "day", "cluster", "mean_kw", "std_kw")
     days = days.withColumns(date_parts("day"))

@@ -38,11 +38,17 @@ class DemandStore:
 
     def load(self, lines: DataFrame, batches: int = 3) -> None:
         """Load the files that are not in the store yet, in batches; a stop loses one at most."""
-        loaded = read_if_present(lines.sparkSession, self._ledger, "file_name string")
-        weights = {f"batch {number}": 1 for number in range(batches)}
-        pending = random_split(drop_rows(lines, loaded, "file_name"), "file_name", weights, seed=0)
-        for batch in weights:
-            self.load_batch(pending.where(F.col("split") == batch).drop("split"))
+        spark, names = lines.sparkSession, [f"batch{number}" for number in range(batches)]
+        loaded = read_if_present(spark, self._ledger, "file_name string")
+        pending = drop_rows(lines, loaded, "file_name")
+        # The lines are sorted into folders once, so that a batch reads only its own.
+        staged = scratch_folder(spark, "batches")
+        dealt = random_split(pending, "file_name", dict.fromkeys(names, 1), seed=0)
+        dealt.write.partitionBy("split").parquet(staged)
+        for name in names:
+            batch = read_if_present(spark, f"{staged}/split={name}", lines.schema)
+            if batch.inputFiles():
+                self.load_batch(batch)
 
     def load_batch(self, lines: DataFrame) -> None:
         """Merge whole files. They are recorded last, and merging them again changes nothing."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabulyst.functions.arrays import squared_distance
 from tabulyst.operators.cluster_choice import cluster_projection, k_sweep
-from tabulyst.operators.clustering import cluster_summary, fit_kmeans, nearest_center
+from tabulyst.operators.clustering import cluster_summary, nearest_center
+from tabulyst.operators.kmeans import fit_kmeans
 from tabulyst.operators.series import average_profiles
 from tabulyst.plans.demand.readings import (
     CLIENTS,
@@ -43,7 +44,7 @@ def segment_study(readings: DataFrame, segments: int = SEGMENTS) -> dict[str, Da
     """Cluster the normalised profiles, and measure each against the mean of its cluster."""
     everyone = checkpoint(client_profiles(readings).drop("readings", "means"))
     profiles = _usable(everyone)
-    centers = fit_kmeans(profiles, ["client"], "profile", [segments], seed=SEED)[segments]
+    centers = fit_kmeans(profiles, "client", "profile", [segments], seed=SEED)[segments]
     cluster = nearest_center("profile", centers)["cluster"]
     assigned = checkpoint(profiles.withColumn("cluster", cluster))
     clusters = checkpoint(cluster_summary(assigned, "profile", "cluster"))

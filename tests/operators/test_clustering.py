@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabulyst.operators import cluster_choice, clustering
+from tabulyst.operators import cluster_choice, clustering, kmeans
 from tests import brute_force
 from tests.comparison import ordered, rows
 
@@ -17,7 +17,7 @@ def blobs(rng):
 
 
 def test_kmeans_finds_even_a_tiny_remote_cluster(vectors, blobs):
-    centers = clustering.fit_kmeans(vectors(blobs + 1e7), ["id"], "features", [1, 4])
+    centers = kmeans.fit_kmeans(vectors(blobs + 1e7), "id", "features", [1, 4])
     np.testing.assert_allclose(centers[1] - 1e7, [blobs.mean(axis=0)], atol=1e-6)
     np.testing.assert_allclose(centers[4] - 1e7, CENTERS, atol=0.8)
 
@@ -25,7 +25,7 @@ def test_kmeans_finds_even_a_tiny_remote_cluster(vectors, blobs):
 def test_kmeans_does_not_depend_on_the_row_layout(vectors, rng):
     table = vectors(rng.normal(size=(200, 3)))
     first, second = (
-        clustering.fit_kmeans(df, ["id"], "features", [3], starts=2)[3]
+        kmeans.fit_kmeans(df, "id", "features", [3], starts=2)[3]
         for df in (table, table.repartition(7))
     )
     np.testing.assert_allclose(first, second)
@@ -33,8 +33,8 @@ def test_kmeans_does_not_depend_on_the_row_layout(vectors, rng):
 
 def test_fewer_distinct_vectors_give_fewer_clusters(vectors):
     table = vectors([[1.0], [1.0], [5.0]])
-    assert clustering.fit_kmeans(table, ["id"], "features", [3])[3].tolist() == [[1], [5]]
-    assert len(clustering.fit_kmeans(table.limit(0), ["id"], "features", [3])[3]) == 0
+    assert kmeans.fit_kmeans(table, "id", "features", [3])[3].tolist() == [[1], [5]]
+    assert len(kmeans.fit_kmeans(table.limit(0), "id", "features", [3])[3]) == 0
 
 
 def test_both_inertias(vectors):

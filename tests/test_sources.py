@@ -39,6 +39,11 @@ def test_types_are_judged_by_the_rows_of_all_files(spark, files):
     ]
 
 
+def test_an_unnamed_column_is_named_by_its_position(spark, files):
+    table = csv_files.read_csv_inferring_types(spark, files(",carat\n1,0.2\n"))
+    assert (table.columns, rows(table)) == (["_c0", "carat"], [(1, 0.2)])
+
+
 @pytest.mark.parametrize("header", ["a b,ab", "a,a", "a-b,a_b"])
 def test_a_header_whose_cleaned_names_collide_is_refused(spark, files, header):
     with pytest.raises(ValueError, match="collide"):
