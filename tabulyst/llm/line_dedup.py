@@ -154,7 +154,9 @@ class LineIndex:
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
         if not runs:
             return small_frame(self.spark, [], RUN_SCHEMA)
-        stacked = reduce(DataFrame.union, map(self._read, runs))
+        # Spark 4.1 takes a union of bucketed tables to be bucketed, but lines the buckets up only
+        # if it unites rows. The filter keeps it from uniting the scans' column batches.
+        stacked = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         return stacked.groupBy("key").agg(F.sum("documents").alias("documents"))
 
     def _write(self, counts: DataFrame, level: int) -> Run:
