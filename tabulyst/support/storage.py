@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,8 +20,8 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A cluster must name that setting. Only a local session falls back to a temporary folder,
-    which is removed when the process ends.
+    A cluster must name that setting. Only a local session falls back to a temporary folder, from
+    which the intermediate results, but not the outputs, are removed when the process ends.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not _lies_under(current, configured):
             context.setCheckpointDir(configured)
         elif current is None:
-            context.setCheckpointDir(_local_folder(context.master))
+            _use_temporary_folder(context)
         return context.getCheckpointDir()
 
 
@@ -37,6 +39,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for what a job delivers. It lies beside the scratch space, and so outlives it."""
+    return f"{posixpath.dirname(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, whose size the planner knows and need not guess."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -48,9 +62,10 @@ def _lies_under(folder: str | None, parent: str) -> bool:
     return folder is not None and f"/{parent_path}/" in folder
 
 
-def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def _use_temporary_folder(context: SparkContext) -> None:
+    if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tabulyst-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    context.setCheckpointDir(folder)
+    scratch = f"{folder}/{posixpath.basename(context.getCheckpointDir())}"
+    atexit.register(shutil.rmtree, scratch, ignore_errors=True)
