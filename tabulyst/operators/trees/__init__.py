@@ -3,7 +3,8 @@
 MLlib has no extra trees or AdaBoost, keeps a whole forest in one process, and scans the data anew
 for every fold and candidate. Here all the trees of a search share their passes:
 
-1. Features are binned into bytes once (:mod:`.training_set`).
+1. Features are binned into bytes once, by a sketch of all rows (:mod:`.thresholds`). Extra trees
+   keep the raw values, and draw their thresholds from each node's own range.
 2. Large nodes are split from histograms that Spark aggregates, a level per pass (:mod:`.tops`).
 3. The rows of nodes that fit in a task are shuffled to one, which finishes them (:mod:`.branches`).
 4. A model that is measured to be small is broadcast for scoring. Any other stays a table, and rows
@@ -14,7 +15,7 @@ Steps 2 and 3 follow Panda et al., "PLANET: Massively Parallel Learning of Tree
 
 from tabulyst.operators.trees.ensemble import TreeEnsemble
 from tabulyst.operators.trees.fitting import Candidates, fit, fit_candidates, fit_on
-from tabulyst.operators.trees.inspection import feature_importance, tree_nodes
+from tabulyst.operators.trees.inspection import feature_importance, forest_nodes, tree_nodes
 from tabulyst.operators.trees.learners import (
     UNLIMITED_DEPTH,
     Learner,
@@ -24,6 +25,7 @@ from tabulyst.operators.trees.learners import (
     gradient_boosting,
     random_forest,
 )
+from tabulyst.operators.trees.saving import ensemble_from_frame, ensemble_to_frame
 from tabulyst.operators.trees.training_set import Task, TrainingSet
 
 __all__ = [
@@ -35,11 +37,14 @@ __all__ = [
     "TreeEnsemble",
     "adaboost",
     "decision_tree",
+    "ensemble_from_frame",
+    "ensemble_to_frame",
     "extra_trees",
     "feature_importance",
     "fit",
     "fit_candidates",
     "fit_on",
+    "forest_nodes",
     "gradient_boosting",
     "random_forest",
     "tree_nodes",

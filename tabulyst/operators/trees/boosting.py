@@ -12,6 +12,7 @@ from tabulyst.operators.trees.nodes import Nodes, descend, graft, new_roots
 from tabulyst.operators.trees.splitting import Sample
 from tabulyst.operators.trees.tops import grow_tops
 from tabulyst.operators.trees.training_set import Block, TrainingSet, rows_of
+from tabulyst.support.small import TooLargeError
 
 # Margins are checkpointed after this many stages; until then each pass applies the newer trees.
 STAGES_PER_CHECKPOINT = 5
@@ -20,8 +21,11 @@ SMOOTHING = 0.5
 MIN_CURVATURE = 1e-12
 
 
-def boost(data: TrainingSet, learner: Learner) -> Nodes:
-    """The trees of each subset in turn, as regression trees whose mean is the log-odds."""
+def boost(data: TrainingSet, learner: Learner, max_bytes: int) -> Nodes:
+    """The trees of each subset in turn, as regression trees whose mean is the log-odds.
+
+    They are broadcast for scoring, so growing beyond ``max_bytes`` is an error.
+    """
     if data.task.classes != 2:
         raise ValueError("boosting needs a label with two classes")
     models = len(data.subsets)
@@ -47,6 +51,8 @@ def boost(data: TrainingSet, learner: Learner) -> Nodes:
                     steps = learner.learning_rate * pull / np.maximum(curvature, MIN_CURVATURE)
                 recent.append(nodes._replace(stats=steps))
             stages += recent
+            if sum(nodes.nbytes + nodes.stats.nbytes for nodes in stages) > max_bytes:
+                raise TooLargeError("the boosted trees outgrow a broadcast; lower max_depth")
             if len(stages) < learner.trees:
                 advanced = data.blocks.map(partial(_advance, data.subsets, tuple(recent)))
                 data = replace(data, blocks=advanced)
@@ -111,4 +117,4 @@ def _as_regression_trees(stages: list[Nodes], models: int, prior: np.ndarray | N
         stats = np.column_stack([np.ones(nodes.size), values])
         renumbered = nodes._replace(tree=nodes.tree * len(stages) + stage, stats=stats)
         parts.append((renumbered.tree[:models], renumbered))
-    return graft(new_roots(models * len(stages), 2), parts)
+    return graft(new_roots(models * len(stages), 2, stages[0].cut.dtype), parts)

@@ -8,6 +8,7 @@ to a bundle once, even if several of the bundle's trees need it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +19,16 @@ from pyspark.sql import functions as F
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, descend, new_leaves
 from tabulyst.operators.trees.splitting import (
-    Histogram,
     Sample,
     cell_numbers,
+    extremes,
     split_nodes,
     splittable,
     tally,
     weight_of,
 )
 from tabulyst.operators.trees.tops import Sampler
-from tabulyst.operators.trees.training_set import BINS, Block, TrainingSet
+from tabulyst.operators.trees.training_set import Block, TrainingSet
 from tabulyst.support.batches import dump, load
 from tabulyst.support.parallel import group_evenly
 from tabulyst.support.storage import checkpoint
@@ -122,7 +123,7 @@ def grow_branches(
     data: TrainingSet, bundles: Bundles, learner: Learner, sampler: Sampler, seed: int
 ) -> DataFrame:
     """Grow a branch from every bundled leaf. The checkpointed result is the bulk of the model."""
-    classes = data.task.classes
+    grow = partial(_grow, bundles.top, learner, data.task.classes, data.bin_bits)
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +135,7 @@ def grow_branches(
         rng = np.random.default_rng([seed, bundle])
         limit = CELLS_AT_ONCE // learner.features_per_split(block["bins"].shape[1])
         grown = [
-            dump(_grow(bundles.top, block["bins"], leaves, sample, learner, classes, rng))
+            dump(grow(block["bins"], leaves, sample, rng))
             for leaves, sample in _merged(_visits(bundles, bundle, block, sampler), limit)
         ]
         return pa.table({"bundle": np.full(len(grown), bundle, np.int32), "branches": grown})
@@ -174,21 +175,22 @@ def _merged(
 
 def _grow(
     top: Nodes,
+    learner: Learner,
+    classes: int,
+    bin_bits: int,
     bins: np.ndarray,
     leaves: np.ndarray,
     sample: Sample,
-    learner: Learner,
-    classes: int,
     rng: np.random.Generator,
 ) -> tuple[np.ndarray, tuple]:
     """Grow a branch from each distinct leaf, in the form that ``graft`` takes."""
     roots, at = np.unique(leaves, return_inverse=True)
-    nodes = new_leaves(top.tree[roots], top.depth[roots], top.stats[roots])
+    nodes = new_leaves(top.tree[roots], top.depth[roots], top.stats[roots], top.cut.dtype)
     frontier = np.arange(len(roots))
     while len(frontier):
         first_child = nodes.size
-        histogram = _task_histogram(bins, sample, at, nodes.size, classes)
-        nodes = split_nodes(nodes, frontier, bins.shape[1], learner, histogram, rng)
+        survey = _TaskSurvey(bins, sample, at, nodes.size, classes, bin_bits)
+        nodes = split_nodes(nodes, frontier, bins.shape[1], learner, survey, rng)
         frontier = splittable(nodes, np.arange(first_child, nodes.size), learner)
         at = descend(nodes, bins, sample.rows, at, 1)
         is_open = np.zeros(nodes.size, bool)
@@ -198,24 +200,37 @@ def _grow(
     return roots, tuple(nodes)
 
 
-def _task_histogram(
-    bins: np.ndarray, sample: Sample, at: np.ndarray, node_count: int, classes: int
-) -> Histogram:
-    """Deep nodes fill few of their cells, so the filled ones are numbered before counting."""
+class _TaskSurvey(NamedTuple):
+    """Looks at rows that one task holds, which have reached the nodes ``at``."""
 
-    def histogram(ids: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place_of = np.full(node_count, -1)
-        place_of[ids] = np.arange(len(ids))
-        place, wanted = place_of.take(at), sample
-        if place.min() < 0:
-            inside = np.flatnonzero(place >= 0)
-            place, wanted = place.take(inside), sample.take(inside)
-        numbers = cell_numbers(bins, wanted.rows, place, features)
-        filled = np.zeros(features.size * BINS, bool)
+    bins: np.ndarray
+    sample: Sample
+    at: np.ndarray
+    node_count: int
+    classes: int
+    bin_bits: int
+
+    def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return extremes(self.bins, *self._rows_in(ids), features)
+
+    def histogram(
+        self, ids: np.ndarray, features: np.ndarray, *thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Deep nodes fill few of their cells, so the filled ones are numbered before counting."""
+        sample, place = self._rows_in(ids)
+        numbers = cell_numbers(self.bins, sample.rows, place, self.bin_bits, features, *thresholds)
+        filled = np.zeros(features.size << self.bin_bits, bool)
         filled[numbers] = True
         cells = np.flatnonzero(filled)
         rank = np.empty(len(filled), np.int32)
         rank[cells] = np.arange(len(cells))
-        return cells, tally(rank.take(numbers), wanted, len(cells), classes)
+        return cells, tally(rank.take(numbers), sample, len(cells), self.classes)
 
-    return histogram
+    def _rows_in(self, ids: np.ndarray) -> tuple[Sample, np.ndarray]:
+        place_of = np.full(self.node_count, -1)
+        place_of[ids] = np.arange(len(ids))
+        place = place_of.take(self.at)
+        if place.min() >= 0:
+            return self.sample, place
+        inside = np.flatnonzero(place >= 0)
+        return self.sample.take(inside), place.take(inside)

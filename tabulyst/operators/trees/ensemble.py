@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tabulyst.functions.numeric import whole_quotient
 from tabulyst.operators.trees.branches import Grove
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes
-from tabulyst.operators.trees.training_set import Task, membership
+from tabulyst.operators.trees.training_set import Edges, Task, membership
 from tabulyst.operators.trees.voting import Ballot, broadcast_votes, routed_votes
 
 
@@ -23,7 +22,8 @@ class TreeEnsemble:
     """The trees of each training subset in turn. Each variant uses the first ones, to its depth."""
 
     task: Task
-    edges: list[np.ndarray]
+    width: int
+    edges: Edges
     variants: tuple[Learner, ...]
     subsets: int
     trees: Nodes | list[Grove]

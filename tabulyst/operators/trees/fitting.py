@@ -73,10 +73,15 @@ def fit_on(data: TrainingSet, *variants: Learner) -> TreeEnsemble:
         trees=max(variant.trees for variant in variants),
         max_depth=max(variant.max_depth for variant in variants),
     )
-    cells_per_row = learner.trees * len(data.subsets) * learner.features_per_split(len(data.edges))
+    if not learner.random_thresholds:
+        data = data.binned(learner.max_bins)
+    cells_per_row = learner.trees * len(data.subsets) * learner.features_per_split(data.width)
     data = replace(data, blocks=data.blocks.coalesce(tasks_for(data.rows * cells_per_row)))
-    trees = _grow_forests(data, learner) if learner.method == "average" else boost(data, learner)
-    return TreeEnsemble(data.task, data.edges, variants, len(data.subsets), trees)
+    if learner.method == "average":
+        trees = _grow_forests(data, learner)
+    else:
+        trees = boost(data, learner, MAX_MODEL_BYTES)
+    return TreeEnsemble(data.task, data.width, data.edges, variants, len(data.subsets), trees)
 
 
 def fit_candidates(data: TrainingSet, learners: Sequence[Learner]) -> Candidates:
@@ -87,8 +92,8 @@ def fit_candidates(data: TrainingSet, learners: Sequence[Learner]) -> Candidates
     """
     families = defaultdict(list)
     for number, learner in enumerate(learners):
-        shared = replace(learner, trees=1, max_depth=1) if learner.method == "average" else learner
-        families[shared].append(number)
+        shared = replace(learner, trees=1, max_depth=learner.max_depth if learner.max_leaves else 1)
+        families[shared if learner.method == "average" else learner].append(number)
     groups = list(families.values())
     jobs = [partial(fit_on, data, *(learners[number] for number in group)) for group in groups]
     ensembles = concurrently(data.blocks.frame.sparkSession, jobs)
@@ -100,12 +105,13 @@ def _grow_forests(data: TrainingSet, learner: Learner) -> Nodes | list[Grove]:
     if (learner.criterion == "variance") != (data.task.classes == 0):
         raise ValueError("use the criterion 'variance' for regression, and only for regression")
     trees, rng = range(learner.trees * len(data.subsets)), np.random.default_rng(learner.seed)
-    largest = min(MAX_BUNDLE_ROWS, MAX_BUNDLE_BYTES // max(len(data.edges), 1))
+    row_bytes = data.width * (8 if data.edges is None else 1)
+    largest = min(MAX_BUNDLE_ROWS, MAX_BUNDLE_BYTES // row_bytes)
     fair_share = len(trees) * data.rows // MIN_BUNDLES
     bundle_rows = min(max(fair_share, 1), largest)
     branch_rows = min(max(fair_share, MIN_BRANCH_ROWS), largest // BRANCHES_PER_BUNDLE)
     top_nodes = min(2 << learner.max_depth, TOP_NODES_PER_BRANCH * (data.rows // branch_rows + 1))
-    step = max(1, MAX_TOP_NODES // top_nodes)
+    step = max(1, MAX_TOP_NODES // (4 * learner.max_leaves if learner.max_leaves else top_nodes))
     groves = [
         _grow_grove(data, learner, trees[first : first + step], branch_rows, bundle_rows, rng)
         for first in trees[::step]

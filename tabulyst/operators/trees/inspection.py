@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulyst.operators.trees.ensemble import TreeEnsemble
-from tabulyst.operators.trees.nodes import LEAF_CUT, Nodes
-from tabulyst.operators.trees.splitting import purity
+from tabulyst.operators.trees.nodes import Nodes, descend, leaf_cut
+from tabulyst.operators.trees.splitting import purity, split_gains
+from tabulyst.operators.trees.training_set import bin_rows
 from tabulyst.support.batches import aggregate_batches, load
 from tabulyst.support.small import TooLargeError, small_frame
 
@@ -25,11 +29,37 @@ def tree_nodes(spark: SparkSession, model: TreeEnsemble, tree: int = 0) -> DataF
 
     Rows whose ``feature`` is at most ``threshold`` go to ``2i``; both are null at a leaf.
     """
-    if not model.task.classes or model.variants[0].method != "average":
-        raise ValueError("only the trees of classifiers that are not boosted can be listed")
-    if isinstance(model.trees, list):
-        raise TooLargeError("this model is too large to list; limit its depth")
-    return small_frame(spark, sorted(_walk(model, tree, 1)), NODE_SCHEMA)
+    _check_listable(model)
+    return small_frame(spark, sorted(node for node, _, _ in _walk(model, tree)), NODE_SCHEMA)
+
+
+def forest_nodes(model: TreeEnsemble, df: DataFrame) -> DataFrame:
+    """:func:`tree_nodes` of every ``tree``, with the number of rows of ``df`` ``reaching`` each.
+
+    ``split_order`` counts a tree's splits from 1, as growing the best leaf first makes them.
+    """
+    _check_listable(model)
+    nodes, edges, trees = model.trees, model.edges, range(int(model.trees.tree.max()) + 1)
+
+    def arrivals(batch: pa.RecordBatch) -> np.ndarray:
+        bins, rows = bin_rows(*batch.columns, edges)["bins"], np.arange(len(batch))
+        found = np.zeros(nodes.size, np.int64)
+        for tree in trees:
+            np.add.at(found, descend(nodes, bins, rows, tree, nodes.size), 1)
+        return found
+
+    vectors = df.select(model.task.vector().alias("features"), F.lit([True]).alias("member"))
+    reaching = aggregate_batches(vectors, arrivals, summary_bytes=8 * nodes.size)
+    reaching = np.zeros(nodes.size, np.int64) if reaching is None else reaching
+    for index in np.flatnonzero(nodes.is_split)[::-1]:
+        reaching[index] = reaching[nodes.left[index]] + reaching[nodes.left[index] + 1]
+    listed = [
+        (tree, *node, order, reaching[index])
+        for tree in trees
+        for node, order, index in _walk(model, tree)
+    ]
+    schema = f"tree int, {NODE_SCHEMA}, split_order int, reaching bigint"
+    return small_frame(df.sparkSession, listed, schema)
 
 
 def feature_importance(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
@@ -59,30 +89,45 @@ def feature_importance(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
 def _feature_names(model: TreeEnsemble) -> list[str]:
     features = model.task.features
     if isinstance(features, str):
-        return [f"{features}[{position}]" for position in range(len(model.edges))]
+        return [f"{features}[{position}]" for position in range(model.width)]
     return list(features)
 
 
 def _gains(nodes: Nodes, criterion: str, width: int) -> np.ndarray:
     # A grafted root is listed twice, so splits are told apart by their children.
-    inner = np.flatnonzero(nodes.cut != LEAF_CUT)
-    left, first = np.unique(nodes.left[inner], return_index=True)
-    merit = purity(nodes.stats.T, criterion)
-    gain = np.maximum(merit[left] + merit[left + 1] - merit[inner[first]], 0)
-    return np.bincount(nodes.feature[inner[first]], gain, width)
-
-
-def _walk(model: TreeEnsemble, index: int, number: int) -> Iterator[tuple]:
-    nodes, criterion = model.trees, model.variants[0].criterion
-    counts = nodes.stats[index]
-    if not counts.sum():
-        return
-    name = threshold = None
-    if nodes.cut[index] != LEAF_CUT:
-        feature = nodes.feature[index]
-        name, threshold = _feature_names(model)[feature], model.edges[feature][nodes.cut[index]]
-        yield from _walk(model, nodes.left[index], 2 * number)
-        yield from _walk(model, nodes.left[index] + 1, 2 * number + 1)
-    impurity = (criterion == "gini") - purity(counts[:, None], criterion)[0] / counts.sum()
-    class_rows = counts.astype(np.int64).tolist()
-    yield number, int(nodes.depth[index]), name, threshold, sum(class_rows), class_rows, impurity
+    inner = np.flatnonzero(nodes.is_split)
+    inner = inner[np.unique(nodes.left[inner], return_index=True)[1]]
+    gains = np.maximum(split_gains(nodes, inner, criterion), 0)
+    return np.bincount(nodes.feature[inner], gains, width)
+
+
+def _check_listable(model: TreeEnsemble) -> None:
+    if not model.task.classes or model.variants[0].method != "average":
+        raise ValueError("only the trees of classifiers that are not boosted can be listed")
+    if isinstance(model.trees, list):
+        raise TooLargeError("this model is too large to list; limit its depth")
+
+
+def _walk(model: TreeEnsemble, tree: int) -> Iterator[tuple[tuple, int | None, int]]:
+    """Each node's listing, the order of its split, and its index; the highest gain comes first."""
+    nodes, criterion, names = model.trees, model.variants[0].criterion, _feature_names(model)
+    waiting, orders = [(0.0, tree, 1)] if nodes.stats[tree].sum() else [], count(1)
+
+    def is_split(index: int) -> bool:
+        return nodes.cut[index] != leaf_cut(nodes.cut.dtype)
+
+    while waiting:
+        _, index, number = heapq.heappop(waiting)
+        name = threshold = order = None
+        if is_split(index):
+            feature, cut, order = nodes.feature[index], nodes.cut[index], next(orders)
+            name = names[feature]
+            threshold = cut if model.edges is None else model.edges[feature][cut]
+            for side, child in enumerate(range(nodes.left[index], nodes.left[index] + 2)):
+                gain = split_gains(nodes, np.array([child]), criterion)[0] if is_split(child) else 0
+                heapq.heappush(waiting, (-gain, child, 2 * number + side))
+        counts = nodes.stats[index]
+        impurity = (criterion == "gini") - purity(counts[:, None], criterion)[0] / counts.sum()
+        sizes = counts.astype(np.int64).tolist()
+        depth = int(nodes.depth[index])
+        yield (number, depth, name, threshold, sum(sizes), sizes, impurity), order, index

@@ -21,7 +21,9 @@ class Learner:
         max_features: Features tried per split: a count, 'sqrt', 'third', or ``None`` for all.
         min_leaf: The least weight in a leaf; without boosting, a number of rows.
         bootstrap: Grow each tree on a resample with replacement.
-        random_thresholds: Try one random threshold per feature instead of all of them.
+        random_thresholds: Try one threshold per feature, drawn from the node's range of values.
+        max_leaves: Grow best leaf first, to at most so many leaves. Each takes a pass.
+        max_bins: A feature with more distinct values is cut into so many bins, 256 at most.
     """
 
     method: Literal["average", "gradient_boosting", "adaboost"] = "average"
@@ -33,6 +35,8 @@ class Learner:
     bootstrap: bool = False
     random_thresholds: bool = False
     learning_rate: float = 1.0
+    max_leaves: int | None = None
+    max_bins: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -40,6 +44,8 @@ class Learner:
             raise ValueError(f"criterion must be one of {CRITERIA}")
         if self.trees < 1 or self.max_depth < 1 or self.min_leaf <= 0:
             raise ValueError("trees, max_depth and min_leaf must be positive")
+        if not 2 <= self.max_bins <= 256 or self.max_leaves is not None and self.max_leaves < 2:
+            raise ValueError("max_bins must be from 2 to 256, and max_leaves at least 2")
 
     def features_per_split(self, width: int) -> int:
         """``max_features`` as a count, for vectors of ``width`` features."""

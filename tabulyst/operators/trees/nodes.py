@@ -6,9 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-
-# No bin exceeds this cut, so a row at a leaf steps "left", which is the leaf itself.
-LEAF_CUT = 255
+from numpy.typing import DTypeLike
 
 
 class Nodes(NamedTuple):
@@ -35,23 +33,35 @@ class Nodes(NamedTuple):
         """The memory that the nodes take."""
         return sum(array.nbytes for array in self)
 
+    @property
+    def is_split(self) -> np.ndarray:
+        """Which nodes have children."""
+        return self.cut != leaf_cut(self.cut.dtype)
+
+
+def leaf_cut(cut_type: DTypeLike) -> float:
+    """No bin or raw value exceeds this cut, so a row at a leaf steps "left": to the leaf itself."""
+    return 255 if cut_type == np.uint8 else np.inf
+
 
-def new_leaves(tree: np.ndarray, depth: np.ndarray, stats: np.ndarray, first: int = 0) -> Nodes:
+def new_leaves(
+    tree: np.ndarray, depth: np.ndarray, stats: np.ndarray, cut_type: DTypeLike, first: int = 0
+) -> Nodes:
     """Leaves that will be numbered from ``first``."""
     count = len(tree)
     return Nodes(
         tree.astype(np.int32),
         depth.astype(np.int16),
-        np.zeros(count, np.int16),
-        np.full(count, LEAF_CUT, np.uint8),
+        np.zeros(count, np.int32),
+        np.full(count, leaf_cut(cut_type), cut_type),
         np.arange(first, first + count, dtype=np.int32),
         stats,
     )
 
 
-def new_roots(trees: int, statistics: int) -> Nodes:
+def new_roots(trees: int, statistics: int, cut_type: DTypeLike) -> Nodes:
     """Trees that have not seen a row yet."""
-    return new_leaves(np.arange(trees), np.zeros(trees), np.zeros((trees, statistics)))
+    return new_leaves(np.arange(trees), np.zeros(trees), np.zeros((trees, statistics)), cut_type)
 
 
 def concatenate(parts: Sequence[Nodes]) -> Nodes:
@@ -83,7 +93,7 @@ def descend(
     at, active = reached, np.arange(len(rows))
     for _ in range(levels):
         cut = nodes.cut.take(at)
-        inner = cut != LEAF_CUT
+        inner = cut != leaf_cut(cut.dtype)
         if 2 * np.count_nonzero(inner) <= len(at):
             reached[active] = at
             inner = np.flatnonzero(inner)

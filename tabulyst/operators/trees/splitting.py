@@ -6,17 +6,12 @@ row per class, or the rows weight and weighted sum for the criterion 'variance'.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, concatenate, new_leaves
-from tabulyst.operators.trees.training_set import BIN_BITS, BINS
-
-# Given nodes and the features to try for each: the sorted non-empty cells and their statistics.
-Histogram = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 ROUNDING = 1e-12
 
@@ -33,21 +28,48 @@ class Sample(NamedTuple):
         return Sample(*(None if array is None else array.take(index) for array in self))
 
 
+class Survey(Protocol):
+    """A way to look at the rows of the nodes ``ids``, with a row of features to try for each."""
+
+    bin_bits: int
+
+    def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The :func:`extremes` of every tried feature."""
+
+    def histogram(
+        self, ids: np.ndarray, features: np.ndarray, *thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted non-empty cells and their statistics."""
+
+
 def cell_numbers(
-    bins: np.ndarray, rows: np.ndarray, place: np.ndarray, features: np.ndarray
+    bins: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    bin_bits: int,
+    features: np.ndarray,
+    thresholds: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The cell of each row for each tried feature; ``place`` is its node's row of ``features``."""
-    tried, width = features.shape[1], bins.shape[1]
-    cells = np.arange(0, features.size * BINS, BINS).reshape(features.shape).take(place, axis=0)
-    if tried == width:
-        cells += bins.take(rows, axis=0)
-    else:
-        positions = features.take(place, axis=0)
-        positions += (rows * width)[:, None]
-        cells += bins.take(positions)
+    """The cell of each row for each tried feature; ``place`` is its node's row of ``features``.
+
+    With a threshold per tried feature, its two cells are the two sides of that.
+    """
+    cells = (np.arange(features.size) << bin_bits).reshape(features.shape).take(place, axis=0)
+    values = _tried_values(bins, rows, place, features)
+    cells += values if thresholds is None else values > thresholds.take(place, axis=0)
     return cells
 
 
+def extremes(bins: np.ndarray, sample: Sample, place: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Minus the lowest value of each tried feature, and its highest; both merge by maximum."""
+    slots = np.arange(features.size).reshape(features.shape).take(place, axis=0).ravel()
+    values = _tried_values(bins, sample.rows, place, features).astype(np.float64).ravel()
+    found = np.full((2, features.size), -np.inf)
+    np.maximum.at(found[0], slots, -values)
+    np.maximum.at(found[1], slots, values)
+    return found
+
+
 def tally(cells: np.ndarray, sample: Sample, size: int, classes: int) -> np.ndarray:
     """The statistics of ``size`` cells, from the cells of each row."""
 
@@ -77,6 +99,14 @@ def purity(stats: np.ndarray, criterion: str) -> np.ndarray:
     return np.einsum("ij,ij->j", stats, np.log2(np.maximum(stats / weight, ROUNDING)))
 
 
+def split_gains(nodes: Nodes, ids: np.ndarray, criterion: str) -> np.ndarray:
+    """The weighted impurity that the split of each of the nodes removes."""
+    left, right, whole = (
+        purity(nodes.stats[part].T, criterion) for part in (nodes.left[ids], nodes.left[ids] + 1, ids)
+    )
+    return left + right - whole
+
+
 def splittable(nodes: Nodes, ids: np.ndarray, learner: Learner) -> np.ndarray:
     """Those of the nodes that are shallow, heavy and mixed enough to be split."""
     stats = nodes.stats[ids].T
@@ -92,14 +122,14 @@ def split_nodes(
     ids: np.ndarray,
     width: int,
     learner: Learner,
-    histogram: Histogram,
+    survey: Survey,
     rng: np.random.Generator,
 ) -> Nodes:
     """Split each of the nodes ``ids`` that has a valid split, and append the children.
 
     A node whose random features allow no split gets the first other feature that does.
     """
-    tried = learner.features_per_split(width)
+    tried, random_thresholds = learner.features_per_split(width), learner.random_thresholds
     order = np.tile(np.arange(width), (len(ids), 1))
     if tried < width:
         rng.permuted(order, axis=1, out=order)
@@ -107,7 +137,9 @@ def split_nodes(
         unsplit = nodes.left[ids] == ids
         if features.size and unsplit.any():
             pending, features = ids[unsplit], features[unsplit]
-            cuts = _Cuts(*histogram(pending, features), features.shape[1], learner, rng)
+            drawn = [_draw_thresholds(survey, pending, features, rng)] if random_thresholds else []
+            histogram = survey.histogram(pending, features, *drawn)
+            cuts = _Cuts(*histogram, features.shape[1], survey.bin_bits, learner, *drawn)
             nodes.stats[pending[cuts.filled_nodes]] = cuts.node_totals.T
             nodes = _with_children(nodes, pending, features, cuts, cuts.best(first_valid))
     return nodes
@@ -124,10 +156,11 @@ class _Cuts:
         cells: np.ndarray,
         stats: np.ndarray,
         tried: int,
+        bin_bits: int,
         learner: Learner,
-        rng: np.random.Generator,
+        thresholds: np.ndarray | None = None,
     ) -> None:
-        slots = cells >> BIN_BITS
+        slots = cells >> bin_bits
         starts = _run_starts(slots)
         ends = np.append(starts, len(cells))[1:]
         running = np.zeros((len(stats), len(cells) + 1))
@@ -135,11 +168,15 @@ class _Cuts:
         self.filled_nodes = slots[starts[::tried]] // tried
         self.node_totals = running[:, ends[::tried]] - running[:, starts[::tried]]
 
-        runs, past, self.cell = _candidate_cuts(cells, starts, ends, learner, rng)
+        # Each cut has its run, and the position of the first cell on its right.
+        runs = np.arange(len(starts)).repeat(ends - starts - 1)
+        past = np.arange(1, len(runs) + 1) + runs
         marks = starts[runs], past, ends[runs]
         low, middle, high = (running.take(mark, axis=1, mode="clip") for mark in marks)
         self.left, self.right = middle - low, high - middle
         self.slot, self.tried, self.learner = slots[past], tried, learner
+        halfway = (cells[past - 1] + cells[past] - 1) >> 1 & (1 << bin_bits) - 1
+        self.cut = halfway if thresholds is None else thresholds.take(self.slot)
 
     def best(self, first_valid: bool) -> np.ndarray:
         """Each node's best valid cut or, with ``first_valid``, that of its first usable feature."""
@@ -163,31 +200,33 @@ def _with_children(
     place, choice = np.divmod(cuts.slot[chosen], cuts.tried)
     parents = ids[place]
     nodes.feature[parents] = features[place, choice]
-    nodes.cut[parents] = cuts.cell[chosen] % BINS
+    nodes.cut[parents] = cuts.cut[chosen]
     nodes.left[parents] = nodes.size + 2 * np.arange(len(parents))
     sides = np.stack([cuts.left[:, chosen].T, cuts.right[:, chosen].T], axis=1)
     twice, stats = parents.repeat(2), sides.reshape(-1, len(cuts.left))
-    children = new_leaves(nodes.tree[twice], nodes.depth[twice] + 1, stats, nodes.size)
-    return concatenate([nodes, children])
+    tree, depth = nodes.tree[twice], nodes.depth[twice] + 1
+    return concatenate([nodes, new_leaves(tree, depth, stats, nodes.cut.dtype, nodes.size)])
 
 
-def _candidate_cuts(
-    cells: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    learner: Learner,
-    rng: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per candidate: its run, the position of the first cell on its right, and its cut cell."""
-    gaps = ends - starts - 1
-    if learner.random_thresholds:
-        runs = np.flatnonzero(gaps)
-        lowest, highest = cells[starts[runs]], cells[ends[runs] - 1]
-        cuts = lowest + (rng.random(len(runs)) * (highest - lowest)).astype(np.intp)
-        return runs, np.searchsorted(cells, cuts, side="right"), cuts
-    runs = np.arange(len(starts)).repeat(gaps)
-    past = np.arange(1, len(runs) + 1) + runs
-    return runs, past, (cells[past - 1] + cells[past] - 1) >> 1
+def _tried_values(
+    bins: np.ndarray, rows: np.ndarray, place: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    if features.shape[1] == bins.shape[1]:
+        return bins.take(rows, axis=0)
+    positions = features.take(place, axis=0)
+    positions += (rows * bins.shape[1])[:, None]
+    return bins.take(positions)
+
+
+def _draw_thresholds(
+    survey: Survey, ids: np.ndarray, features: np.ndarray, rng: np.random.Generator
+) -> np.ndarray:
+    """For each tried feature, a uniform draw from its lowest value in the node to its highest."""
+    found = survey.extremes(ids, features).reshape(2, *features.shape)
+    negated_low, high = np.where(np.isfinite(found), found, 0)
+    share = rng.random(features.shape)
+    drawn = np.maximum(share * high - (1 - share) * negated_low, -negated_low)
+    return np.where(drawn < high, drawn, -negated_low)
 
 
 def _run_starts(sorted_values: np.ndarray) -> np.ndarray:

@@ -1,22 +1,26 @@
-"""Growing the tops of trees a level at a time, from histograms that Spark aggregates."""
+"""Growing the tops of trees from histograms that Spark aggregates: by level, or best leaf first."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 
 from tabulyst.operators.trees.learners import Learner
-from tabulyst.operators.trees.nodes import Nodes, descend, new_roots
+from tabulyst.operators.trees.nodes import Nodes, descend, leaf_cut, new_roots
 from tabulyst.operators.trees.splitting import (
+    ROUNDING,
     Sample,
     cell_numbers,
+    extremes,
+    split_gains,
     split_nodes,
     splittable,
     tally,
     weight_of,
 )
-from tabulyst.operators.trees.training_set import BINS, Block, TrainingSet
+from tabulyst.operators.trees.training_set import Block, TrainingSet
 from tabulyst.support.small import TooLargeError
 
 # Gives the rows of a block that the numbered tree learns from.
@@ -26,6 +30,8 @@ MAX_HISTOGRAM_BYTES = 32 << 20
 MAX_TOP_BYTES = 512 << 20
 # With fewer levels to go, a few more passes cost less than shuffling the node's rows.
 MIN_BRANCH_LEVELS = 3
+# What is left of a cell after a subtraction, relative to the cell, if it is in truth empty.
+CANCELLATION = 1e-11
 
 
 def grow_tops(
@@ -38,18 +44,27 @@ def grow_tops(
 ) -> tuple[Nodes, np.ndarray]:
     """Grow ``trees`` trees together. Also return the nodes left unfinished, in tree order.
 
-    Growth stops at the nodes below the root that hold at most ``branch_rows`` rows.
+    Growth stops at the nodes below the root that hold at most ``branch_rows`` rows. Trees with a
+    limit on their leaves are grown to the end.
     """
     classes = 0 if learner.criterion == "variance" else data.task.classes
-    nodes = new_roots(trees, classes or 2)
+    nodes = new_roots(trees, classes or 2, np.float64 if data.edges is None else np.uint8)
+    survey = _SparkSurvey(data, sampler, learner.criterion, classes)
+
+    def split(nodes: Nodes, ids: np.ndarray) -> Nodes:
+        survey.nodes = nodes
+        nodes = split_nodes(nodes, _by_tree(nodes, ids), data.width, learner, survey, rng)
+        if nodes.nbytes > MAX_TOP_BYTES:
+            raise TooLargeError("the tops of the trees outgrow a broadcast; lower max_depth")
+        return nodes
+
     frontier, unfinished = np.arange(trees if data.rows else 0), [np.arange(0)]
+    if learner.max_leaves:
+        return _grow_best_first(nodes, frontier, learner, split), np.arange(0)
     while len(frontier):
-        histogram = _spark_histogram(data, nodes, sampler, classes)
         first_child = nodes.size
-        nodes = split_nodes(nodes, frontier, len(data.edges), learner, histogram, rng)
-        if nodes.nbytes > MAX_TOP_BYTES:
-            raise TooLargeError("the tops of the trees outgrow a broadcast; lower max_depth")
-        children = _by_tree(nodes, splittable(nodes, np.arange(first_child, nodes.size), learner))
+        nodes = split(nodes, frontier)
+        children = splittable(nodes, np.arange(first_child, nodes.size), learner)
         small = weight_of(nodes.stats[children].T, learner.criterion) <= branch_rows
         small &= nodes.depth[children] + MIN_BRANCH_LEVELS <= learner.max_depth
         frontier = children[~small]
@@ -57,48 +72,119 @@ def grow_tops(
     return nodes, _by_tree(nodes, np.concatenate(unfinished))
 
 
-def _spark_histogram(data: TrainingSet, nodes: Nodes, sampler: Sampler, classes: int) -> Callable:
-    """One pass serves as many nodes as fit in ``MAX_HISTOGRAM_BYTES``."""
-
-    def histogram(ids: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        node_cells = features.shape[1] * BINS
-        node_bytes = 8 * node_cells * nodes.stats.shape[1]
-        step = max(1, MAX_HISTOGRAM_BYTES // node_bytes)
-        cells, stats = [], []
-        for first in range(0, len(ids), step):
-            some, their_features = ids[first : first + step], features[first : first + step]
-            dense = data.blocks.aggregate(
-                _block_histogram(nodes, some, their_features, sampler, classes),
-                summary_bytes=len(some) * node_bytes,
-            )
+def _grow_best_first(
+    nodes: Nodes, leaves: np.ndarray, learner: Learner, split: Callable[[Nodes, np.ndarray], Nodes]
+) -> Nodes:
+    """New leaves are split on trial. In each pass, every tree keeps its trial that gains most."""
+    trials = np.arange(0)
+    for _ in range(learner.max_leaves - 1):
+        nodes = split(nodes, leaves)
+        trials = np.append(trials, leaves[nodes.left[leaves] != leaves])
+        gains = split_gains(nodes, trials, learner.criterion)
+        useful = gains > ROUNDING * weight_of(nodes.stats[trials].T, learner.criterion)
+        ranked = trials[useful][np.lexsort([trials[useful], -gains[useful]])]
+        if not len(ranked):
+            break
+        kept = ranked[np.unique(nodes.tree[ranked], return_index=True)[1]]
+        trials = np.setdiff1d(trials, kept)
+        leaves = splittable(nodes, (nodes.left[kept, None] + np.arange(2)).ravel(), learner)
+    nodes.left[trials], nodes.cut[trials] = trials, leaf_cut(nodes.cut.dtype)
+    return nodes
+
+
+class _SparkSurvey:
+    """Looks at the rows of open ``nodes`` in passes, each for ``MAX_HISTOGRAM_BYTES`` of cells."""
+
+    nodes: Nodes
+
+    def __init__(self, data: TrainingSet, sampler: Sampler, criterion: str, classes: int) -> None:
+        self.data, self.sampler, self.criterion, self.classes = data, sampler, criterion, classes
+        self.bin_bits = data.bin_bits
+        self.parents, self.parent_stats = np.arange(0), np.zeros((classes or 2, 0, 1))
+
+    def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        passes = self._passes(ids, features)
+        return np.hstack([self._scan(ids[run], extremes, np.maximum, features[run]) for run in passes])
+
+    def histogram(
+        self, ids: np.ndarray, features: np.ndarray, *thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        passes, cells, stats = list(self._passes(ids, features)), [], []
+        same_cells = len(passes) == 1 and features.shape[1] == self.data.width and not thresholds
+        for run in passes:
+            tried = (values[run] for values in (features, *thresholds))
+            dense = (self._count_by_siblings if same_cells else self._count)(ids[run], *tried)
             filled = np.flatnonzero(dense.any(axis=0))
-            cells.append(filled + first * node_cells)
+            cells.append(filled + (run.start * features.shape[1] << self.bin_bits))
             stats.append(dense[:, filled])
-        return np.concatenate(cells), np.concatenate(stats, axis=1)
-
-    return histogram
-
-
-def _block_histogram(
-    nodes: Nodes, ids: np.ndarray, features: np.ndarray, sampler: Sampler, classes: int
-) -> Callable[[Block], np.ndarray]:
-    trees, starts, counts = np.unique(nodes.tree[ids], return_index=True, return_counts=True)
-    depth = int(nodes.depth[ids].max())
-
-    def count(block: Block) -> np.ndarray:
-        place_of = np.full(nodes.size, -1)
-        place_of[ids] = np.arange(len(ids)) - starts.repeat(counts)
-        parts = []
-        for tree, start, open_nodes in zip(trees.tolist(), starts, counts, strict=True):
-            sample = sampler(block, tree)
-            place = place_of[descend(nodes, block["bins"], sample.rows, tree, depth)]
-            wanted = np.flatnonzero(place >= 0)
-            sample, tried = sample.take(wanted), features[start : start + open_nodes]
-            cells = cell_numbers(block["bins"], sample.rows, place[wanted], tried)
-            parts.append(tally(cells, sample, tried.size * BINS, classes))
-        return np.concatenate(parts, axis=1)
-
-    return count
+        return np.concatenate(cells), np.hstack(stats)
+
+    def _count_by_siblings(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Of two siblings only the lighter is counted; the other is the rest of their parent."""
+        place = np.full(self.nodes.size + 1, -1)
+        place[ids] = np.arange(len(ids))
+        left = self.nodes.left[self.parents]
+        pairs = place[left[:, None] + np.arange(2)]
+        both_open = (left != self.parents) & (pairs >= 0).all(axis=1)
+        pairs, whole = pairs[both_open], self.parent_stats[:, both_open]
+        weights = weight_of(self.nodes.stats[ids].T, self.criterion)
+        light, heavy = np.take_along_axis(pairs, weights[pairs].argsort(axis=1), axis=1).T
+
+        counted = np.setdiff1d(np.arange(len(ids)), heavy)
+        dense = np.zeros((len(whole), len(ids), features.shape[1] << self.bin_bits))
+        found = self._count(ids[counted], features[counted])
+        dense[:, counted] = found.reshape(len(dense), len(counted), -1)
+        rest = whole - dense[:, light]
+        weighing = slice(None) if self.classes else slice(1)
+        dense[:, heavy] = rest * (rest[weighing] > CANCELLATION * whole[weighing])
+        self.parents, self.parent_stats = ids, dense
+        return dense.reshape(len(dense), -1)
+
+    def _count(self, ids: np.ndarray, *tried: np.ndarray) -> np.ndarray:
+        return self._scan(ids, partial(_count_cells, self.bin_bits, self.classes), np.add, *tried)
+
+    def _passes(self, ids: np.ndarray, features: np.ndarray) -> Iterator[slice]:
+        step = max(1, MAX_HISTOGRAM_BYTES // self._node_bytes(features))
+        return (slice(first, first + step) for first in range(0, len(ids), step))
+
+    def _node_bytes(self, features: np.ndarray) -> int:
+        return 8 * self.nodes.stats.shape[1] * features.shape[1] << self.bin_bits
+
+    def _scan(
+        self, ids: np.ndarray, summarise: Callable, combine: Callable, *tried: np.ndarray
+    ) -> np.ndarray:
+        """Summarise the rows of the nodes, tree by tree. ``tried`` has a row per node."""
+        trees, starts, counts = np.unique(self.nodes.tree[ids], return_index=True, return_counts=True)
+        depth, sampler = int(self.nodes.depth[ids].max()), self.sampler
+        routes = self.nodes._replace(tree=None, depth=None, stats=None)
+
+        def scan(block: Block) -> np.ndarray:
+            place_of = np.full(routes.size, -1)
+            place_of[ids] = np.arange(len(ids)) - starts.repeat(counts)
+            parts = []
+            for tree, start, open_nodes in zip(trees.tolist(), starts, counts, strict=True):
+                sample = sampler(block, tree)
+                place = place_of[descend(routes, block["bins"], sample.rows, tree, depth)]
+                wanted = np.flatnonzero(place >= 0)
+                own = (values[start : start + open_nodes] for values in tried)
+                parts.append(summarise(block["bins"], sample.take(wanted), place[wanted], *own))
+            return np.hstack(parts)
+
+        size = len(ids) * self._node_bytes(tried[0])
+        return self.data.blocks.aggregate(scan, combine, summary_bytes=size)
+
+
+def _count_cells(
+    bin_bits: int,
+    classes: int,
+    bins: np.ndarray,
+    sample: Sample,
+    place: np.ndarray,
+    features: np.ndarray,
+    *thresholds: np.ndarray,
+) -> np.ndarray:
+    cells = cell_numbers(bins, sample.rows, place, bin_bits, features, *thresholds)
+    return tally(cells, sample, features.size << bin_bits, classes)
 
 
 def _by_tree(nodes: Nodes, ids: np.ndarray) -> np.ndarray:

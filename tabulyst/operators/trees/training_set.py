@@ -1,9 +1,10 @@
-"""Training rows, binned to one byte per feature and tagged with the subsets they belong to."""
+"""Training rows as blocks of arrays, tagged with the subsets they belong to."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import col
-from tabulyst.functions.randomness import random_fraction, random_key
+from tabulyst.functions.randomness import random_key
 from tabulyst.operators.features import assemble
+from tabulyst.operators.trees.thresholds import bin_edges
 from tabulyst.support.batches import Blocks, to_matrix, to_numpy
 from tabulyst.support.parallel import spread
-from tabulyst.support.small import collect_small
-
-BIN_BITS = 6
-BINS = 1 << BIN_BITS
-EDGE_SAMPLE_ROWS = 5_000
-MAX_FEATURES = 10_000
+from tabulyst.support.vectors import count_and_width, narrowed
 
 # Rows as arrays: a random ``key``, the ``label``, ``member`` bits of the subsets, and ``bins``.
 Block = dict[str, np.ndarray]
+# The thresholds between the bins of each feature. With ``None``, a value is its own bin.
+Edges = list[np.ndarray] | None
 
 
 @dataclass(frozen=True)
@@ -49,22 +48,25 @@ class Task:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Checkpointed blocks of binned rows, which any number of fits can share.
+    """Checkpointed blocks of rows with ``width`` features, which any number of fits can share.
 
     A model is trained on each of the ``subsets``, such as the training side of each fold.
     """
 
     task: Task
-    edges: list[np.ndarray]
     blocks: Blocks
     rows: int
+    width: int
     subsets: tuple[int, ...]
+    edges: Edges = None
+    _binned: dict[int, tuple[Edges, Blocks]] = field(default_factory=dict)
+    _lock: threading.Lock = field(default_factory=threading.Lock)
 
     @classmethod
     def prepare(
         cls, df: DataFrame, task: Task, subsets: Sequence[Column] | None = None
     ) -> TrainingSet:
-        """Bin the rows of ``df``. Each condition in ``subsets`` selects the rows of one model."""
+        """Pack the rows of ``df``. Each condition in ``subsets`` selects the rows of one model."""
         subsets = subsets or [F.lit(True)]
         rows = df.select(
             random_key(F.lit("tree"), task.id_column, seed=0).alias("key"),
@@ -72,19 +74,34 @@ class TrainingSet:
             membership(subsets).alias("member"),
             task.vector().alias("features"),
         )
-        count = df.count()
-        edges = _bin_edges(rows.where(random_fraction("key", seed=0) * count < EDGE_SAMPLE_ROWS))
-        classes = task.classes
+        count, width = count_and_width(rows, "features")
+        # Having no features is like having a constant one.
+        classes, width = task.classes, max(width, 1)
 
         def to_block(table: pa.Table) -> Block:
             label = to_numpy(table["label"])
             if not (np.isin(label, range(classes)) if classes else np.isfinite(label)).all():
                 raise ValueError("labels must be finite, and classes must be numbered from 0")
-            block = bin_rows(table["features"], table["member"], edges)
+            block = bin_rows(table["features"], table["member"], None)
             return {**block, "key": to_numpy(table["key"]), "label": label}
 
         blocks = Blocks.pack(spread(rows), to_block)
-        return cls(task, edges, blocks, count, tuple(range(len(subsets))))
+        return cls(task, blocks, count, width, tuple(range(len(subsets))))
+
+    @property
+    def bin_bits(self) -> int:
+        """The bits of a histogram's bin. Raw values fall on one of the two sides of a threshold."""
+        return 1 if self.edges is None else max(map(len, self.edges)).bit_length()
+
+    def binned(self, max_bins: int) -> TrainingSet:
+        """The same rows with a byte per feature, made once for all fits with so many bins."""
+        with self._lock:
+            if max_bins not in self._binned:
+                found = bin_edges(self.blocks, self.width, max_bins)
+                binned = self.blocks.map(lambda block: {**block, "bins": _bins(block["bins"], found)})
+                self._binned[max_bins] = found, binned
+        edges, blocks = self._binned[max_bins]
+        return replace(self, edges=edges, blocks=blocks)
 
     def only(self, subsets: Iterable[int]) -> TrainingSet:
         """The same rows, for training on some of the subsets that were prepared."""
@@ -96,13 +113,13 @@ def membership(subsets: Sequence[Column]) -> Column:
     return F.array(*(F.coalesce(condition, F.lit(False)) for condition in subsets))
 
 
-def bin_rows(features: pa.Array, member: pa.Array, edges: list[np.ndarray]) -> Block:
+def bin_rows(features: pa.Array, member: pa.Array, edges: Edges) -> Block:
     """The ``bins`` and ``member`` bits of a batch. Bin ``b`` holds the values up to edge ``b``."""
     matrix = to_matrix(features)
-    bins = np.zeros((len(matrix), len(edges)), np.uint8)
-    for feature, feature_edges in enumerate(edges):
-        if len(feature_edges):
-            bins[:, feature] = np.searchsorted(feature_edges, matrix[:, feature])
+    if edges is None:
+        bins = narrowed(matrix if matrix.shape[1] else np.zeros((len(matrix), 1)))
+    else:
+        bins = _bins(matrix, edges)
     return {"bins": bins, "member": np.packbits(to_matrix(member) > 0, axis=1, bitorder="little")}
 
 
@@ -111,16 +128,9 @@ def rows_of(block: Block, subset: int) -> np.ndarray:
     return np.flatnonzero(block["member"][:, subset // 8] & (1 << subset % 8) > 0)
 
 
-def _bin_edges(sample: DataFrame) -> list[np.ndarray]:
-    """Candidate thresholds per feature: between all values if they are few, else at quantiles."""
-    counts = sample.select(F.posexplode("features")).groupBy("pos", "col").count()
-    few = F.count("*") <= BINS
-    quantiles = F.percentile("col", [step / BINS for step in range(1, BINS)], F.col("count"))
-    values = F.when(few, F.collect_list("col")).otherwise(quantiles)
-    found = counts.groupBy("pos").agg(few.alias("few"), values.alias("points"))
-    edges = []
-    for row in sorted(collect_small(found, MAX_FEATURES, "features")):
-        points = np.unique(row.points)
-        edges.append((points[:-1] + points[1:]) / 2 if row.few else points)
-    # Having no features is like having a constant one.
-    return edges or [np.zeros(0)]
+def _bins(matrix: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    bins = np.zeros((len(matrix), len(edges)), np.uint8)
+    for feature, feature_edges in enumerate(edges):
+        if len(feature_edges):
+            bins[:, feature] = np.searchsorted(feature_edges, matrix[:, feature])
+    return bins

@@ -21,7 +21,7 @@ from tabulyst.operators.trees.branches import PARCEL_SCHEMA, Grove, parcels, unw
 from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, descend, graft
 from tabulyst.operators.trees.splitting import ROUNDING
-from tabulyst.operators.trees.training_set import Block, bin_rows, rows_of
+from tabulyst.operators.trees.training_set import Block, Edges, bin_rows, rows_of
 from tabulyst.support.batches import from_matrix, load, to_numpy
 from tabulyst.support.parallel import cogroup_evenly, spread
 from tabulyst.support.small import collect_small, small_frame
@@ -35,7 +35,7 @@ VOTES_PER_TASK = 12
 class Ballot(NamedTuple):
     """What tasks need to know about an ensemble, apart from its nodes."""
 
-    edges: list[np.ndarray]
+    edges: Edges
     variants: tuple[Learner, ...]
     subsets: int
     classes: int

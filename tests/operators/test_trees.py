@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulyst.operators import trees
 from tabulyst.operators.trees import boosting, fitting, tops, voting
+from tabulyst.support.small import TooLargeError
 from tests.comparison import ordered, rows
 
 BINARY = trees.Task("id", "features", "label")
@@ -199,3 +200,60 @@ def test_bad_labels_and_settings_are_refused(vectors):
         trees.fit(vectors([[1.0]], label=[1]), REGRESSION, trees.decision_tree("gini"))
     with pytest.raises(ValueError, match="criterion"):
         trees.decision_tree("log_loss")
+
+
+def test_a_flag_on_twenty_of_many_rows_is_learned(spark):
+    flag = (F.col("id") % 20_000 == 7).cast("int")
+    table = spark.range(400_000).withColumns({"features": F.array(F.hash("id"), flag), "label": flag})
+    model = trees.fit(table, BINARY, trees.decision_tree(max_depth=1))
+    assert scores(model, table.where("label = 1")).tolist() == [1] * 20
+
+
+def test_bins_hold_equal_shares_beside_a_dominant_value(vectors, rng):
+    amounts = rng.lognormal(0, 2, 20_000) * rng.choice([-1, 0, 0, 0, 0, 0, 0, 0, 0, 1], 20_000)
+    table = vectors(amounts[:, None], label=amounts > 1)
+    [edges], [relaid] = (
+        trees.TrainingSet.prepare(df, BINARY).binned(16).edges for df in (table, table.repartition(7))
+    )
+    sizes = np.sort(np.bincount(np.searchsorted(edges, amounts)))
+    assert len(sizes) == 16 and sizes[-2] < 2.2 * sizes[0] and np.array_equal(edges, relaid)
+
+
+@pytest.mark.parametrize("min_branch_levels", [3, 99], ids=["in tasks", "in passes"])
+def test_extra_trees_separate_values_that_would_share_a_bin(vectors, monkeypatch, min_branch_levels):
+    monkeypatch.setattr(tops, "MIN_BRANCH_LEVELS", min_branch_levels)
+    labels = (np.arange(500) == 250).astype(int)
+    table = vectors(1e9 + np.arange(500)[:, None] / 8, label=labels)
+    assert np.array_equal(scores(trees.fit(table, BINARY, trees.extra_trees(1)), table), labels)
+
+
+def test_a_leaf_limit_splits_the_most_useful_leaf_first(table, points, labels):
+    model = trees.fit(table, BINARY, trees.decision_tree(max_leaves=7))
+    nodes = ordered(trees.forest_nodes(model, table), "split_order")
+    assert len(nodes) == 13 and (nodes.reaching == nodes.rows).all()
+
+    def gain(here, left):
+        before = here.sum() * impurity(labels[here], "gini")
+        return before - impurity_after(labels[here], left, "gini")
+
+    leaves = {1: np.ones(len(points), bool)}
+    for node in nodes.dropna().itertuples():
+        best = max(gain(here, cut) for here in leaves.values() for cut in all_cuts(points[here]))
+        here, left = leaves.pop(node.node), points[:, int(node.feature[-2])] <= node.threshold
+        assert gain(here, left[here]) == pytest.approx(best)
+        leaves.update({2 * node.node: here & left, 2 * node.node + 1: here & ~left})
+
+
+@pytest.mark.parametrize("max_bytes", [fitting.MAX_MODEL_BYTES, 0], ids=["small", "large"])
+def test_a_saved_model_scores_the_same(spark, table, tmp_path, monkeypatch, max_bytes):
+    monkeypatch.setattr(fitting, "MAX_MODEL_BYTES", max_bytes)
+    model = trees.fit(table, BINARY, trees.extra_trees(2))
+    trees.ensemble_to_frame(spark, model).write.parquet(str(tmp_path / "model"))
+    restored = trees.ensemble_from_frame(spark.read.parquet(str(tmp_path / "model")))
+    np.testing.assert_allclose(scores(restored, table), scores(model, table))
+
+
+def test_a_boosted_model_too_large_to_broadcast_is_refused(table, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_MODEL_BYTES", 50)
+    with pytest.raises(TooLargeError, match="boosted"):
+        trees.fit(table, BINARY, trees.gradient_boosting(1))
