@@ -6,7 +6,7 @@ passes over the data here, where MLlib would scan it separately for every one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 
@@ -35,6 +35,9 @@ SEEDING_PASSES = 3
 PRODUCTS_PER_OPERATION = 64
 SAMPLE_ROWS_PER_REPRESENTATIVE = 64
 
+# Gives the :func:`cluster_totals` of several sets of centres over all vectors.
+Measure = Callable[[list[np.ndarray]], np.ndarray]
+
 
 def fit_kmeans(
     df: DataFrame,
@@ -46,7 +49,7 @@ def fit_kmeans(
 ) -> dict[int, np.ndarray]:
     """For each ``k``, the centres of the best of ``starts`` fits, sorted by their mean.
 
-    With fewer than ``k`` distinct vectors there are fewer centres.
+    Only with fewer than ``k`` distinct vectors are there fewer centres. No cluster is empty.
     """
     ks = list(ks)
     rows, width = count_and_width(df, features)
@@ -55,12 +58,15 @@ def fit_kmeans(
     rng = np.random.default_rng(seed)
     with _pack(df, id_column, features, seed, rows * sum(ks) * starts, width).cached() as blocks:
         pool = _seeding_pool(blocks, 2 * max(ks) + 8, width, rng)
-        [(_, weights, _)] = _lloyd_step(blocks, [pool])
-        variance = np.average((pool - np.average(pool, 0, weights)) ** 2, 0, weights).mean()
-        seeds = [_kmeans_plus_plus(pool, weights, k, rng) for k in ks for _ in range(starts)]
-        centers, costs = _lloyd(blocks, seeds, SHIFT_TOLERANCE * variance, MAX_ITERATIONS)
-    winners = costs.reshape(len(ks), starts).argmin(axis=1) + starts * np.arange(len(ks))
-    return {k: _sorted(centers[winner]) for k, winner in zip(ks, winners, strict=True)}
+        measure = partial(_measure, blocks)
+        weights = np.maximum(measure([pool])[:, 0], 1)
+        seeds = [kmeans_plus_plus(pool, weights, k, rng) for k in ks for _ in range(starts)]
+        tolerance = shift_tolerance(pool, weights)
+        centers, costs = lloyd(measure, seeds, pool, tolerance)
+        winners = costs.reshape(len(ks), starts).argmin(axis=1) + starts * np.arange(len(ks))
+        # The last small move may have cost a centre all its vectors, which one more step mends.
+        best, _ = lloyd(measure, [centers[winner] for winner in winners], pool, tolerance)
+    return dict(zip(ks, map(sorted_centers, best), strict=True))
 
 
 def representatives(
@@ -78,12 +84,104 @@ def representatives(
     (rows, width), sample_rows = shape, SAMPLE_ROWS_PER_REPRESENTATIVE * count
     sample = df.where(random_fraction(F.lit("sample"), id_column, seed=seed) * rows < sample_rows)
     blocks = _pack(sample, id_column, features, seed, min(rows, sample_rows) * count, width)
-    drawn = _draw(blocks, np.zeros((0, width)), count, np.random.default_rng(seed))
-    seeds = np.unique(drawn, axis=0)
-    [centers], _ = _lloyd(blocks, [seeds], tolerance=0, iterations=3)
+    seeds = _draw(blocks, np.zeros((0, width)), count, np.random.default_rng(seed))
+    [centers], _ = lloyd(partial(_measure, blocks), [seeds], seeds, tolerance=0, iterations=3)
     return centers
 
 
+def kmeans_plus_plus(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on distinct weighted points."""
+
+    def costs(center: int) -> np.ndarray:
+        return squared_norms(points - points[center]) * weights
+
+    chosen = [rng.choice(len(points), p=weights / weights.sum())]
+    remaining = costs(chosen[0])
+    while len(chosen) < k and remaining.any():
+        trials = rng.choice(len(points), 2 + int(np.log(k)), p=remaining / remaining.sum())
+        outcomes = np.minimum(list(map(costs, trials)), remaining)
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(trials[best])
+        remaining = outcomes[best]
+    return points[chosen]
+
+
+def shift_tolerance(points: np.ndarray, weights: np.ndarray) -> float:
+    """The squared move of the centres below which a fit to such points has converged."""
+    variances = np.average((points - np.average(points, 0, weights)) ** 2, 0, weights)
+    return SHIFT_TOLERANCE * variances.mean()
+
+
+def lloyd(
+    measure: Measure,
+    seeds: list[np.ndarray],
+    spares: np.ndarray,
+    tolerance: float,
+    iterations: int = MAX_ITERATIONS,
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Run all fits to convergence; a fit that has converged drops out of the later passes."""
+    centers, costs, moving = list(seeds), np.zeros(len(seeds)), list(range(len(seeds)))
+    for _ in range(iterations):
+        if not moving:
+            break
+        totals = measure([centers[fit] for fit in moving])
+        moving = lloyd_step(centers, costs, moving, totals, spares, tolerance)
+    return centers, costs
+
+
+def lloyd_step(
+    centers: list[np.ndarray],
+    costs: np.ndarray,
+    moving: list[int],
+    totals: np.ndarray,
+    spares: np.ndarray,
+    tolerance: float,
+) -> list[int]:
+    """Update the centres and costs of the ``moving`` fits in place; return those that still move.
+
+    A centre that has no vectors moves to the one of the ``spares`` that is farthest from all.
+    """
+    still_moving = []
+    for fit, span in zip(moving, _spans([centers[fit] for fit in moving]), strict=True):
+        counts, distances, sums = totals[span, :1], totals[span, 1], totals[span, 2:]
+        means = np.where(counts > 0, sums / np.maximum(counts, 1), centers[fit])
+        shifts = squared_norms(means - centers[fit])
+        costs[fit] = (distances - counts[:, 0] * shifts).sum()
+        for empty in np.flatnonzero(counts == 0):
+            gaps = _gaps(spares, means)
+            if gaps.any():
+                means[empty], shifts[empty] = spares[gaps.argmax()], np.inf
+        centers[fit] = means
+        if shifts.sum() > tolerance:
+            still_moving.append(fit)
+    return still_moving
+
+
+def cluster_totals(
+    fits: list[np.ndarray], vectors: np.ndarray, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """Per centre of each fit: the weight of its vectors, their squared distance, and their sum."""
+    stacked, spans = np.vstack(fits), _spans(fits)
+    totals = np.zeros((len(stacked), 2 + stacked.shape[1]))
+    for run in row_slices(len(vectors), len(stacked)):
+        points = vectors[run].astype(np.float64)
+        distances = squared_distances(points, stacked)
+        nearest = np.column_stack([distances[:, span].argmin(axis=1) + span.start for span in spans])
+        assigned = np.zeros_like(distances)
+        np.put_along_axis(assigned, nearest, 1 if weights is None else weights[run, None], axis=1)
+        totals[:, 0] += assigned.sum(axis=0)
+        totals[:, 1] += np.einsum("ij,ij->j", assigned, distances)
+        totals[:, 2:] += assigned.T @ points
+    return totals
+
+
+def sorted_centers(centers: np.ndarray) -> np.ndarray:
+    """The centres in order of their means, so that cluster numbers say something."""
+    return centers[np.lexsort([*centers.T[::-1], centers.mean(axis=1).round(9)])]
+
+
 def _pack(
     df: DataFrame,
     id_column: str,
@@ -109,11 +207,16 @@ def _seeding_pool(blocks: Blocks, draws: int, width: int, rng: np.random.Generat
 
 
 def _draw(blocks: Blocks, pool: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Draw vectors in proportion to their squared distance from the pool, or else uniformly."""
+    """Draw distinct vectors by their squared distance from the pool, or else uniformly."""
     salt = rng.integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def highest(priority: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        top = np.argsort(-priority)[:count]
+        distinct = {}
+        for row in np.argsort(-priority):
+            distinct.setdefault((points[row] + 0.0).tobytes(), row)
+            if len(distinct) == count:
+                break
+        top = list(distinct.values())
         return priority[top], points[top].astype(np.float64)
 
     def draw(block: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -121,9 +224,7 @@ def _draw(blocks: Blocks, pool: np.ndarray, count: int, rng: np.random.Generator
         waiting = -np.log((keys.view(np.uint64) * salt >> np.uint64(12)) / 2**52 + 2.0**-53)
         if not len(pool):
             return highest(1 / waiting, points)
-        runs = row_slices(len(points), len(pool))
-        weight = np.concatenate([squared_distances(points[run], pool).min(axis=1) for run in runs])
-        return highest(weight / waiting, points)
+        return highest(_gaps(points, pool) / waiting, points)
 
     def merge(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
         return highest(*map(np.concatenate, zip(left, right, strict=True)))
@@ -131,65 +232,17 @@ def _draw(blocks: Blocks, pool: np.ndarray, count: int, rng: np.random.Generator
     return blocks.aggregate(draw, merge, summary_bytes=8 * count * pool.shape[1])[1]
 
 
-def _kmeans_plus_plus(
-    pool: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the weighted pool."""
-    costs = squared_distances(pool, pool) * weights
-    np.fill_diagonal(costs, 0)
-    chosen = [rng.choice(len(pool), p=weights / weights.sum())]
-    remaining = costs[chosen[0]]
-    while len(chosen) < k and remaining.any():
-        trials = rng.choice(len(pool), 2 + int(np.log(k)), p=remaining / remaining.sum())
-        chosen.append(trials[np.minimum(costs[trials], remaining).sum(axis=1).argmin()])
-        remaining = np.minimum(costs[chosen[-1]], remaining)
-    return pool[chosen]
-
+def _gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The squared distance to the nearest centre, which is exactly 0 for a copy of one."""
+    runs = (points[run] for run in row_slices(len(points), sum(centers.shape)))
+    offsets = (run - centers[squared_distances(run, centers).argmin(axis=1)] for run in runs)
+    return np.concatenate(list(map(squared_norms, offsets)))
 
-def _lloyd(
-    blocks: Blocks, seeds: list[np.ndarray], tolerance: float, iterations: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Run all fits to convergence; a fit that has converged drops out of the later passes."""
-    centers, costs, moving = list(seeds), np.zeros(len(seeds)), list(range(len(seeds)))
-    for _ in range(iterations):
-        if not moving:
-            break
-        steps = _lloyd_step(blocks, [centers[fit] for fit in moving])
-        stepped, moving = moving, []
-        for fit, (means, _, cost) in zip(stepped, steps, strict=True):
-            if np.sum((means - centers[fit]) ** 2) > tolerance:
-                moving.append(fit)
-            centers[fit], costs[fit] = means, cost
-    return centers, costs
 
+def _measure(blocks: Blocks, fits: list[np.ndarray]) -> np.ndarray:
+    size = sum(centers.nbytes for centers in fits)
+    return blocks.aggregate(lambda block: cluster_totals(fits, block[1]), summary_bytes=size)
 
-def _lloyd_step(blocks: Blocks, fits: list[np.ndarray]) -> list[tuple]:
-    """Per fit: the mean and the number of the vectors nearest to each centre, and their inertia."""
-    stacked = np.vstack(fits)
-    spans = [slice(*ends) for ends in pairwise(np.cumsum([0, *map(len, fits)]).tolist())]
-    add_up = partial(_cluster_totals, stacked, spans)
-    totals = blocks.aggregate(add_up, summary_bytes=stacked.nbytes)
-    counts, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), stacked)
-    costs = costs - counts[:, 0] * squared_norms(means - stacked)
-    return [(means[span], counts[span, 0], costs[span].sum()) for span in spans]
 
-
-def _cluster_totals(stacked: np.ndarray, spans: list[slice], block: tuple) -> np.ndarray:
-    """Per centre: the number of its vectors, their summed squared distance, and their sum."""
-    _, vectors = block
-    totals = np.zeros((len(stacked), 2 + stacked.shape[1]))
-    for run in row_slices(len(vectors), len(stacked)):
-        points = vectors[run].astype(np.float64)
-        distances = squared_distances(points, stacked)
-        nearest = [distances[:, span].argmin(axis=1) + span.start for span in spans]
-        assigned = np.zeros_like(distances)
-        np.put_along_axis(assigned, np.column_stack(nearest), 1, axis=1)
-        totals[:, 0] += assigned.sum(axis=0)
-        totals[:, 1] += np.einsum("ij,ij->j", assigned, distances)
-        totals[:, 2:] += assigned.T @ points
-    return totals
-
-
-def _sorted(centers: np.ndarray) -> np.ndarray:
-    return centers[np.lexsort([*centers.T[::-1], centers.mean(axis=1).round(9)])]
+def _spans(fits: list[np.ndarray]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(np.cumsum([0, *map(len, fits)]).tolist())]

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabulyst.operators import cluster_choice, clustering, kmeans
+from tabulyst.operators import cluster_choice, clustering, group_kmeans, kmeans
 from tests import brute_force
 from tests.comparison import ordered, rows
 
@@ -54,3 +54,26 @@ def test_the_sweep_describes_its_own_centres(vectors, blobs):
         expected = (*np.sort(distances)[:, :2].sum(axis=0), silhouette)
         assert row.rows == len(blobs)
         assert (row.inertia, row.second_inertia, row.silhouette) == pytest.approx(expected)
+
+
+def test_copies_do_not_crowd_out_rare_vectors(vectors):
+    values = np.array([0] * 30_000 + [50, 1000] * 100 + list(np.arange(1, 11) / 10))[:, None]
+    for k, centers in kmeans.fit_kmeans(vectors(values), "id", "features", [6, 12, 13]).items():
+        assert len(np.unique(np.abs(values - centers.T).argmin(axis=1))) == len(centers) == k
+
+
+def test_a_centre_without_vectors_is_seeded_again():
+    points = np.array([[0.0], [1.0], [10.0]])
+    seeds = [np.array([[4.0], [500.0]])]
+    [centers], _ = kmeans.lloyd(lambda fits: kmeans.cluster_totals(fits, points), seeds, points, 0)
+    assert centers.tolist() == [[0.5], [10]]
+
+
+def test_each_group_gets_its_own_clusters_whatever_its_size(vectors, blobs, monkeypatch):
+    monkeypatch.setattr(group_kmeans, "SLICE_VALUES", 200)
+    points = np.vstack([blobs, CENTERS.repeat(2, axis=0) + [[1], [-1]] * 4, [[7, 7]] * 3])
+    table = vectors(points, owner=["large"] * len(blobs) + ["small"] * 8 + ["copies"] * 3)
+    centers = dict(group_kmeans.fit_kmeans_per_group(table, "owner", "features", 4).collect())
+    means = [part.mean(axis=0) for part in np.split(blobs, [300, 450, 550])]
+    np.testing.assert_allclose(centers.pop("large"), means)
+    assert centers == {"small": CENTERS.tolist(), "copies": [[7, 7]]}
