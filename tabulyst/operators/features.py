@@ -22,7 +22,9 @@ from tabulyst.operators.joins import join_lookup
 from tabulyst.operators.ordering import with_position
 from tabulyst.support.small import TooLargeError, collect_small, small_frame
 
+# Levels that become a column or a vector entry each, and levels that are only listed.
 MAX_LEVELS = 4096
+MAX_LISTED_LEVELS = 1 << 20
 MAX_LEVELS_IN_EXPRESSION = 256
 
 

@@ -51,7 +51,7 @@ def fit_summary(spark: SparkSession, fits: Mapping[str, LinearFit]) -> DataFrame
 
 
 def _coefficient_rows(fit: LinearFit, confidence: float) -> Iterator[tuple]:
-    errors = np.sqrt(np.diag(fit.inverse_gram) * fit.residual_squares / fit.residual_df)
+    errors = np.sqrt(fit.variances * fit.residual_squares / fit.residual_df)
     reach = t_critical(confidence, fit.residual_df)
     for term, estimate, error in zip(fit.term_names, fit.coefficients, errors, strict=True):
         t_value = estimate / error if error else None

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import ColumnOrName, col
 from tabulyst.operators.features import assemble
-from tabulyst.operators.moments import Moments, vector_moments
+from tabulyst.operators.linear.categories import (
+    Design,
+    DesignSummary,
+    Levels,
+    level_effects,
+    summarise_designs,
+    widest_first,
+)
+from tabulyst.operators.moments import Moments
 
 # Shares of the variance below which a direction, or the residual, is rounding error.
 RANK_TOLERANCE = 1e-11
@@ -27,12 +35,14 @@ EXACT_FIT_TOLERANCE = 1e-14
 class LinearModel:
     """A response explained by an intercept and named terms, on the rows ``where`` holds.
 
-    Rows with a null or non-finite response or term are skipped.
+    Each listed level of the ``categories`` adds an indicator; one category may have very many. Rows
+    with a null or non-finite response or term, or with a level that is not listed, are skipped.
     """
 
     response: ColumnOrName
     terms: Mapping[str, ColumnOrName]
     where: Column | None = None
+    categories: Levels = field(default_factory=dict)
 
     @classmethod
     def on(cls, response: str, names: Iterable[str], where: Column | None = None) -> LinearModel:
@@ -55,13 +65,13 @@ class LinearModel:
 
 @dataclass(frozen=True, eq=False)
 class LinearFit:
-    """A fitted model. ``coefficients`` and ``inverse_gram`` have the intercept first."""
+    """A fitted model. ``variances`` are those of the ``coefficients`` for errors of variance 1."""
 
     model: LinearModel
     rows: int
     rank: int
     coefficients: np.ndarray
-    inverse_gram: np.ndarray
+    variances: np.ndarray
     residual_squares: float
     total_squares: float
     condition_number: float | None
@@ -69,7 +79,9 @@ class LinearFit:
     @property
     def term_names(self) -> list[str]:
         """The names that go with ``coefficients``."""
-        return ["intercept", *self.model.terms]
+        categories = widest_first(self.model.categories).items()
+        levels = (f"{name}={level}" for name, own in categories for level in own)
+        return ["intercept", *levels, *self.model.terms]
 
     @property
     def residual_df(self) -> int:
@@ -85,7 +97,10 @@ class LinearFit:
         """The fitted value of any row with the model's terms; null if no row was fitted."""
         if not self.rows:
             return F.lit(None).cast("double")
-        return self.model.combination(self.coefficients[0], self.coefficients[1:])
+        levels = widest_first(self.model.categories)
+        [intercept], effects, slopes = np.split(self.coefficients, [1, 1 + sum(map(len, levels.values()))])
+        value = self.model.combination(intercept, slopes)
+        return value + level_effects(levels, effects) if levels else value
 
     def residual(self) -> Column:
         """Actual minus fitted; null or not finite for a row that the model skips."""
@@ -94,49 +109,61 @@ class LinearFit:
 
 def fit_least_squares(df: DataFrame, models: Mapping[str, LinearModel]) -> dict[str, LinearFit]:
     """Fit all the named models."""
-    moments = vector_moments(
-        df,
-        [model.observation() for model in models.values()],
-        [len(model.terms) + 1 for model in models.values()],
-    )
-    return dict(zip(models, map(_solve, models.values(), moments), strict=True))
+    designs = [
+        Design(model.observation(), len(model.terms) + 1, widest_first(model.categories))
+        for model in models.values()
+    ]
+    fits = map(_solve, models.values(), summarise_designs(df, designs))
+    return dict(zip(models, fits, strict=True))
+
 
+def _solve(model: LinearModel, summary: DesignSummary) -> LinearFit:
+    """Solve in standardised terms, where a year or a mileage is as well conditioned as a flag.
 
-def _solve(model: LinearModel, moments: Moments) -> LinearFit:
-    """Solve in standardised terms, where a year or a mileage is as well conditioned as a flag."""
-    rows, mean, scatter = moments
-    x_mean, xx, xy, total_squares = mean[:-1], scatter[:-1, :-1], scatter[:-1, -1], scatter[-1, -1]
-    constant = np.diag(xx) == 0
-    scale = np.sqrt(np.diag(xx) + constant)
-    strengths, axes = np.linalg.eigh(xx / np.outer(scale, scale))
+    The slopes are fitted within groups of rows, each of which has a constant of its own: all rows
+    and the intercept, or else each level of the absorbed category and its indicator.
+    """
+    rows, mean, scatter = summary.moments
+    counts = np.append(0 if model.categories else rows, summary.counts)
+    means = np.vstack([mean, summary.sums / np.maximum(summary.counts, 1)[:, None]])
+    means[counts == 0] = 0
+    within = scatter - (means - mean).T * counts @ (means - mean)
+    constant = np.diag(scatter)[:-1] == 0
+    scale = np.sqrt(np.diag(scatter)[:-1] + constant)
+    strengths, axes = np.linalg.eigh(within[:-1, :-1] / np.outer(scale, scale))
     informative = strengths > RANK_TOLERANCE
 
-    # Each axis as a direction of the raw coefficients, with the intercept that offsets it.
+    # Each axis as a direction of the raw coefficients, with the constants that offset it.
     slopes = axes / scale[:, None]
-    directions = np.vstack([-x_mean @ slopes, slopes])
+    directions = np.vstack([-means[:, :-1] @ slopes, slopes])
     whitened = directions[:, informative] / np.sqrt(strengths[informative])
-    explained = whitened[1:].T @ xy
-    intercept = np.eye(len(directions))[0]
-    solution = whitened @ explained + mean[-1] * intercept
-    root = np.column_stack([intercept / math.sqrt(max(rows, 1)), whitened])
+    explained = whitened[len(counts) :].T @ within[:-1, -1]
+    solution = whitened @ explained + np.pad(means[:, -1], (0, len(slopes)))
+    own_variances = np.pad((counts > 0) / np.maximum(counts, 1), (0, len(slopes)))
 
     # Removing the directions that change no fitted value leaves the minimum-norm solution.
-    free = np.linalg.qr(directions[:, ~informative]).Q
-    determined = np.eye(len(directions)) - free @ free.T
-    determined[1:][constant & (x_mean == 0)] = 0
-    root = determined @ root
-
-    residual_squares = total_squares - explained @ explained
+    neutral = [directions[:, ~informative]]
+    if model.categories:
+        neutral.append(np.pad(np.append(-1, counts[1:] > 0), (0, len(slopes))))
+    free = np.linalg.qr(np.column_stack(neutral)).Q
+    occurs = np.concatenate([[True], counts[1:] > 0, ~constant | (mean[:-1] != 0)])
+    whitened -= free @ (free.T @ whitened)
+    moved = (free @ (free.T * own_variances @ free) - 2 * own_variances[:, None] * free) * free
+    variances = np.maximum(own_variances + moved.sum(axis=1), 0) + (whitened**2).sum(axis=1)
+
+    rank = np.count_nonzero(counts) + int(informative.sum())
+    residual_squares, total_squares = within[-1, -1] - explained @ explained, scatter[-1, -1]
     exact = residual_squares <= EXACT_FIT_TOLERANCE * total_squares
+    root = np.column_stack([np.sqrt(own_variances), whitened])
     return LinearFit(
         model=model,
         rows=rows,
-        rank=min(rows, 1 + int(informative.sum())),
-        coefficients=determined @ solution,
-        inverse_gram=root @ root.T,
-        residual_squares=0.0 if exact or rows <= root.shape[1] else float(residual_squares),
+        rank=min(rows, int(rank)),
+        coefficients=np.where(occurs, solution - free @ (free.T @ solution), 0),
+        variances=np.where(occurs, variances, 0),
+        residual_squares=0.0 if exact or rows <= rank else float(residual_squares),
         total_squares=float(total_squares),
-        condition_number=_condition_number(moments, root) if rows and informative.all() else None,
+        condition_number=_condition_number(summary.moments, root) if rows and not free.size else None,
     )
 
 

@@ -28,27 +28,29 @@ def vector_moments(
     df: DataFrame, vectors: Sequence[ColumnOrName], widths: Sequence[int]
 ) -> list[Moments]:
     """The moments of several array columns in one pass. Incomplete vectors are skipped."""
-    if max(widths) > MAX_WIDTH:
-        raise TooLargeError(f"more than {MAX_WIDTH} entries per vector")
+    check_width(max(widths))
 
     def summarise(batch: pa.RecordBatch) -> list[tuple]:
         matrices = (to_matrix(column, skip_incomplete=True) for column in batch.columns)
-        return list(map(_summarise, matrices, widths))
+        return list(map(matrix_moments, matrices, widths))
 
     merged = aggregate_batches(
         df.select(*(col(vector).alias(f"vector_{i}") for i, vector in enumerate(vectors))),
         summarise,
-        lambda left, right: list(map(_merge, left, right)),
+        lambda left, right: list(map(merge_moments, left, right)),
         summary_bytes=8 * sum(width**2 for width in widths),
     )
     return [Moments(*summary) for summary in merged or map(_empty, widths)]
 
 
-def _empty(width: int) -> tuple:
-    return 0, np.zeros(width), np.zeros((width, width))
+def check_width(width: int) -> None:
+    """Refuse vectors whose scatter matrix would not fit in one process."""
+    if width > MAX_WIDTH:
+        raise TooLargeError(f"more than {MAX_WIDTH} entries per vector")
 
 
-def _summarise(matrix: np.ndarray, width: int) -> tuple:
+def matrix_moments(matrix: np.ndarray, width: int) -> tuple:
+    """The fields of :class:`Moments` for the rows of a matrix."""
     if not len(matrix):
         return _empty(width)
     # Measuring from the first row keeps a constant column exactly constant.
@@ -58,10 +60,14 @@ def _summarise(matrix: np.ndarray, width: int) -> tuple:
     return len(matrix), matrix[0] + offset, centred.T @ centred
 
 
-def _merge(left: tuple, right: tuple) -> tuple:
+def merge_moments(left: tuple, right: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque, which does not cancel for large means."""
     (left_rows, left_mean, left_scatter), (right_rows, right_mean, right_scatter) = left, right
     right_share = right_rows / max(left_rows + right_rows, 1)
     gap = right_mean - left_mean
     scatter = left_scatter + right_scatter + np.outer(gap, gap * (left_rows * right_share))
     return left_rows + right_rows, left_mean + gap * right_share, scatter
+
+
+def _empty(width: int) -> tuple:
+    return 0, np.zeros(width), np.zeros((width, width))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulyst.operators import trees
+from tabulyst.operators.bins import column_ranges
 from tabulyst.operators.features import (
-    Preprocessor,
+    MAX_LISTED_LEVELS,
     assemble,
+    category_levels,
     indicators,
     label_code,
     label_encode,
@@ -55,15 +58,15 @@ def claim_label_encode_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tested effects of premium, income, location, employment and vehicle class on the amount."""
     claims = complete_rows(read_claims(spark, data_dir), [AMOUNT, *KEY_MEASURES, *KEY_CATEGORIES])
-    learned = Preprocessor.fit(claims, KEY_CATEGORIES, KEY_MEASURES)
-    measures = _key_measures(learned)
+    found = category_levels(claims, KEY_CATEGORIES, MAX_LISTED_LEVELS)
+    measures = _scaled(claims, KEY_MEASURES)
     occurring = {
-        name: [level for level in levels if level in learned.levels[name]]
+        name: [level for level in levels if level in found[name]]
         for name, levels in KEY_LEVELS.items()
     }
     models = {
         "numeric": LinearModel(AMOUNT, measures),
-        "all_levels": LinearModel(AMOUNT, {**measures, **indicators(learned.levels)}),
+        "all_levels": LinearModel(AMOUNT, measures, categories=found),
         "selected": LinearModel(AMOUNT, {**measures, **indicators(occurring)}),
     }
     fits = fit_least_squares(claims, models)
@@ -79,18 +82,19 @@ def amount_study(claims: DataFrame) -> dict[str, DataFrame]:
     """Compare three encodings for a linear model, and a regression tree, on one hold-out split."""
     spark, needed = claims.sparkSession, [*CATEGORIES, *MEASURES]
     usable = complete_rows(claims, needed)
-    learned = Preprocessor.fit(usable, CATEGORIES, FEATURE_MEASURES)
+    levels = category_levels(usable, CATEGORIES, MAX_LISTED_LEVELS)
     rows = for_many_passes(train_test_split(usable, "claim_id", TEST_SHARE, SEED))
 
-    measures = _key_measures(learned)
-    feature_sets = {
-        "codes": {**measures, **{n: label_code(n, learned.levels[n]) for n in KEY_CATEGORIES}},
-        "dummies": {**measures, **indicators(KEY_LEVELS)},
-        "full": learned.features(),
+    scaled = _scaled(usable, FEATURE_MEASURES)
+    measures = {name: scaled[name] for name in KEY_MEASURES}
+    codes = {name: label_code(name, levels[name]) for name in KEY_CATEGORIES}
+    models = {
+        "codes": LinearModel(AMOUNT, {**measures, **codes}),
+        "dummies": LinearModel(AMOUNT, {**measures, **indicators(KEY_LEVELS)}),
+        "full": LinearModel(AMOUNT, scaled, categories=levels),
     }
-    rows = rows.withColumn("features", assemble(feature_sets["dummies"].values()))
+    rows = rows.withColumn("features", assemble(models["dummies"].terms.values()))
     train = rows.where(F.col("split") == "train")
-    models = {name: LinearModel(AMOUNT, terms) for name, terms in feature_sets.items()}
     task = trees.Task("claim_id", "features", AMOUNT, classes=0)
     fits, tree = concurrently(
         spark,
@@ -132,5 +136,5 @@ def claim_amount_models(
     return publish(amount_study(read_claims(spark, data_dir)), output_dir)["predictions"]
 
 
-def _key_measures(learned: Preprocessor) -> dict[str, Column]:
-    return {name: min_max_scaled(name, learned.ranges[name]) for name in KEY_MEASURES}
+def _scaled(claims: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    return {name: min_max_scaled(name, span) for name, span in column_ranges(claims, names).items()}

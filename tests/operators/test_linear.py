@@ -113,3 +113,21 @@ def test_elastic_net_meets_the_optimality_conditions(spark, sample):
     fitted = ordered(table.select("id", plain.prediction.alias("p")), "id").p
     _, _, residuals = brute_force.least_squares(sample[terms], sample.y)
     np.testing.assert_allclose(sample.y - fitted, residuals, atol=1e-4)
+
+
+def test_categories_equal_their_indicators_under_the_pseudo_inverse(spark, rng):
+    table = pd.DataFrame({"day": rng.integers(12, size=80), "kind": rng.choice(["a", "b"], 80)})
+    table = table.assign(x=rng.normal(size=80), twice=2.0 * table.day, y=rng.normal(size=80))
+    levels = {"kind": ["a", "b", "unseen"], "day": list(range(13))}
+    model = linear.LinearModel("y", {"x": "x", "twice": "twice"}, categories=levels)
+    df = spark.createDataFrame(table.reset_index())
+    fit = linear.fit_least_squares(df, {"model": model})["model"]
+
+    flags = {f"{name}={level}": table[name] == level for name in levels for level in levels[name]}
+    terms = table.assign(**flags)[fit.term_names[1:]]
+    coefficients, errors, residuals = brute_force.least_squares(terms, table.y)
+    np.testing.assert_allclose(fit.coefficients, coefficients, atol=1e-9)
+    spread = np.sqrt(fit.variances * fit.residual_squares / fit.residual_df)
+    np.testing.assert_allclose(spread, errors, atol=1e-7)
+    found = ordered(df.withColumn("residual", fit.residual()), "index").residual
+    np.testing.assert_allclose(found, residuals, atol=1e-9)

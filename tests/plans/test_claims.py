@@ -60,3 +60,13 @@ def test_csv_claims_are_stored_under_clean_names(spark, tmp_path, output_dir, re
         (2, "TotalAmount", "double", 2),
     ]
     assert report("claims").TotalAmount.sum() == 17.5
+
+
+def test_amount_models_take_thousands_of_dates(spark, sample_dir, tmp_path):
+    table = pd.read_parquet(f"{sample_dir}/insurance_claims.parquet").dropna()
+    table = table.sample(8400, replace=True, random_state=1).assign(claim_id=range(8400))
+    day = table.claim_id % 4200
+    table = table.assign(effective_to_date=day.astype(str), total_claim_amount=day % 7 * 100.0)
+    table.to_parquet(tmp_path / "insurance_claims.parquet", index=False)
+    train = ordered(claims.claim_amount_models(spark, str(tmp_path)).where("split = 'train'"), "actual")
+    np.testing.assert_allclose(train.full_prediction, train.actual, atol=1e-5)
