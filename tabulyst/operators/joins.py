@@ -11,7 +11,6 @@ from tabulyst.functions.columns import col
 from tabulyst.support.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_HOT_KEYS = 1024
 ROWS_PER_SLICE = 1_000_000
 
 
@@ -43,13 +42,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a table with few rows per key, although one key may hold most of the rows.
 
-    A lookup that is measured to be small is broadcast, and the rows do not move. Otherwise the
-    heaviest keys are salted, so that each spreads over as many tasks as its size calls for.
+    A lookup that is measured to be small is broadcast, and the rows do not move. Otherwise every
+    hot key is salted, so that it spreads over as many tasks as its size calls for.
     ``how`` is an inner or any left join.
     """
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:
         joined = _salted_join(rows, lookup, list(on), how)
@@ -57,15 +55,28 @@ def join_lookup(
     return joined.select(*map(col, rows.columns + added))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    heaviest = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-    hot = F.broadcast(checkpoint(heaviest.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS)))
-    slices = F.coalesce("_slices", F.lit(1))
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, on, "left").withColumn("_salt", salt).drop("_slices")
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Rows of hot keys are dealt out by number, which also parts equal rows.
 
-    one_slice = F.pmod(F.xxhash64(*map(col, rows.columns)), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    joined = salted(rows, one_slice).join(salted(lookup, every_slice), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    A retried task might number them differently, so a checkpoint fixes their salt.
+    """
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+    hot = checkpoint(sizes.where("_slices > 1").select(F.struct(*on).alias("_key"), "_slices"))
+    hot_bytes = _measured_bytes(hot)
+    if not hot_bytes:
+        return rows.join(lookup.hint("merge"), on, how)
+    hot = F.broadcast(hot) if hot_bytes <= MAX_BROADCAST_BYTES else hot
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.struct(*on) == F.col("_key"), "left").drop("_key")
+
+    marked, one_slice = with_slices(rows), F.pmod(F.monotonically_increasing_id(), "_slices")
+    dealt = checkpoint(marked.where("_slices IS NOT NULL").withColumn("_salt", one_slice))
+    salted = dealt.union(marked.where("_slices IS NULL").withColumn("_salt", F.lit(0)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    copies = with_slices(lookup).withColumn("_salt", every_slice).drop("_slices").hint("merge")
+    return salted.drop("_slices").join(copies, [*on, "_salt"], how).drop("_salt")

@@ -88,3 +88,12 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     joined = joins.join_lookup(facts, lookup, ["key"], how)
     assert "_salt" in plan_of(joined)
     assert rows(joined) == rows(facts.join(lookup, "key", how).select(joined.columns))
+
+
+def test_equal_rows_of_a_hot_key_spread_over_tasks(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 1000)
+    copies = spark.range(0, 50_000, 1, 1).select((F.col("id") * 0).alias("id"))
+    joined = joins.keep_rows(copies, spark.range(3), "id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 15_000
