@@ -5,6 +5,7 @@ import pytest
 from tabulyst.operators import manifold
 from tabulyst.operators.manifold import affinities, forces
 from tabulyst.operators.pca import fit_pca
+from tabulyst.support.batches import load
 from tests import brute_force
 from tests.comparison import ordered, rows
 
@@ -71,29 +72,44 @@ def test_tsne_separates_blobs_and_keeps_copies_together(vectors, rng):
     assert np.array_equal(positions(relaid), layout)
 
 
-def test_affinities_have_the_perplexity_and_a_hub_keeps_its_weight_on_one_edge(rng, monkeypatch):
-    monkeypatch.setattr(affinities, "HUB_DEGREE", 10)
-    ids, places = np.divmod(np.arange(40 * 6), 6)
+def test_affinities_have_the_perplexity_and_a_hub_is_pulled_by_all_its_edges(rng):
+    ids, places = np.divmod(np.arange(5000 * 6), 6)
     neighbors = {
         "id": ids,
         "place": places,
-        "neighbor_id": np.where(places == 0, -1, (ids + places) % 40),
-        "squared_distance": np.sort(rng.random((40, 6))).ravel(),
+        "neighbor_id": np.where(places == 0, 5000, (ids + places) % 5000),
+        "squared_distance": np.sort(rng.random((5000, 6))).ravel() + places,
+        **dict.fromkeys(["mass", "neighbor_mass"], np.ones(len(ids))),
     }
-    edges = affinities._edges(6, np.log(2), pa.table(neighbors)).to_pandas()
-    chances = 2 * edges.affinity.values[:240].reshape(40, 6)
+    edges = affinities._edges(6, np.log(2), pa.table(neighbors))
+    chances = 2 * edges["affinity"].to_numpy()[: len(ids)].reshape(5000, 6)
     np.testing.assert_allclose(np.prod(chances**-chances, axis=1), 2, rtol=1e-3)
-    assert edges.affinity[edges.id == -1].tolist() == pytest.approx([chances[:, 0].sum() / 2])
-    assert edges.affinity.sum() == pytest.approx(40)
 
+    graph = affinities._pack(edges.append_column("part", pa.repeat(0, len(edges))))["graph"]
+    points = rng.normal(0, 3, 5001) + 1j * rng.normal(0, 3, 5001)
+    [hub], pulls = forces.hub_pulls(points, forces.Edges(*next(load(graph))))
+    offsets = points[hub] - points[:5000]
+    expected = chances[:, 0] / 2 @ (offsets / (1 + np.abs(offsets) ** 2))
+    np.testing.assert_allclose(pulls.load.imag * points[hub] - pulls.anchor, expected, rtol=1e-5)
 
-def test_grid_repulsion_is_close_to_the_sum_over_all_pairs(rng):
-    points = rng.normal(0, 3, 400) + 1j * rng.normal(0, 3, 400)
-    grid = forces.Grid(-15 - 15j, 30 / forces.GRID_NODES)
-    found = forces._repulsion(points, 0, grid, forces._kernel_spectra(grid.spacing))
+
+def test_tsne_separates_blobs_in_which_most_points_are_hubs(vectors, rng, monkeypatch):
+    monkeypatch.setattr(affinities, "HUB_DEGREE", 20)
+    labels = rng.integers(0, 4, 300)
+    points = rng.normal(size=(300, 12)) + 7 * np.eye(12)[labels]
+    layout = positions(manifold.tsne(vectors(points), "id", "features"))
+    assert brute_force.neighbor_agreement(layout, labels) > 0.98
+
+
+@pytest.mark.parametrize("width", [0, 250])
+def test_grid_repulsion_is_close_to_the_sum_over_all_pairs(rng, width):
+    centers = np.linspace(-width / 2, width / 2, 5).repeat(400) * (1 + 0.5j)
+    points = centers + rng.normal(0, 3, 2000) + 1j * rng.normal(0, 3, 2000)
+    masses, grid = rng.integers(1, 4, 2000), forces.Grid.around(points, spacing=0.5)
+    found = forces._repulsion(points, masses, (0, 0), grid, forces._kernel_spectra(grid))
     offsets = points[:, None] - points
     similarity = 1 / (1 + np.abs(offsets) ** 2)
-    expected = (offsets * similarity**2).sum(axis=1) / (similarity.sum() - len(points))
+    expected = offsets * similarity**2 @ masses / (masses @ similarity @ masses - masses @ masses)
     assert np.linalg.norm(found - expected) < 0.05 * np.linalg.norm(expected)
 
 
