@@ -26,10 +26,16 @@ SWEEP_SCHEMA = (
 
 
 def k_sweep(
-    df: DataFrame, id_column: str, features: str, ks: Iterable[int], seed: int = 0
+    df: DataFrame,
+    id_column: str,
+    features: str,
+    ks: Iterable[int],
+    seed: int = 0,
+    sample_per_cluster: int | None = None,
 ) -> DataFrame:
-    """Centres, both inertias and the exact mean silhouette of k-means, for each ``k``.
+    """Centres, both inertias and the mean silhouette of k-means, for each ``k``.
 
+    The silhouette is exact, unless rows are measured against only ``sample_per_cluster`` others.
     A ``k`` is skipped unless there are more distinct vectors than that. ``df`` is read repeatedly.
     """
     spark = df.sparkSession
@@ -45,7 +51,7 @@ def k_sweep(
     distances = wide_to_long(assigned, list(nearest), "clustering", "nearest")
     tightness = distances.groupBy(k).agg(F.count("*").alias("rows"), *inertias("nearest"))
     labelled = assigned.withColumns({name: F.col(name)["cluster"] for name in nearest})
-    separation = silhouettes(labelled, id_column, features, list(nearest))
+    separation = silhouettes(labelled, id_column, features, list(nearest), sample_per_cluster, seed)
     separation = separation.groupBy(k).agg(F.avg("silhouette").alias("silhouette"))
     listed = [(count, centers[count].tolist()) for count in ks]
     return (
