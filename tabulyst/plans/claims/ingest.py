@@ -10,13 +10,16 @@ from tabulyst.sources.csv_files import read_csv_inferring_types
 from tabulyst.sources.sinks import publish
 
 
-def ingest_claim_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def ingest_claim_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Load CSV files, inferring the column types and cleaning the header names.
 
     Publishes the typed table as ``claims``, and returns one row per column of it. A header whose
-    cleaned names collide is refused.
+    cleaned names collide is refused. ``multiline`` is as in ``read_csv``.
     """
-    claims = publish({"claims": read_csv_inferring_types(spark, path)}, output_dir)["claims"]
+    typed = read_csv_inferring_types(spark, path, multiline=multiline)
+    claims = publish({"claims": typed}, output_dir)["claims"]
     inferred = F.when(F.col("data_type") == "bigint", "integer").otherwise(F.col("data_type"))
     info = column_info(claims)
     return info.select("position", "column_name", inferred.alias("inferred_type"), "present")

@@ -40,12 +40,15 @@ def stored_numbers(cells: DataFrame) -> DataFrame:
     return checkpoint(to_numbers(spread(cells)))
 
 
-def ingest_diamond_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def ingest_diamond_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Load CSV files into a numeric table of diamonds, without dropping a row.
 
     Publishes ``diamonds``, which is returned, and the ``nulls`` per column before and after.
+    ``multiline`` is as in ``read_csv``.
     """
-    cells = read_csv(spark, path, CSV_SCHEMA)
+    cells = checkpoint(read_csv(spark, path, CSV_SCHEMA, multiline=multiline))
     diamonds = stored_numbers(cells)
     before = null_counts(cells).select("column_name", F.col("missing").alias("before"))
     after = null_counts(diamonds).select("column_name", F.col("missing").alias("after"))

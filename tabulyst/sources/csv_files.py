@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabulyst.functions.columns import col
 from tabulyst.functions.text import parse_decimal, parse_integer
 from tabulyst.operators.table import cast_columns, cleaned_names
+from tabulyst.support.storage import checkpoint
 
 # RFC 4180 quoting. Every file's header is checked against the schema, never skipped blindly.
 DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
@@ -19,30 +20,40 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     *,
-    multiline: bool = True,
+    multiline: bool | None = None,
     nrows: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Read CSV files. Without a schema every column is text; an empty field is null.
 
-    With ``multiline``, quoted cells may hold line breaks, but each file is read by one task.
-    Turn it off for large files without such cells. Other ``options``, like ``sep``, go to Spark.
+    With ``multiline``, quoted cells may hold line breaks, but each file is read by one task. By
+    default, a scan finds out whether that is needed. Other ``options``, like ``sep``, go to Spark.
     """
+    if multiline is None:
+        multiline = has_open_quotes(spark, path, options.get("quote", '"'))
     reader = spark.read.options(**{**DIALECT, "multiLine": multiline, **options})
     table = (reader if schema is None else reader.schema(schema)).csv(path)
     return table if nrows is None else table.limit(nrows)
 
 
-def read_csv_inferring_types(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def has_open_quotes(spark: SparkSession, path: str, quote: str = '"') -> bool:
+    """Whether a line has an odd number of quotes, as one that ends inside a quoted cell does."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
+    return bool(quote) and spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
+def read_csv_inferring_types(
+    spark: SparkSession, path: str, *, multiline: bool | None = None, **options: str
+) -> DataFrame:
     """Read CSV files under cleaned column names and with the types of :func:`infer_types`.
 
     The header is read as data, because Spark would silently rename a repeated name.
     """
-    first_line = read_csv(spark, path, **options, header="false").first()
+    first_line = read_csv(spark, path, multiline=True, **options, header="false").first()
     header = [name or "" for name in first_line]
     names = cleaned_names(name or f"_c{position}" for position, name in enumerate(header))
     schema = StructType([StructField(name, StringType()) for name in header])
-    cells = read_csv(spark, path, schema, **options).toDF(*names)
+    cells = checkpoint(read_csv(spark, path, schema, multiline=multiline, **options).toDF(*names))
     return cast_columns(cells, infer_types(cells))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tabulyst.functions.columns import col, quote
 from tabulyst.sources.tables import Parsed
+from tabulyst.support.settings import session_setting
 from tabulyst.support.storage import checkpoint
 
 WHITE_SPACE = " \t\r\n"
@@ -47,9 +49,13 @@ def read_json(
     keys: Mapping[str, str] | None = None,
 ) -> Parsed:
     """Read JSON-lines files with a declared schema; see :func:`parse_json_lines`."""
+    return parse_json_lines(read_text_lines(spark, path), schema, required, keys)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the files, with its ``file_name``."""
     text = spark.read.text(path, lineSep="\n")
-    lines = text.select("_metadata.file_name", F.col("value").alias("line"))
-    return parse_json_lines(lines, schema, required, keys)
+    return text.select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def parse_json_lines(
@@ -57,8 +63,8 @@ def parse_json_lines(
 ) -> Parsed:
     """Parse the column ``line``. ``keys`` names the JSON key of columns that have another name.
 
-    A line that is not one JSON object with distinct keys and a valid ``required`` column is
-    quarantined, with the other columns of ``lines`` and a ``reason``.
+    A line that is not one JSON object with a valid ``required`` column is quarantined, with the
+    other columns of ``lines`` and a ``reason``. Of a repeated key, the last value counts.
     """
     fields = {(keys or {}).get(each.name, each.name): each for each in StructType.fromDDL(schema)}
     variants = ", ".join(f"{quote(key)}: variant" for key in fields)
@@ -72,12 +78,13 @@ def parse_json_lines(
     )
     rejection = F.struct(*map(col, lines.columns), reason.alias("reason"))
     # Parsing is the costly step, so it runs once for both results.
-    parsed = checkpoint(
-        _with_object(lines, f"struct<{variants}>").select(
-            *(value.alias(name) for name, value in columns.items()),
-            F.when(columns[required].isNull(), rejection).alias("_rejection"),
+    with last_key_wins(lines.sparkSession):
+        parsed = checkpoint(
+            with_object(lines, f"struct<{variants}>").select(
+                *(value.alias(name) for name, value in columns.items()),
+                F.when(columns[required].isNull(), rejection).alias("_rejection"),
+            )
         )
-    )
     return Parsed(
         rows=parsed.where(F.isnull("_rejection")).drop("_rejection"),
         quarantine=parsed.where(F.isnotnull("_rejection")).select("_rejection.*"),
@@ -90,10 +97,12 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     ``kinds`` counts the JSON kinds of its non-null values. A mix of whole and other numbers is
     inferred as 'double', and any other mix, or only nulls, as 'string'.
     """
-    objects = _with_object(lines, "map<string, variant>")
-    entries = objects.select(F.explode_outer("_object").alias("field", "value"))
-    per_type = entries.groupBy("field", F.schema_of_variant("value").alias("type")).count()
-    kind = F.coalesce(*(F.when(F.col("type").startswith(name), KINDS[name]) for name in KINDS))
+    with last_key_wins(lines.sparkSession):
+        objects = with_object(lines, "map<string, variant>")
+        entries = objects.select(F.explode_outer("_object").alias("field", "value"))
+        typed = entries.groupBy("field", F.schema_of_variant("value").alias("type"))
+        per_type = checkpoint(typed.count())
+    kind = json_kind("type")
     kinds = F.size(F.collect_set(kind))
     inferred = (
         F.when(kinds == 1, F.max(kind))
@@ -109,7 +118,17 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
+def json_kind(variant_type: str) -> Column:
+    """The kind of JSON value that the name of a variant type stands for; null for JSON's null."""
+    return F.coalesce(*(F.when(F.col(variant_type).startswith(name), KINDS[name]) for name in KINDS))
+
+
+def last_key_wins(spark: SparkSession) -> AbstractContextManager:
+    """JSON that is parsed during the block may repeat keys, which Spark otherwise refuses."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_object(lines: DataFrame, object_type: str) -> DataFrame:
     """Add ``_object``, which is null unless the line is exactly one JSON object.
 
     The parser stops after the first value. Inside brackets, anything that follows is an error.

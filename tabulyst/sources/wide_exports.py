@@ -42,13 +42,8 @@ def parse_wide_exports(lines: DataFrame) -> Parsed:
     The line with a file's lowest ``line_id`` is its header. A later line is quarantined unless
     it has as many fields and starts with a real time. A field that is no number gives null.
     """
-    first = F.min(F.struct("line_id", "line"))
-    headers = lines.groupBy("file_name").agg(
-        first["line_id"].alias("header_id"),
-        F.transform(F.split(first["line"], SEPARATOR), _unpadded).alias("header"),
-    )
     body = (
-        join_lookup(lines, headers, ["file_name"])
+        join_lookup(lines, _headers(lines), ["file_name"])
         .where(F.col("line_id") > F.col("header_id"))
         .withColumn("fields", F.split("line", SEPARATOR))
         .withColumn("ts", parse_local_time(_unpadded(F.substring_index("line", SEPARATOR, 1))))
@@ -74,5 +69,19 @@ def parse_wide_exports(lines: DataFrame) -> Parsed:
     return Parsed(rows, rejected.where(F.isnotnull("reason")))
 
 
+def header_series(lines: DataFrame) -> DataFrame:
+    """Every ``series`` that a header names, whether or not any good line follows."""
+    names = _headers(lines).select(F.posexplode("header").alias("field", "series"))
+    return names.where(F.col("field") > 0).select("series").distinct()
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    first = F.min(F.struct("line_id", "line"))
+    return lines.groupBy("file_name").agg(
+        first["line_id"].alias("header_id"),
+        F.transform(F.split(first["line"], SEPARATOR), _unpadded).alias("header"),
+    )
+
+
 def _unpadded(field: Column) -> Column:
     return F.btrim(field, F.lit(PADDING))

@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulyst.sources import csv_files, json_lines, sheets, wide_exports
+from tabulyst.sources import csv_files, json_inference, json_lines, sheets, wide_exports
+from tabulyst.support.settings import session_setting
 from tests.comparison import rows
 
 
@@ -55,6 +57,7 @@ def test_json_values_of_the_wrong_type_cost_only_their_column(spark, files):
         '{"id": 1, "name": "caf\\u00e9 ", "lat": 3, "extra": {"name": "inner"}}',
         ' { "lat":-1e2 ,\r"name":7,\t"id":2 } \r',
         '{"id": 3, "name": ["x"], "lat": "4.5", "NAME": "other case"}',
+        '{"id": 12, "id": 4, "extra": {"a": 1, "a": 2}}',
     ]
     bad = {
         "blank": ["", "  "],
@@ -68,21 +71,21 @@ def test_json_values_of_the_wrong_type_cost_only_their_column(spark, files):
             '{"id": 8},{"id": 9}',
             '{"id": 10}]',
             '{"id": 11, "lat": NaN}',
-            '{"id": 12, "id": 13}',
         ],
         "no valid id": ["{}", '{"id": "12"}', '{"id": 13.0}', f'{{"id": {1 << 63}}}'],
     }
     lines = good + [line for group in bad.values() for line in group]
     schema = "id bigint, name string, latitude double"
     feed = json_lines.read_json(spark, files("\n".join(lines)), schema, "id", {"latitude": "lat"})
-    assert rows(feed.rows) == [(1, "café ", 3), (2, None, -100), (3, None, None)]
+    assert rows(feed.rows) == [(1, "café ", 3), (2, None, -100), (3, None, None), (4, None, None)]
     expected = sorted((reason, line) for reason, group in bad.items() for line in group)
     assert rows(feed.quarantine.select("reason", "line")) == expected
-    assert rows(feed.counts()) == [(len(lines), 3, len(expected))]
+    assert rows(feed.counts()) == [(len(lines), 4, len(expected))]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_schema_discovery_reports_mixed_and_rare_fields(frame):
-    objects = ['{"a": 1, "b": 1, "c": null, "d": {}}', '{"a": 1.0, "b": true, "e": []}']
+    objects = ['{"a": 1, "b": 1, "c": null, "d": {}}', '{"a": 1.0, "b": true, "e": 1, "e": []}']
     lines = [*objects, "junk", "[1]"]
     assert rows(json_lines.discover_schema(frame(zip(lines), "line string"))) == [
         ("a", "double", 2, 2, 2),
@@ -93,6 +96,42 @@ def test_schema_discovery_reports_mixed_and_rare_fields(frame):
     ]
 
 
+def test_an_inferred_schema_covers_nested_mixed_and_case_twin_fields(spark, files):
+    lines = [
+        '{"n": 9, "n": 1, "N": "up", "radio": {"dbm": 2, "on": true}, "codes": [1, null, 2.5]}',
+        '{"n": 3, "radio": {"dbm": -4, "off": {}}, "codes": [], "mix": [1, "a"], "none": null}',
+        '{"radio": null, "mix": 5, "empty": []}',
+        '{"n": 100} trailing',
+        "[1]",
+    ]
+    feed, schema = json_inference.read_json_inferring_schema(spark, files("\n".join(lines)))
+    assert rows(feed.counts()) == [(5, 3, 2)]
+    assert rows(feed.rows.select("n", "N_", "radio.dbm")) == [(None,) * 3, (1, "up", 2), (3, None, -4)]
+    described = json_inference.describe_fields(feed.rows, schema, "n")
+    shown = ["path", "data_type", "present", "mean", "max_text", F.round("correlation", 9)]
+    assert rows(described.select(*shown)) == [
+        ("N", "string", 1, None, "up", None),
+        ("codes", "array", 2, None, None, None),
+        ("codes[]", "double", 2, 1.75, None, None),
+        ("empty", "array", 1, None, None, None),
+        ("empty[]", "string", 0, None, None, None),
+        ("mix", "string", 2, None, '[1,"a"]', None),
+        ("n", "long", 2, 2, None, 1),
+        ("none", "string", 0, None, None, None),
+        ("radio", "struct", 2, None, None, None),
+        ("radio.dbm", "long", 2, -1, None, -1),
+        ("radio.off", "struct", 1, None, None, None),
+        ("radio.on", "boolean", 1, None, None, None),
+    ]
+
+
+def test_a_csv_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, files):
+    path = files("id,note\n" + '1,"a, b"\n' * 2000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        table = csv_files.read_csv(spark, path)
+        assert table.rdd.getNumPartitions() > 2 and table.count() == 2000
+
+
 def test_each_sheet_is_read_by_its_own_header(frame):
     content = [
         (10, "one", ["banner"]),
