@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulyst.operators.mllib import fit_estimator, score_binary
+from tabulyst.operators.table import append_rows
 from tabulyst.plans.credit.accounts import ACCOUNT_SCHEMA, FEATURES, TABLE, read_accounts, usable
 from tabulyst.plans.credit.learners import ENSEMBLE_TREES, SEED, SMALL_FOREST_DEPTH
 from tabulyst.sources.sinks import latest_run, new_run
 from tabulyst.sources.tables import table_path
 from tabulyst.streaming import append_stream, replay
 from tabulyst.support.small import small_frame
-from tabulyst.support.storage import scratch_folder
+from tabulyst.support.storage import output_folder
 
 SCORE_SCHEMA = "account_id bigint, scored boolean, score double, predicted int"
 
@@ -37,14 +39,16 @@ def credit_stream_scoring(
 ) -> DataFrame:
     """Train and save a model, then stream all stored accounts, labelled or not, through it.
 
-    Run again on the same ``output_dir``, it resumes with the model that it saved there.
+    Run again on the same ``output_dir``, it resumes with the model that it saved there. As long as
+    there is no account to learn from, all are returned as not ``scored`` and nothing is stored.
     """
     accounts = read_accounts(spark, data_dir)
-    if accounts.isEmpty():
-        return small_frame(spark, [], SCORE_SCHEMA)
-    folder = output_dir or scratch_folder(spark, "scoring")
+    folder = output_dir or output_folder(spark, "scoring")
     models = f"{folder}/model"
     if latest_run(spark, models) is None:
+        if usable(accounts).isEmpty():
+            unscored = accounts.select("account_id", F.lit(False).alias("scored"))
+            return append_rows(small_frame(spark, [], SCORE_SCHEMA), unscored)
         with new_run(spark, models) as model_path:
             save_default_model(accounts, model_path)
     arrivals = replay(spark, table_path(data_dir, TABLE), ACCOUNT_SCHEMA, folder)

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabulyst.operators.joins import drop_rows
+from tabulyst.operators.joins import keep_rows
+from tabulyst.operators.series import yearly_coverage
 from tabulyst.operators.splits import random_split
+from tabulyst.plans.demand.readings import CLIENTS
+from tabulyst.plans.demand.segments import client_profiles
 from tabulyst.sources.sinks import KeyedTable, publish, read_if_present
 from tabulyst.sources.tables import read_table
-from tabulyst.sources.wide_exports import parse_wide_exports
+from tabulyst.sources.wide_exports import header_series, parse_wide_exports, read_lines
 from tabulyst.support.parallel import concurrently
-from tabulyst.support.storage import scratch_folder
+from tabulyst.support.storage import output_folder, scratch_folder, stored_table
 
 AS_DEMAND = {"series": "client", "value": "kw"}
+LEDGER_SCHEMA = "file_name string, last_line_id bigint, checksum bigint"
 
 
 @dataclass(frozen=True)
@@ -36,10 +42,10 @@ class DemandStore:
         return KeyedTable(f"{self.folder}/quarantine", schema, ["file_name", "line_id"], ["reason"])
 
     def load(self, lines: DataFrame, batches: int = 3) -> None:
-        """Load the files that are not in the store yet, in batches; a stop loses one at most."""
+        """Load the files that are new or have changed, in batches; a stop loses one at most."""
         spark, names = lines.sparkSession, [f"batch{number}" for number in range(batches)]
-        loaded = read_if_present(spark, self._ledger, "file_name string")
-        pending = drop_rows(lines, loaded, "file_name")
+        loaded = read_if_present(spark, self._ledger, LEDGER_SCHEMA)
+        pending = keep_rows(lines, _versions(lines).subtract(loaded), "file_name")
         # The lines are sorted into folders once, so that a batch reads only its own.
         staged = scratch_folder(spark, "batches")
         dealt = random_split(pending, "file_name", dict.fromkeys(names, 1), seed=0)
@@ -48,6 +54,7 @@ class DemandStore:
             batch = read_if_present(spark, f"{staged}/split={name}", lines.schema)
             if batch.inputFiles():
                 self.load_batch(batch)
+        concurrently(spark, [partial(table.compact, spark) for table in (self.readings, self.quarantine)])
 
     def load_batch(self, lines: DataFrame) -> None:
         """Merge whole files. They are recorded last, and merging them again changes nothing."""
@@ -57,7 +64,7 @@ class DemandStore:
             lines.sparkSession,
             [lambda: self.readings.upsert(numbers), lambda: self.quarantine.upsert(rejected)],
         )
-        lines.select("file_name").distinct().write.parquet(self._ledger, mode="append")
+        _versions(lines).write.parquet(self._ledger, mode="append")
 
     @property
     def _ledger(self) -> str:
@@ -81,8 +88,43 @@ def load_export_upsert(
 ) -> DataFrame:
     """Merge overlapping exports into one table, so that revised values replace earlier ones.
 
-    Run again on the same ``output_dir``, it resumes a stopped load or adds the new files.
+    Run again on the same ``output_dir``, it resumes a stopped load or adds new files and lines.
     """
-    store = DemandStore(output_dir or scratch_folder(spark, "demand"))
+    store = DemandStore(output_dir or output_folder(spark, "demand"))
     store.load(read_table(spark, data_dir, "load_export_lines"))
     return store.readings.read(spark).drop("field")
+
+
+def report_export_profiles(
+    spark: SparkSession, path: str, output_dir: str | None = None
+) -> DataFrame:
+    """From a folder of export files to each client's normalised average day of 2013 and 2014.
+
+    Every client that a header names has a row; an idle one has no ``profile``. Publishes these
+    ``profiles``, the ``readings`` of all years, their ``coverage`` by year, and the ``quarantine``.
+    """
+    lines = read_lines(spark, path)
+    rows, rejected = parse_wide_exports(lines)
+    readings = stored_table(rows.withColumnsRenamed(AS_DEMAND).drop("line_id", "field"))
+    clients = header_series(lines).toDF("client")
+    total = F.aggregate("readings", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    profiles = clients.join(client_profiles(readings), "client", "left").select(
+        "client",
+        total.alias("readings"),
+        "idle",
+        F.col("level").alias("mean_kw"),
+        F.when(~F.col("idle") & (F.col("level") != 0), F.col("profile")).alias("profile"),
+    )
+    tables = {
+        "profiles": profiles.fillna({"readings": 0, "idle": False}),
+        "readings": readings,
+        "coverage": yearly_coverage(readings, CLIENTS).toDF("year", "days", "clients", "idle_clients"),
+        "quarantine": rejected,
+    }
+    return publish(tables, output_dir)["profiles"]
+
+
+def _versions(lines: DataFrame) -> DataFrame:
+    """What each file looks like now, in the form of the ledger."""
+    checksum = F.bit_xor(F.xxhash64("line_id", "line")).alias("checksum")
+    return lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id"), checksum)

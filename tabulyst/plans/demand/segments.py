@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulyst.functions.arrays import squared_distance
+from tabulyst.functions.dates import time_of_day
 from tabulyst.operators.cluster_choice import cluster_projection, k_sweep
 from tabulyst.operators.clustering import cluster_summary, nearest_center
 from tabulyst.operators.kmeans import fit_kmeans
-from tabulyst.operators.series import average_profiles
+from tabulyst.operators.series import average_profiles, normalize_by_mean
+from tabulyst.operators.table import complete_rows
 from tabulyst.plans.demand.readings import (
     CLIENTS,
     FIRST_YEAR,
     LAST_YEAR,
+    METERS,
     READING_SCHEMA,
     SEED,
     TABLE,
@@ -22,7 +25,7 @@ from tabulyst.plans.demand.readings import (
 from tabulyst.sources.sinks import publish
 from tabulyst.sources.tables import table_path
 from tabulyst.streaming import maintain_aggregate, replay
-from tabulyst.support.storage import checkpoint, scratch_folder
+from tabulyst.support.storage import checkpoint, output_folder
 
 SEGMENTS = 6
 SEGMENT_COUNTS = range(2, 21)
@@ -87,6 +90,14 @@ def load_average_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_meter_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's average day on its own clock, raw and scaled to mean 1, hourly meters too."""
+    readings = complete_rows(read_readings(spark, data_dir), ["kw"])
+    by_time = readings.groupBy(METERS.key, time_of_day("ts").alias("time_of_day"))
+    means = by_time.agg(F.avg("kw").alias("mean_kw"))
+    return normalize_by_mean(means, [METERS.key], "mean_kw", "normalized")
+
+
 def load_client_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -116,7 +127,7 @@ def load_stream_profiles(
 
     Run again on the same ``output_dir``, it resumes where it stopped.
     """
-    folder = output_dir or scratch_folder(spark, "profiles")
+    folder = output_dir or output_folder(spark, "profiles")
     readings = replay(spark, table_path(data_dir, TABLE), READING_SCHEMA, folder)
     return maintain_yearly_profiles(readings, folder)
 

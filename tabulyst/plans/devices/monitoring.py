@@ -22,7 +22,7 @@ from tabulyst.plans.devices.readings import (
 )
 from tabulyst.sources.tables import table_path
 from tabulyst.streaming import distinct_rows, maintain_aggregate, replay, upsert_stream
-from tabulyst.support.storage import scratch_folder
+from tabulyst.support.storage import output_folder
 
 HOUR_MS = 3_600_000
 
@@ -94,5 +94,5 @@ def _backfill(
     data_dir: str,
     output_dir: str | None,
 ) -> DataFrame:
-    folder = output_dir or scratch_folder(spark, "monitoring")
+    folder = output_dir or output_folder(spark, "monitoring")
     return maintain(replay(spark, table_path(data_dir, TABLE), READING_SCHEMA, folder), folder)

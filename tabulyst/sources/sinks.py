@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -18,12 +18,13 @@ from pyspark.sql.types import StructType
 from tabulyst.operators.ordering import tail
 from tabulyst.support.parallel import concurrently
 from tabulyst.support.small import small_frame
-from tabulyst.support.storage import scratch_folder
+from tabulyst.support.storage import output_folder
 
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "finished-runs"
 RUN_LOG_SCHEMA = "run string"
+MAX_CHANGES_PER_KEY = 0.25
 
 
 @contextmanager
@@ -47,7 +48,7 @@ def publish(tables: Mapping[str, DataFrame], output_dir: str | None = None) -> d
     Without ``output_dir``, the tables go to a new folder under ``spark.checkpoint.dir``.
     """
     spark = next(iter(tables.values())).sparkSession
-    with new_run(spark, output_dir or scratch_folder(spark, "output")) as run:
+    with new_run(spark, output_dir or output_folder(spark, "output")) as run:
         writes = [partial(table.write.parquet, f"{run}/{name}") for name, table in tables.items()]
         concurrently(spark, writes)
     logger.info("Wrote %s to %s", ", ".join(tables), run)
@@ -81,6 +82,8 @@ class KeyedTable:
 
     An upsert only appends, so it costs as much as the batch, however large the table is, and
     writing a batch twice or out of order changes nothing. :meth:`read` picks the current rows.
+    :meth:`compact` starts a new generation from them, which counts once it is in the run log. There
+    must be one writer at a time; removing older generations is left to the table's owner.
     """
 
     path: str
@@ -90,17 +93,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and update the keys for which a row is newer."""
-        rows.write.parquet(self.path, mode="append")
+        rows.write.parquet(f"{self._generation(rows.sparkSession)}/changes", mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self.current(read_if_present(spark, self.path, self.schema))
+        base, changes = self._stored(spark)
+        return self.current(base.union(changes)) if changes.inputFiles() else base
 
     def current(self, rows: DataFrame) -> DataFrame:
         """The winning row of every key among ``rows``; null is the lowest version."""
         return tail(rows, 1, self.version, by=self.keys).drop("place")
 
-    def compact(self, spark: SparkSession, new_path: str) -> KeyedTable:
-        """Copy only the current rows to a new table, which can then take this one's place."""
-        self.read(spark).write.parquet(new_path)
-        return replace(self, path=new_path)
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the table to one row per key, unless the changes are too few to be worth it."""
+        base, changes = self._stored(spark)
+        if changes.count() > MAX_CHANGES_PER_KEY * base.count():
+            with new_run(spark, self.path) as generation:
+                self.current(base.union(changes)).write.parquet(f"{generation}/base")
+
+    def _generation(self, spark: SparkSession) -> str:
+        return latest_run(spark, self.path) or f"{self.path}/first"
+
+    def _stored(self, spark: SparkSession) -> list[DataFrame]:
+        folder = self._generation(spark)
+        return [read_if_present(spark, f"{folder}/{part}", self.schema) for part in ("base", "changes")]

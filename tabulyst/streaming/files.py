@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabulyst.sources.sinks import latest_run, new_run
-from tabulyst.support.parallel import cores
+from tabulyst.sources.sinks import read_if_present
 
 MAX_FILES_PER_BATCH = 1000
+LISTING_SCHEMA = "path string, length bigint"
 
 
 def file_stream(
@@ -27,15 +28,25 @@ def file_stream(
 def replay(
     spark: SparkSession, path: str, schema: StructType | str, folder: str, batches: int = 3
 ) -> DataFrame:
-    """The unchanged rows of a stored table as a stream of several batches, for a backfill.
+    """A stored table's own files as a stream of about so many ``batches``, for a backfill.
 
-    A table of many files is streamed where it lies. One with fewer files than ``batches`` is
-    first cut into more, once, under the stream's own ``folder``.
+    A later run with the same ``folder`` gets the files that were added meanwhile. Spark would pass
+    over a file that was rewritten, so a known file of another size is an error.
     """
-    table, pieces = spark.read.schema(schema).parquet(path), f"{folder}/backfill"
-    if len(table.inputFiles()) < batches and latest_run(spark, pieces) is None:
-        with new_run(spark, pieces) as run:
-            table.repartition(max(batches, cores(spark)), *table.columns).write.parquet(run)
-    path = latest_run(spark, pieces) or path
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return file_stream(spark, path, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    _refuse_rewritten_files(spark, path, f"{folder}/known-files")
+    parent, name = posixpath.split(path)
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
+        # A stream reads a folder or a pattern, but not a single file.
+        path = posixpath.join(parent, f"{{{name}}}")
+    per_batch = min(max(math.ceil(len(files) / batches), 1), MAX_FILES_PER_BATCH)
+    return file_stream(spark, path, schema, per_batch)
+
+
+def _refuse_rewritten_files(spark: SparkSession, path: str, ledger: str) -> None:
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    known = read_if_present(spark, ledger, LISTING_SCHEMA)
+    new = listing.join(known, ["path", "length"], "left_anti")
+    if rewritten := new.join(known, "path", "left_semi").first():
+        raise ValueError(f"{rewritten.path} has changed since it was streamed; add new files instead")
+    new.write.parquet(ledger, mode="append")

@@ -2,23 +2,30 @@
 
 Each keeps its table and Spark's progress under one ``folder``. Calling it again with the same
 folder resumes where it stopped, even in the middle of a batch, without losing or doubling rows.
+Stream state lies in RocksDB, so it can outgrow the executors' memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabulyst.sources.sinks import KeyedTable, read_if_present
 from tabulyst.support.batches import with_fields
+from tabulyst.support.settings import session_setting
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Append every row of the stream exactly once."""
-    _drain(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
+    _drain(stream.sparkSession, writer, folder)
     return read_if_present(stream.sparkSession, f"{folder}/table", stream.schema)
 
 
@@ -28,7 +35,8 @@ def upsert_stream(
     """Keep the row with the highest ``version`` columns for each key. It needs no stream state."""
     table = KeyedTable(f"{folder}/table", stream.schema, keys, version)
     writer = stream.writeStream.foreachBatch(lambda batch, _: table.upsert(table.current(batch)))
-    _drain(writer, folder)
+    _drain(stream.sparkSession, writer, folder)
+    table.compact(stream.sparkSession)
     return table.read(stream.sparkSession)
 
 
@@ -40,13 +48,19 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -
     def store(changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    _drain(aggregate.writeStream.outputMode("update").foreachBatch(store), folder)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    _drain(aggregate.sparkSession, writer, folder)
+    table.compact(aggregate.sparkSession)
     return table.read(aggregate.sparkSession).drop("batch_id")
 
 
-def _drain(writer: DataStreamWriter, folder: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    query = writer.start()
+    with (
+        session_setting(spark, STATE_STORE_SETTING, ROCKSDB),
+        session_setting(spark, CHANGELOG_SETTING, "true"),
+    ):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

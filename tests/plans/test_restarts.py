@@ -1,12 +1,15 @@
 """Jobs that keep a stored table must resume after a stop without losing or doubling rows."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabulyst.operators.mllib import score_binary
-from tabulyst.plans import sql_statements
+from tabulyst.plans import all_jobs, sql_statements
 from tabulyst.plans.credit import accounts, scoring
 from tabulyst.plans.demand import exports, segments
 from tabulyst.plans.devices import monitoring
@@ -87,9 +90,47 @@ def test_a_stopped_load_resumes(spark, crash_after_writing, monkeypatch, sample_
     assert rows(store.quarantine.read(spark)) == rows(parse_wide_exports(lines).quarantine)
 
 
-def test_a_finished_backfill_can_be_run_again(spark, odd_dir, output_dir):
-    first = rows(monitoring.device_stream_country_counts(spark, odd_dir, output_dir))
-    assert rows(monitoring.device_stream_country_counts(spark, odd_dir, output_dir)) == first
+@pytest.mark.parametrize(
+    ("name", "first_files"),
+    [("device_stream_country_counts", 2), ("device_stream_latest_state", 1), ("load_stream_profiles", 5)],
+)
+def test_a_backfill_follows_a_table_that_grows(spark, tiny_dir, tmp_path, output_dir, name, first_files):
+    table = f"{MAINTAINED[name][0]}.parquet"
+    everything = pq.read_table(f"{tiny_dir}/{table}")
+    (tmp_path / table).mkdir()
+    for files in (range(first_files), range(first_files, 6)):
+        for number in files:
+            sixth = everything.take(np.arange(number, len(everything), 6))
+            pq.write_table(sixth, tmp_path / table / f"{number}.parquet")
+        result = all_jobs()[name](spark, str(tmp_path), output_dir)
+    assert_same_table(result.toArrow(), run_sql(sql_statements()[name], tiny_dir))
+    assert spark.read.parquet(*result.inputFiles()).count() <= 1.25 * result.count()
+    assert "RocksDBStateStoreProvider" in Path(output_dir, "progress/offsets/0").read_text()
+
+
+def test_a_rewritten_file_is_not_passed_over(spark, tmp_path):
+    path, folder = str(tmp_path / "ids.parquet"), str(tmp_path / "copy")
+    pq.write_table(pa.table({"id": [1]}), path)
+    for _ in range(2):
+        assert rows(append_stream(replay(spark, path, "id bigint", folder), folder)) == [(1,)]
+    pq.write_table(pa.table({"id": [1, 2]}), path)
+    with pytest.raises(ValueError, match="has changed"):
+        replay(spark, path, "id bigint", folder)
+
+
+def test_an_export_file_that_has_grown_is_merged(spark, frame, output_dir):
+    lines = ['"";"A"', "2013-01-01 00:15:00;1", "2013-01-01 00:15:00;2", "2013-01-01 00:30:00;3"]
+    store, schema = exports.DemandStore(output_dir), "line_id bigint, line string, file_name string"
+    for count in (2, 4):
+        store.load(frame([(*line, "export") for line in enumerate(lines[:count])], schema), batches=1)
+    assert rows(store.readings.read(spark).select("kw")) == [(2,), (3,)]
+
+
+def test_without_labels_no_account_is_scored(spark, tiny_dir, tmp_path):
+    unlabelled = accounts.read_accounts(spark, tiny_dir).replace([0, 1], None, accounts.DEFAULT)
+    unlabelled.write.parquet(str(tmp_path / "credit_accounts.parquet"))
+    result = scoring.credit_stream_scoring(spark, str(tmp_path))
+    assert rows(result.drop("account_id")) == [(False, None, None)] * unlabelled.count()
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
@@ -98,4 +139,3 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     stream = replay(spark, str(tmp_path / "ids"), "id bigint", str(folder))
     assert rows(append_stream(stream, str(folder))) == rows(spark.range(60))
     assert len(list(folder.glob("progress/commits/[0-9]"))) == 3
-    assert not (folder / "backfill").exists()

@@ -29,5 +29,7 @@ def test_upserts_ignore_order_and_repeats_and_survive_compaction(spark, frame, t
 
     expected = [(None, 1, "unnamed"), ("a", 2, "new")]
     assert rows(table.read(spark)) == expected
-    compacted = table.compact(spark, str(tmp_path / "compact"))
-    assert rows(spark.read.parquet(compacted.path)) == expected
+    table.compact(spark)
+    assert rows(spark.read.parquet(*table.read(spark).inputFiles())) == expected
+    table.upsert(frame([("a", 3, "newest"), (None, 0, "stale")], schema))
+    assert rows(table.read(spark)) == [(None, 1, "unnamed"), ("a", 3, "newest")]
