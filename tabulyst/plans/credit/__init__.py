@@ -1,8 +1,10 @@
 """Credit card accounts: preparation, default models and their evaluation."""
 
 from tabulyst.plans.credit.accounts import credit_sheet_ingest
+from tabulyst.plans.credit.auc_search import credit_auc_search
 from tabulyst.plans.credit.models import (
     credit_adaboost_scores,
+    credit_best_first_forest,
     credit_extra_trees_scores,
     credit_feature_importance,
     credit_gradient_boosting_scores,
@@ -36,6 +38,8 @@ from tabulyst.plans.credit.studies import credit_default_risk, credit_ensemble_l
 
 __all__ = [
     "credit_adaboost_scores",
+    "credit_auc_search",
+    "credit_best_first_forest",
     "credit_correlation_matrix",
     "credit_default_correlations",
     "credit_default_risk",

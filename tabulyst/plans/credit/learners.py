@@ -24,6 +24,8 @@ ENSEMBLES = {
     "gradient_boosting": trees.gradient_boosting(ENSEMBLE_TREES, max_depth=3, learning_rate=0.1),
 }
 
+BEST_FIRST_FOREST = trees.random_forest(ENSEMBLE_TREES, max_leaves=16, seed=SEED)
+
 FOREST_SIZES = grid(trees.random_forest(seed=SEED), trees=(4, 5, 10, 20, 50))
 NEIGHBOR_COUNTS = (3, 5, 10, 20)
 TREE_GRID = grid(trees.decision_tree(), criterion=CRITERIA, max_depth=range(1, 16))

@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulyst.operators import trees
+from tabulyst.operators.metrics import binary_metrics
 from tabulyst.operators.splits import train_test_split
 from tabulyst.operators.table import append_rows
 from tabulyst.plans.credit.accounts import read_usable
-from tabulyst.plans.credit.learners import ENSEMBLES, PLAIN_TREES, SEED, TASK, TEST_SHARE
+from tabulyst.plans.credit.learners import (
+    BEST_FIRST_FOREST,
+    ENSEMBLES,
+    PLAIN_TREES,
+    SEED,
+    TASK,
+    TEST_SHARE,
+)
+from tabulyst.sources.sinks import publish
 from tabulyst.support.parallel import concurrently
+from tabulyst.support.storage import checkpoint
 
 
 def credit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +45,30 @@ def credit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_rows(*listings)
 
 
+def credit_best_first_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The nodes of a forest whose trees always split their most useful leaf, up to 16 leaves.
+
+    Publishes these ``nodes``, every account's ``scores``, and how well those ``fit`` the labels.
+    """
+    accounts = read_usable(spark, data_dir)
+    model = trees.fit(accounts, TASK, BEST_FIRST_FOREST)
+    nodes = trees.forest_nodes(model, accounts).select(
+        "tree",
+        "node",
+        "split_order",
+        "feature",
+        "threshold",
+        F.col("rows").alias("draws"),
+        F.col("class_rows")[1].alias("default_draws"),
+        F.col("reaching").alias("accounts"),
+    )
+    scores = checkpoint(model.transform(accounts).select("account_id", "label", "score", "prediction"))
+    tables = {"nodes": nodes, "scores": scores, "fit": binary_metrics(scores, "label", "prediction")}
+    return publish(tables, output_dir)["nodes"]
+
+
 def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their importance in a depth-5 entropy tree."""
     model = trees.fit(read_usable(spark, data_dir), TASK, PLAIN_TREES["entropy"])

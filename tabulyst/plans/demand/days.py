@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulyst.functions.arrays import squared_distance
 from tabulyst.functions.dates import date_parts
 from tabulyst.operators.cluster_choice import cluster_projection, k_sweep
 from tabulyst.operators.clustering import cluster_summary, nearest_center
+from tabulyst.operators.group_kmeans import fit_kmeans_per_group
 from tabulyst.operators.grouping import breakdowns, group_mean_sd
+from tabulyst.operators.joins import drop_rows, join_lookup
 from tabulyst.operators.kmeans import fit_kmeans
-from tabulyst.operators.series import daily_curves
-from tabulyst.plans.demand.readings import FIRST_YEAR, LAST_YEAR, METERS, SEED, read_readings
+from tabulyst.operators.series import averages_zero, chunk_series, daily_curves
+from tabulyst.operators.table import complete_rows
+from tabulyst.plans.demand.readings import (
+    CLIENTS,
+    FIRST_YEAR,
+    LAST_YEAR,
+    METERS,
+    SEED,
+    read_readings,
+)
 from tabulyst.sources.sinks import publish
 from tabulyst.support.storage import checkpoint
 
 LARGEST_CLIENT = "MT_022"
 DAY_TYPES = 3
+SATURDAY = 5
 DAY_TYPE_COUNTS = range(2, 21)
 COUNTED_BY = (
     ("cluster", "year"),
@@ -56,6 +70,61 @@ def day_type_study(
     }
 
 
+def typical_day_study(readings: DataFrame, day_types: int = DAY_TYPES) -> dict[str, DataFrame]:
+    """Cluster every client's complete days by a model of its own. Idle clients are left out."""
+    both_years = CLIENTS.in_years(FIRST_YEAR, LAST_YEAR)
+    first_year = F.when(CLIENTS.in_years(FIRST_YEAR, FIRST_YEAR), F.col("kw"))
+    activity = CLIENTS.on_grid(readings).groupBy("client").agg(averages_zero(first_year))
+    clients = checkpoint(activity.toDF("client", "idle"))
+    by_meter = readings.where(both_years).withColumn("meter", F.struct("client", "meter_id"))
+    days = daily_curves(by_meter, replace(METERS, key="meter")).where(F.col("filled") == METERS.slots)
+    curves = checkpoint(drop_rows(days.select("meter.*", "day", "curve"), clients.where("idle"), "client"))
+
+    models = checkpoint(fit_kmeans_per_group(curves, "client", "curve", day_types, seed=SEED))
+    ranked = F.transform(
+        "centers",
+        lambda center, cluster: F.struct(
+            squared_distance("curve", center).alias("squared_distance"), cluster.alias("cluster")
+        ),
+    )
+    placed = join_lookup(curves, models, ["client"]).withColumn("nearest", F.array_min(ranked))
+    members = checkpoint(placed.select("client", "meter_id", "day", "nearest.*"))
+    totals = members.groupBy("client", "cluster").agg(
+        F.count("*").alias("curves"),
+        F.count_if(F.weekday("day") >= SATURDAY).alias("weekend_curves"),
+        F.sum("squared_distance").alias("inertia"),
+    )
+    clusters = totals.join(models, "client").select(
+        "client",
+        "cluster",
+        F.col("centers")[F.col("cluster")].alias("center"),
+        "curves",
+        "weekend_curves",
+        F.sum("curves").over(Window.partitionBy("client")).alias("client_curves"),
+        "inertia",
+    )
+    dropped_as = F.when(F.col("idle"), "idle").otherwise("no complete day").alias("dropped_as")
+    dropped = clients.join(models, "client", "left_anti").select("client", dropped_as)
+    return {"clusters": clusters, "days": members, "dropped_clients": dropped}
+
+
+def load_typical_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Three typical daily curves for every client, with how many days and weekend days each has.
+
+    Publishes all tables of :func:`typical_day_study`.
+    """
+    return publish(typical_day_study(read_readings(spark, data_dir)), output_dir)["clusters"]
+
+
+def load_meter_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's readings in gapless arrays of 96, by position, as input for sequence models."""
+    readings = complete_rows(read_readings(spark, data_dir), ["kw"])
+    per_time = readings.groupBy(METERS.key, "ts").agg(F.avg("kw").alias("kw"))
+    return chunk_series(per_time, METERS, METERS.slots)
+
+
 def load_daily_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's series cut into daily curves of 96 values, with their mean and spread."""
     return meter_days(read_readings(spark, data_dir))
@@ -85,6 +154,18 @@ def load_day_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.withColumnRenamed("rows", "curves")
 
 
+def load_day_count_sweep_approx(
+    spark: SparkSession, data_dir: str, sample_per_cluster: int = 500
+) -> DataFrame:
+    """The sweep of day types at linear cost, with an ``estimated_silhouette``.
+
+    Every day is measured against about ``sample_per_cluster`` days of each type.
+    """
+    curves = complete_days(read_readings(spark, data_dir), LARGEST_CLIENT)
+    sweep = k_sweep(curves, "curve_id", "curve", DAY_TYPE_COUNTS, SEED, sample_per_cluster)
+    return sweep.withColumnsRenamed({"rows": "curves", "silhouette": "estimated_silhouette"})
+
+
 def load_day_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest client's days in two dimensions, by PCA and t-SNE, under three and four types."""
     curves = complete_days(read_readings(spark, data_dir), LARGEST_CLIENT)

@@ -1,6 +1,7 @@
 """A fleet of sensors: its JSON feed, exploration and live monitoring."""
 
 from tabulyst.plans.devices.exploration import (
+    device_alarm_history,
     device_charged_readings_by_co2,
     device_co2_ranking,
     device_column_summary,
@@ -17,6 +18,7 @@ from tabulyst.plans.devices.exploration import (
 from tabulyst.plans.devices.feed import (
     device_json_schema_discovery,
     ingest_device_json,
+    report_device_feed,
     report_device_fleet,
 )
 from tabulyst.plans.devices.monitoring import (
@@ -26,6 +28,7 @@ from tabulyst.plans.devices.monitoring import (
 )
 
 __all__ = [
+    "device_alarm_history",
     "device_charged_readings_by_co2",
     "device_co2_ranking",
     "device_column_summary",
@@ -43,5 +46,6 @@ __all__ = [
     "device_top_countries",
     "device_warm_country_means",
     "ingest_device_json",
+    "report_device_feed",
     "report_device_fleet",
 ]

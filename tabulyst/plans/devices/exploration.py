@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tabulyst.operators.bins import pair_density
 from tabulyst.operators.correlation import correlate_with
-from tabulyst.operators.grouping import distinct_counts_approximately, top_groups
+from tabulyst.operators.grouping import distinct_counts_approximately, distinct_values, top_groups
+from tabulyst.operators.joins import keep_rows
 from tabulyst.operators.ordering import rank_with_repeats, sort_rows
 from tabulyst.operators.profile import describe_all
 from tabulyst.operators.splits import sample_fraction
-from tabulyst.operators.table import filter_like, filter_rows, numeric_columns
+from tabulyst.operators.table import filter_like, filter_rows, map_rows, select_columns
 from tabulyst.plans.devices.readings import (
     HIGH_CO2,
     HOT,
@@ -41,13 +42,22 @@ def device_hot_humid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_warm_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature and humidity of the warm readings of each country."""
     warm = read_readings(spark, data_dir).where(F.col("temperature") > WARM)
-    return warm.groupBy("cca3").agg(
+    climate = map_rows(warm, cca3="cca3", degrees="temperature", percent="humidity")
+    return climate.groupBy("cca3").agg(
         F.count("*").alias("readings"),
-        F.avg("temperature").alias("mean_temperature"),
-        F.avg("humidity").alias("mean_humidity"),
+        F.avg("degrees").alias("mean_temperature"),
+        F.avg("percent").alias("mean_humidity"),
     )
 
 
+def device_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of each device that was ever in alarm, to look behind the alarm counts."""
+    readings = read_readings(spark, data_dir)
+    alarmed = distinct_values(readings.where(in_alarm()), "device_id")
+    shown = ["device_id", "device_name", "cca3", "ts_ms", "temperature", "c02_level", "lcd"]
+    return keep_rows(select_columns(readings, shown), alarmed, "device_id")
+
+
 def device_co2_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every high-CO2 reading with its position, from the highest level down."""
     high = read_readings(spark, data_dir).where(F.col("c02_level") > HIGH_CO2)
@@ -104,8 +114,8 @@ def device_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the CO2 level and the battery level with every numeric column."""
-    readings = read_readings(spark, data_dir)
-    return correlate_with(readings, ["c02_level", "battery_level"], numeric_columns(readings))
+    numbers = select_columns(read_readings(spark, data_dir), numeric_only=True)
+    return correlate_with(numbers, ["c02_level", "battery_level"], numbers.columns)
 
 
 def device_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:

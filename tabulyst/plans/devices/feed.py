@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulyst.operators.grouping import distinct_counts
-from tabulyst.operators.table import sql
+from tabulyst.operators.profile import shape
+from tabulyst.operators.table import materialize, sql
 from tabulyst.plans.devices.readings import (
     JSON_KEYS,
     READING_SCHEMA,
@@ -15,6 +16,7 @@ from tabulyst.plans.devices.readings import (
     is_mac_device,
     is_sensor_pad,
 )
+from tabulyst.sources.json_inference import describe_fields, read_json_inferring_schema
 from tabulyst.sources.json_lines import discover_schema, read_json
 from tabulyst.sources.sinks import publish
 from tabulyst.sources.tables import Parsed, read_table
@@ -55,6 +57,23 @@ def report_device_fleet(spark: SparkSession, path: str, output_dir: str | None =
     return publish(tables, output_dir)["fleet"]
 
 
+def report_device_feed(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """From JSON-lines files of unknown schema to a description of every field, nested ones too.
+
+    Numbers are correlated with the battery level. Publishes these ``fields``, the ``line_counts``
+    and the ``shape`` of the typed table, which stays cached as the temporary view ``device_feed``.
+    """
+    feed, schema = read_json_inferring_schema(spark, path)
+    messages = sql(spark, "TABLE device_feed", device_feed=materialize(feed.rows))
+    fields = describe_fields(messages, schema, "battery_level")
+    tables = {
+        "fields": fields.withColumnRenamed("correlation", "battery_correlation"),
+        "line_counts": feed.counts(),
+        "shape": shape(messages),
+    }
+    return publish(tables, output_dir)["fields"]
+
+
 def device_json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the raw feed, showing which are rare or change their type."""
     return discover_schema(spread(read_table(spark, data_dir, "device_lines").select("line")))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tabulyst.plans import credit
-from tabulyst.plans.credit import accounts, learners
+from tabulyst.plans.credit import accounts, auc_search, learners
 from tests import brute_force
 from tests.comparison import ordered
 
@@ -130,3 +130,65 @@ def test_learning_curves_have_five_sizes_of_three_models(spark, odd_dir):
     assert curves.train_rows.tolist() == [side * n // 40 for n in (4, 13, 22, 31, 40)] * 3
     overfitted = curves[curves.model == "extra_trees"]
     assert (overfitted.validation_accuracy < overfitted.train_accuracy).all()
+
+
+@pytest.mark.usefixtures("small_ensembles")
+@pytest.mark.parametrize("job", [credit.credit_adaboost_scores, credit.credit_gradient_boosting_scores])
+def test_boosted_scores_rank_held_out_accounts(spark, sample_dir, job):
+    result = ordered(job(spark, sample_dir), "account_id")
+    test = result[result.split == "test"]
+    assert result.label.tolist() == usable(sample_dir).label.tolist()
+    assert len(test) == -(-len(result) // 5) and brute_force.auc(test.label, test.score) > 0.6
+    assert (result.predicted == (result.score > 0.5)).all()
+
+
+def test_streamed_scores_rank_the_accounts(spark, sample_dir):
+    scored = ordered(credit.credit_stream_scoring(spark, sample_dir), "account_id")
+    known = scored.merge(usable(sample_dir), validate="1:1")
+    assert brute_force.auc(known.label, known.score) > 0.7
+
+
+def test_the_best_first_forest_lists_what_it_scores_by(spark, sample_dir, output_dir, report):
+    nodes = ordered(credit.credit_best_first_forest(spark, sample_dir, output_dir), "tree", "node")
+    table = usable(sample_dir)
+    assert nodes.groupby("tree").size().tolist() == [31] * 50 and nodes.node.max() > 31
+    assert nodes.split_order.value_counts().to_dict() == dict.fromkeys(range(1, 16), 50)
+    scores, reaches = np.zeros(len(table)), {1: np.ones(len(table), bool)}
+    for node in nodes.itertuples():
+        here = reaches[node.node]
+        assert node.accounts == here.sum()
+        if node.feature is None:
+            scores[here] += node.default_draws / node.draws / 50
+        else:
+            left = table[node.feature].values <= node.threshold
+            reaches.update({2 * node.node: here & left, 2 * node.node + 1: here & ~left})
+    np.testing.assert_allclose(report("scores").sort_values("account_id").score, scores)
+    assert brute_force.auc(table.label, scores) > 0.73
+
+
+def test_the_auc_search_prepares_each_fold_and_delivers_models(spark, tiny_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(auc_search, "FOLDS", 2)
+    result = ordered(credit.credit_auc_search(spark, tiny_dir, output_dir), "model", "size")
+    assert result["size"].tolist() == [4, 5, 10, 20, 50, 3, 5, 10, 20]
+    assert result.index[result.is_best].tolist() == result.groupby("model").mean_auc.idxmax().tolist()
+
+    table = usable(tiny_dir)
+    by_label = table.groupby("label").label
+    folds = 2 * by_label.cumcount() // by_label.transform("size")
+
+    def neighbor_shares(train, k):
+        flags = pd.get_dummies(table[list(accounts.CATEGORIES)].astype("category"))
+        numbers = table[list(accounts.AMOUNTS)]
+        scaled = (numbers - numbers[train].min()) / (numbers[train].max() - numbers[train].min())
+        vectors = flags.loc[:, flags[train].any()].join(scaled).to_numpy(float)
+        nearest = brute_force.neighbor_order(vectors, vectors[train])[:, :k]
+        return table.label[train].values[nearest].mean(axis=1)
+
+    for fold, auc in enumerate(result.fold_aucs[7]):
+        shares = neighbor_shares(folds != fold, 10)[folds == fold]
+        assert auc == pytest.approx(brute_force.auc(table.label[folds == fold], shares))
+    scored = auc_search.score_with_tuned_models(accounts.read_accounts(spark, tiny_dir), output_dir)
+    scored = table.merge(ordered(scored, "account_id"))
+    best_k = result["size"][result.is_best].iloc[1]
+    np.testing.assert_allclose(scored.knn_score, neighbor_shares(folds >= 0, best_k))
+    assert brute_force.auc(scored.label, scored.forest_score) > 0.95

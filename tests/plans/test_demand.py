@@ -62,6 +62,8 @@ def test_three_day_types_explain_the_largest_client(spark, sample_dir, output_di
 
     three = demand.load_day_count_sweep(spark, sample_dir).where("k = 3").first()
     assert (three.curves, three.inertia) == pytest.approx((len(days), inertia))
+    sampled = demand.load_day_count_sweep_approx(spark, sample_dir, 20).where("k = 3").first()
+    assert 0 < abs(sampled.estimated_silhouette - three.silhouette) < 0.05
 
 
 def test_estimated_quartiles_are_within_their_rank_error(spark, odd_dir):
@@ -73,3 +75,27 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, odd_dir):
         for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert (values < estimate).sum() <= (share + 0.001) * row.n + 1
             assert (values <= estimate).sum() >= (share - 0.001) * row.n - 1
+
+
+def test_every_client_gets_typical_days_of_its_own(spark, sample_dir, output_dir, report):
+    clusters = ordered(demand.load_typical_days(spark, sample_dir, output_dir), "client", "cluster")
+    known = run_sql(sql_statements()["load_daily_curves"], sample_dir).to_pandas()
+    days = report("days").merge(known, on=["meter_id", "day"], validate="1:1")
+    for client, own in days.groupby("client"):
+        curves, listed = np.stack(own.curve), clusters[clusters.client == client]
+        distances = brute_force.squared_distances(curves, np.stack(listed.center))
+        assert len(listed) == min(3, len(np.unique(curves, axis=0)))
+        assert np.array_equal(distances.argmin(axis=1), own.cluster)
+        assert listed.curves.tolist() == np.bincount(own.cluster).tolist()
+        assert set(listed.client_curves) == {len(own)}
+        inertia = distances_to_cluster_means(curves, own.cluster).sum()
+        assert listed.inertia.sum() == pytest.approx(inertia, rel=1e-6, abs=1e-3)
+    assert clusters.weekend_curves.sum() == sum(day.weekday() >= 5 for day in days.day)
+    dropped = report("dropped_clients")
+    assert "idle" in set(dropped.dropped_as) and not set(dropped.client) & set(clusters.client)
+
+
+def test_the_day_projection_keeps_day_types_together(spark, sample_dir):
+    days = ordered(demand.load_day_projection(spark, sample_dir), "day")
+    layout = days[["tsne_x", "tsne_y"]].values
+    assert brute_force.neighbor_agreement(layout, days.cluster_3.values) > 0.85
