@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import col
 from tabulyst.llm.frames import bounded_sample
-from tabulyst.llm.html.dom import LABEL_ATTRIBUTE, Nodes
+from tabulyst.llm.html.dom import LABEL_ATTRIBUTE, LABELLED, Nodes
+from tabulyst.llm.html.features import in_furniture, own_chars
 from tabulyst.llm.texts import or_empty
 from tabulyst.support.parallel import cores
 from tabulyst.support.storage import checkpoint
 
 ARTICLE_TAG = re.compile(r"<article(?=[\s>])", re.IGNORECASE)
+MIN_ARTICLE_SHARE = 0.6
 
 # For each region of a page, the tags and the class names that sites give it.
 REGIONS = {
@@ -54,7 +56,7 @@ def labelled_pages(
 ) -> DataFrame:
     """Training ``html``: about so many ``layouts`` of the words of ``max_pages`` random pages.
 
-    The sampled pages that have an ``article`` element come along, with the first one marked.
+    The sampled pages whose only ``article`` element holds most of their prose come along, marked.
     """
     rows = pages.select(col(id_column).alias("id"), or_empty(html).alias("html"))
     sample = checkpoint(bounded_sample(rows, "id", max_pages, seed))
@@ -65,13 +67,20 @@ def labelled_pages(
             words = escape(" ".join(Nodes.parse([row["html"]]).texts)).split() or ["text"]
             rng = random.Random(f"{seed}:{row['id']}")
             made = [_Layout(words, rng).page() for _ in range(each)]
-            marked, found = ARTICLE_TAG.subn(f"<article {LABEL_ATTRIBUTE}", row["html"], count=1)
-            yield pa.record_batch({"html": pa.array(made + [marked] * found, pa.string())})
+            yield pa.record_batch({"html": pa.array(made + _self_labelled(row["html"]), pa.string())})
 
     readable = sample.withColumn("html", F.make_valid_utf8("html"))
     return readable.repartition(cores(pages.sparkSession)).mapInArrow(lay_out, "html string")
 
 
+def _self_labelled(page: str) -> list[str]:
+    marked, articles = ARTICLE_TAG.subn(f"<article {LABEL_ATTRIBUTE}", page)
+    nodes = Nodes.parse([marked])
+    prose = (own_chars(nodes) - nodes.link_chars) * ~in_furniture(nodes)
+    inside = nodes.below(prose)[nodes.has(LABELLED)].sum()
+    return [marked] if articles == 1 and inside > MIN_ARTICLE_SHARE * prose.sum() else []
+
+
 class _Layout:
     """One random page. Its regions are told by their tags, by their names, by both, or not."""
 
@@ -101,27 +110,34 @@ class _Layout:
         if tag == "br":
             body = self.main("div", "<br><br>".join(self.prose() for _ in range(self.size(1, 9))))
         else:
-            sections = (self.section(tag) for _ in range(self.rng.choice((1, 1, 1, 1, 2, 4))))
+            sections = (self.section(tag) for _ in range(self.rng.choice((1, 1, 1, 2, 3, 4))))
             wrapped = self.chance(0.4)
             body = "".join(self.perhaps_in(wrapped, "body", section) for section in sections)
         title = self.main(self.rng.choice(("h1",) * 6 + ("h2",)), self.words(1, 14))
-        head = self.some(0.85, lambda: self.perhaps_in(0.2, "title", title))
+        head = self.some(0.85, lambda: self.perhaps_in(0.3, "title", title))
         tail = self.some(0.1, self.menu) + self.some(0.1, self.comments)
         return self.perhaps_in(0.93, "article", head + body + tail)
 
     def section(self, tag: str) -> str:
-        extras = (
+        """Mostly paragraphs, among which any other kind of block can stand, even alone."""
+        others = (
             lambda: self.main(self.rng.choice(("h2", "h3")), self.words(1, 9)),
             lambda: self.main("blockquote", self.rng.choice(("<p>", "")) + self.prose()),
-            lambda: self.main("ul", self.several(2, 7, lambda: f"<li>{self.prose(25)}")),
-            lambda: self.main("table", self.several(2, 5, self.table_row)),
+            lambda: self.main("ul", self.several(1, 7, lambda: f"<li>{self.prose(item_words)}")),
+            lambda: self.main("table", self.several(1, 5, self.table_row)),
+        )
+        adverts = (
             lambda: self.region("advert", self.link(12)),
             lambda: f'<div class="ad"><p>{self.prose(40)}</p></div>',
         )
-        return "".join(
-            self.main(tag, self.prose()) + self.some(0.15, self.rng.choice(extras))
-            for _ in range(self.size(1, 14))
-        )
+        item_words, variety = self.rng.choice((20, 120)), self.rng.choice((0, 0.15, 0.5))
+        boxed = self.chance(0.06)
+
+        def block() -> str:
+            content = self.some(variety, self.rng.choice(others)) or self.main(tag, self.prose())
+            return self.perhaps_in(boxed, "body", content) + self.some(0.05, self.rng.choice(adverts))
+
+        return self.several(1, 14, block)
 
     def table_row(self) -> str:
         return "<tr>" + self.several(2, 4, lambda: f"<td>{self.words(1, 5)}")
