@@ -120,11 +120,12 @@ def _with_borders(rows: DataFrame, summary: Column) -> DataFrame:
 
     The summaries of a conversation's parts are again rows to be gathered, until one part is left.
     """
-    spans = rows.groupBy("key").agg((F.min(_part()) < F.max(_part())).alias("several"))
-    long = checkpoint(spans.where("several").select("key"))
+    listed = checkpoint(rows.select("key", _part().alias("part")).distinct())
+    long = checkpoint(listed.groupBy("key").count().where("count > 1"))
     if not long.count():
         return _gather(rows).withColumns({"before": F.lit(START), "last": F.lit(ANY_STATE)})
-    long_parts = _gather(rows.join(long.hint("merge"), "key", "left_semi"))
+    wanted = listed.join(long.hint("merge"), "key", "left_semi")
+    long_parts = _gather(rows).join(wanted.hint("merge"), ["key", "part"])
     summaries = checkpoint(long_parts.select("key", "part", summary).toDF(*rows.columns))
     product = _by_row(lambda items: chain(_matrices(items)).ravel(), "array<double>")
     trace = _by_row(_trace, "array<struct<part: bigint, before: int, last: int>>")
