@@ -189,8 +189,8 @@ def _grow(
     frontier = np.arange(len(roots))
     while len(frontier):
         first_child = nodes.size
-        survey = _TaskSurvey(bins, sample, at, nodes.size, classes, bin_bits)
-        nodes = split_nodes(nodes, frontier, bins.shape[1], learner, survey, rng)
+        scanner = _TaskScanner(bins, sample, at, nodes.size, classes, bin_bits)
+        nodes = split_nodes(nodes, frontier, bins.shape[1], learner, scanner, rng)
         frontier = splittable(nodes, np.arange(first_child, nodes.size), learner)
         at = descend(nodes, bins, sample.rows, at, 1)
         is_open = np.zeros(nodes.size, bool)
@@ -200,7 +200,7 @@ def _grow(
     return roots, tuple(nodes)
 
 
-class _TaskSurvey(NamedTuple):
+class _TaskScanner(NamedTuple):
     """Looks at rows that one task holds, which have reached the nodes ``at``."""
 
     bins: np.ndarray

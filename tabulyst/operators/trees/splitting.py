@@ -28,7 +28,7 @@ class Sample(NamedTuple):
         return Sample(*(None if array is None else array.take(index) for array in self))
 
 
-class Survey(Protocol):
+class Scanner(Protocol):
     """A way to look at the rows of the nodes ``ids``, with a row of features to try for each."""
 
     bin_bits: int
@@ -122,7 +122,7 @@ def split_nodes(
     ids: np.ndarray,
     width: int,
     learner: Learner,
-    survey: Survey,
+    scanner: Scanner,
     rng: np.random.Generator,
 ) -> Nodes:
     """Split each of the nodes ``ids`` that has a valid split, and append the children.
@@ -137,9 +137,9 @@ def split_nodes(
         unsplit = nodes.left[ids] == ids
         if features.size and unsplit.any():
             pending, features = ids[unsplit], features[unsplit]
-            drawn = [_draw_thresholds(survey, pending, features, rng)] if random_thresholds else []
-            histogram = survey.histogram(pending, features, *drawn)
-            cuts = _Cuts(*histogram, features.shape[1], survey.bin_bits, learner, *drawn)
+            drawn = [_draw_thresholds(scanner, pending, features, rng)] if random_thresholds else []
+            histogram = scanner.histogram(pending, features, *drawn)
+            cuts = _Cuts(*histogram, features.shape[1], scanner.bin_bits, learner, *drawn)
             nodes.stats[pending[cuts.filled_nodes]] = cuts.node_totals.T
             nodes = _with_children(nodes, pending, features, cuts, cuts.best(first_valid))
     return nodes
@@ -219,10 +219,10 @@ def _tried_values(
 
 
 def _draw_thresholds(
-    survey: Survey, ids: np.ndarray, features: np.ndarray, rng: np.random.Generator
+    scanner: Scanner, ids: np.ndarray, features: np.ndarray, rng: np.random.Generator
 ) -> np.ndarray:
     """For each tried feature, a uniform draw from its lowest value in the node to its highest."""
-    found = survey.extremes(ids, features).reshape(2, *features.shape)
+    found = scanner.extremes(ids, features).reshape(2, *features.shape)
     negated_low, high = np.where(np.isfinite(found), found, 0)
     share = rng.random(features.shape)
     drawn = np.maximum(share * high - (1 - share) * negated_low, -negated_low)

@@ -49,11 +49,11 @@ def grow_tops(
     """
     classes = 0 if learner.criterion == "variance" else data.task.classes
     nodes = new_roots(trees, classes or 2, np.float64 if data.edges is None else np.uint8)
-    survey = _SparkSurvey(data, sampler, learner.criterion, classes)
+    scanner = _SparkScanner(data, sampler, learner.criterion, classes)
 
     def split(nodes: Nodes, ids: np.ndarray) -> Nodes:
-        survey.nodes = nodes
-        nodes = split_nodes(nodes, _by_tree(nodes, ids), data.width, learner, survey, rng)
+        scanner.nodes = nodes
+        nodes = split_nodes(nodes, _by_tree(nodes, ids), data.width, learner, scanner, rng)
         if nodes.nbytes > MAX_TOP_BYTES:
             raise TooLargeError("the tops of the trees outgrow a broadcast; lower max_depth")
         return nodes
@@ -92,7 +92,7 @@ def _grow_best_first(
     return nodes
 
 
-class _SparkSurvey:
+class _SparkScanner:
     """Looks at the rows of open ``nodes`` in passes, each for ``MAX_HISTOGRAM_BYTES`` of cells."""
 
     nodes: Nodes
