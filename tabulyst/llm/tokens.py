@@ -10,20 +10,34 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulyst.functions.columns import ColumnOrName, col
-from tabulyst.llm.texts import concatenate, from_buffer, map_slices, or_empty, to_buffer
+from tabulyst.llm.texts import (
+    SliceFunction,
+    concatenate,
+    from_buffer,
+    map_slices,
+    or_empty,
+    to_buffer,
+)
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 << 20
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 130
+NEVER_EMITTED = {"<|unused|>": 1 << 31}
+
+# Cuts a text into pre-tokens, each of which is merged on its own.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -47,23 +61,19 @@ def encode_by_words(text: ColumnOrName, load: Callable[[], WordEncoder]) -> Colu
 
 
 def tokenize(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
-    """The packed ids of each text, by a byte-level model of the ``tokenizers`` library.
+    """The packed ids of each text, by a model of the ``tokenizers`` library; null counts as empty.
 
-    No special tokens are added, and their strings in a text are ordinary text.
+    No special tokens are added, and their strings in a text are ordinary text. A plain byte-level
+    BPE model is run by tiktoken, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    splits_at_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not splits_at_words or splitter.get("add_prefix_space") or settings.get("normalizer"):
-        raise ValueError("expected a byte-level tokenizer without normaliser or prefix space")
+    ranks = _merge_ranks(json.loads(definition))
 
-    def load() -> WordEncoder:
-        tokenizer = Tokenizer.from_str(definition)
-        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        return lambda word: [token.id for piece, _ in split(word) for token in merge(piece)]
+    def start() -> SliceFunction:
+        encoder = _TextEncoder(definition, ranks)
+        return lambda texts: pa.array(map(encoder.encode, texts.to_pylist()), pa.binary())
 
-    return encode_by_words(text, load)
+    return map_slices(F.make_valid_utf8(or_empty(text)), start, "binary")
 
 
 def unpack_ids(ids: ColumnOrName) -> Column:
@@ -77,6 +87,43 @@ def unpack_ids(ids: ColumnOrName) -> Column:
     return map_slices(col(ids), lambda: unpack, "array<int>")
 
 
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the model is byte-level BPE that merges in order of id."""
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    extras = [settings.get(name) for name in ("normalizer", "truncation", "padding")]
+    extras += [splitter.get("add_prefix_space"), model.get("dropout"), model.get("end_of_word_suffix")]
+    extras += [not token["special"] for token in settings["added_tokens"]]
+    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not any(extras)
+    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model.get("merges", [])]
+    if not plain or not merged or None in merged or merged != sorted(set(merged)):
+        return None
+    # Printable bytes stand for themselves, and the others take the code points from 256 in turn.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    to_bytes, special = dict(enumerate(hidden, 256)), {t["id"] for t in settings["added_tokens"]}
+    tokens = ((token, rank) for token, rank in model["vocab"].items() if rank not in special)
+    return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in tokens}
+
+
+class _TextEncoder:
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        self.definition, self.general = definition, None
+        # Without any special token to look for, tiktoken would stop to look at every character.
+        self.by_ranks = ranks and tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=NEVER_EMITTED
+        )
+
+    def encode(self, text: str) -> bytes:
+        if self.by_ranks:
+            # Its pattern matcher gives up on a run of about a million equal characters.
+            with suppress(ValueError):
+                return self.by_ranks.encode_to_numpy(text, disallowed_special=()).tobytes()
+        if self.general is None:
+            self.general = Tokenizer.from_str(self.definition)
+            self.general.encode_special_tokens = True
+            self.general.no_truncation()
+        return np.array(self.general.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+
 class _WordCache(dict):
     """The packed ids of the words seen lately. It starts afresh when it is full."""
 
