@@ -10,20 +10,32 @@ from __future__ import annotations
 import base64
 import struct
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from tabulyst.functions.columns import ColumnOrName, col
-from tabulyst.llm.texts import SliceFunction, concatenate, map_slices, to_buffer
-from tabulyst.llm.tokens import ID_TYPE, WordEncoder, encode_by_words
-
-# Cuts a text into pre-tokens, each of which is merged on its own.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tabulyst.llm.texts import (
+    SliceFunction,
+    concatenate,
+    from_buffer,
+    map_slices,
+    or_empty,
+    to_buffer,
+)
+from tabulyst.llm.tokens import ID_TYPE, SPLIT_PATTERN
+from tabulyst.llm.word_cache import WordCache
+
+ENCODING_SLICE_BYTES = 2 << 20
+# Pre-tokens share calls to the model. Each ends in a character that is no piece and never merges.
+PRE_TOKENS_PER_CALL = 64
+SEPARATOR = "|"
 
 # U+0100 to U+01FF are all letters, so none of them means anything to sentencepiece.
 BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
@@ -76,7 +88,7 @@ class BytePairCodec:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The packed ids of a text, without special tokens. Null and empty texts have none."""
-        return encode_by_words(text, self._word_encoder)
+        return map_slices(or_empty(text), self._encoder, "binary", ENCODING_SLICE_BYTES)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes behind packed ids. Null gives none, nor does an id beyond the vocabulary."""
@@ -88,19 +100,23 @@ class BytePairCodec:
         pieces = model.id_to_piece(list(range(model.unk_id())))
         return model, [piece.translate(CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces]
 
-    def _word_encoder(self) -> WordEncoder:
+    def _encoder(self) -> SliceFunction:
         model, tokens = self._load()
-        ranks = {token: rank for rank, token in enumerate(tokens)}
-        split = regex.compile(SPLIT_PATTERN).findall
-
-        def encode_word(word: str) -> list[int]:
-            ids = []
-            for part in map(str.encode, split(word)):
-                # A pre-token that is in the vocabulary stands, even if no merges lead to it.
-                ids += [ranks[part]] if part in ranks else model.encode(_piece(part))
-            return ids
-
-        return encode_word
+        vocabulary, split = pa.array(tokens, pa.binary()), regex.compile(SPLIT_PATTERN).findall
+        ranks = np.arange(len(tokens) + 1, dtype=ID_TYPE)
+        packed_ranks = from_buffer(ranks, ranks * ID_TYPE.itemsize)
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            parts, offsets = [], [0]
+            for word in words.to_numpy(zero_copy_only=False):
+                parts += split(word.decode(errors="replace"))
+                offsets.append(len(parts))
+            pre_tokens = pa.array(parts, pa.string()).cast(pa.binary())
+            # A pre-token that is in the vocabulary stands, even if no merges lead to it.
+            whole = packed_ranks.take(pc.index_in(pre_tokens, vocabulary))
+            return concatenate(pc.coalesce(whole, _merge(model, pre_tokens)), np.array(offsets))
+
+        return WordCache(encode_words).encode
 
     def _decoder(self) -> SliceFunction:
         _, tokens = self._load()
@@ -114,6 +130,19 @@ class BytePairCodec:
         return decode
 
 
+def _merge(model: SentencePieceProcessor, pre_tokens: pa.Array) -> pa.Array:
+    """The packed ids of each pre-token."""
+    content, offsets = to_buffer(pre_tokens)
+    characters = np.insert(content.astype("<u2") + BYTE_TO_CHARACTER[0], offsets[1:], ord(SEPARATOR))
+    text = characters.tobytes().decode("utf-16-le")
+    starts = (offsets + np.arange(len(offsets)))[:-1:PRE_TOKENS_PER_CALL].tolist()
+    calls = (model.encode(text[start:end]) for start, end in pairwise([*starts, len(text)]))
+    ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
+    ends = np.flatnonzero(ids == model.unk_id())
+    bounds = np.append(0, ends - np.arange(len(ends)))
+    return from_buffer(np.delete(ids, ends), bounds * ID_TYPE.itemsize)
+
+
 def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(BYTE_TO_CHARACTER)
 

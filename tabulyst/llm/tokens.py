@@ -1,15 +1,13 @@
-"""Token ids of whole texts, for byte-level vocabularies whose tokens never span two words.
+"""Token ids of whole texts.
 
-Most words of a corpus recur, so a task encodes each distinct word once and assembles the ids of
-its texts by lookup. Ids travel as little-endian unsigned 32-bit integers in one binary value: the
-layout that training loaders map into memory, and one that Spark moves without unpacking it.
+Ids travel as little-endian unsigned 32-bit integers in one binary value: the layout that training
+loaders map into memory, and one that Spark moves without unpacking it.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
@@ -21,29 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulyst.functions.columns import ColumnOrName, col
-from tabulyst.llm.texts import (
-    SliceFunction,
-    concatenate,
-    from_buffer,
-    map_slices,
-    or_empty,
-    to_buffer,
-)
+from tabulyst.llm.texts import SliceFunction, map_slices, or_empty, to_buffer
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 4 << 20
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 130
 NEVER_EMITTED = {"<|unused|>": 1 << 31}
 
 # Cuts a text into pre-tokens, each of which is merged on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The last byte but one of every white-space character beyond ASCII, in UTF-8.
-WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-
-WordEncoder = Callable[[str], list[int]]
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -53,13 +36,6 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
-def encode_by_words(text: ColumnOrName, load: Callable[[], WordEncoder]) -> Column:
-    """The packed ids of each text; null counts as empty. Each task calls ``load`` once."""
-    return map_slices(
-        or_empty(text), lambda: _WordCache(load()).encode, "binary", ENCODING_SLICE_BYTES
-    )
-
-
 def tokenize(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
     """The packed ids of each text, by a model of the ``tokenizers`` library; null counts as empty.
 
@@ -122,41 +98,3 @@ class _TextEncoder:
             self.general.encode_special_tokens = True
             self.general.no_truncation()
         return np.array(self.general.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-
-class _WordCache(dict):
-    """The packed ids of the words seen lately. It starts afresh when it is full."""
-
-    def __init__(self, encode_word: WordEncoder):
-        self.encode_word = encode_word
-        self.size = 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self.size > CACHE_BYTES:
-            self.clear()
-            self.size = 0
-        ids = np.array(self.encode_word(word.decode(errors="replace")), ID_TYPE).tobytes()
-        self[word] = ids
-        self.size += len(word) + len(ids) + CACHE_ENTRY_BYTES
-        return ids
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        content, offsets = to_buffer(texts)
-        cuts = _word_cuts(content, offsets)
-        words = from_buffer(content, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
-        return concatenate(ids.take(words.indices), np.searchsorted(cuts, offsets))
-
-
-def _word_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The text offsets, and places where a blank follows what is surely not white space.
-
-    No pre-token crosses such a place. Leaving a doubtful one uncut only makes a longer word.
-    """
-    blank = (content[2:] == ord(" ")) | (content[2:] == ord("\n"))
-    places = np.flatnonzero(blank & (content[1:-1] > ord(" "))) + 2
-    doubtful = (content[places - 1] > 127) & np.isin(content[places - 2], WIDE_SPACE_BYTES)
-    cut = np.zeros(len(content) + 1, bool)
-    cut[places[~doubtful]] = cut[offsets] = True
-    return np.flatnonzero(cut)

@@ -8,8 +8,8 @@ import pytest
 import tiktoken
 
 from tabulyst.llm import queries
-from tabulyst.llm.bpe import SPLIT_PATTERN, BytePairCodec
-from tabulyst.llm.tokens import unpack_ids, vocabulary_path
+from tabulyst.llm.bpe import BytePairCodec
+from tabulyst.llm.tokens import SPLIT_PATTERN, unpack_ids, vocabulary_path
 from tests.comparison import rows
 
 BYTES = [bytes([byte]) for byte in range(256)]

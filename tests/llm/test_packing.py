@@ -44,6 +44,7 @@ def test_patterns_beat_best_fit_where_triples_fill_the_sequences(rng):
 
 def test_odd_texts_tokenize_like_the_library(frame, encode, prose):
     texts = [None, "", "  a  b\n\n c\xa0 d　\ne ", "it's <|endoftext|> 😀", prose(20_000)]
+    texts.append("\n" * 1_100_000 + "end")
     ids = tokenize("text", vocabulary_path(queries.TOKENIZER_FILE))
     found = frame(enumerate(texts), "n int, text string").select("n", unpack_ids(ids))
     assert rows(found) == [(n, encode(text)) for n, text in enumerate(texts)]
