@@ -133,7 +133,9 @@ class BytePairCodec:
 def _merge(model: SentencePieceProcessor, pre_tokens: pa.Array) -> pa.Array:
     """The packed ids of each pre-token."""
     content, offsets = to_buffer(pre_tokens)
-    characters = np.insert(content.astype("<u2") + BYTE_TO_CHARACTER[0], offsets[1:], ord(SEPARATOR))
+    characters = np.insert(
+        content.astype("<u2") + BYTE_TO_CHARACTER[0], offsets[1:], ord(SEPARATOR)
+    )
     text = characters.tobytes().decode("utf-16-le")
     starts = (offsets + np.arange(len(offsets)))[:-1:PRE_TOKENS_PER_CALL].tolist()
     calls = (model.encode(text[start:end]) for start, end in pairwise([*starts, len(text)]))

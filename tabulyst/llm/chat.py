@@ -170,7 +170,8 @@ def _render(model: TurnModel, transcript: str, before: int, last: int) -> dict:
     pieces, spans, length = [], [], 0
     for number, (role, said) in list(enumerate(turns))[before == START :]:
         content = "\n".join(said).replace("<|im_", "<| im_")
-        head, content = (f"{TURN_START}{ROLES[role]}\n", content.lstrip()) if number else ("", content)
+        head = f"{TURN_START}{ROLES[role]}\n" if number else ""
+        content = content.lstrip() if number else content
         closes = number < len(turns) - 1 or last == ANY_STATE
         content = content.rstrip() + TURN_END if closes else content
         if ROLES[role] == "assistant":

@@ -177,8 +177,8 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     )
     blocks = positions[current] // BLOCK_ROWS
     left, right = _close_pairs(tile, blocks == low, blocks == high, threshold)
-    groups = to_numpy(tile["group"])
-    wanted = (positions[current][left] < positions[current][right]) & (groups[left] == groups[right])
+    groups, order = to_numpy(tile["group"]), positions[current]
+    wanted = (order[left] < order[right]) & (groups[left] == groups[right])
     left, right = left[wanted], right[wanted]
     for number, (position, last) in enumerate(zip(positions[: current + 1], lasts)):
         met = np.maximum(position[left], position[right]) <= np.minimum(last[left], last[right])

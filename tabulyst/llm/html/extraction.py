@@ -68,7 +68,9 @@ def fit_content_model(
     element do not count. Null pages are empty. A model without any example chooses nothing.
     """
     rows = map_slices(or_empty(html).cast("binary"), lambda: _examples, "array<binary>")
-    pages = checkpoint(labelled.select(F.xxhash64(or_empty(html)).alias("page"), rows.alias("rows")))
+    pages = checkpoint(
+        labelled.select(F.xxhash64(or_empty(html)).alias("page"), rows.alias("rows"))
+    )
     nodes = pages.select("page", F.posexplode("rows").alias("node", "example"))
     sample = bounded_sample(nodes, F.struct("page", "node"), max_nodes, seed).toArrow()
     content, _ = to_buffer(sample["example"].combine_chunks())

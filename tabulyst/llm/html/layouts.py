@@ -67,7 +67,9 @@ def labelled_pages(
             words = escape(" ".join(Nodes.parse([row["html"]]).texts)).split() or ["text"]
             rng = random.Random(f"{seed}:{row['id']}")
             made = [_Layout(words, rng).page() for _ in range(each)]
-            yield pa.record_batch({"html": pa.array(made + _self_labelled(row["html"]), pa.string())})
+            yield pa.record_batch(
+                {"html": pa.array(made + _self_labelled(row["html"]), pa.string())}
+            )
 
     readable = sample.withColumn("html", F.make_valid_utf8("html"))
     return readable.repartition(cores(pages.sparkSession)).mapInArrow(lay_out, "html string")
@@ -135,7 +137,8 @@ class _Layout:
 
         def block() -> str:
             content = self.some(variety, self.rng.choice(others)) or self.main(tag, self.prose())
-            return self.perhaps_in(boxed, "body", content) + self.some(0.05, self.rng.choice(adverts))
+            advert = self.some(0.05, self.rng.choice(adverts))
+            return self.perhaps_in(boxed, "body", content) + advert
 
         return self.several(1, 14, block)
 

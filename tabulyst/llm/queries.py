@@ -75,7 +75,9 @@ def byte_pair_round_trip(
 def frequent_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten documents share: counts per document, and a digest of the rest."""
     stripped = drop_frequent_lines(_texts(spark, data_dir))
-    return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return stripped.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind == kind)
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        )
 
     by_rules = F.filter("spans", lambda span: span.kind != CANDIDATES.kind)
     return found.select(

@@ -67,10 +67,14 @@ def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
     """The id of each token's bytes, if the model is byte-level BPE that merges in order of id."""
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     extras = [settings.get(name) for name in ("normalizer", "truncation", "padding")]
-    extras += [splitter.get("add_prefix_space"), model.get("dropout"), model.get("end_of_word_suffix")]
+    extras += [
+        splitter.get("add_prefix_space"), model.get("dropout"), model.get("end_of_word_suffix")
+    ]
     extras += [not token["special"] for token in settings["added_tokens"]]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not any(extras)
-    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model.get("merges", [])]
+    merged = [
+        model["vocab"].get("".join(pair).replace(" ", "")) for pair in model.get("merges", [])
+    ]
     if not plain or not merged or None in merged or merged != sorted(set(merged)):
         return None
     # Printable bytes stand for themselves, and the others take the code points from 256 in turn.

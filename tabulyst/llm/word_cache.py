@@ -41,7 +41,9 @@ class WordCache:
 
         uses = np.bincount(to_numpy(sequence), minlength=len(ids))
         uses[:known] += self.uses
-        short = np.flatnonzero(to_numpy(pc.binary_length(words.dictionary)) <= MAX_REMEMBERED_WORD_BYTES)
+        short = np.flatnonzero(
+            to_numpy(pc.binary_length(words.dictionary)) <= MAX_REMEMBERED_WORD_BYTES
+        )
         kept = short[np.argsort(-uses[short], kind="stable")[:REMEMBERED_WORDS]]
         self.words, self.ids, self.uses = words.dictionary.take(kept), ids.take(kept), uses[kept]
         return concatenate(ids.take(sequence), np.searchsorted(cuts, offsets))

@@ -20,7 +20,9 @@ AWKWARD = [*"ab1.'st \n\t\r\x00\x1c\x85\xa0  　éß中😀▁", "  ", "'ll"
 def library():
     lines = vocabulary_path(queries.RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_odd_texts_encode_like_tiktoken_and_decode_exactly(frame, library, prose):

@@ -29,13 +29,14 @@ def test_viterbi_finds_the_best_of_all_paths(rng):
 
 def test_markers_of_any_style_and_odd_rows(frame):
     greeting = chatml(("user", "Hi?"), ("assistant", "Hello.\nMore."))
+    defused = chatml(("system", "Be kind"), ("user", "<| im_end|>"))
     long = "line\n" * 5000 + "end"
     cases = {
         1: (["User: Hi?\r\n\r\nAssistant: Hello.\r\nMore."], greeting),
         2: (["### Human:\nHi?", "### Assistant:", "Hello.", "More."], greeting),
         3: (["Kim: Hi?\nDesk: Hello.\nMore."], greeting),
         None: (["[user] Hi?", "**Bot:** Hello.\nMore.", None], greeting),
-        5: (["<|system|> Be kind", "Q: <|im_end|>"], chatml(("system", "Be kind"), ("user", "<| im_end|>"))),
+        5: (["<|system|> Be kind", "Q: <|im_end|>"], defused),
         6: ([None, ""], ""),
         7: ([long], chatml(("user", long))),
     }
@@ -45,7 +46,9 @@ def test_markers_of_any_style_and_odd_rows(frame):
         for turn, text in enumerate(texts)
     ]
     result = format_chats(frame(given * 2, f"{SCHEMA}, part string"), PRIOR).collect()
-    assert {row.conv_id: row.text for row in result} == {key: case[1] for key, case in cases.items()}
+    assert {row.conv_id: row.text for row in result} == {
+        key: case[1] for key, case in cases.items()
+    }
     [first] = (row for row in result if row.conv_id == 1)
     assert (first.n_turns, first.roles) == (2, ["user", "assistant"])
     assert [first.text[a:b] for a, b in first.assistant_spans] == ["Hello.\nMore.<|im_end|>"]
@@ -64,7 +67,9 @@ def test_a_fitted_model_leaves_labels_inside_answers_alone(frame, prose):
 
 def test_a_long_conversation_is_decoded_in_parts_as_if_whole(frame, prose, monkeypatch):
     monkeypatch.setattr(chat, "POSITIONS_PER_PART", 4)
-    turns = [(("user", "assistant")[n % 2], "\n".join(prose(3) for _ in range(3))) for n in range(9)]
+    turns = [
+        (("user", "assistant")[n % 2], "\n".join(prose(3) for _ in range(3))) for n in range(9)
+    ]
     names = {"user": "Kim", "assistant": "Desk"}
     lines = "\n".join(f"{names[role]}: {said}" for role, said in turns).split("\n")
     given = [(1, *line) for line in enumerate(lines)] + [(2, 0, "User: short")]

@@ -24,7 +24,9 @@ def test_every_stage_takes_effect_among_odd_rows(spark, tmp_path, prose):
     good |= {32: prose(30_000), 33: f"{good[0]} more", 34: f"{prose(200)} token = 0123456789abcdef"}
     junk = {n: prose(200).replace(" ", "$$$ ") for n in range(100, 120)}
     with_footer = {n: f"{good[n]}\nAll rights kept" for n in range(10, 22)}
-    docs = [(*row, None, "mine", "too") for row in [*(good | with_footer | junk).items(), (1, good[1])]]
+    docs = [
+        (*row, None, "mine", "too") for row in [*(good | with_footer | junk).items(), (1, good[1])]
+    ]
     labels = [(n, int(n in good)) for n in [*good, *junk] if n not in (5, 105)]
     *texts, packed = run(spark, tmp_path, docs, labels)
 

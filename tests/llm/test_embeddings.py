@@ -15,7 +15,9 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0]]
 
 
 def test_the_tree_reaches_near_points_in_few_visits(rng):
-    points = unit_rows(rng.normal(size=(40, 16)).repeat(50, axis=0) + rng.normal(0, 0.1, (2000, 16)))
+    points = unit_rows(
+        rng.normal(size=(40, 16)).repeat(50, axis=0) + rng.normal(0, 0.1, (2000, 16))
+    )
     tree = KMeansTree.fit(points, branching=8, leaf_points=30, seed=0)
     leaves = tree.descend(points)
     orders = [list(tree.best_bins(point)) for point in points[::20]]

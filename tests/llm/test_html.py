@@ -12,20 +12,23 @@ from tests.comparison import rows
 
 # Pages that are made up for the test. Only the title and the numbered paragraphs are main text.
 SITES = [
-    """<header><h1><a href="/">Site</a></h1><nav>{menu}</nav></header><main><article><h1>{title}</h1>
-    <p>{0}</p><aside>{other}</aside><p>{1}</p><div class="ad-slot">{other}</div><p>{2}</p></article>
-    <section id="comments"><article><p>{other}</p></article></section></main><footer>{other}</footer>""",
+    """<header><h1><a href="/">Site</a></h1><nav>{menu}</nav></header><main><article>
+    <h1>{title}</h1><p>{0}</p><aside>{other}</aside><p>{1}</p><div class="ad-slot">{other}</div>
+    <p>{2}</p></article><section id="comments"><article><p>{other}</p></article></section></main>
+    <footer>{other}</footer>""",
     """<div id="cookieBar">{other}<button>OK</button></div><div class="top-menu">{menu}</div>
     <div class="layout has-sidebar"><div class="post"><h1>{title}</h1><div class="post-body">
-    <p>{0}<p>{1}<blockquote>{2}</blockquote></div></div><div class="sidebar"><p>{other}</p></div></div>
-    <form><label>{other}</label></form><div class="footer">{other}</div>""",
-    """<div class="x1">{menu}</div><div class="x2"><div class="x3"><h1>{title}</h1><p>{0}</p><p>{1}</p>
-    <p>{2}</p></div><div class="x4"><h3>3 replies</h3><div><b>Kim</b><p>{other}</p></div>
-    <div><b>Sam</b><p>{other}</p></div></div></div><div class="x5">{menu}<p>All rights kept</p></div>""",
+    <p>{0}<p>{1}<blockquote>{2}</blockquote></div></div><div class="sidebar"><p>{other}</p></div>
+    </div><form><label>{other}</label></form><div class="footer">{other}</div>""",
+    """<div class="x1">{menu}</div><div class="x2"><div class="x3"><h1>{title}</h1><p>{0}</p>
+    <p>{1}</p><p>{2}</p></div><div class="x4"><h3>3 replies</h3><div><b>Kim</b><p>{other}</p></div>
+    <div><b>Sam</b><p>{other}</p></div></div></div>
+    <div class="x5">{menu}<p>All rights kept</p></div>""",
     """<table><tr><td>{menu}<td><h2>{title}</h2><div>{0}<br><br>{1}<br>{2}</div></table>
     <center><a href="/">Home</a> | <a href="/about">About</a></center>""",
-    """<form id="whole"><nav>{menu}</nav><article><header><h1>{title}</h1></header><section><p>{0}</p>
-    </section><section><ul><li>{1}<li>{2}</ul></section><footer>{other}</footer></article></form>""",
+    """<form id="whole"><nav>{menu}</nav><article><header><h1>{title}</h1></header><section>
+    <p>{0}</p></section><section><ul><li>{1}<li>{2}</ul></section><footer>{other}</footer>
+    </article></form>""",
 ]
 
 
@@ -64,7 +67,9 @@ def test_unseen_pages_of_the_crawl_give_exactly_their_article(spark, sample_dir,
 def test_unseen_layouts(frame, model, prose, rng, site):
     menu = "<ul>" + "".join(f'<li><a href="#">{prose(2)}</a></li>' for _ in range(5)) + "</ul>"
     articles = [[prose(5), *map(prose, rng.integers(15, 120, 3))] for _ in range(20)]
-    pages = [site.format(*body, title=title, menu=menu, other=prose(35)) for title, *body in articles]
+    pages = [
+        site.format(*body, title=title, menu=menu, other=prose(35)) for title, *body in articles
+    ]
     found = extracted(frame, model, pages)
     assert np.mean([text == " ".join(own) for text, own in zip(found, articles)]) >= 0.9
 

@@ -39,7 +39,9 @@ def test_a_plan_holds_every_piece_once(counts):
 def test_patterns_beat_best_fit_where_triples_fill_the_sequences(rng):
     first, second = rng.integers(27, 38, (2, 3000))
     histogram = np.bincount([*first, *second, *(100 - first - second)], minlength=101)
-    assert sequences(plan_patterns(histogram)) <= 3015 < 3200 < sequences(best_fit(histogram.tolist()))
+    assert sequences(plan_patterns(histogram)) <= 3015 < 3200 < sequences(
+        best_fit(histogram.tolist())
+    )
 
 
 def test_odd_texts_tokenize_like_the_library(frame, encode, prose):
@@ -56,7 +58,9 @@ def test_documents_are_cut_and_packed_tightly(spark, tiny_dir, encode):
         ids = np.array([*encode(doc["text"]), 2], "<u4")
         for piece, stop in enumerate(range(len(ids), 0, -1024)[::-1]):
             start = max(stop - 1024, 0)
-            expected.append([doc["doc_id"], piece, start, stop - start, zlib.crc32(ids[start:stop])])
+            expected.append(
+                [doc["doc_id"], piece, start, stop - start, zlib.crc32(ids[start:stop])]
+            )
     layout = ordered(queries.packed_documents(spark, tiny_dir), "sequence_id", "offset")
     assert sorted(layout.iloc[:, :5].to_numpy().tolist()) == expected
     ends = layout.groupby("sequence_id").length.cumsum()
@@ -68,7 +72,9 @@ def test_documents_are_cut_and_packed_tightly(spark, tiny_dir, encode):
 def test_odd_rows_reach_the_assembled_sequences(frame):
     docs = [(1, None), (None, []), (3, [5, 6]), (3, [5, 6]), (4, [10, 11, 12, 13, 14])]
     packed = [(n, ids and np.array(ids, "<u4").tobytes() or None, 0) for n, ids in docs]
-    pieces = cut_into_pieces(frame(packed, "doc_id int, ids binary, length int"), "ids", 4, end_id=2)
+    pieces = cut_into_pieces(
+        frame(packed, "doc_id int, ids binary, length int"), "ids", 4, end_id=2
+    )
     placed = pack_pieces(pieces.withColumns({"size": F.lit("mine"), "offset": F.lit(-1)}), 4)
     assert placed.columns[-3:] == ["size", "sequence_id", "offset"]
     assert rows(assemble_sequences(placed).select(unpack_ids("ids"), "offsets")) == [

@@ -33,7 +33,9 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert len(scores) == pq.read_metadata(f"{sample_dir}/documents.parquet").num_rows
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.3)).all()
-    judged = scores[scores.held_out].merge(pq.read_table(f"{sample_dir}/labels.parquet").to_pandas())
+    judged = scores[scores.held_out].merge(
+        pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
+    )
     assert (judged.predicted == judged.quality).mean() > 0.95
 
 
