@@ -39,7 +39,9 @@ def fit_kmeans_per_group(
     A group with fewer than ``k`` distinct vectors has a centre for each. No group affects another.
     """
     _, width = count_and_width(df, features)
-    vectors = df.dropna(subset=[by]).select(col(by).alias("group"), packed(features).alias("vector"))
+    vectors = df.dropna(subset=[by]).select(
+        col(by).alias("group"), packed(features).alias("vector")
+    )
     distinct = checkpoint(vectors.groupBy("group", "vector").count())
     slices = F.ceil(F.count("*") * width / SLICE_VALUES).alias("slices")
     points = join_lookup(distinct, distinct.groupBy("group").agg(slices), ["group"])
@@ -50,7 +52,9 @@ def fit_kmeans_per_group(
         own, weights = _unpack(rows, width)
         if rows["slices"][0].as_py() == 1:
             return _row(rows, _fit(own, weights, k, starts, seed))
-        proposed = kmeans_plus_plus(own, weights, PROPOSALS_PER_CLUSTER * k, np.random.default_rng(seed))
+        proposed = kmeans_plus_plus(
+            own, weights, PROPOSALS_PER_CLUSTER * k, np.random.default_rng(seed)
+        )
         return _row(rows, (proposed, cluster_totals([proposed], own, weights)[:, 0]), moving=True)
 
     def seed_starts(rows: pa.Table) -> pa.Table:
@@ -78,7 +82,9 @@ def fit_kmeans_per_group(
             break
         wanted = join_lookup(points, moving.select("group"), ["group"], "left_semi")
         each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        models = moving.withColumn("state", _moving_centers("state")).withColumn("slice", each_slice)
+        models = moving.withColumn(
+            "state", _moving_centers("state")
+        ).withColumn("slice", each_slice)
         totals = _cogroup(wanted, models, "group", "slice").applyInArrow(measure, schema)
         stepped = _cogroup(moving, totals, "group").applyInArrow(step, schema)
         large = stored_table(stepped.union(large.where("NOT moving")))

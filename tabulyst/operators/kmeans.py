@@ -168,7 +168,9 @@ def cluster_totals(
     for run in row_slices(len(vectors), len(stacked)):
         points = vectors[run].astype(np.float64)
         distances = squared_distances(points, stacked)
-        nearest = np.column_stack([distances[:, span].argmin(axis=1) + span.start for span in spans])
+        nearest = np.column_stack(
+            [distances[:, span].argmin(axis=1) + span.start for span in spans]
+        )
         assigned = np.zeros_like(distances)
         np.put_along_axis(assigned, nearest, 1 if weights is None else weights[run, None], axis=1)
         totals[:, 0] += assigned.sum(axis=0)

@@ -54,10 +54,8 @@ def summarise_designs(df: DataFrame, designs: Sequence[Design]) -> list[DesignSu
     """Summarise all designs in one pass. Rows that lack a number or a listed level are skipped."""
     check_width(max(design.width for design in designs))
     shapes = [design._replace(observation=None) for design in designs]
-    rows = df.select(
-        *(F.struct(design.observation, *map(col, design.levels)).alias(f"design_{number}")
-          for number, design in enumerate(designs))
-    )
+    structs = (F.struct(design.observation, *map(col, design.levels)) for design in designs)
+    rows = df.select(*(struct.alias(f"design_{number}") for number, struct in enumerate(structs)))
     merged = aggregate_batches(
         rows,
         lambda batch: list(map(_summarise, shapes, batch.columns)),
@@ -105,7 +103,8 @@ def _summarise(design: Design, rows: pa.StructArray) -> tuple:
             np.add.at(sums, codes[0][usable[run]], np.insert(matrix, 0, 1, axis=1))
         return matrix_moments(matrix, design.width)
 
-    return reduce(merge_moments, map(moments, row_slices(len(usable), design.width)), no_moments), sums
+    runs = row_slices(len(usable), design.width)
+    return reduce(merge_moments, map(moments, runs), no_moments), sums
 
 
 def _merge(left: tuple, right: tuple) -> tuple:

@@ -98,7 +98,9 @@ class LinearFit:
         if not self.rows:
             return F.lit(None).cast("double")
         levels = widest_first(self.model.categories)
-        [intercept], effects, slopes = np.split(self.coefficients, [1, 1 + sum(map(len, levels.values()))])
+        [intercept], effects, slopes = np.split(
+            self.coefficients, [1, 1 + sum(map(len, levels.values()))]
+        )
         value = self.model.combination(intercept, slopes)
         return value + level_effects(levels, effects) if levels else value
 
@@ -163,7 +165,9 @@ def _solve(model: LinearModel, summary: DesignSummary) -> LinearFit:
         variances=np.where(occurs, variances, 0),
         residual_squares=0.0 if exact or rows <= rank else float(residual_squares),
         total_squares=float(total_squares),
-        condition_number=_condition_number(summary.moments, root) if rows and not free.size else None,
+        condition_number=_condition_number(
+            summary.moments, root
+        ) if rows and not free.size else None,
     )
 
 

@@ -60,7 +60,9 @@ def cell_numbers(
     return cells
 
 
-def extremes(bins: np.ndarray, sample: Sample, place: np.ndarray, features: np.ndarray) -> np.ndarray:
+def extremes(
+    bins: np.ndarray, sample: Sample, place: np.ndarray, features: np.ndarray
+) -> np.ndarray:
     """Minus the lowest value of each tried feature, and its highest; both merge by maximum."""
     slots = np.arange(features.size).reshape(features.shape).take(place, axis=0).ravel()
     values = _tried_values(bins, sample.rows, place, features).astype(np.float64).ravel()
@@ -102,7 +104,9 @@ def purity(stats: np.ndarray, criterion: str) -> np.ndarray:
 def split_gains(nodes: Nodes, ids: np.ndarray, criterion: str) -> np.ndarray:
     """The weighted impurity that the split of each of the nodes removes."""
     left, right, whole = (
-        purity(nodes.stats[part].T, criterion) for part in (nodes.left[ids], nodes.left[ids] + 1, ids)
+        purity(nodes.stats[part].T, criterion) for part in (
+            nodes.left[ids], nodes.left[ids] + 1, ids
+        )
     )
     return left + right - whole
 

@@ -33,7 +33,9 @@ def bin_edges(blocks: Blocks, width: int, max_bins: int) -> list[np.ndarray]:
         return [np.zeros(0)] * width
     feature, keys, counts, dropped = sketch
     extents = pairwise(np.searchsorted(feature, np.arange(width + 1)))
-    return [_edges(keys[a:b], counts[a:b], bits, max_bins) for (a, b), bits in zip(extents, dropped)]
+    return [
+        _edges(keys[a:b], counts[a:b], bits, max_bins) for (a, b), bits in zip(extents, dropped)
+    ]
 
 
 def _sketch(matrix: np.ndarray, capacity: int) -> Sketch:
@@ -60,12 +62,16 @@ def _shrink(
     """Two neighbours stay apart as long as the highest bit in which they differ is kept."""
     differences = (keys[1:] ^ keys[:-1]) * (feature[1:] == feature[:-1])
     _, lengths = np.frexp((differences & ~(differences >> np.uint64(1))).astype(np.float64))
-    by_length = np.bincount(feature[1:] * (KEY_BITS + 1) + lengths, None, dropped.size * (KEY_BITS + 1))
+    by_length = np.bincount(
+        feature[1:] * (KEY_BITS + 1) + lengths, None, dropped.size * (KEY_BITS + 1)
+    )
     merged = by_length.reshape(len(dropped), -1).cumsum(axis=1)
     dropped = np.maximum(dropped, (merged[:, -1:] - merged < capacity).argmax(axis=1))
     shifts = dropped.astype(np.uint64)[feature]
     keys = keys >> shifts << shifts
-    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (feature[1:] != feature[:-1])))
+    starts = np.flatnonzero(
+        np.append(True, (keys[1:] != keys[:-1]) | (feature[1:] != feature[:-1]))
+    )
     return feature[starts], keys[starts], np.add.reduceat(counts, starts), dropped
 
 

@@ -104,7 +104,9 @@ class _SparkScanner:
 
     def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
         passes = self._passes(ids, features)
-        return np.hstack([self._scan(ids[run], extremes, np.maximum, features[run]) for run in passes])
+        return np.hstack(
+            [self._scan(ids[run], extremes, np.maximum, features[run]) for run in passes]
+        )
 
     def histogram(
         self, ids: np.ndarray, features: np.ndarray, *thresholds: np.ndarray
@@ -154,7 +156,9 @@ class _SparkScanner:
         self, ids: np.ndarray, summarise: Callable, combine: Callable, *tried: np.ndarray
     ) -> np.ndarray:
         """Summarise the rows of the nodes, tree by tree. ``tried`` has a row per node."""
-        trees, starts, counts = np.unique(self.nodes.tree[ids], return_index=True, return_counts=True)
+        trees, starts, counts = np.unique(
+            self.nodes.tree[ids], return_index=True, return_counts=True
+        )
         depth, sampler = int(self.nodes.depth[ids].max()), self.sampler
         routes = self.nodes._replace(tree=None, depth=None, stats=None)
 

@@ -98,7 +98,9 @@ class TrainingSet:
         with self._lock:
             if max_bins not in self._binned:
                 found = bin_edges(self.blocks, self.width, max_bins)
-                binned = self.blocks.map(lambda block: {**block, "bins": _bins(block["bins"], found)})
+                binned = self.blocks.map(
+                    lambda block: {**block, "bins": _bins(block["bins"], found)}
+                )
                 self._binned[max_bins] = found, binned
         edges, blocks = self._binned[max_bins]
         return replace(self, edges=edges, blocks=blocks)

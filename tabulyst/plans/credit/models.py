@@ -64,8 +64,12 @@ def credit_best_first_forest(
         F.col("class_rows")[1].alias("default_draws"),
         F.col("reaching").alias("accounts"),
     )
-    scores = checkpoint(model.transform(accounts).select("account_id", "label", "score", "prediction"))
-    tables = {"nodes": nodes, "scores": scores, "fit": binary_metrics(scores, "label", "prediction")}
+    scores = checkpoint(
+        model.transform(accounts).select("account_id", "label", "score", "prediction")
+    )
+    tables = {
+        "nodes": nodes, "scores": scores, "fit": binary_metrics(scores, "label", "prediction")
+    }
     return publish(tables, output_dir)["nodes"]
 
 

@@ -54,7 +54,9 @@ class DemandStore:
             batch = read_if_present(spark, f"{staged}/split={name}", lines.schema)
             if batch.inputFiles():
                 self.load_batch(batch)
-        concurrently(spark, [partial(table.compact, spark) for table in (self.readings, self.quarantine)])
+        concurrently(
+            spark, [partial(table.compact, spark) for table in (self.readings, self.quarantine)]
+        )
 
     def load_batch(self, lines: DataFrame) -> None:
         """Merge whole files. They are recorded last, and merging them again changes nothing."""
@@ -118,7 +120,9 @@ def report_export_profiles(
     tables = {
         "profiles": profiles.fillna({"readings": 0, "idle": False}),
         "readings": readings,
-        "coverage": yearly_coverage(readings, CLIENTS).toDF("year", "days", "clients", "idle_clients"),
+        "coverage": yearly_coverage(readings, CLIENTS).toDF(
+            "year", "days", "clients", "idle_clients"
+        ),
         "quarantine": rejected,
     }
     return publish(tables, output_dir)["profiles"]

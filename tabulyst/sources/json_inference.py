@@ -86,7 +86,9 @@ def read_json_inferring_schema(spark: SparkSession, path: str) -> InferredJson:
     Any other mix, or no value at all, makes strings, which hold what is no string as JSON text.
     """
     is_object = F.schema_of_variant("_object").startswith("OBJECT").eqNullSafe(True)
-    kept = {"_object": F.when(is_object, F.col("_object")), "line": F.when(~is_object, F.col("line"))}
+    kept = {
+        "_object": F.when(is_object, F.col("_object")), "line": F.when(~is_object, F.col("line"))
+    }
     with last_key_wins(spark):
         parsed = checkpoint(with_object(read_text_lines(spark, path), "variant").withColumns(kept))
     objects = parsed.select(F.col("_object").alias("value")).where(F.isnotnull("value"))
@@ -121,7 +123,9 @@ def describe_fields(rows: DataFrame, schema: JsonField, target: str) -> DataFram
             other.alias("other"),
         )
         if field.kind == "array":
-            elements = F.transform(value, lambda element: values(*field.children, element, no_number))
+            elements = F.transform(
+                value, lambda element: values(*field.children, element, no_number)
+            )
             inner = [F.coalesce(F.flatten(elements), F.array())]
         else:
             named = zip(field.children, field.column_names, strict=True)
@@ -160,7 +164,9 @@ def _infer_schema(objects: DataFrame) -> JsonField:
         types = level.select("place", F.schema_of_variant("value").alias("type")).distinct()
         found = types.groupBy("place").agg(F.collect_set(kind))
         seen = {(*place, None): [] for place in nested if kinds[place] == "array"}
-        seen |= {tuple(row[0]): row[1] for row in collect_small(found, MAX_FIELDS_PER_LEVEL, "fields")}
+        seen |= {
+            tuple(row[0]): row[1] for row in collect_small(found, MAX_FIELDS_PER_LEVEL, "fields")
+        }
         seen = {place: _merged_kind(seen[place]) for place in seen if place[:-1] in nested}
         for place in seen:
             places_in[place[:-1]].append(place)

@@ -120,7 +120,9 @@ def discover_schema(lines: DataFrame) -> DataFrame:
 
 def json_kind(variant_type: str) -> Column:
     """The kind of JSON value that the name of a variant type stands for; null for JSON's null."""
-    return F.coalesce(*(F.when(F.col(variant_type).startswith(name), KINDS[name]) for name in KINDS))
+    return F.coalesce(
+        *(F.when(F.col(variant_type).startswith(name), KINDS[name]) for name in KINDS)
+    )
 
 
 def last_key_wins(spark: SparkSession) -> AbstractContextManager:

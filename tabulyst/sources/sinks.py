@@ -116,4 +116,6 @@ class KeyedTable:
 
     def _stored(self, spark: SparkSession) -> list[DataFrame]:
         folder = self._generation(spark)
-        return [read_if_present(spark, f"{folder}/{part}", self.schema) for part in ("base", "changes")]
+        return [
+            read_if_present(spark, f"{folder}/{part}", self.schema) for part in ("base", "changes")
+        ]

@@ -48,5 +48,7 @@ def _refuse_rewritten_files(spark: SparkSession, path: str, ledger: str) -> None
     known = read_if_present(spark, ledger, LISTING_SCHEMA)
     new = listing.join(known, ["path", "length"], "left_anti")
     if rewritten := new.join(known, "path", "left_semi").first():
-        raise ValueError(f"{rewritten.path} has changed since it was streamed; add new files instead")
+        raise ValueError(
+            f"{rewritten.path} has changed since it was streamed; add new files instead"
+        )
     new.write.parquet(ledger, mode="append")

@@ -204,7 +204,9 @@ def test_bad_labels_and_settings_are_refused(vectors):
 
 def test_a_flag_on_twenty_of_many_rows_is_learned(spark):
     flag = (F.col("id") % 20_000 == 7).cast("int")
-    table = spark.range(400_000).withColumns({"features": F.array(F.hash("id"), flag), "label": flag})
+    table = spark.range(400_000).withColumns(
+        {"features": F.array(F.hash("id"), flag), "label": flag}
+    )
     model = trees.fit(table, BINARY, trees.decision_tree(max_depth=1))
     assert scores(model, table.where("label = 1")).tolist() == [1] * 20
 
@@ -213,14 +215,18 @@ def test_bins_hold_equal_shares_beside_a_dominant_value(vectors, rng):
     amounts = rng.lognormal(0, 2, 20_000) * rng.choice([-1, 0, 0, 0, 0, 0, 0, 0, 0, 1], 20_000)
     table = vectors(amounts[:, None], label=amounts > 1)
     [edges], [relaid] = (
-        trees.TrainingSet.prepare(df, BINARY).binned(16).edges for df in (table, table.repartition(7))
+        trees.TrainingSet.prepare(df, BINARY).binned(16).edges for df in (
+            table, table.repartition(7)
+        )
     )
     sizes = np.sort(np.bincount(np.searchsorted(edges, amounts)))
     assert len(sizes) == 16 and sizes[-2] < 2.2 * sizes[0] and np.array_equal(edges, relaid)
 
 
 @pytest.mark.parametrize("min_branch_levels", [3, 99], ids=["in tasks", "in passes"])
-def test_extra_trees_separate_values_that_would_share_a_bin(vectors, monkeypatch, min_branch_levels):
+def test_extra_trees_separate_values_that_would_share_a_bin(
+    vectors, monkeypatch, min_branch_levels
+):
     monkeypatch.setattr(tops, "MIN_BRANCH_LEVELS", min_branch_levels)
     labels = (np.arange(500) == 250).astype(int)
     table = vectors(1e9 + np.arange(500)[:, None] / 8, label=labels)

@@ -68,5 +68,7 @@ def test_amount_models_take_thousands_of_dates(spark, sample_dir, tmp_path):
     day = table.claim_id % 4200
     table = table.assign(effective_to_date=day.astype(str), total_claim_amount=day % 7 * 100.0)
     table.to_parquet(tmp_path / "insurance_claims.parquet", index=False)
-    train = ordered(claims.claim_amount_models(spark, str(tmp_path)).where("split = 'train'"), "actual")
+    train = ordered(
+        claims.claim_amount_models(spark, str(tmp_path)).where("split = 'train'"), "actual"
+    )
     np.testing.assert_allclose(train.full_prediction, train.actual, atol=1e-5)

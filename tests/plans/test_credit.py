@@ -133,7 +133,9 @@ def test_learning_curves_have_five_sizes_of_three_models(spark, odd_dir):
 
 
 @pytest.mark.usefixtures("small_ensembles")
-@pytest.mark.parametrize("job", [credit.credit_adaboost_scores, credit.credit_gradient_boosting_scores])
+@pytest.mark.parametrize(
+    "job", [credit.credit_adaboost_scores, credit.credit_gradient_boosting_scores]
+)
 def test_boosted_scores_rank_held_out_accounts(spark, sample_dir, job):
     result = ordered(job(spark, sample_dir), "account_id")
     test = result[result.split == "test"]
@@ -166,11 +168,15 @@ def test_the_best_first_forest_lists_what_it_scores_by(spark, sample_dir, output
     assert brute_force.auc(table.label, scores) > 0.73
 
 
-def test_the_auc_search_prepares_each_fold_and_delivers_models(spark, tiny_dir, output_dir, monkeypatch):
+def test_the_auc_search_prepares_each_fold_and_delivers_models(
+    spark, tiny_dir, output_dir, monkeypatch
+):
     monkeypatch.setattr(auc_search, "FOLDS", 2)
     result = ordered(credit.credit_auc_search(spark, tiny_dir, output_dir), "model", "size")
     assert result["size"].tolist() == [4, 5, 10, 20, 50, 3, 5, 10, 20]
-    assert result.index[result.is_best].tolist() == result.groupby("model").mean_auc.idxmax().tolist()
+    assert result.index[
+        result.is_best
+    ].tolist() == result.groupby("model").mean_auc.idxmax().tolist()
 
     table = usable(tiny_dir)
     by_label = table.groupby("label").label

@@ -92,9 +92,15 @@ def test_a_stopped_load_resumes(spark, crash_after_writing, monkeypatch, sample_
 
 @pytest.mark.parametrize(
     ("name", "first_files"),
-    [("device_stream_country_counts", 2), ("device_stream_latest_state", 1), ("load_stream_profiles", 5)],
+    [
+        ("device_stream_country_counts", 2),
+        ("device_stream_latest_state", 1),
+        ("load_stream_profiles", 5),
+    ],
 )
-def test_a_backfill_follows_a_table_that_grows(spark, tiny_dir, tmp_path, output_dir, name, first_files):
+def test_a_backfill_follows_a_table_that_grows(
+    spark, tiny_dir, tmp_path, output_dir, name, first_files
+):
     table = f"{MAINTAINED[name][0]}.parquet"
     everything = pq.read_table(f"{tiny_dir}/{table}")
     (tmp_path / table).mkdir()
@@ -122,7 +128,9 @@ def test_an_export_file_that_has_grown_is_merged(spark, frame, output_dir):
     lines = ['"";"A"', "2013-01-01 00:15:00;1", "2013-01-01 00:15:00;2", "2013-01-01 00:30:00;3"]
     store, schema = exports.DemandStore(output_dir), "line_id bigint, line string, file_name string"
     for count in (2, 4):
-        store.load(frame([(*line, "export") for line in enumerate(lines[:count])], schema), batches=1)
+        store.load(
+            frame([(*line, "export") for line in enumerate(lines[:count])], schema), batches=1
+        )
     assert rows(store.readings.read(spark).select("kw")) == [(2,), (3,)]
 
 
