@@ -5,6 +5,9 @@ vectors by that string of bits, and compares each with a window of its neighbour
 Where more vectors than a window holds share the leading bits, all of those are compared, so a
 crowd costs no links. The order is cut into blocks, and one task compares one or two of them.
 
+Only hashes are sorted. A vector itself joins a pass just if it lies in a crowd, or if a longer
+sketch of signs shows that one of its neighbours may be close, so most vectors never move.
+
 A pair that several passes find counts in the first only. Tasks can therefore report a number of
 links and a representative per vector, and the pairs themselves are never listed.
 """
@@ -30,6 +33,7 @@ from tabulyst.support.storage import checkpoint
 from tabulyst.support.vectors import row_slices, unpack_matrix
 
 KEY_BITS = 48
+SKETCH_KEYS = 4
 BLOCK_ROWS = 512
 ROUNDING = 1e-12
 
@@ -38,21 +42,32 @@ FOUND_SCHEMA = "node binary, root binary, links bigint"
 
 @dataclass(frozen=True)
 class Passes:
-    """How many sorted passes are made, and how many leading bits put vectors in one crowd."""
+    """The settings of the sorted passes.
+
+    Attributes:
+        prefix_bits: So many equal leading bits put vectors in one crowd.
+        sketch_distance: The sketches of a close pair differ in at most so many bits.
+    """
 
     count: int
     prefix_bits: int
+    sketch_distance: int
 
     @classmethod
     def needed(cls, vectors: int, threshold: float, window: int, miss_rate: float) -> Passes:
-        """Enough passes that a pair at the threshold shares no prefix with ``miss_rate`` at most.
+        """Settings at which the prefixes and the sketch each cause half the ``miss_rate`` at most.
 
         The prefix is long enough for evenly spread vectors to fill about one window.
         """
         bits = min(KEY_BITS, max(1, math.ceil(math.log2(max(vectors / window, 1)))))
-        together = (1 - math.acos(threshold) / math.pi) ** bits
-        count = math.ceil(math.log(miss_rate) / math.log1p(-together)) if together < 1 else 1
-        return cls(count, bits)
+        flip, length = math.acos(threshold) / math.pi, SKETCH_KEYS * KEY_BITS
+        together = (1 - flip) ** bits
+        count = math.ceil(math.log(miss_rate / 2) / math.log1p(-together)) if together < 1 else 1
+        chances = [
+            math.comb(length, flips) * flip**flips * (1 - flip) ** (length - flips)
+            for flips in range(length, 0, -1)
+        ]
+        return cls(count, bits, int(np.count_nonzero(np.cumsum(chances) > miss_rate / 2)))
 
 
 def embedding_duplicates(
@@ -130,9 +145,14 @@ def _sort_keys(passes: int, seed: int) -> Column:
 
 
 def _neighborhoods(nodes: DataFrame, passes: Passes, window: int, seed: int) -> DataFrame:
-    """Per vector and pass: its ``position``, and the ``first`` and ``last`` one that it meets."""
-    keys = nodes.select("node", "group", _sort_keys(passes.count, seed).alias("keys"))
-    entries = checkpoint(keys).select("node", "group", F.posexplode("keys").alias("pass", "key"))
+    """Per vector and promising ``pass``: its ``position``, and the ``first`` and ``last`` met."""
+    keys = nodes.select("node", "group", _sort_keys(SKETCH_KEYS + passes.count, seed).alias("keys"))
+    entries = checkpoint(keys).select(
+        "node",
+        "group",
+        F.slice("keys", 1, SKETCH_KEYS).alias("sketch"),
+        F.posexplode(F.slice("keys", SKETCH_KEYS + 1, passes.count)).alias("pass", "key"),
+    )
     prefix = F.struct("pass", "group", F.shiftright("key", KEY_BITS - passes.prefix_bits))
     ordered = with_position(entries, ["pass", "group", "key", "node"]).withColumn("prefix", prefix)
     runs = ordered.groupBy("prefix").agg(
@@ -140,12 +160,35 @@ def _neighborhoods(nodes: DataFrame, passes: Passes, window: int, seed: int) ->
     )
     crowds = checkpoint(runs.where(F.col("last") - F.col("first") > window))
     place = F.struct(
+        "pass",
         "position",
         F.greatest(F.least("first", F.col("position") - window), F.lit(0)).alias("first"),
         F.greatest("last", F.col("position") + window).alias("last"),
     )
-    placed = ordered.join(crowds.hint("merge"), "prefix", "left")
-    return placed.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    screened = ordered.withColumn("promising", _may_have_partner(window, passes.sketch_distance))
+    placed = screened.join(crowds.hint("merge"), "prefix", "left")
+    wanted = placed.where("promising OR last IS NOT NULL")
+    return wanted.groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
+def _may_have_partner(window: int, sketch_distance: int) -> Column:
+    """False if a row's whole window lies around it in its batch, and no sketch there is close."""
+
+    @F.arrow_udf("boolean")
+    def screen(positions: pa.Array, sketches: pa.Array) -> pa.Array:
+        position, promising = to_numpy(positions), np.ones(len(positions), bool)
+        words = to_numpy(
+            pc.list_flatten(sketches)
+        ).view(np.uint64).reshape(-1, SKETCH_KEYS).T.copy()
+        promising[window:-window] = False
+        for gap in range(1, window + 1):
+            distance = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0)
+            doubtful = (distance <= sketch_distance) | (position[gap:] - position[:-gap] != gap)
+            promising[gap:] |= doubtful
+            promising[:-gap] |= doubtful
+        return pa.array(promising)
+
+    return screen("position", "sketch")
 
 
 def _tiles(nodes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
@@ -156,14 +199,12 @@ def _tiles(nodes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
     return (
         nodes.join(neighborhoods.hint("merge"), "node")
-        .select("*", F.posexplode("places").alias("pass", "place"))
+        .withColumn("place", F.explode("places"))
         .withColumn("other", F.explode(F.sequence(block("first"), block("last"))))
         .select(
-            *("pass", "node", "group", "width", "vector", "copies"),
+            *("place.pass", "node", "group", "width", "vector", "copies", "places"),
             F.least(block("position"), "other").alias("low"),
             F.greatest(block("position"), "other").alias("high"),
-            F.col("places.position").alias("positions"),
-            F.col("places.last").alias("lasts"),
         )
     )
 
@@ -171,10 +212,12 @@ def _tiles(nodes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with new links in the tile: how many, and a vector that they lead to."""
     current, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
-    positions, lasts = (
-        to_numpy(pc.list_flatten(tile[name])).reshape(len(tile), -1).T
-        for name in ("positions", "lasts")
-    )
+    places = tile["places"].combine_chunks()
+    numbers, listed_positions, _, listed_lasts = map(to_numpy, pc.list_flatten(places).flatten())
+    # In a pass that does not list it, a vector meets no other.
+    positions, lasts = np.zeros((2, numbers.max() + 1, len(tile)), np.int64) - [[[0]], [[1]]]
+    listed = numbers, to_numpy(pc.list_parent_indices(places))
+    positions[listed], lasts[listed] = listed_positions, listed_lasts
     blocks = positions[current] // BLOCK_ROWS
     left, right = _close_pairs(tile, blocks == low, blocks == high, threshold)
     groups, order = to_numpy(tile["group"]), positions[current]
