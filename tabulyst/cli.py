@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +24,11 @@ def run_job(
     return publish({"result": result}, output_dir)["result"] if output_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run the named job and show the start of its result; without a name, list the jobs."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="tabulyst", description=main.__doc__)
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")
     parser.add_argument("input", nargs="?", help="the folder of tables, or of files to ingest")
