@@ -149,3 +149,16 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = (
+    byte_pair_round_trip,
+    embedding_duplicate_classes,
+    embedding_neighbors,
+    frequent_line_report,
+    near_duplicate_classes,
+    packed_documents,
+    page_main_texts,
+    quality_scores,
+    secret_report,
+)
