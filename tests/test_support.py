@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -22,7 +24,13 @@ def test_checkpoints_and_scratch_folders_lie_in_the_configured_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage._local_folder(master)
+        storage._use_temporary_folder(SimpleNamespace(master=master))
+
+
+def test_outputs_lie_outside_the_scratch_space(spark):
+    output = storage.output_folder(spark, "report")
+    assert spark.conf.get(storage.CHECKPOINT_SETTING) in output
+    assert not output.startswith(storage.shared_folder(spark))
 
 
 def test_collect_small_refuses_rather_than_truncates(spark):
