@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import ColumnOrName, col
@@ -82,9 +82,8 @@ def fit_kmeans_per_group(
             break
         wanted = join_lookup(points, moving.select("group"), ["group"], "left_semi")
         each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        models = moving.withColumn(
-            "state", _moving_centers("state")
-        ).withColumn("slice", each_slice)
+        models = moving.withColumn("state", _moving_centers("state"))
+        models = models.withColumn("slice", each_slice)
         totals = _cogroup(wanted, models, "group", "slice").applyInArrow(measure, schema)
         stepped = _cogroup(moving, totals, "group").applyInArrow(step, schema)
         large = stored_table(stepped.union(large.where("NOT moving")))
@@ -92,7 +91,7 @@ def fit_kmeans_per_group(
     return fitted.select(F.col("group").alias(by), _best_centers("state").alias("centers"))
 
 
-def _cogroup(left: DataFrame, right: DataFrame, *keys: str):
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Renaming gives the columns new identities, without which a self-cogroup is ambiguous."""
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
 
@@ -114,7 +113,7 @@ def _row(rows: pa.Table, state: object, moving: bool = False) -> pa.Table:
     return pa.table({**keys, "state": [dump(state)], "moving": [moving]})
 
 
-def _moving_centers(state: str):
+def _moving_centers(state: str) -> Column:
     @F.arrow_udf("binary")
     def centers(states: pa.Array) -> pa.Array:
         fits = ([each["centers"][fit] for fit in each["moving"]] for each in load(states))
@@ -123,7 +122,7 @@ def _moving_centers(state: str):
     return centers(state)
 
 
-def _best_centers(state: str):
+def _best_centers(state: str) -> Column:
     @F.arrow_udf("array<array<double>>")
     def centers(states: pa.Array) -> pa.Array:
         best = (each["centers"][each["costs"].argmin()] for each in load(states))

@@ -157,6 +157,7 @@ def _solve(model: LinearModel, summary: DesignSummary) -> LinearFit:
     residual_squares, total_squares = within[-1, -1] - explained @ explained, scatter[-1, -1]
     exact = residual_squares <= EXACT_FIT_TOLERANCE * total_squares
     root = np.column_stack([np.sqrt(own_variances), whitened])
+    full_rank = rows and not free.size
     return LinearFit(
         model=model,
         rows=rows,
@@ -165,9 +166,7 @@ def _solve(model: LinearModel, summary: DesignSummary) -> LinearFit:
         variances=np.where(occurs, variances, 0),
         residual_squares=0.0 if exact or rows <= rank else float(residual_squares),
         total_squares=float(total_squares),
-        condition_number=_condition_number(
-            summary.moments, root
-        ) if rows and not free.size else None,
+        condition_number=_condition_number(summary.moments, root) if full_rank else None,
     )
 
 

@@ -77,12 +77,9 @@ def typical_day_study(readings: DataFrame, day_types: int = DAY_TYPES) -> dict[s
     activity = CLIENTS.on_grid(readings).groupBy("client").agg(averages_zero(first_year))
     clients = checkpoint(activity.toDF("client", "idle"))
     by_meter = readings.where(both_years).withColumn("meter", F.struct("client", "meter_id"))
-    days = daily_curves(
-        by_meter, replace(METERS, key="meter")
-    ).where(F.col("filled") == METERS.slots)
-    curves = checkpoint(
-        drop_rows(days.select("meter.*", "day", "curve"), clients.where("idle"), "client")
-    )
+    days = daily_curves(by_meter, replace(METERS, key="meter"))
+    complete = days.where(F.col("filled") == METERS.slots).select("meter.*", "day", "curve")
+    curves = checkpoint(drop_rows(complete, clients.where("idle"), "client"))
 
     models = checkpoint(fit_kmeans_per_group(curves, "client", "curve", day_types, seed=SEED))
     ranked = F.transform(

@@ -8,6 +8,7 @@ Stream state lies in RocksDB, so it can outgrow the executors' memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from tabulyst.sources.sinks import KeyedTable, read_if_present
 from tabulyst.support.batches import with_fields
 from tabulyst.support.settings import session_setting
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+STATE_STORE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition has a store of its own, which would otherwise reserve megabytes of disk.
+    "rocksdb.allowFAllocate": "false",
+}
 
 
 def append_stream(stream: DataFrame, folder: str) -> DataFrame:
@@ -56,10 +60,10 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    with (
-        session_setting(spark, STATE_STORE_SETTING, ROCKSDB),
-        session_setting(spark, CHANGELOG_SETTING, "true"),
-    ):
+    with ExitStack() as held:
+        for name, value in STATE_STORE_SETTINGS.items():
+            setting = f"spark.sql.streaming.stateStore.{name}"
+            held.enter_context(session_setting(spark, setting, value))
         query = writer.start()
     try:
         query.awaitTermination()

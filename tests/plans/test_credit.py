@@ -174,9 +174,8 @@ def test_the_auc_search_prepares_each_fold_and_delivers_models(
     monkeypatch.setattr(auc_search, "FOLDS", 2)
     result = ordered(credit.credit_auc_search(spark, tiny_dir, output_dir), "model", "size")
     assert result["size"].tolist() == [4, 5, 10, 20, 50, 3, 5, 10, 20]
-    assert result.index[
-        result.is_best
-    ].tolist() == result.groupby("model").mean_auc.idxmax().tolist()
+    winners = result.groupby("model").mean_auc.idxmax()
+    assert result.index[result.is_best].tolist() == winners.tolist()
 
     table = usable(tiny_dir)
     by_label = table.groupby("label").label

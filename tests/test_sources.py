@@ -106,9 +106,8 @@ def test_an_inferred_schema_covers_nested_mixed_and_case_twin_fields(spark, file
     ]
     feed, schema = json_inference.read_json_inferring_schema(spark, files("\n".join(lines)))
     assert rows(feed.counts()) == [(5, 3, 2)]
-    assert rows(
-        feed.rows.select("n", "N_", "radio.dbm")
-    ) == [(None,) * 3, (1, "up", 2), (3, None, -4)]
+    typed = feed.rows.select("n", "N_", "radio.dbm")
+    assert rows(typed) == [(None,) * 3, (1, "up", 2), (3, None, -4)]
     described = json_inference.describe_fields(feed.rows, schema, "n")
     shown = ["path", "data_type", "present", "mean", "max_text", F.round("correlation", 9)]
     assert rows(described.select(*shown)) == [
