@@ -37,9 +37,8 @@ class ContentModel:
 
     def _extract(self, pages: pa.Array) -> pa.Array:
         nodes = _parse(pages)
-        has_text = nodes.below(nodes.has(TEXT)) > 0
-        log_odds = np.zeros(len(has_text))
-        log_odds[has_text] = self.trees.log_odds(feature_matrix(nodes)[has_text])
+        scored, log_odds = _scored_nodes(nodes), np.zeros(len(nodes.texts))
+        log_odds[scored] = self.trees.log_odds(feature_matrix(nodes)[scored])
         chosen = (decode_hierarchy(nodes, log_odds) & nodes.has(TEXT)).tolist()
         extents = pairwise([*np.flatnonzero(nodes.is_root).tolist(), len(chosen)])
         texts = [" ".join(compress(nodes.texts[a:b], chosen[a:b])) for a, b in extents]
@@ -75,7 +74,7 @@ def fit_content_model(
     sample = bounded_sample(nodes, F.struct("page", "node"), max_nodes, seed).toArrow()
     content, _ = to_buffer(sample["example"].combine_chunks())
     table = content.view(np.float32).reshape(len(sample), -1) if sample else np.zeros((0, 2))
-    trees = fit_boosted_trees(table[:, 1:], table[:, 0], 40, 6, learning_rate=0.4, seed=seed)
+    trees = fit_boosted_trees(table[:, 1:], table[:, 0], trees=80, depth=6, seed=seed)
     return ContentModel(trees)
 
 
@@ -83,11 +82,19 @@ def _parse(pages: pa.Array) -> Nodes:
     return Nodes.parse(page.decode(errors="replace") for page in pages.to_pylist())
 
 
+def _scored_nodes(nodes: Nodes) -> np.ndarray:
+    """The nodes that have text. One that only wraps another element would repeat its evidence."""
+    runs = nodes.below(nodes.has(TEXT))
+    wrapped = (runs == runs[nodes.parent]) & ~nodes.has(TEXT) & ~nodes.is_root
+    runs[nodes.parent[wrapped]] = 0
+    return np.flatnonzero(runs)
+
+
 def _examples(pages: pa.Array) -> pa.Array:
-    """Per page, the label and the features of each node that has text, as packed floats."""
+    """Per page, the label and the features of each scored node, as packed floats."""
     nodes = _parse(pages)
     is_main = nodes.has(TEXT) & (nodes.above(nodes.has(LABELLED)) > 0) & ~in_furniture(nodes)
-    used = np.flatnonzero(nodes.below(nodes.has(TEXT)))
+    used = _scored_nodes(nodes)
     table = np.column_stack([nodes.below(is_main) > 0, feature_matrix(nodes)])[used]
     content = np.ascontiguousarray(table, np.float32)
     rows = from_buffer(content.ravel(), np.arange(len(used) + 1) * 4 * table.shape[1])

@@ -8,6 +8,8 @@ from tabulyst.llm.html import dom
 from tabulyst.llm.html.dom import Nodes
 
 MIN_STORY_CHARS = 40
+# A form or the like that merely wraps the article is a box like any other.
+BOXES = dom.CONTAINER | dom.FURNITURE
 
 OWN_TRAITS = {
     "paragraph": dom.PARAGRAPH,
@@ -15,7 +17,7 @@ OWN_TRAITS = {
     "heading": dom.HEADING,
     "list": dom.LIST,
     "table": dom.TABLE,
-    "container": dom.CONTAINER,
+    "container": BOXES,
 }
 INHERITED_TRAITS = {
     "article": dom.ARTICLE,
@@ -35,11 +37,16 @@ def in_furniture(nodes: Nodes) -> np.ndarray:
 
     A wrapper around the article, such as a page-wide form or "with-sidebar", does not count.
     """
-    holds = {
-        trait: nodes.below(nodes.has(trait)) > 0
-        for trait in (dom.MAIN, dom.HEADLINE, dom.PARAGRAPH)
-    }
-    wrapper = holds[dom.MAIN] | holds[dom.HEADLINE] & holds[dom.PARAGRAPH]
+    root = np.flatnonzero(nodes.is_root)[_pages(nodes)]
+    mains, articles, headlines, headings, paragraphs = (
+        nodes.below(nodes.has(trait))
+        for trait in (dom.MAIN, dom.ARTICLE, dom.HEADLINE, dom.HEADING, dom.PARAGRAPH)
+    )
+    plain = nodes.below(own_chars(nodes) - nodes.link_chars)
+    share, titles = _share(plain, plain[root]), articles + headlines + headings
+    has_the_headline = (headlines > 0) & ((headlines == headlines[root]) | (share > 0.5))
+    has_everything = (titles > 0) & (titles == titles[root]) & (share > 0.9)
+    wrapper = (mains > 0) | (paragraphs > 0) & (has_the_headline | has_everything)
     return nodes.above(nodes.has(dom.FURNITURE | dom.FURNITURE_NAME) & ~wrapper) > 0
 
 
@@ -61,11 +68,17 @@ def node_features(nodes: Nodes) -> dict[str, np.ndarray]:
     own_headline = nodes.has(dom.HEADLINE) & (chars > 0) & ~furniture
     headlines = nodes.below(own_headline)
 
-    # The core holds the most prose directly. The story is the least subtree of a headline and more.
+    # The core holds the most prose directly, and the frame one level down. The story is the least
+    # subtree with a headline and more.
     direct_prose = np.bincount(outer, own_prose, len(own))
     beyond_headline = prose - nodes.below(prose * own_headline)
     is_story = (headlines > 0) & (beyond_headline >= MIN_STORY_CHARS)
-    landmarks = {"core": direct_prose, "story": depth * is_story, "headline": depth * own_headline}
+    landmarks = {
+        "core": direct_prose,
+        "frame": np.bincount(parent, direct_prose, len(own)),
+        "story": depth * is_story,
+        "headline": depth * own_headline,
+    }
     features = {
         "is_text": is_text,
         "is_loose_text": is_text & (block == index),
@@ -82,7 +95,7 @@ def node_features(nodes: Nodes) -> dict[str, np.ndarray]:
         "log_chars_per_sibling": np.log1p(_share(chars, children))[outer],
         "parent_link_density": link_density[outer],
         "parent_prose_share": prose_share[outer],
-        "parent_is_container": nodes.has(dom.CONTAINER)[outer],
+        "parent_is_container": nodes.has(BOXES)[outer],
         "parent_siblings": np.log1p(children[parent[outer]]),
         "grandparent_link_density": link_density[parent[outer]],
     }
@@ -92,7 +105,7 @@ def node_features(nodes: Nodes) -> dict[str, np.ndarray]:
         inner_share = _share(nodes.below(own_prose * inside), prose)
         features[f"in_{name}"], features[f"{name}_share"] = inside, inner_share
         features[f"page_{name}_share"] = inner_share[roots][page]
-    containers = nodes.above(nodes.has(dom.CONTAINER))
+    containers = nodes.above(nodes.has(BOXES))
     for name, merit in landmarks.items():
         mark = _best_of_page(merit, roots, page)
         before, after = nodes.end <= mark, index >= nodes.end[mark]

@@ -92,6 +92,8 @@ class _Layout:
         self.name_chance = rng.choice((0, 0.6, 1))
 
     def page(self) -> str:
+        if self.chance(0.08):
+            return self.article()
         menus = self.some(0.8, self.menu) + self.some(0.2, self.menu)
         top = self.some(0.7, lambda: self.header(menus)) or menus
         after = self.some(0.25, self.sidebar) + self.some(0.5, self.comments)
@@ -106,19 +108,30 @@ class _Layout:
         return self.perhaps_in(0.3, "wrapper", "".join(parts))
 
     def article(self) -> str:
-        if self.chance(0.03):
+        # Only where every region says what it is can one tell that a page has no article.
+        if self.tag_chance == self.name_chance == 1 and self.chance(0.1):
             return ""
         tag = self.rng.choice(("p",) * 8 + ("div", "br"))
+        if self.chance(0.1):
+            return self.loose_article()
         if tag == "br":
-            body = self.main("div", "<br><br>".join(self.prose() for _ in range(self.size(1, 9))))
+            body = self.main("div", self.loose_text())
         else:
             sections = (self.section(tag) for _ in range(self.rng.choice((1, 1, 1, 2, 3, 4))))
             wrapped = self.chance(0.4)
             body = "".join(self.perhaps_in(wrapped, "body", section) for section in sections)
-        title = self.main(self.rng.choice(("h1",) * 6 + ("h2",)), self.words(1, 14))
+        title = self.main(self.rng.choice(("h1",) * 6 + ("h2", "div")), self.words(1, 14))
         head = self.some(0.85, lambda: self.perhaps_in(0.3, "title", title))
         tail = self.some(0.1, self.menu) + self.some(0.1, self.comments)
-        return self.perhaps_in(0.93, "article", head + body + tail)
+        return self.perhaps_in(0.88, "article", head + body + tail)
+
+    def loose_article(self) -> str:
+        tag = self.rng.choice(("h1", "h2", "b"))
+        content = f"<{tag}>{self.words(1, 14)}</{tag}>{self.loose_text()}"
+        return self.region("article", content, LABEL_ATTRIBUTE)
+
+    def loose_text(self) -> str:
+        return self.several(1, 9, lambda: f"{self.prose()}<br><br>")
 
     def section(self, tag: str) -> str:
         """Mostly paragraphs, among which any other kind of block can stand, even alone."""
@@ -133,7 +146,7 @@ class _Layout:
             lambda: f'<div class="ad"><p>{self.prose(40)}</p></div>',
         )
         item_words, variety = self.rng.choice((20, 120)), self.rng.choice((0, 0.15, 0.5))
-        boxed = self.chance(0.06)
+        boxed = self.chance(0.2)
 
         def block() -> str:
             content = self.some(variety, self.rng.choice(others)) or self.main(tag, self.prose())
@@ -162,7 +175,8 @@ class _Layout:
         return self.region("sidebar", heading + self.some(0.5, lambda: self.blurb(60)) + listing)
 
     def footer(self) -> str:
-        return self.region("footer", self.some(0.4, self.menu) + self.blurb(35))
+        links = self.some(0.4, self.menu) or self.some(0.3, lambda: self.link(3))
+        return self.region("footer", links + self.blurb(35))
 
     def notice(self) -> str:
         button = self.rng.choice((f"<button>{self.words(1, 3)}</button>", self.link(3), ""))
@@ -185,11 +199,11 @@ class _Layout:
         content = heading + self.several(1, 8, comment) + self.some(0.3, self.form)
         return self.region("comments", content)
 
-    def region(self, kind: str, content: str) -> str:
+    def region(self, kind: str, content: str, mark: str = "") -> str:
         tags, names = REGIONS[kind]
         tag = self.rng.choice(tags) if self.chance(self.tag_chance) else "div"
         name = self.rng.choice(names) if self.chance(self.name_chance) else "box"
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        return f'<{tag} class="{name}" {mark}>{content}</{tag}>'
 
     def perhaps_in(self, chance: float, kind: str, content: str) -> str:
         return self.region(kind, content) if self.chance(chance) else content

@@ -81,6 +81,8 @@ def test_odd_pages(frame, model, prose):
         ("", ""),
         ("<nav><a href='/'>Home</a></nav><script>unclosed", ""),
         (text, text),
+        (f"<form><h2>Title</h2><p>{text}</form>", f"Title {text}"),
+        (f"<h1>Title</h1><p>{text}<aside><h1>Also</h1><p>Read this.</aside>", f"Title {text}"),
         *[("<article><p>Short.</p></article>", "Short.")] * 2,
         (f"<article>{f'<p>{text}' * 5000}", " ".join([text] * 5000)),
         (f"{'<div>' * 5000}<article><p>{text}", text),
