@@ -177,9 +177,8 @@ def _may_have_partner(window: int, sketch_distance: int) -> Column:
     @F.arrow_udf("boolean")
     def screen(positions: pa.Array, sketches: pa.Array) -> pa.Array:
         position, promising = to_numpy(positions), np.ones(len(positions), bool)
-        words = to_numpy(
-            pc.list_flatten(sketches)
-        ).view(np.uint64).reshape(-1, SKETCH_KEYS).T.copy()
+        signs = to_numpy(pc.list_flatten(sketches)).view(np.uint64)
+        words = signs.reshape(-1, SKETCH_KEYS).T.copy()
         promising[window:-window] = False
         for gap in range(1, window + 1):
             distance = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0)

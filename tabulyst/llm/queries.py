@@ -111,7 +111,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality ``score`` and verdict. The labels of a fifth are ``held_out``."""
+    """Each document's quality ``score`` and class. The labels of a fifth are ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     docs = _texts(spark, data_dir)
