@@ -10,17 +10,18 @@ from __future__ import annotations
 import base64
 import struct
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from tabulyst.functions.columns import ColumnOrName, col
+from tabulyst.llm.pre_tokens import PreTokenizer
 from tabulyst.llm.texts import (
     SliceFunction,
     concatenate,
@@ -29,7 +30,7 @@ from tabulyst.llm.texts import (
     or_empty,
     to_buffer,
 )
-from tabulyst.llm.tokens import ID_TYPE, SPLIT_PATTERN
+from tabulyst.llm.tokens import ID_TYPE
 from tabulyst.llm.word_cache import WordCache
 
 ENCODING_SLICE_BYTES = 2 << 20
@@ -88,7 +89,8 @@ class BytePairCodec:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The packed ids of a text, without special tokens. Null and empty texts have none."""
-        return map_slices(or_empty(text), self._encoder, "binary", ENCODING_SLICE_BYTES)
+        encoder = partial(self._encoder, PreTokenizer())
+        return map_slices(or_empty(text), encoder, "binary", ENCODING_SLICE_BYTES)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes behind packed ids. Null gives none, nor does an id beyond the vocabulary."""
@@ -100,9 +102,9 @@ class BytePairCodec:
         pieces = model.id_to_piece(list(range(model.unk_id())))
         return model, [piece.translate(CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces]
 
-    def _encoder(self) -> SliceFunction:
+    def _encoder(self, pre_tokenizer: PreTokenizer) -> SliceFunction:
         model, tokens = self._load()
-        vocabulary, split = pa.array(tokens, pa.binary()), regex.compile(SPLIT_PATTERN).findall
+        vocabulary, split = pa.array(tokens, pa.binary()), pre_tokenizer.split
         ranks = np.arange(len(tokens) + 1, dtype=ID_TYPE)
         packed_ranks = from_buffer(ranks, ranks * ID_TYPE.itemsize)
 

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulyst.functions.columns import ColumnOrName, col
+from tabulyst.llm.pre_tokens import SPLIT_PATTERN
 from tabulyst.llm.texts import SliceFunction, map_slices, or_empty, to_buffer
 
 ID_TYPE = np.dtype("<u4")
 NEVER_EMITTED = {"<|unused|>": 1 << 31}
 
-# Cuts a text into pre-tokens, each of which is merged on its own.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -9,7 +9,8 @@ import tiktoken
 
 from tabulyst.llm import queries
 from tabulyst.llm.bpe import BytePairCodec
-from tabulyst.llm.tokens import SPLIT_PATTERN, unpack_ids, vocabulary_path
+from tabulyst.llm.pre_tokens import SPLIT_PATTERN, all_characters
+from tabulyst.llm.tokens import unpack_ids, vocabulary_path
 from tests.comparison import rows
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -39,6 +40,15 @@ def test_odd_texts_encode_like_tiktoken_and_decode_exactly(frame, library, prose
         assert (decoded, other_column) == ((text or "").encode(), "mine")
 
 
+def test_characters_of_every_plane_are_split_like_tiktoken(frame, library):
+    # A contraction stands alone after a letter or a number, but loses its quote to punctuation.
+    words = [f"{character}'s" for character in all_characters()[::13]]
+    texts = [(" ".join(words[start::20]),) for start in range(20)]
+    codec = BytePairCodec.from_rank_file(vocabulary_path(queries.RANK_FILE))
+    encoded = frame(texts, "text string").select("text", unpack_ids(codec.encode("text")))
+    assert all(ids == library.encode_ordinary(text) for text, ids in encoded.collect())
+
+
 def test_merges_follow_the_ranks_and_known_words_stand(frame):
     codec = BytePairCodec.from_tokens([*BYTES, b"bc", b"ab", b"aa", b"xyz"])
     docs = frame([("abc",), ("aaa",), ("xyz",), ("xyzz",)], "text string")
