@@ -10,7 +10,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 
-from tabulyst.functions.columns import quote
 from tabulyst.support.storage import checkpoint
 
 Result = TypeVar("Result")
@@ -37,12 +36,13 @@ def tasks_for(operations: int) -> int:
 def spread(scan: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal a scan with few splits over all cores, or so many ``tasks``, ahead of costly work.
 
-    A large table already has enough splits and is returned as it is, without a shuffle.
+    A large table already has enough splits and is returned as it is, without a shuffle. Rows are
+    dealt in turn, so that copies of one row do not pile up in one task.
     """
     wanted = min(cores(scan.sparkSession), tasks or math.inf)
     if 2 * scan.select().rdd.getNumPartitions() > wanted:
         return scan
-    return scan.repartition(wanted, *map(quote, scan.columns))
+    return scan.repartition(wanted)
 
 
 def for_many_passes(scan: DataFrame) -> DataFrame:
@@ -51,15 +51,18 @@ def for_many_passes(scan: DataFrame) -> DataFrame:
     return scan if dealt is scan else checkpoint(dealt)
 
 
+def tasks_for_groups(spark: SparkSession, groups: int) -> int:
+    """One task per costly group, up to several waves on all cores."""
+    return min(max(groups, 1), max(16 * cores(spark), shuffle_partitions(spark)))
+
+
 def group_evenly(df: DataFrame, key: str, groups: int) -> GroupedData:
     """Group by an integer ``key`` below ``groups``, dealing the groups over the tasks in turn.
 
     For groups that are small to shuffle but costly to process: hashing would put several on one
     task, and adaptive execution would merge the tasks further.
     """
-    spark = df.sparkSession
-    tasks = min(max(groups, 1), max(16 * cores(spark), shuffle_partitions(spark)))
-    return df.repartitionById(tasks, key).groupBy(key)
+    return df.repartitionById(tasks_for_groups(df.sparkSession, groups), key).groupBy(key)
 
 
 def cogroup_evenly(left: DataFrame, right: DataFrame, key: str, groups: int) -> PandasCogroupedOps:

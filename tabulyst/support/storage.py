@@ -8,6 +8,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def resident(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors during a loop. A lost partition is computed again.
+
+    Unlike a checkpoint, it keeps its partitioning and order, so joins and groups on its key move
+    only the other side.
+    """
+    df.persist()
+    try:
+        # The planner knows the partitioning of a cache only once it has been filled.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _lies_under(folder: str | None, parent: str) -> bool:
     parent_path = parent.split(":", 1)[-1].strip("./")
     return folder is not None and f"/{parent_path}/" in folder

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from tabulyst.support import batches, storage
-from tabulyst.support.parallel import spread
+from tabulyst.support.parallel import group_evenly, spread
 from tabulyst.support.small import TooLargeError, collect_small
 from tabulyst.support.vectors import pack_matrix, unpack_matrix
 
@@ -45,6 +46,24 @@ def test_spread_leaves_a_table_with_enough_partitions_alone(spark):
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() > 1
 
 
+def test_spread_deals_copies_of_one_row_evenly(spark):
+    copies = spark.range(0, 1000, 1, 1).select((F.col("id") * 0).alias("value"))
+    sizes = dict(spread(copies, 4).groupBy(F.spark_partition_id()).count().collect())
+    assert list(sizes.values()) == [250] * 4
+
+
+def test_a_resident_table_is_not_shuffled_again(spark):
+    def numbers(count, name):
+        return spark.range(count).select(F.col("id").cast("int").alias(name))
+
+    with storage.resident(numbers(4, "owner").repartitionById(4, "owner")) as fixed:
+        grouped = group_evenly(numbers(3, "part"), "part", 4).cogroup(fixed.groupBy("owner"))
+        met = grouped.applyInArrow(lambda sent, kept: kept.slice(0, len(sent)), "owner int")
+        assert sorted(row.owner for row in met.collect()) == [0, 1, 2]
+        assert "ENSURE_REQUIREMENTS" not in met._jdf.queryExecution().executedPlan().toString()
+    assert not fixed.is_cached
+
+
 def test_large_summaries_are_merged_on_the_executors_in_several_steps(spark, monkeypatch):
     monkeypatch.setattr(batches, "MERGE_FAN_IN", 3)
     blocks = batches.Blocks.pack(spark.range(0, 1000, 1, 12), lambda table: table["id"].to_numpy())
