@@ -63,10 +63,13 @@ def with_position(
     ``order_by`` should tell the rows of a group apart, since equal rows share one range.
     """
     order = [*map(col, by), *map(col, order_by)]
+    return number_sorted_rows(df.repartitionByRange(*order).sortWithinPartitions(*order), by)
+
+
+def number_sorted_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`with_position` for rows that are already in order, without moving them again."""
     ranged = checkpoint(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_run": _run_key(by), "_serial": F.monotonically_increasing_id()})
+        df.withColumns({"_run": _run_key(by), "_serial": F.monotonically_increasing_id()})
     )
     runs = ranged.groupBy("_run").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     before, total = _run_totals("_rows", by)
