@@ -16,17 +16,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulyst.functions.columns import col
 from tabulyst.llm.embeddings import packed_direction, paired_cosines, unit_rows
 from tabulyst.llm.frames import bounded_sample
 from tabulyst.llm.kmeans_tree import KMeansTree
+from tabulyst.llm.saving import load_model, save_model
 from tabulyst.operators.joins import join_lookup
 from tabulyst.support.batches import aggregate_batches, to_numpy
 from tabulyst.support.parallel import cores
-from tabulyst.support.small import small_frame
+from tabulyst.support.small import collect_small, small_frame
 from tabulyst.support.storage import checkpoint
 from tabulyst.support.vectors import row_slices, unpack_matrix
 
@@ -81,9 +82,21 @@ class VectorIndex:
             return pa.array(tree.descend(_units(vectors, width)))
 
         rows = checkpoint(usable.withColumn("leaf", leaf("vector")))
-        counts = dict(rows.groupBy("leaf").count().collect())
-        sizes = np.array([counts.get(node, 0) for node in range(len(tree.centers))])
-        return cls(rows, tree, sizes, id_column, vector)
+        return cls(rows, tree, _leaf_sizes(rows, tree), id_column, vector)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, id_column: str = "vec_id", vector: str = "embedding"
+    ) -> VectorIndex:
+        """The index that :meth:`save` wrote, for queries that come in these two columns."""
+        tree = load_model(spark, KMeansTree, f"{folder}/tree")
+        rows = spark.read.parquet(f"{folder}/rows")
+        return cls(rows, tree, _leaf_sizes(rows, tree), id_column, vector)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The tree goes last, so half an index never opens."""
+        self.rows.write.parquet(f"{folder}/rows")
+        save_model(self.rows.sparkSession, self.tree, f"{folder}/tree")
 
     @property
     def width(self) -> int:
@@ -159,6 +172,11 @@ def _usable(df: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.groupBy("id").agg(first).select("id", "content.*").dropna()
 
 
+def _leaf_sizes(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
+    counts = dict(collect_small(rows.groupBy("leaf").count(), len(tree.centers), "leaves"))
+    return np.array([counts.get(node, 0) for node in range(len(tree.centers))])
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return unit_rows(unpack_matrix(vectors, width))
 
