@@ -6,7 +6,8 @@ Where more vectors than a window holds share the leading bits, all of those are
 crowd costs no links. The order is cut into blocks, and one task compares one or two of them.
 
 Only hashes are sorted. A vector itself joins a pass just if it lies in a crowd, or if a longer
-sketch of signs shows that one of its neighbours may be close, so most vectors never move.
+sketch of signs shows that one of its neighbours may be close. All other entries are dropped as
+they leave the sort, so they are neither stored nor shuffled again.
 
 A pair that several passes find counts in the first only. Tasks can therefore report a number of
 links and a representative per vector, and the pairs themselves are never listed.
@@ -15,6 +16,7 @@ links and a representative per vector, and the pairs themselves are never listed
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +29,7 @@ from tabulyst.functions.columns import col
 from tabulyst.llm.components import connected_components, local_roots, smallest_ids
 from tabulyst.llm.embeddings import packed_direction, paired_cosines, unit_rows
 from tabulyst.llm.frames import fingerprint
-from tabulyst.operators.ordering import with_position
+from tabulyst.operators.ordering import number_sorted_rows
 from tabulyst.support.batches import from_matrix, to_numpy
 from tabulyst.support.storage import checkpoint
 from tabulyst.support.vectors import row_slices, unpack_matrix
@@ -37,6 +39,8 @@ SKETCH_KEYS = 4
 BLOCK_ROWS = 512
 ROUNDING = 1e-12
 
+CROWD_KEY = ("pass", "group", "prefix")
+PROMISING_SCHEMA = "node binary, pass int, group bigint, prefix bigint"
 FOUND_SCHEMA = "node binary, root binary, links bigint"
 
 
@@ -100,12 +104,12 @@ def embedding_duplicates(
         packed_direction(vector).alias("vector"),
     )
     content = F.concat(F.lpad(F.hex("group"), 16, "0").cast("binary"), "vector")
-    rows = checkpoint(rows.withColumn("node", fingerprint(content)))
-    usable = rows.where("node IS NOT NULL")
+    rows = rows.withColumn("node", fingerprint(content))
+    members = checkpoint(rows.select("id", "node"))
     nodes = checkpoint(
-        usable.groupBy("node", "group", "width", "vector").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies")
-        )
+        rows.where("node IS NOT NULL")
+        .groupBy("node", "group", "width", "vector")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
 
     passes = Passes.needed(nodes.count(), threshold, window, miss_rate)
@@ -119,8 +123,9 @@ def embedding_duplicates(
     links = found.select("node", "links").union(nodes.select("node", F.col("copies") - 1))
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     classes = checkpoint(smallest_ids(nodes, components).join(counts.hint("merge"), "node"))
+    usable = members.where("node IS NOT NULL")
     linked = usable.join(classes.hint("merge"), "node").select("id", "n_links", "class_id")
-    alone = rows.where("node IS NULL").select("id", F.lit(0), "id")
+    alone = members.where("node IS NULL").select("id", F.lit(0), "id")
     return linked.union(alone).select(
         F.col("id").alias(id_column),
         "n_links",
@@ -145,7 +150,10 @@ def _sort_keys(passes: int, seed: int) -> Column:
 
 
 def _neighborhoods(nodes: DataFrame, passes: Passes, window: int, seed: int) -> DataFrame:
-    """Per vector and promising ``pass``: its ``position``, and the ``first`` and ``last`` met."""
+    """Per vector and promising ``pass``: its ``position``, and the ``first`` and ``last`` met.
+
+    Positions count the promising entries only, which brings neighbours closer and parts none.
+    """
     keys = nodes.select("node", "group", _sort_keys(SKETCH_KEYS + passes.count, seed).alias("keys"))
     entries = checkpoint(keys).select(
         "node",
@@ -153,9 +161,20 @@ def _neighborhoods(nodes: DataFrame, passes: Passes, window: int, seed: int) ->
         F.slice("keys", 1, SKETCH_KEYS).alias("sketch"),
         F.posexplode(F.slice("keys", SKETCH_KEYS + 1, passes.count)).alias("pass", "key"),
     )
-    prefix = F.struct("pass", "group", F.shiftright("key", KEY_BITS - passes.prefix_bits))
-    ordered = with_position(entries, ["pass", "group", "key", "node"]).withColumn("prefix", prefix)
-    runs = ordered.groupBy("prefix").agg(
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = _may_have_partner(batch, window, passes.sketch_distance)
+            yield batch.select(["node", *CROWD_KEY]).filter(wanted)
+
+    order = ("pass", "group", "key", "node")
+    promising = number_sorted_rows(
+        entries.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("prefix", F.shiftright("key", KEY_BITS - passes.prefix_bits))
+        .mapInArrow(screen, PROMISING_SCHEMA)
+    )
+    runs = promising.groupBy(*CROWD_KEY).agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )
     crowds = checkpoint(runs.where(F.col("last") - F.col("first") > window))
@@ -165,29 +184,23 @@ def _neighborhoods(nodes: DataFrame, passes: Passes, window: int, seed: int) ->
         F.greatest(F.least("first", F.col("position") - window), F.lit(0)).alias("first"),
         F.greatest("last", F.col("position") + window).alias("last"),
     )
-    screened = ordered.withColumn("promising", _may_have_partner(window, passes.sketch_distance))
-    placed = screened.join(crowds.hint("merge"), "prefix", "left")
-    wanted = placed.where("promising OR last IS NOT NULL")
-    return wanted.groupBy("node").agg(F.collect_list(place).alias("places"))
-
-
-def _may_have_partner(window: int, sketch_distance: int) -> Column:
-    """False if a row's whole window lies around it in its batch, and no sketch there is close."""
-
-    @F.arrow_udf("boolean")
-    def screen(positions: pa.Array, sketches: pa.Array) -> pa.Array:
-        position, promising = to_numpy(positions), np.ones(len(positions), bool)
-        signs = to_numpy(pc.list_flatten(sketches)).view(np.uint64)
-        words = signs.reshape(-1, SKETCH_KEYS).T.copy()
-        promising[window:-window] = False
-        for gap in range(1, window + 1):
-            distance = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0)
-            doubtful = (distance <= sketch_distance) | (position[gap:] - position[:-gap] != gap)
-            promising[gap:] |= doubtful
-            promising[:-gap] |= doubtful
-        return pa.array(promising)
-
-    return screen("position", "sketch")
+    placed = promising.join(crowds.hint("merge"), list(CROWD_KEY), "left")
+    return placed.groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
+def _may_have_partner(entries: pa.RecordBatch, window: int, sketch_distance: int) -> np.ndarray:
+    """Which sorted entries lie in a crowd, near a close sketch, or too near an end to tell."""
+    changes = np.any([np.diff(to_numpy(entries[name])) for name in CROWD_KEY], axis=0)
+    run = np.append(0, changes.cumsum())
+    promising = np.bincount(run)[run] > window
+    promising[:window] = promising[-window:] = True
+    signs = to_numpy(pc.list_flatten(entries["sketch"])).view(np.uint64)
+    words = signs.reshape(-1, SKETCH_KEYS).T.copy()
+    for gap in range(1, window + 1):
+        close = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0) <= sketch_distance
+        promising[gap:] |= close
+        promising[:-gap] |= close
+    return promising
 
 
 def _tiles(nodes: DataFrame, neighborhoods: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tabulyst.llm.embedding_dedup import embedding_duplicates
 from tabulyst.llm.embeddings import unit_rows
 from tabulyst.llm.kmeans_tree import KMeansTree
 from tabulyst.llm.neighbor_search import VectorIndex
+from tabulyst.support.settings import session_setting
 from tests.comparison import rows
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -71,6 +72,18 @@ def test_links_equal_those_of_all_pairs(vectors, rng, monkeypatch):
     assert rows(result) == list(zip(ids, linked.sum(axis=1) - 1, roots, roots == ids))
 
 
+def test_no_link_is_lost_at_the_ends_of_batches_and_ranges(spark, vectors, rng, many_partitions):
+    strangers = unit_rows(rng.normal(size=(500, 32)))
+    copied = strangers[[*range(100), *[0] * 60]]
+    points = unit_rows(np.vstack([strangers, copied + rng.normal(0, 0.025, copied.shape)]))
+    linked = points @ points.T >= 0.98
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "23"):
+        result = embedding_duplicates(vectors(points), 0.98, None, 4, 1e-7, "id", "features")
+        found = rows(result.drop("kept"))
+    roots = local_roots(len(points), *np.nonzero(linked))
+    assert found == list(zip(range(len(points)), linked.sum(axis=1) - 1, roots))
+
+
 def test_duplicates_among_odd_rows(frame):
     unit = [1.0, 0.0]
     given = [(1, unit, 0), (1, unit, 0), (2, [5.0, 0.1], 0), (None, unit, 0), (3, unit, 1)]
