@@ -1,7 +1,9 @@
 """Fixtures: one local session, small frames, and the folders of sample tables."""
 
 import os
+from contextlib import suppress
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows any result that wrongly depends on the zone.
@@ -56,6 +59,19 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def shuffle_bytes(spark):
+    """``shuffle_bytes()`` is the size of the shuffle files that the test has left on disk."""
+    folder = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+    earlier = set(folder.rglob("shuffle_*.data"))
+
+    def size(path):
+        with suppress(FileNotFoundError):
+            return path.stat().st_size
+
+    return lambda: sum(size(path) or 0 for path in set(folder.rglob("shuffle_*.data")) - earlier)
+
+
 @pytest.fixture
 def rng():
     return np.random.default_rng(7)
