@@ -24,3 +24,8 @@ def test_waves_grow_the_same_forest_and_free_their_rows(vectors, rng, monkeypatc
     while shuffle_bytes() >= 2 * points.nbytes:
         assert time.monotonic() < deadline
         time.sleep(0.1)
+
+
+def test_sparse_bins_travel_compressed(rng):
+    bins = (rng.integers(1, 17, (500, 784)) * (rng.random((500, 784)) < 0.18)).astype(np.uint8)
+    assert len(branches.wrap(bins)) < 0.3 * bins.nbytes
