@@ -11,6 +11,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ PARCEL_CODEC = "zstd"
 BRANCH_SCHEMA = "bundle int, branches binary"
 # Branches are grown together until a level has about this many cells, which suits the CPU cache.
 CELLS_AT_ONCE = 1 << 18
+# A level with more cells than this is split in several runs of nodes.
+MAX_RUN_CELLS = 1 << 19
 WAVE_BUNDLES_PER_CORE = 5
 
 
@@ -226,15 +229,35 @@ def _grow(
 
 
 class _TaskScanner(NamedTuple):
-    """Looks at rows that one task holds, which have reached the nodes ``at``."""
+    """Looks at rows that one task holds, which have reached the nodes ``at``.
+
+    Without a ``node_count``, it serves one run of nodes, and ``at`` counts within that.
+    """
 
     bins: np.ndarray
     sample: Sample
     at: np.ndarray
-    node_count: int
+    node_count: int | None
     classes: int
     bin_bits: int
 
+    def runs(self, ids: np.ndarray, tried: int) -> Iterator[tuple[slice, _TaskScanner]]:
+        """A node costs a cell per row and tried feature, and a little for each of their bins."""
+        sample, place = self._rows_in(ids)
+        rows = np.bincount(place, minlength=len(ids))
+        cells = tried * (rows + (1 << self.bin_bits) // 8)
+        _, starts, run_of = np.unique(
+            (cells.cumsum() - cells) // MAX_RUN_CELLS, return_index=True, return_inverse=True
+        )
+        if len(starts) == 1:
+            yield slice(None), self._replace(sample=sample, at=place, node_count=None)
+            return
+        order = np.argsort(run_of.astype(np.min_scalar_type(len(starts)))[place], kind="stable")
+        parts = np.split(order, rows.cumsum()[starts[1:] - 1])
+        for (start, stop), part in zip(pairwise([*starts, len(ids)]), parts, strict=True):
+            own = self._replace(sample=sample.take(part), at=place[part] - start, node_count=None)
+            yield slice(start, stop), own
+
     def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
         return extremes(self.bins, *self._rows_in(ids), features)
 
@@ -252,6 +275,8 @@ class _TaskScanner(NamedTuple):
         return cells, tally(rank.take(numbers), sample, len(cells), self.classes)
 
     def _rows_in(self, ids: np.ndarray) -> tuple[Sample, np.ndarray]:
+        if self.node_count is None:
+            return self.sample, self.at
         place_of = np.full(self.node_count, -1)
         place_of[ids] = np.arange(len(ids))
         place = place_of.take(self.at)

@@ -6,6 +6,7 @@ row per class, or the rows weight and weighted sum for the criterion 'variance'.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -33,6 +34,9 @@ class Scanner(Protocol):
 
     bin_bits: int
 
+    def runs(self, ids: np.ndarray, tried: int) -> Iterator[tuple[slice, Scanner]]:
+        """The nodes in runs that are small enough to split at once, each with its scanner."""
+
     def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The :func:`extremes` of every tried feature."""
 
@@ -133,20 +137,26 @@ def split_nodes(
 
     A node whose random features allow no split gets the first other feature that does.
     """
-    tried, random_thresholds = learner.features_per_split(width), learner.random_thresholds
+    tried = learner.features_per_split(width)
     order = np.tile(np.arange(width), (len(ids), 1))
     if tried < width:
         rng.permuted(order, axis=1, out=order)
-    for features, first_valid in ((order[:, :tried], False), (order[:, tried:], True)):
-        unsplit = nodes.left[ids] == ids
-        if features.size and unsplit.any():
-            pending, features = ids[unsplit], features[unsplit]
-            drawn = [_draw_thresholds(scanner, pending, features, rng)] if random_thresholds else []
-            histogram = scanner.histogram(pending, features, *drawn)
-            cuts = _Cuts(*histogram, features.shape[1], scanner.bin_bits, learner, *drawn)
+    parts, size = [nodes], nodes.size
+    for choices, first_valid in ((order[:, :tried], False), (order[:, tried:], True)):
+        unsplit = np.flatnonzero(nodes.left[ids] == ids)
+        if not choices.size or not len(unsplit):
+            continue
+        for run, own in scanner.runs(ids[unsplit], choices.shape[1]):
+            pending, features = ids[unsplit[run]], choices[unsplit[run]]
+            drawn = []
+            if learner.random_thresholds:
+                drawn.append(_draw_thresholds(own, pending, features, rng))
+            histogram = own.histogram(pending, features, *drawn)
+            cuts = _Cuts(*histogram, features.shape[1], own.bin_bits, learner, *drawn)
             nodes.stats[pending[cuts.filled_nodes]] = cuts.node_totals.T
-            nodes = _with_children(nodes, pending, features, cuts, cuts.best(first_valid))
-    return nodes
+            parts.append(_children(nodes, pending, features, cuts, cuts.best(first_valid), size))
+            size += parts[-1].size
+    return concatenate(parts)
 
 
 class _Cuts:
@@ -198,18 +208,19 @@ class _Cuts:
         return chosen[_run_starts(node[chosen])]
 
 
-def _with_children(
-    nodes: Nodes, ids: np.ndarray, features: np.ndarray, cuts: _Cuts, chosen: np.ndarray
+def _children(
+    nodes: Nodes, ids: np.ndarray, features: np.ndarray, cuts: _Cuts, chosen: np.ndarray, first: int
 ) -> Nodes:
+    """Enter the chosen cuts in their nodes, and make the children, numbered from ``first``."""
     place, choice = np.divmod(cuts.slot[chosen], cuts.tried)
     parents = ids[place]
     nodes.feature[parents] = features[place, choice]
     nodes.cut[parents] = cuts.cut[chosen]
-    nodes.left[parents] = nodes.size + 2 * np.arange(len(parents))
+    nodes.left[parents] = first + 2 * np.arange(len(parents))
     sides = np.stack([cuts.left[:, chosen].T, cuts.right[:, chosen].T], axis=1)
     twice, stats = parents.repeat(2), sides.reshape(-1, len(cuts.left))
     tree, depth = nodes.tree[twice], nodes.depth[twice] + 1
-    return concatenate([nodes, new_leaves(tree, depth, stats, nodes.cut.dtype, nodes.size)])
+    return new_leaves(tree, depth, stats, nodes.cut.dtype, first)
 
 
 def _tried_values(

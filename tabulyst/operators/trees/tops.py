@@ -102,6 +102,9 @@ class _SparkScanner:
         self.bin_bits = data.bin_bits
         self.parents, self.parent_stats = np.arange(0), np.zeros((classes or 2, 0, 1))
 
+    def runs(self, ids: np.ndarray, tried: int) -> Iterator[tuple[slice, _SparkScanner]]:
+        yield slice(None), self
+
     def extremes(self, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
         passes = self._passes(ids, features)
         return np.hstack(

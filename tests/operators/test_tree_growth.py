@@ -4,6 +4,9 @@ import numpy as np
 
 from tabulyst.operators import trees
 from tabulyst.operators.trees import branches
+from tabulyst.operators.trees.nodes import new_roots
+from tabulyst.operators.trees.splitting import Sample
+from tests.memory import with_peak_bytes
 
 BINARY = trees.Task("id", "features", "label")
 
@@ -29,3 +32,21 @@ def test_waves_grow_the_same_forest_and_free_their_rows(vectors, rng, monkeypatc
 def test_sparse_bins_travel_compressed(rng):
     bins = (rng.integers(1, 17, (500, 784)) * (rng.random((500, 784)) < 0.18)).astype(np.uint8)
     assert len(branches.wrap(bins)) < 0.3 * bins.nbytes
+
+
+def grown_in_a_task(rows, roots, depth):
+    """Branches on random bins, and the memory that growing them took."""
+    rng = np.random.default_rng(1)
+    bins, at = rng.integers(0, 64, (rows, 23), np.uint8), rng.integers(0, roots, rows)
+    sample = Sample(np.arange(rows), rng.integers(0, 2, rows), None)
+    top, learner = new_roots(roots, 2, np.uint8), trees.decision_tree(max_depth=depth)
+    (_, nodes), peak = with_peak_bytes(branches._grow, top, learner, 2, 6, bins, at, sample, rng)
+    return nodes, peak
+
+
+def test_a_wide_level_is_split_in_bounded_memory_with_the_same_result(monkeypatch):
+    nodes, peak = grown_in_a_task(rows=150_000, roots=5000, depth=2)
+    assert peak < 150 << 20
+    monkeypatch.setattr(branches, "MAX_RUN_CELLS", 1 << 40)
+    at_once, _ = grown_in_a_task(rows=150_000, roots=5000, depth=2)
+    assert all(map(np.array_equal, nodes, at_once))
