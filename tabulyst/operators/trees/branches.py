@@ -9,9 +9,10 @@ disks hold the rows of one wave, and not a copy of the table for every tree.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ from tabulyst.operators.trees.training_set import Block, TrainingSet
 from tabulyst.support.batches import dump, load
 from tabulyst.support.parallel import cores, group_evenly
 from tabulyst.support.storage import checkpoint_and_release
+from tabulyst.support.vectors import narrowed
 
 PARCEL_SCHEMA = "bundle int, parcel binary"
 # Bins use few of a byte's values, which this codec exploits and that of a shuffle does not.
@@ -99,25 +101,36 @@ def pack_bundles(top: Nodes, unfinished: np.ndarray, criterion: str, bundle_rows
     return Bundles(top, bundle_of)
 
 
-def parcels(
-    bundles: Bundles, block: Block, rows_for: Callable[[Block, int], np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Address the rows of a block to the bundles that need them."""
-    # Bundles follow tree order, so a row can only repeat the bundle that it was last sent to.
-    last_sent = np.full(len(block["bins"]), -1)
+def parcels(bundles: Bundles, block: Block, sampler: Sampler) -> Iterator[pa.RecordBatch]:
+    """Address the rows of a block to the bundles that need them.
+
+    A parcel holds their bins and labels and, for each tree, how often it drew each of them.
+    """
+    # Bundles follow tree order, so all that a bundle gets from the block comes in one run.
+    for bundle, run in groupby(_draws(bundles, block, sampler), key=itemgetter(0)):
+        samples = {tree: sample for _, tree, sample in run}
+        needed = np.zeros(len(block["bins"]), bool)
+        for sample in samples.values():
+            needed[sample.rows] = True
+        rows, counts = np.flatnonzero(needed), {}
+        for tree, sample in samples.items():
+            drawn = np.zeros(len(needed), np.uint8)
+            drawn[sample.rows] = 1 if sample.weight is None else sample.weight
+            counts[tree] = drawn[rows]
+        parcel = wrap((block["bins"][rows], narrowed(block["label"][None, rows])[0], counts))
+        yield pa.record_batch({"bundle": np.array([bundle], np.int32), "parcel": [parcel]})
+
+
+def _draws(bundles: Bundles, block: Block, sampler: Sampler) -> Iterator[tuple[int, int, Sample]]:
+    """Each bundle and tree, with the tree's rows that reach the bundle."""
     for tree in bundles.trees_in():
-        rows = rows_for(block, tree)
-        bundle = bundles.bundle_of[bundles.leaves(block, rows, tree)]
-        fresh = np.flatnonzero(bundle > last_sent[rows])
-        if len(fresh):
-            fresh = fresh[np.argsort(bundle[fresh], kind="stable")]
-            last_sent[rows[fresh]] = bundle[fresh]
-            addresses, starts = np.unique(bundle[fresh], return_index=True)
-            contents = [
-                wrap({name: array[part] for name, array in block.items()})
-                for part in np.split(rows[fresh], starts[1:])
-            ]
-            yield pa.record_batch({"bundle": addresses, "parcel": contents})
+        sample = sampler(block, tree)
+        reached = bundles.bundle_of[bundles.leaves(block, sample.rows, tree)]
+        order = np.argsort(reached, kind="stable")
+        addresses, starts = np.unique(reached[order], return_index=True)
+        for bundle, part in zip(addresses.tolist(), np.split(order, starts)[1:], strict=True):
+            if bundle >= 0:
+                yield bundle, tree, sample.take(part)
 
 
 def wrap(content: Any) -> bytes:
@@ -133,12 +146,11 @@ def _opened(parcel: pa.Scalar) -> Any:
         return pickle.loads(stream.read())
 
 
-def unwrap(received: pa.Table) -> Block:
-    """The rows of some parcels as one block, in an order that does not depend on the shuffle."""
-    parts = list(map(_opened, received["parcel"]))
-    block = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    order = np.argsort(block["key"])
-    return {name: array[order] for name, array in block.items()}
+def _unwrap(received: pa.ChunkedArray) -> tuple[Block, list[tuple[int, dict]]]:
+    """The rows of some parcels as one block, and the length and the counts of each parcel."""
+    bins, labels, counts = zip(*map(_opened, received), strict=True)
+    block = {"bins": np.concatenate(bins), "label": np.concatenate(labels)}
+    return block, list(zip(map(len, bins), counts, strict=True))
 
 
 def grow_branches(
@@ -150,15 +162,16 @@ def grow_branches(
     def address(wave: Bundles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in load(batch["payload"]):
-                yield from parcels(wave, block, lambda *where: sampler(*where).rows)
+                yield from parcels(wave, block, sampler)
 
     def grow_bundle(received: pa.Table) -> pa.Table:
-        bundle, block = received["bundle"][0].as_py(), unwrap(received)
+        bundle = received["bundle"][0].as_py()
+        block, counts = _unwrap(received["parcel"])
         rng = np.random.default_rng([seed, bundle])
         limit = CELLS_AT_ONCE // learner.features_per_split(block["bins"].shape[1])
         grown = [
             dump(grow(block["bins"], leaves, sample, rng))
-            for leaves, sample in _merged(_visits(bundles, bundle, block, sampler), limit)
+            for leaves, sample in _merged(_visits(bundles, bundle, block, counts), limit)
         ]
         return pa.table({"bundle": np.full(len(grown), bundle, np.int32), "branches": grown})
 
@@ -174,14 +187,21 @@ def grow_branches(
 
 
 def _visits(
-    bundles: Bundles, bundle: int, block: Block, sampler: Sampler
+    bundles: Bundles, bundle: int, block: Block, counts: list[tuple[int, dict]]
 ) -> Iterator[tuple[np.ndarray, Sample]]:
-    """Per tree, its rows that reach the bundle and the leaves where they do."""
+    """Per tree, its rows that reach the bundle and the leaves where they do.
+
+    ``counts`` has the length and the counts of each parcel. Fractional labels are put in order,
+    so that the rounding of their sums does not depend on the shuffle.
+    """
     for tree in bundles.trees_in(bundle):
-        sample = sampler(block, tree)
-        leaves = bundles.leaves(block, sample.rows, tree)
-        inside = np.flatnonzero(bundles.bundle_of[leaves] == bundle)
-        yield leaves[inside], sample.take(inside)
+        drawn = np.concatenate([own.get(tree, np.zeros(rows, np.uint8)) for rows, own in counts])
+        rows = np.flatnonzero(drawn)
+        if block["label"].dtype.kind == "f":
+            rows = rows[np.lexsort([drawn[rows], block["label"][rows]])]
+        weight = drawn[rows].astype(np.float64) if drawn.max() > 1 else None
+        sample = Sample(rows, block["label"][rows].astype(np.float64), weight)
+        yield bundles.leaves(block, rows, tree), sample
 
 
 def _merged(

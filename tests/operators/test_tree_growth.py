@@ -50,3 +50,18 @@ def test_a_wide_level_is_split_in_bounded_memory_with_the_same_result(monkeypatc
     monkeypatch.setattr(branches, "MAX_RUN_CELLS", 1 << 40)
     at_once, _ = grown_in_a_task(rows=150_000, roots=5000, depth=2)
     assert all(map(np.array_equal, nodes, at_once))
+
+
+def test_a_parcel_holds_no_more_than_bins_labels_and_counts(rng):
+    rows = 5000
+    block = {
+        "bins": rng.integers(0, 64, (rows, 9), np.uint8),
+        "label": rng.integers(300, 19_000, rows).astype(float),
+        "key": rng.integers(1 << 63, size=rows),
+    }
+    bundles = branches.Bundles(new_roots(1, 2, np.uint8), np.zeros(1, np.int32))
+    sample = Sample(np.arange(rows), block["label"], rng.integers(1, 4, rows).astype(float))
+    [sent] = branches.parcels(bundles, block, lambda *_: sample)
+    assert sent.nbytes < 12 * rows
+    [(_, received)] = branches._visits(bundles, 0, *branches._unwrap(sent["parcel"]))
+    assert all(map(np.array_equal, received, sample))
