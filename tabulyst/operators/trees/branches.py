@@ -26,6 +26,7 @@ from tabulyst.operators.trees.nodes import Nodes, descend, new_leaves
 from tabulyst.operators.trees.splitting import (
     Sample,
     cell_numbers,
+    count_cells,
     extremes,
     split_nodes,
     splittable,
@@ -286,6 +287,11 @@ class _TaskScanner(NamedTuple):
     ) -> tuple[np.ndarray, np.ndarray]:
         """Deep nodes fill few of their cells, so the filled ones are numbered before counting."""
         sample, place = self._rows_in(ids)
+        if max(self.classes, 2) * len(ids) << self.bin_bits <= len(place):
+            rows = self.bins, sample, place
+            dense = count_cells(self.bin_bits, self.classes, *rows, features, *thresholds)
+            cells = np.flatnonzero(dense.any(axis=0))
+            return cells, dense[:, cells]
         numbers = cell_numbers(self.bins, sample.rows, place, self.bin_bits, features, *thresholds)
         filled = np.zeros(features.size << self.bin_bits, bool)
         filled[numbers] = True

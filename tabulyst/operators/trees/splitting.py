@@ -15,6 +15,7 @@ from tabulyst.operators.trees.learners import Learner
 from tabulyst.operators.trees.nodes import Nodes, concatenate, new_leaves
 
 ROUNDING = 1e-12
+COUNTED_AT_ONCE = 1 << 17
 
 
 class Sample(NamedTuple):
@@ -90,6 +91,26 @@ def tally(cells: np.ndarray, sample: Sample, size: int, classes: int) -> np.ndar
     return np.stack([count(cells, sample.weight, size), count(cells, weighted, size)])
 
 
+def count_cells(
+    bin_bits: int,
+    classes: int,
+    bins: np.ndarray,
+    sample: Sample,
+    place: np.ndarray,
+    features: np.ndarray,
+    *thresholds: np.ndarray,
+) -> np.ndarray:
+    """The statistics of all cells. Rows are counted in slices, so their number costs no memory."""
+    size, total = features.size << bin_bits, 0
+    step = max(COUNTED_AT_ONCE, size * max(classes, 2)) // features.shape[1] + 1
+    for first in range(0, max(len(place), 1), step):
+        run = slice(first, first + step)
+        some = Sample(*(None if array is None else array[run] for array in sample))
+        cells = cell_numbers(bins, some.rows, place[run], bin_bits, features, *thresholds)
+        total += tally(cells, some, size, classes)
+    return total
+
+
 def weight_of(stats: np.ndarray, criterion: str) -> np.ndarray:
     """The total weight behind statistics."""
     return stats[0] if criterion == "variance" else stats.sum(axis=0)

@@ -12,12 +12,11 @@ from tabulyst.operators.trees.nodes import Nodes, descend, leaf_cut, new_roots
 from tabulyst.operators.trees.splitting import (
     ROUNDING,
     Sample,
-    cell_numbers,
+    count_cells,
     extremes,
     split_gains,
     split_nodes,
     splittable,
-    tally,
     weight_of,
 )
 from tabulyst.operators.trees.training_set import Block, TrainingSet
@@ -146,7 +145,7 @@ class _SparkScanner:
         return dense.reshape(len(dense), -1)
 
     def _count(self, ids: np.ndarray, *tried: np.ndarray) -> np.ndarray:
-        return self._scan(ids, partial(_count_cells, self.bin_bits, self.classes), np.add, *tried)
+        return self._scan(ids, partial(count_cells, self.bin_bits, self.classes), np.add, *tried)
 
     def _passes(self, ids: np.ndarray, features: np.ndarray) -> Iterator[slice]:
         step = max(1, MAX_HISTOGRAM_BYTES // self._node_bytes(features))
@@ -181,18 +180,5 @@ class _SparkScanner:
         return self.data.blocks.aggregate(scan, combine, summary_bytes=size)
 
 
-def _count_cells(
-    bin_bits: int,
-    classes: int,
-    bins: np.ndarray,
-    sample: Sample,
-    place: np.ndarray,
-    features: np.ndarray,
-    *thresholds: np.ndarray,
-) -> np.ndarray:
-    cells = cell_numbers(bins, sample.rows, place, bin_bits, features, *thresholds)
-    return tally(cells, sample, features.size << bin_bits, classes)
-
-
 def _by_tree(nodes: Nodes, ids: np.ndarray) -> np.ndarray:
     return ids[np.argsort(nodes.tree[ids], kind="stable")]

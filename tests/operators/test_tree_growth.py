@@ -65,3 +65,8 @@ def test_a_parcel_holds_no_more_than_bins_labels_and_counts(rng):
     assert sent.nbytes < 12 * rows
     [(_, received)] = branches._visits(bundles, 0, *branches._unwrap(sent["parcel"]))
     assert all(map(np.array_equal, received, sample))
+
+
+def test_a_heavy_node_is_counted_in_bounded_memory():
+    nodes, peak = grown_in_a_task(rows=250_000, roots=1, depth=1)
+    assert nodes[-1][0].sum() == 250_000 and peak < 30 << 20
