@@ -70,6 +70,12 @@ def test_large_summaries_are_merged_on_the_executors_in_several_steps(spark, mon
     assert blocks.aggregate(np.sum, summary_bytes=1 << 30) == 499_500
 
 
+def test_blocks_of_narrow_rows_do_not_grow_with_the_partition(spark):
+    blocks = batches.Blocks.pack(spark.range(0, 200_000, 1, 1), lambda table: table.num_rows)
+    sizes = blocks.aggregate(lambda rows: [rows], summary_bytes=64)
+    assert sum(sizes) == 200_000 and max(sizes) <= 40_000
+
+
 def test_aggregating_no_rows_gives_none(spark):
     assert batches.aggregate_batches(spark.range(0), len, summary_bytes=8) is None
 
