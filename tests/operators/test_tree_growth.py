@@ -70,3 +70,11 @@ def test_a_parcel_holds_no_more_than_bins_labels_and_counts(rng):
 def test_a_heavy_node_is_counted_in_bounded_memory():
     nodes, peak = grown_in_a_task(rows=250_000, roots=1, depth=1)
     assert nodes[-1][0].sum() == 250_000 and peak < 30 << 20
+
+
+def test_trees_with_and_without_repeated_rows_are_grown_together():
+    bundles = branches.Bundles(new_roots(2, 2, np.uint8), np.zeros(2, np.int32))
+    block = {"bins": np.zeros((2, 1), np.uint8), "label": np.arange(2)}
+    counts = [(2, {0: np.array([1, 1], np.uint8), 1: np.array([3, 1], np.uint8)})]
+    [(_, sample)] = branches._merged(branches._visits(bundles, 0, block, counts), limit=10)
+    assert sample.weight.tolist() == [1, 1, 3, 1]
