@@ -1,10 +1,11 @@
 import time
 
 import numpy as np
+import pytest
 
 from tabulyst.operators import trees
 from tabulyst.operators.trees import branches
-from tabulyst.operators.trees.nodes import new_roots
+from tabulyst.operators.trees.nodes import Nodes, comparable, descend, find_leaves, new_roots
 from tabulyst.operators.trees.splitting import Sample
 from tests.memory import with_peak_bytes
 
@@ -78,3 +79,44 @@ def test_trees_with_and_without_repeated_rows_are_grown_together():
     counts = [(2, {0: np.array([1, 1], np.uint8), 1: np.array([3, 1], np.uint8)})]
     [(_, sample)] = branches._merged(branches._visits(bundles, 0, block, counts), limit=10)
     assert sample.weight.tolist() == [1, 1, 3, 1]
+
+
+def extra_branches(values, labels, weight, **settings):
+    """Five branches; the weights choose how they are grown, even if all are 1."""
+    rows, classes = np.arange(len(labels)), int(labels.max()) + 1
+    top = new_roots(5, classes, np.float64)
+    np.add.at(top.stats, (rows % 5, labels), 1)
+    learner, sample = trees.extra_trees(5, **settings), Sample(rows, labels, weight)
+    rng = np.random.default_rng(1)
+    return Nodes(*branches._grow(top, learner, classes, 1, values, rows % 5, sample, rng)[1])
+
+
+@pytest.mark.parametrize("storage", [np.uint8, np.int16, np.float32, np.float64])
+@pytest.mark.parametrize(
+    ("classes", "settings"),
+    [(2, {}), (3, {"criterion": "entropy", "min_leaf": 4}), (2, {"max_features": None})],
+)
+def test_extra_branches_are_the_same_without_histograms(
+    rng, monkeypatch, storage, classes, settings
+):
+    values = (200 * rng.random((2000, 9)) ** 4 * (rng.random((2000, 9)) < 0.4)).astype(storage)
+    labels = rng.integers(0, classes, len(values))
+    by_histograms = extra_branches(values, labels, np.ones(len(labels)), **settings)
+    monkeypatch.delattr(branches._TaskScanner, "histogram")
+    assert all(map(np.array_equal, extra_branches(values, labels, None, **settings), by_histograms))
+
+
+def test_whole_columns_lead_to_the_same_leaves_as_single_steps(rng):
+    values = np.asfortranarray(rng.lognormal(0, 2, (30_000, 6)), np.float32)
+    nodes = extra_branches(values, rng.integers(0, 2, len(values)), None)
+    for rows in (np.arange(len(values)), np.arange(0, len(values), 7), np.arange(0)):
+        expected = descend(nodes, values, rows, 2, nodes.size)
+        assert np.array_equal(find_leaves(nodes, values, rows, 2), expected)
+
+
+def test_narrow_cuts_divide_values_as_exact_ones_do():
+    values = np.array([-3e38, -1, 0, 1e-45, 0.1, 1, 3e38], np.float32)
+    exact = values.astype(np.float64)
+    beside = [np.nextafter(exact, side) for side in (-np.inf, np.inf)]
+    cuts = np.concatenate([exact, *beside, [-1e300, 1e300, np.inf]])
+    assert np.array_equal(values[:, None] > comparable(cuts, np.float32), exact[:, None] > cuts)

@@ -34,3 +34,18 @@ def test_stored_trees_vote_as_collected_ones_at_every_depth(vectors, rng, monkey
     )
     assert len(actual) == 900 * 12 and np.array_equal(actual, expected)
     assert stored.transform_all(table.limit(0)).count() == 0
+
+
+def test_rows_that_fit_one_slice_read_a_stored_forest_once(vectors, rng, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_MODEL_BYTES", 0)
+    table = vectors(rng.random((300, 4)), label=rng.integers(0, 2, 300))
+    model = trees.fit(table, BINARY, trees.extra_trees(2))
+    stream_past, slices = voting.stream_past, []
+
+    def recording(blocks, *others):
+        slices.append(blocks.count())
+        return stream_past(blocks, *others)
+
+    monkeypatch.setattr(voting, "stream_past", recording)
+    assert model.transform(table).where("score = label").count() == 300
+    assert slices == [1]
