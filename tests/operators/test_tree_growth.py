@@ -5,7 +5,14 @@ import pytest
 
 from tabulyst.operators import trees
 from tabulyst.operators.trees import branches
-from tabulyst.operators.trees.nodes import Nodes, comparable, descend, find_leaves, new_roots
+from tabulyst.operators.trees.nodes import (
+    Nodes,
+    comparable,
+    descend,
+    find_leaves,
+    new_roots,
+    paths_to,
+)
 from tabulyst.operators.trees.splitting import Sample
 from tests.memory import with_peak_bytes
 
@@ -120,3 +127,12 @@ def test_narrow_cuts_divide_values_as_exact_ones_do():
     beside = [np.nextafter(exact, side) for side in (-np.inf, np.inf)]
     cuts = np.concatenate([exact, *beside, [-1e300, 1e300, np.inf]])
     assert np.array_equal(values[:, None] > comparable(cuts, np.float32), exact[:, None] > cuts)
+
+
+def test_a_pass_follows_only_the_paths_to_its_nodes(rng):
+    values, rows = rng.random((3000, 6)), np.arange(3000)
+    nodes = extra_branches(values, rng.integers(0, 2, len(values)), None)
+    leaves = find_leaves(nodes, values, rows, 0)
+    routes = paths_to(nodes, leaves[:1])
+    assert routes.is_split.sum() == nodes.depth[leaves[0]]
+    assert np.array_equal(find_leaves(routes, values, rows, 0) == leaves[0], leaves == leaves[0])

@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabulyst.operators import trees
-from tabulyst.operators.trees import fitting, voting
+from tabulyst.operators.trees import branches, fitting, voting
 from tests.comparison import ordered
 
 BINARY = trees.Task("id", "features", "label")
@@ -49,3 +50,28 @@ def test_rows_that_fit_one_slice_read_a_stored_forest_once(vectors, rng, monkeyp
     monkeypatch.setattr(voting, "stream_past", recording)
     assert model.transform(table).where("score = label").count() == 300
     assert slices == [1]
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_large_trees_are_not_read_for_every_slice(spark, vectors, rng, monkeypatch, classes):
+    table = vectors(rng.random((900, 4)), label=rng.integers(0, classes, 900))
+    task = trees.Task("id", "features", "label", classes)
+    data = trees.TrainingSet.prepare(table, task, [F.col("id") < 600, F.col("id") >= 300])
+    variants = trees.extra_trees(3), trees.extra_trees(2, max_depth=6)
+    monkeypatch.setattr(fitting, "MAX_BUNDLE_ROWS", 1600)
+    monkeypatch.setattr(branches, "WAVE_BUNDLES_PER_CORE", 2)
+    collected = trees.fit_on(data, *variants)
+    monkeypatch.setattr(fitting, "MAX_MODEL_BYTES", 0)
+    stored = trees.fit_on(data, *variants)
+    restored = trees.ensemble_from_frame(trees.ensemble_to_frame(spark, stored))
+    assert len(stored.trees[0].waves) > 1
+
+    monkeypatch.setattr(voting, "MAX_SLICE_BYTES", 6000)
+    monkeypatch.delattr(voting, "stream_past")
+    wanted = [F.col("id") > 50, F.col("id") < 700]
+    expected, *found = (
+        ordered(model.transform_all(table, wanted), "id", "subset", "variant").score
+        for model in (collected, stored, restored)
+    )
+    assert len(expected) == 2 * (849 + 700)
+    np.testing.assert_allclose(found, [expected, expected], rtol=1e-12)
