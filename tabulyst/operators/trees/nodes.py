@@ -14,6 +14,7 @@ from numpy.typing import DTypeLike
 # Comparing a whole column costs as much as moving this share of its rows, plus so many, singly.
 COLUMN_COST_SHARE = 1 / 32
 COLUMN_COST_ROWS = 512
+MIN_COLUMN_ROWS = 8 * COLUMN_COST_ROWS
 
 
 class Nodes(NamedTuple):
@@ -140,6 +141,8 @@ def find_leaves(nodes: Nodes, bins: np.ndarray, rows: np.ndarray, root: int) ->
 
     A node with many of the rows compares its whole column at once; the others :func:`descend`.
     """
+    if len(rows) < MIN_COLUMN_ROWS:
+        return descend(nodes, bins, rows, root, nodes.size)
     inside = np.zeros(len(bins), bool)
     inside[rows] = True
     stops, stop_of = [root], np.zeros(len(bins), np.uint8)

@@ -61,8 +61,7 @@ def cell_numbers(
     """
     tried = features.shape[1]
     cells = place * (tried << bin_bits) + (np.arange(tried) << bin_bits)[:, None]
-    for slot, values in enumerate(_tried_bins(bins, rows, place, features, thresholds)):
-        cells[slot] += values
+    cells += _tried_bins(bins, rows, place, slice(None), features, thresholds)
     return cells
 
 
@@ -128,6 +127,9 @@ def count_cells(
     *thresholds: np.ndarray,
 ) -> np.ndarray:
     """The statistics of all cells. Rows are counted in slices, so their number costs no memory."""
+    if len(place) * features.shape[1] <= COUNTED_AT_ONCE:
+        cells = cell_numbers(bins, sample.rows, place, bin_bits, features, *thresholds)
+        return tally(cells, sample, features.size << bin_bits, classes)
     size, statistics = len(features) << bin_bits, classes or 2
     total = np.zeros((statistics, *features.shape, 1 << bin_bits))
     step = max(COUNTED_AT_ONCE, size * statistics)
@@ -140,8 +142,8 @@ def count_cells(
             targets = [(total, weight)]
         else:
             targets = [(total[:1], weight), (total[1:], label * (1 if weight is None else weight))]
-        for slot, values in enumerate(_tried_bins(bins, rows, place[run], features, *thresholds)):
-            cells = lowest + values
+        for slot in range(features.shape[1]):
+            cells = lowest + _tried_bins(bins, rows, place[run], slot, features, *thresholds)
             for target, amounts in targets:
                 counts = np.bincount(cells, amounts, len(target) * size)
                 target[:, :, slot] += counts.reshape(len(target), len(features), -1)
@@ -285,19 +287,20 @@ def _tried_bins(
     bins: np.ndarray,
     rows: np.ndarray,
     place: np.ndarray,
+    slots: int | slice,
     features: np.ndarray,
     thresholds: np.ndarray | None = None,
-) -> Iterator[np.ndarray]:
-    """For each tried feature in turn, the bin of each row, or its side of the threshold."""
-    flat = bins.ravel(order="F")
-    for slot, columns in enumerate(features.T):
-        if features.shape[1] == bins.shape[1]:
-            values = bins[:, slot].take(rows)
-        else:
-            values = flat.take((columns * len(bins)).take(place) + rows)
-        if thresholds is not None:
-            values = values > comparable(thresholds[:, slot], bins.dtype).take(place)
-        yield values
+) -> np.ndarray:
+    """For one tried feature or several, the bin of each row, or its side of the threshold."""
+    if features.shape[1] == bins.shape[1]:
+        values = bins.T[slots].take(rows, axis=-1)
+    else:
+        positions = (features.T[slots] * len(bins)).take(place, axis=-1)
+        positions += rows
+        values = bins.T.take(positions)
+    if thresholds is None:
+        return values
+    return values > comparable(thresholds.T[slots], bins.dtype).take(place, axis=-1)
 
 
 def _draw_thresholds(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulyst.functions.numeric import whole_quotient
 from tabulyst.operators.table import append_rows
 from tabulyst.operators.trees.branches import Bundles, Grove, by_bundle, opened, wrap
 from tabulyst.operators.trees.learners import Learner
@@ -146,13 +147,20 @@ def routed_votes(
 
 
 def _per_output(voted: DataFrame, wanted: Column, ballot: Ballot) -> DataFrame:
-    """Turn the array ``_votes`` into a row per wanted output."""
-    flags = F.flatten(F.transform(wanted, lambda flag: F.array_repeat(flag, len(ballot.variants))))
-    outputs = voted.select("*", F.posexplode(flags).alias("_output", "_wanted"))
-    first = F.col("_output") * len(ballot.vote_columns)
-    return outputs.where("_wanted").withColumns(
-        {name: F.col("_votes")[first + i] for i, name in enumerate(ballot.vote_columns)}
-    )
+    """Turn the array ``_votes`` into a row per wanted output, which carries only its own votes."""
+    names, variants = ballot.vote_columns, len(ballot.variants)
+    outputs = ballot.subsets * variants
+    if len(names) == 1:
+        # Exploding the bare column would make Spark vote twice, once to filter out empty arrays.
+        by_output, votes = F.slice("_votes", 1, outputs), {names[0]: F.col("_own")}
+    else:
+        firsts = F.sequence(F.lit(1), F.lit(outputs * len(names)), F.lit(len(names)))
+        by_output = F.transform(firsts, lambda first: F.slice("_votes", first, len(names)))
+        votes = {name: F.col("_own")[i] for i, name in enumerate(names)}
+    flagged = voted.withColumn("_wanted", wanted)
+    rows = flagged.select("*", F.posexplode(by_output).alias("_output", "_own"))
+    is_wanted = F.col("_wanted")[whole_quotient("_output", variants).cast("int")]
+    return rows.where(is_wanted).withColumns(votes).drop("_votes", "_wanted", "_own")
 
 
 def _pack_rows(edges: Edges, batches: Iterator[pa.RecordBatch]) -> Block:

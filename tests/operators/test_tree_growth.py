@@ -13,7 +13,7 @@ from tabulyst.operators.trees.nodes import (
     new_roots,
     paths_to,
 )
-from tabulyst.operators.trees.splitting import Sample
+from tabulyst.operators.trees.splitting import Sample, cell_numbers, count_cells, tally
 from tests.memory import with_peak_bytes
 
 BINARY = trees.Task("id", "features", "label")
@@ -136,3 +136,14 @@ def test_a_pass_follows_only_the_paths_to_its_nodes(rng):
     routes = paths_to(nodes, leaves[:1])
     assert routes.is_split.sum() == nodes.depth[leaves[0]]
     assert np.array_equal(find_leaves(routes, values, rows, 0) == leaves[0], leaves == leaves[0])
+
+
+@pytest.mark.parametrize("classes", [0, 3])
+@pytest.mark.parametrize("features", [np.tile(np.arange(5), (2, 1)), np.array([[4, 0], [1, 3]])])
+def test_many_rows_are_counted_as_few_are(rng, classes, features):
+    bins, rows = rng.integers(0, 8, (5, 140_000), np.uint8).T, np.arange(0, 140_000, 2)
+    sample = Sample(rows, rng.integers(0, 3, len(rows)), rng.random(len(rows)))
+    place = rng.integers(0, 2, len(rows))
+    cells = cell_numbers(bins, rows, place, 3, features)
+    expected = tally(cells, sample, features.size << 3, classes)
+    np.testing.assert_allclose(count_cells(3, classes, bins, sample, place, features), expected)

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,14 @@ def test_large_trees_are_not_read_for_every_slice(spark, vectors, rng, monkeypat
     )
     assert len(expected) == 2 * (849 + 700)
     np.testing.assert_allclose(found, [expected, expected], rtol=1e-12)
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_an_output_does_not_carry_the_votes_of_all_others(vectors, rng, capsys, classes):
+    table = vectors(rng.random((50, 2)), label=rng.integers(0, classes, 50))
+    data = trees.TrainingSet.prepare(table, trees.Task("id", "features", "label", classes))
+    model = trees.fit_on(data, *(trees.decision_tree(max_depth=depth) for depth in (1, 2)))
+    model.transform_all(table).explain()
+    plan = capsys.readouterr().out
+    [carried] = re.findall(r"Generate .*, \[(.*)\], (?:true|false), \[", plan)
+    assert "_votes" not in carried and plan.count("ArrowEvalPython") == 1
