@@ -101,6 +101,16 @@ def test_tsne_separates_blobs_in_which_most_points_are_hubs(vectors, rng, monkey
     assert brute_force.neighbor_agreement(layout, labels) > 0.98
 
 
+def test_attraction_sums_the_edges_of_each_point_of_a_large_part(rng):
+    counts, points = rng.integers(1, 9, 700), rng.normal(0, 3, 900) + 1j * rng.normal(0, 3, 900)
+    source = np.arange(700).repeat(counts)
+    target, affinity = rng.integers(0, 900, len(source)), rng.random(len(source), np.float32)
+    offsets, expected = points[source] - points[target], np.zeros(700, complex)
+    np.add.at(expected, source, affinity * offsets / (1 + np.abs(offsets) ** 2))
+    edges = forces.Edges(counts, target, affinity, target[:0], affinity[:0])
+    np.testing.assert_allclose(forces._attraction(points, edges), expected, atol=1e-5)
+
+
 @pytest.mark.parametrize("width", [0, 250])
 def test_grid_repulsion_is_close_to_the_sum_over_all_pairs(rng, width):
     centers = np.linspace(-width / 2, width / 2, 5).repeat(400) * (1 + 0.5j)
